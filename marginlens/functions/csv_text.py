@@ -4,8 +4,6 @@ Spark's ``from_csv`` reads one record with a known schema and repairs broken quo
 Delivered files hold many records, bring their own header and must be refused if broken.
 """
 
-from collections.abc import Iterable
-
 from marginlens.functions.sql import literal
 
 # Every repetition is possessive: nothing is matched twice, and long fields need no stack.
@@ -13,13 +11,11 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
 _RECORD = rf"\G(?!\z){_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 _FIELD_AFTER_COMMA = rf"\G,({_FIELD})"
-_LINE_END = r"\r?\n\z"
-_BLANK_LINE = r"\A *+(?:\r?\n)?\z"
 
 
 def without_byte_order_mark(text: str) -> str:
     """The text without the mark that some programs put before the header."""
-    return f"if(startswith({text}, '﻿'), substring({text}, 2), {text})"
+    return f"if(startswith({text}, '\\uFEFF'), substring({text}, 2), {text})"
 
 
 def split_lines(text: str) -> str:
@@ -29,9 +25,11 @@ def split_lines(text: str) -> str:
 
 def split_records(lines: str) -> str:
     """The lines that are not blank, each as an array of fields that still have their quotes."""
-    record = f"',' || regexp_replace(line, {literal(_LINE_END)}, '')"
-    filled = f"filter({lines}, line -> NOT line RLIKE {literal(_BLANK_LINE)})"
-    return f"transform({filled}, line -> regexp_extract_all({record}, {literal(_FIELD_AFTER_COMMA)}, 1))"
+    line_end = r"CASE WHEN endswith(line, '\r\n') THEN 2 WHEN endswith(line, '\n') THEN 1 ELSE 0 END"
+    records = f"transform({lines}, line -> left(line, length(line) - {line_end}))"
+    fields = f"""if(contains(record, '"'),
+        regexp_extract_all(',' || record, {literal(_FIELD_AFTER_COMMA)}, 1), split(record, ','))"""
+    return f"transform(filter({records}, record -> trim(record) != ''), record -> {fields})"
 
 
 def unquote(field: str) -> str:
@@ -41,11 +39,7 @@ def unquote(field: str) -> str:
     return f"""if(startswith({field}, '"'), {inside} || substring({field}, {quoted} + 1), {field})"""
 
 
-def join_record(fields: Iterable[str]) -> str:
-    """One record from text fields, quoting only those with a comma, quote or line break."""
-    special = literal(r'[,"\r\n]')
-    quoted = (
-        f"""if({field} RLIKE {special}, '"' || replace({field}, '"', '""') || '"', coalesce({field}, ''))"""
-        for field in fields
-    )
-    return f"concat_ws(',', {', '.join(quoted)})"
+def quote(field: str) -> str:
+    """A value as a field: in quotes only if it holds a comma, a quote or a line break."""
+    special = " OR ".join(f"contains({field}, {literal(character)})" for character in ',"\r\n')
+    return f"""if({special}, '"' || replace({field}, '"', '""') || '"', {field})"""

@@ -51,6 +51,11 @@ def money_text(amount: str) -> str:
     return or_dash(f"{_sign(amount)} || {_unsigned_money(amount, _REPORT_STEPS)}")
 
 
+def full_money_text(amount: str) -> str:
+    """'$1,234.50'."""
+    return or_dash(f"{_sign(amount)} || '$' || format_number(round({_magnitude(amount)}, 2), 2)")
+
+
 def axis_money_text(amount: str) -> str:
     """The shorter form for chart axes: '$1.5M', '$2K' or '$999'."""
     return or_dash(f"{_sign(amount)} || {_unsigned_money(amount, _AXIS_STEPS)}")

@@ -1,30 +1,34 @@
 """Exact money. Amounts travel as whole cents in a BIGINT and become dollars only for output.
 
-Integer sums are exact, so totals depend neither on row order nor on partitioning.
+Integer sums are exact, so totals depend neither on row order nor on partitioning, and integer
+arithmetic is several times faster in Spark than wide decimals.
 """
 
 
-def line_cents(quantity: str, price: str, discount_pct: str = "0", cost: str = "0") -> str:
-    """``quantity * (price * (1 - discount_pct / 100) - cost)`` in cents, halves away from zero.
+def scaled_exactly(value: str, decimals: int, limit: int) -> str:
+    """``value * 10^decimals`` as a BIGINT; null if that is no whole number or the value reaches ``limit``."""
+    number, whole = f"double({value})", f"rint(double({value}) * 1e{decimals}D)"
+    return f"if({whole} / 1e{decimals}D = {number} AND abs({number}) < {limit}D, bigint({whole}), NULL)"
 
-    Nearly all inputs have two decimals. Scaled to whole numbers they multiply without error in a
-    double, at twice the speed of decimals. Other rows take decimal arithmetic, which is exact for
-    prices of up to eight decimals and discounts of up to six.
+
+def line_cents(quantity: str, picodollars: str) -> str:
+    """``quantity`` times an amount per unit in 10^-12 dollars, in cents, halves away from zero.
+
+    The unit's whole cents and its rest are multiplied apart, so that 900 million units still fit.
+    """
+    cent = 10**10
+    half_cents = f"({quantity} * (({picodollars}) % {cent}) div {cent // 2})"
+    return f"({quantity} * (({picodollars}) div {cent}) + {half_cents} - {half_cents} div 2)"
+
+
+def four_places(quotient: str) -> str:
+    """A quotient of integers to four places, halves away from zero.
+
+    The half is itself worked out as a quotient, so an exact half compares equal to it.
     """
-    inputs = (price, discount_pct, cost)
-    price_100, discount_100, cost_100 = scaled = [f"rint(double({value}) * 100)" for value in inputs]
-    two_decimals = " AND ".join(f"{whole} / 100 = double({value})" for whole, value in zip(scaled, inputs))
-    quick = f"({quantity} * ({price_100} * (10000 - {discount_100}) - {cost_100} * 10000))"
-    cents_per_unit = (
-        f"try_cast({price} AS DECIMAL(21, 8)) * (100 - try_cast({discount_pct} AS DECIMAL(9, 6)))"
-        f" - try_cast({cost} AS DECIMAL(21, 8)) * 100"
-    )
-    # Spark keeps only six decimals of a wide product, so the other eight move before the point.
-    careful = f"round(({cents_per_unit}) * 10000 * 10000 * {quantity}, -8) div 100000000"
-    return (
-        f"if({two_decimals} AND abs({quick}) < 1e15D,"
-        f" bigint(({quick} + signum({quick}) * 5000) / 10000), {careful})"
-    )
+    below = f"floor(abs({quotient}) * 10000)"
+    places = f"{below} + if(abs({quotient}) >= (2D * {below} + 1) / 20000, 1D, 0D)"
+    return f"(signum({quotient}) * ({places}) / 10000 + 0D)"
 
 
 def to_cents(amount: str) -> str:
@@ -35,18 +39,3 @@ def to_cents(amount: str) -> str:
 def dollars(cents: str) -> str:
     """Cents as dollars: the double nearest to the exact amount."""
     return f"(({cents}) / 100D)"
-
-
-def rounded_fraction(part: str, whole: str) -> str:
-    """``part / whole`` of integers or decimals to four places, halves away from zero.
-
-    Integer division decides the last digit, so a near-half is never mistaken for a half.
-    """
-    places = f"(abs({part}) * 20000 + abs({whole})) div nullif(abs({whole}) * 2, 0)"
-    return f"(if((({part}) < 0) = (({whole}) < 0), 1, -1) * ({places}) / 10000D)"
-
-
-def unit_margin(price: str, discount_pct: str, cost: str) -> str:
-    """Profit as a fraction of the discounted price, to four places; null if that price is 0."""
-    paid = f"try_cast({price} AS DECIMAL(18, 8)) * (100 - try_cast({discount_pct} AS DECIMAL(9, 6)))"
-    return rounded_fraction(f"{paid} - try_cast({cost} AS DECIMAL(21, 8)) * 100", paid)

@@ -4,9 +4,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginlens.sources.scratch import checkpointed
 
@@ -23,10 +24,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> "Logistic":
-        """Fit by Newton steps, which take few passes over the rows when the features are few.
-
-        Constant features are left out. With nothing to learn from, the smoothed base rate remains.
-        """
+        """Fit on the features that vary. With nothing to learn from, the smoothed base rate remains."""
         rows = checkpointed(examples.selectExpr(*features, f"double({label}) AS label"))
         positives, negatives, *varies = rows.selectExpr(
             "count_if(label = 1)", "count_if(label = 0)", *(f"min({name}) < max({name})" for name in features)
@@ -34,8 +32,8 @@ class Logistic:
         useful = [name for name, varying in zip(features, varies) if varying]
         if not (positives and negatives and useful):
             return cls(math.log((positives + 1) / (negatives + 1)), {})
-        vectors = VectorAssembler(inputCols=useful, outputCol="features").transform(rows)
-        fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2).fit(vectors)
+        vectors = rows.select("label", array_to_vector(F.array(*useful)).alias("features"))
+        fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors)
         return cls(fitted.intercept, dict(zip(useful, map(float, fitted.coefficients))))
 
     def probability(self) -> str:

@@ -20,17 +20,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def balance_reports(reports: DataFrame) -> DataFrame:
     """Per ``run_id``: whether ``report_json`` is readable, and whether its row counts add up.
 
-    Spark stops reading after the first JSON value. So the text is read as a member of a larger
-    object that ends with the text's own digest, which is reached only if nothing else follows.
+    Spark stops reading after the first JSON value. So the text is read as an array together with a
+    seal, its own digest, which comes second only if the text is exactly one value.
     """
     members = ", ".join(f"{name}: VARIANT" for name in ("rows_in", "rows_out", *REMOVAL_COUNTERS))
-    sealed = F.expr("""'{"report":' || report_json || ',"seal":"' || md5(report_json) || '"}'""")
-    parsed = reports.withColumn("parsed", F.from_json(sealed, f"report STRUCT<{members}>, seal STRING", _STRICT_JSON))
+    sealed = F.expr("""'[' || report_json || ',{"seal":"' || md5(report_json) || '"}]'""")
+    parsed = reports.withColumn("parsed", F.from_json(sealed, f"ARRAY<STRUCT<{members}, seal: STRING>>", _STRICT_JSON))
 
     def counter(name: str) -> str:
-        return f"if(schema_of_variant(parsed.report.{name}) = 'BIGINT', bigint(parsed.report.{name}), 0L)"
+        return f"if(schema_of_variant(report.{name}) = 'BIGINT', bigint(report.{name}), 0L)"
 
-    judged = derive(parsed, readable="parsed.seal = md5(report_json) AND parsed.report IS NOT NULL")
+    judged = derive(
+        derive(parsed, report="get(parsed, 0)"),
+        readable="report IS NOT NULL AND get(parsed, 1).seal = md5(report_json)",
+    )
     counted = judged.selectExpr(
         "run_id",
         "CASE WHEN report_json IS NULL THEN 'absent' WHEN readable THEN 'ok' ELSE 'unreadable' END AS status",

@@ -5,10 +5,12 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from marginlens.functions.money import dollars, line_cents
+from marginlens.functions.money import dollars
+from marginlens.operators.features import with_amounts
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.imputation import PriceFill, RegionFill, valid_price
 from marginlens.operators.screening import screen, surviving_columns, survivors
+from marginlens.schema import NUMBER_COLUMNS
 from marginlens.session import concurrently
 from marginlens.settings import PRICE_STRATEGIES, REGION_STRATEGIES, CleaningSettings
 from marginlens.sources.scratch import staged
@@ -48,20 +50,20 @@ class Cleaning:
         prices, regions = concurrently(self._mended.sparkSession, lambda: self._prices, lambda: self._regions)
         orders = regions.apply(self._mended) if regions else self._mended.where("customer_region IS NOT NULL")
         orders = derive(orders, unit_price_imputed="unit_price IS NULL")
-        return prices.apply(orders).drop("price_source") if prices else orders
+        return prices.apply(orders).drop("_price_source") if prices else orders
 
     @cached_property
     def report(self) -> DataFrame:
         """``(metric, n)``: how many rows each rule dropped or mended, of those that reached it."""
         no_price = f"{valid_price(self.settings)} IS NULL"
-        alive = "reject_reason IS NULL"
+        alive = "_rejected IS NULL"
         priced = alive if self._fills_prices else f"{alive} AND NOT {no_price}"
         kept = priced if self._fills_regions else f"{priced} AND customer_region IS NOT NULL"
         counters = {
-            "rows_in": "sum(copies)",
-            "rows_dropped_unrecoverable": "sum(copies) FILTER (WHERE reject_reason = 'unrecoverable')",
-            "rows_dropped_bad_dates": "sum(copies) FILTER (WHERE reject_reason = 'bad_date')",
-            "duplicates_removed": f"sum(copies - 1) FILTER (WHERE {alive})",
+            "rows_in": "sum(_copies)",
+            "rows_dropped_unrecoverable": "sum(_copies) FILTER (WHERE _rejected = 'unrecoverable')",
+            "rows_dropped_bad_dates": "sum(_copies) FILTER (WHERE _rejected = 'bad_date')",
+            "duplicates_removed": f"sum(_copies - 1) FILTER (WHERE {alive})",
             "negative_quantities_fixed": f"count_if({alive} AND quantity < 0)",
             "prices_out_of_range_reset": f"count_if({alive} AND unit_price IS NOT NULL AND {no_price})",
             "return_reasons_filled_unknown": f"count_if({kept} AND returned AND return_reason IS NULL)",
@@ -103,30 +105,27 @@ class Cleaning:
 
 def compare_strategies(typed: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """What each pair of price and region strategy would keep and earn, without cleaning six times."""
-    columns = ("line_no", "category", "customer_region", "quantity", "unit_price", "unit_cost", "discount_pct")
-    orders = surviving_columns(typed, *columns, "returned")
-    orders = staged(mend_rows(derive(orders, return_reason="string(NULL)"), settings))
+    columns = ("category", "customer_region", *NUMBER_COLUMNS, "returned", "return_reason", "line_no")
+    orders = staged(mend_rows(surviving_columns(typed, *columns), settings))
     overall, by_category = concurrently(
         orders.sparkSession, lambda: PriceFill.overall_median(orders), lambda: PriceFill.category_medians(orders)
     )
-    priced = derive(orders, price_drop="unit_price")
-    priced = derive(overall.apply(priced), price_median="unit_price", unit_price="price_drop")
-    priced = derive(by_category.apply(priced), price_category_median="unit_price")
-    nets = {
-        f"net_{name}": f"if(returned, 0, {line_cents('quantity', f'price_{name}', 'discount_pct')})"
-        for name in PRICE_STRATEGIES
-    }
+    priced = overall.apply(derive(orders, given="unit_price"))
+    priced = by_category.apply(derive(priced, median="unit_price", unit_price="given"))
+    variants = priced.selectExpr(
+        "* EXCEPT (unit_price)",
+        "stack(3, 'median', median, 'category_median', unit_price, 'drop', given) AS (strategy, unit_price)",
+    ).where("strategy != 'drop' OR given IS NOT NULL")
 
     def outcome(prices: str, regions: str) -> str:
-        has_price = "price_drop IS NOT NULL" if prices == "drop" else "true"
-        kept = f"{has_price} AND {'customer_region IS NOT NULL' if regions == 'drop' else 'true'}"
+        kept = f"strategy = '{prices}'" + (" AND customer_region IS NOT NULL" if regions == "drop" else "")
         return f"""struct(
             '{prices}' AS price_strategy,
             '{regions}' AS region_strategy,
             count_if({kept}) AS rows_out,
-            count_if({kept} AND price_drop IS NULL) AS imputed_orders,
-            count_if({kept} AND unit_cost > price_{prices}) AS cost_above_price,
-            {dollars(f"coalesce(sum(if({kept}, net_{prices}, 0)), 0)")} AS net_revenue)"""
+            count_if({kept} AND given IS NULL) AS imputed_orders,
+            count_if({kept} AND unit_cost > unit_price) AS cost_above_price,
+            {dollars(f"coalesce(sum(if({kept} AND NOT returned, gross_cents, 0)), 0)")} AS net_revenue)"""
 
     outcomes = ", ".join(outcome(*pair) for pair in product(PRICE_STRATEGIES, REGION_STRATEGIES))
-    return derive(priced, **nets).selectExpr(f"inline(array({outcomes}))")
+    return with_amounts(variants).selectExpr(f"inline(array({outcomes}))")

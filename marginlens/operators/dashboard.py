@@ -31,6 +31,21 @@ _CARDS = {
 }
 _WHOLE_CENT_CARDS = ("net_revenue", "net_profit", "refunded_revenue")
 
+_KPI_LINES = {
+    "net_revenue": ("Net revenue", display.money_text),
+    "net_profit": ("Net profit", display.money_text),
+    "margin_pct": ("Margin", display.percent_text),
+    "return_rate_pct": ("Return rate", display.percent_text),
+    "refunded_revenue": ("Refunds", display.money_text),
+    "returns_cost": ("Refunds and write-offs", display.money_text),
+    "aov": ("Net revenue per order", display.full_money_text),
+    "avg_discount_pct": ("Mean discount", display.percent_text),
+    "orders": ("Orders", display.count_text),
+    "customers": ("Customers", display.count_text),
+    "products": ("Products sold", display.count_text),
+    "months": ("Months", display.count_text),
+}
+
 _CUBE_DIMENSIONS = {"M": "order_month", "R": "customer_region", "C": "category"}
 
 
@@ -55,6 +70,15 @@ def cards(ledger: Ledger) -> DataFrame:
     return derive(listed, amount_text=printed("amount", 0), delta_text=printed("delta", 1))
 
 
+def kpi_lines(kpis: DataFrame) -> DataFrame:
+    """A row of ``metrics.kpis`` as the lines of a report: ``(line_no, metric, label, value, value_text)``."""
+    lines = ", ".join(
+        f"{number}, '{name}', '{label}', double({name}), {style(name)}"
+        for number, (name, (label, style)) in enumerate(_KPI_LINES.items(), 1)
+    )
+    return kpis.selectExpr(f"stack({len(_KPI_LINES)}, {lines}) AS (line_no, metric, label, value, value_text)")
+
+
 def product_labels(ledger: Ledger) -> DataFrame:
     """Revenue, profit and margin of every product, as numbers and as display text."""
     products = ledger.totals("product_id")

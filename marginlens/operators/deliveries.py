@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from marginlens.functions.csv_text import split_lines, split_records, unquote, without_byte_order_mark
 from marginlens.functions.sql import literals
-from marginlens.operators.frames import derive
+from marginlens.operators.frames import derive, spread_over_cores
 from marginlens.schema import ORDER_COLUMNS
 
 _REQUIRED = f"array({literals(ORDER_COLUMNS)})"
@@ -13,12 +13,12 @@ VERDICT_COLUMNS = ("status", "record_count", "missing_columns", "extra_columns")
 
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
-    """Add each file's ``header``, its data ``records`` and the verdict on them. Nothing is shuffled.
+    """Add each file's ``header``, its data ``records`` and the verdict on them.
 
     ``status`` is 'absent', 'malformed' (an open quote or an overlong record), 'empty',
     'missing_columns' or 'ok'. The other verdict columns are set for the last two only.
     """
-    text = derive(files, text=without_byte_order_mark("csv_text"))
+    text = derive(spread_over_cores(files), text=without_byte_order_mark("csv_text"))
     lines = derive(text, lines=split_lines("text"))
     table = derive(
         lines,
@@ -46,13 +46,18 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
 
 
 def delivered_records(parsed: DataFrame) -> DataFrame:
-    """The records of the accepted files as text, under the export's column names, with ``record_no``."""
-    records = parsed.selectExpr(
-        "file_id",
-        f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS places",
-        "if(status = 'ok', records, NULL) AS records",
-    ).selectExpr("file_id", "places", "posexplode(records) AS (position, fields)")
+    """The records of each accepted file as text, under the export's column names, with ``record_no``.
+
+    Any other file keeps a single row, whose order columns are null.
+    """
+    records = derive(
+        parsed,
+        places=f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1)",
+        records="if(status = 'ok', records, NULL)",
+    ).selectExpr("* EXCEPT (header, records)", "posexplode_outer(records) AS (position, fields)")
     picked = derive(records, fields=f"transform(transform(places, at -> get(fields, at)), f -> {unquote('f')})")
     return picked.selectExpr(
-        "file_id", "position + 1L AS record_no", *(f"fields[{at}] AS {name}" for at, name in enumerate(ORDER_COLUMNS))
+        "* EXCEPT (places, position, fields)",
+        "position + 1L AS record_no",
+        *(f"fields[{at}] AS {name}" for at, name in enumerate(ORDER_COLUMNS)),
     )

@@ -3,37 +3,65 @@
 from pyspark.sql import DataFrame
 
 from marginlens.functions.calendar import year_month
-from marginlens.functions.money import dollars, line_cents, rounded_fraction, unit_margin
+from marginlens.functions.money import dollars, four_places, line_cents, scaled_exactly, to_cents
+from marginlens.functions.sql import ratio
 from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import lookup
 from marginlens.sources.scratch import checkpointed
 
-# An order's amounts in cents. Each is computed from unrounded inputs and rounded once.
-GROSS_CENTS = line_cents("quantity", "unit_price", "discount_pct")
-COGS_CENTS = line_cents("quantity", "unit_cost")
-PROFIT_CENTS = f"if(returned, -{COGS_CENTS}, {line_cents('quantity', 'unit_price', 'discount_pct', 'unit_cost')})"
+_AMOUNTS = ("unit_paid_cents", "list_cents", "gross_cents", "cogs_cents", "sale_profit_cents", "sale_margin")
+
+
+def with_amounts(orders: DataFrame) -> DataFrame:
+    """Add what each order comes to if it is kept, each amount rounded once from unrounded inputs.
+
+    Amounts are exact for prices and costs below a million with up to six decimals, and discounts with
+    up to four. Other rows are computed in doubles, which can misplace only an exact half cent.
+    """
+    scaled = {
+        "_units": "if(abs(quantity) < 900000000, bigint(quantity), NULL)",
+        "_price": scaled_exactly("unit_price", 6, 10**6),
+        "_share": f"1000000 - {scaled_exactly('discount_pct', 4, 500)}",
+        "_cost": f"{scaled_exactly('unit_cost', 6, 10**6)} * 1000000",
+        "_paid_nearly": "double(unit_price) * (1 - double(discount_pct) / 100)",
+        "_cost_nearly": "double(unit_cost)",
+    }
+
+    def cents(exact: str, nearly: str) -> str:
+        return f"coalesce({line_cents('_units', exact)}, {to_cents(f'quantity * ({nearly})')})"
+
+    return derive(
+        derive(orders, **scaled),
+        unit_paid_cents=f"coalesce({line_cents('1', '_price * _share')}, {to_cents('_paid_nearly')})",
+        list_cents=cents("_price * 1000000", "double(unit_price)"),
+        gross_cents=cents("_price * _share", "_paid_nearly"),
+        cogs_cents=cents("_cost", "_cost_nearly"),
+        sale_profit_cents=cents("_price * _share - _cost", "_paid_nearly - _cost_nearly"),
+        sale_margin=f"""coalesce({ratio("_price * _share - _cost", "_price * _share")},
+            1 - {ratio("_cost_nearly", "_paid_nearly")})""",
+    ).drop(*scaled)
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:
     """Add the money and time columns that depend on the order alone. ``margin_pct`` is a fraction."""
-    margin = unit_margin("unit_price", "discount_pct", "unit_cost")
     return derive(
-        derive(orders, gross_revenue=dollars(GROSS_CENTS)),
+        with_amounts(orders),
         return_flag="int(returned)",
-        discounted_unit_price=dollars(line_cents("1", "unit_price", "discount_pct")),
-        cogs=dollars(COGS_CENTS),
-        net_revenue="if(returned, 0D, gross_revenue)",
-        revenue_lost_to_returns="if(returned, gross_revenue, 0D)",
-        net_profit=dollars(PROFIT_CENTS),
-        margin_pct=f"if(returned OR quantity = 0, NULL, {margin})",
+        discounted_unit_price=dollars("unit_paid_cents"),
+        gross_revenue=dollars("gross_cents"),
+        cogs=dollars("cogs_cents"),
+        net_revenue=dollars("if(returned, 0, gross_cents)"),
+        revenue_lost_to_returns=dollars("if(returned, gross_cents, 0)"),
+        net_profit=dollars("if(returned, -cogs_cents, sale_profit_cents)"),
+        margin_pct=f"if(returned OR quantity = 0, NULL, {four_places('sale_margin')})",
         order_year_month=year_month("order_date"),
         month="month(order_date)",
-    )
+    ).drop(*_AMOUNTS)
 
 
 def product_return_rates(orders: DataFrame) -> DataFrame:
     """``sku_return_rate`` per product: the fraction of its orders that came back, to four places."""
-    return aggregate(orders, ["product_id"], sku_return_rate=rounded_fraction("count_if(returned)", "count(*)"))
+    return aggregate(orders, ["product_id"], sku_return_rate=four_places("count_if(returned) / count(*)"))
 
 
 def with_sku_return_rate(orders: DataFrame) -> DataFrame:

@@ -31,3 +31,9 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same column names."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Before costly work per row: share out a table that has fewer files than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows

@@ -41,14 +41,14 @@ class PriceFill:
         return cls(exact_median(filled, "unit_price").first().median, medians)
 
     def apply(self, orders: DataFrame) -> DataFrame:
-        """Fill null prices; ``price_source`` is 'given', 'category' or 'global'."""
+        """Fill null prices; ``_price_source`` is 'given', 'category' or 'global'."""
         if self.by_category is None:
             orders = derive(orders, _category_price="double(NULL)")
         else:
             orders = lookup(orders, self.by_category, "category", spread_by="line_no")
         source = "CASE WHEN unit_price IS NOT NULL THEN 'given' WHEN _category_price IS NULL THEN 'global' ELSE 'category' END"
         price = F.coalesce("unit_price", "_category_price", F.lit(self.overall))
-        return orders.withColumns({"price_source": F.expr(source), "unit_price": price}).drop("_category_price")
+        return orders.withColumns({"_price_source": F.expr(source), "unit_price": price}).drop("_category_price")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """From the findings of all rules to one short, ranked list of actions."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -57,10 +58,8 @@ def apply_rules(ledger: Ledger, settings: Settings = Settings()) -> dict[str, Da
     }
 
 
-def gather_candidates(
-    rules: Mapping[str, DataFrame], by: Sequence[str] = (), **texts: Mapping[str, str]
-) -> DataFrame:
-    """The firing rows of all rules in one table. ``texts`` adds columns, given as SQL per kind."""
+def gather_candidates(rules: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The firing rows of all rules in one table. The map ``details`` keeps each rule's own columns."""
     return stack(
         table.where("fires").selectExpr(
             *by,
@@ -69,7 +68,7 @@ def gather_candidates(
             f"if(insight_key = '{kind}', NULL, substring(insight_key, length('{kind}::') + 1)) AS subject",
             "impact_usd",
             f"{'driver_rank' if kind == PRODUCT_KIND else 0} AS precedence",
-            *(f"{by_kind[kind]} AS {name}" for name, by_kind in texts.items()),
+            f"map({', '.join(f'{literal(name)}, string({name})' for name in table.columns)}) AS details",
         )
         for kind, table in rules.items()
     )
@@ -100,15 +99,16 @@ def rank_candidates(
 
 def with_ownership(insights: DataFrame) -> DataFrame:
     """Add the owner, horizon and impact definition of each row's kind."""
+    fields = {field: per_kind({name: getattr(kind, field) for name, kind in KINDS.items()}) for field in Kind._fields}
+    return derive(insights, **fields)
 
-    def by_kind(field: str) -> str:
-        pairs = ", ".join(f"'{name}', {literal(getattr(kind, field))}" for name, kind in KINDS.items())
-        return f"map({pairs})[kind]"
 
-    return derive(insights, **{field: by_kind(field) for field in Kind._fields})
+def per_kind(texts: Mapping[str, str]) -> str:
+    """SQL that picks the text of a row's ``kind``."""
+    return f"map({literals(chain.from_iterable(texts.items()))})[kind]"
 
 
-def top_insights(ledger: Ledger, settings: Settings = Settings(), **texts: Mapping[str, str]) -> DataFrame:
+def top_insights(ledger: Ledger, settings: Settings = Settings()) -> DataFrame:
     """Apply all rules to each slice of a ledger and rank what fires."""
-    candidates = gather_candidates(apply_rules(ledger, settings), ledger.by, **texts)
+    candidates = gather_candidates(apply_rules(ledger, settings), ledger.by)
     return rank_candidates(candidates, ledger.by, settings.analysis)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from marginlens.functions.calendar import month_of
 from marginlens.functions.money import dollars, to_cents
 from marginlens.functions.sql import heaviest, over, percent, ratio
-from marginlens.operators.features import COGS_CENTS, GROSS_CENTS, PROFIT_CENTS
+from marginlens.operators.features import with_amounts
 from marginlens.operators.frames import aggregate, derive
 from marginlens.session import concurrently
 from marginlens.sources.scratch import checkpointed
@@ -34,7 +34,7 @@ _SUMS = {
     "gross_cents": "gross_cents",
     "net_cents": "if(returned, 0, gross_cents)",
     "cogs_cents": "cogs_cents",
-    "profit_cents": "profit_cents",
+    "profit_cents": "if(returned, -cogs_cents, sale_profit_cents)",
     "refund_cents": "if(returned, gross_cents, 0)",
     "writeoff_cents": "if(returned, cogs_cents, 0)",
 }
@@ -91,10 +91,15 @@ class Ledger:
         """The ledger of typed orders or of a fact table, whose stored amounts are taken as they are."""
         present = set(orders.columns)
         if {"gross_revenue", "cogs", "net_profit"} <= present:
-            gross, cogs, profit = map(to_cents, ("gross_revenue", "cogs", "net_profit"))
+            amounts = derive(
+                orders,
+                gross_cents=to_cents("gross_revenue"),
+                cogs_cents=to_cents("cogs"),
+                sale_profit_cents=to_cents("net_profit"),
+            )
         else:
-            gross, cogs, profit = GROSS_CENTS, COGS_CENTS, PROFIT_CENTS
-        entries = derive(orders, gross_cents=gross, cogs_cents=cogs, profit_cents=profit).selectExpr(
+            amounts = with_amounts(orders)
+        entries = amounts.selectExpr(
             *(name for name in _KEYS if name in present),
             f"{month_of('order_date')} AS order_month",
             "if(returned, return_reason, NULL) AS return_reason",

@@ -96,7 +96,8 @@ def category_scorecard(ledger: Ledger, settings: AnalysisSettings = AnalysisSett
 def region_totals(ledger: Ledger) -> DataFrame:
     """Totals per region, with its own and the company's figures for each half of the year.
 
-    Years are pooled. A region's share of a half is null if it has no orders in that half.
+    Years are pooled. A region has a share only of a half in which it has orders, and only if the
+    company has orders in both.
     """
     halves = {"h1": in_first_half("order_month"), "h2": f"NOT {in_first_half('order_month')}"}
     own = {
@@ -106,7 +107,11 @@ def region_totals(ledger: Ledger) -> DataFrame:
     }
     regions = roll_up(ledger.having("customer_region", "order_month"), *ledger.by, "customer_region", **own)
     company = {f"company_{name}": f"sum({name}) {ledger.across()}" for name in ("net_cents", *own)}
-    shares = {f"share_{half}_pct": percent(f"net_cents_{half}", f"company_net_cents_{half}") for half in halves}
+    both_halves = "company_orders_h1 > 0 AND company_orders_h2 > 0"
+    shares = {
+        f"share_{half}_pct": f"if({both_halves}, {percent(f'net_cents_{half}', f'company_net_cents_{half}')}, NULL)"
+        for half in halves
+    }
     return derive(derive(derive(regions, **company), **shares), share_change_pp="share_h2_pct - share_h1_pct")
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from marginlens.functions.calendar import month_of, year_month
-from marginlens.functions.money import dollars, line_cents
+from marginlens.functions.money import dollars
 from marginlens.functions.sql import heaviest, over, percent, ratio, settled
 from marginlens.operators.cleaning import UNKNOWN_REASON
-from marginlens.operators.features import COGS_CENTS, GROSS_CENTS, PROFIT_CENTS
+from marginlens.operators.features import with_amounts
 from marginlens.operators.findings import SHARE_LOSS_FLOOR_PP
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.ledger import Ledger, figures
@@ -23,23 +23,15 @@ def reconcile_revenue(orders: DataFrame) -> DataFrame:
 
     Profit is rounded from the unrounded net, so its gap can be a few cents. The revenue gap cannot.
     """
-    amounts = derive(
-        orders,
-        order_month=month_of("order_date"),
-        listed=line_cents("quantity", "unit_price"),
-        gross=GROSS_CENTS,
-        cogs=COGS_CENTS,
-        profit=PROFIT_CENTS,
-    )
     months = aggregate(
-        amounts,
+        derive(with_amounts(orders), order_month=month_of("order_date")),
         ["order_month"],
-        list_cents="sum(listed)",
-        gross_cents="sum(gross)",
-        refund_cents="sum(if(returned, gross, 0))",
-        net_cents="sum(if(returned, 0, gross))",
-        cogs_cents="sum(cogs)",
-        profit_cents="sum(profit)",
+        list_cents="sum(list_cents)",
+        gross_cents="sum(gross_cents)",
+        refund_cents="sum(if(returned, gross_cents, 0))",
+        net_cents="sum(if(returned, 0, gross_cents))",
+        cogs_cents="sum(cogs_cents)",
+        profit_cents="sum(if(returned, -cogs_cents, sale_profit_cents))",
     )
     return months.selectExpr(
         f"{year_month('order_month')} AS order_year_month",

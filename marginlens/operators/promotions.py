@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from marginlens.errors import DataQualityError, SettingsError
 from marginlens.functions.calendar import in_peak_season
-from marginlens.functions.money import dollars, line_cents, to_cents
-from marginlens.operators.features import GROSS_CENTS
+from marginlens.functions.money import dollars, to_cents
+from marginlens.operators.features import with_amounts
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.ledger import Ledger
 from marginlens.operators.retention import lapsed
@@ -29,18 +29,15 @@ def cap_holiday_discounts(
 
     Quantities and returns are taken to stay the same, so the regained revenue is an upper bound.
     """
-    holiday = derive(
-        orders.where(f"{in_peak_season('order_date')} AND category IS NOT NULL"),
-        order_year="year(order_date)",
-        net=f"if(returned, 0, {GROSS_CENTS})",
-        capped=f"if(returned, 0, {line_cents('quantity', 'unit_price', f'least(discount_pct, {cap_pct})')})",
-    )
+    holiday = with_amounts(orders.where(f"{in_peak_season('order_date')} AND category IS NOT NULL"))
+    net = "if(returned, 0, gross_cents)"
+    lowered = derive(holiday, net=net, granted_pct="discount_pct", discount_pct=f"least(discount_pct, {cap_pct})")
     return aggregate(
-        holiday,
+        derive(with_amounts(lowered), order_year="year(order_date)", capped=net),
         ["order_year", "category"],
         orders="count(*)",
-        capped_orders=f"count_if(discount_pct > {cap_pct})",
-        sign_off_orders=f"count_if(discount_pct > {sign_off_pct})",
+        capped_orders=f"count_if(granted_pct > {cap_pct})",
+        sign_off_orders=f"count_if(granted_pct > {sign_off_pct})",
         net_revenue=dollars("sum(net)"),
         capped_net_revenue=dollars("sum(capped)"),
         regained_revenue=dollars("sum(capped) - sum(net)"),

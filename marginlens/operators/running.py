@@ -7,9 +7,8 @@ each range gets its own window, and what the earlier ranges add up to is carried
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from marginlens.functions.sql import over
 from marginlens.operators.frames import aggregate, attach, derive
@@ -36,7 +35,7 @@ def with_running(
     """
     size = rows.count()
     ranges = min(math.ceil(size / MIN_RANGE_ROWS), _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    placed = rows.withColumn("_range", _range_number(rows, [*by, *order], size, ranges))
+    placed = _with_range_number(rows, [*by, *order], size, ranges)
     so_far = over(["_range", *by], ", ".join(order), "ROWS UNBOUNDED PRECEDING")
     local = derive(placed, **{name: f"{function}({value}) {so_far}" for name, value in values.items()})
     if ranges <= 1:
@@ -79,24 +78,22 @@ def exact_median(counts: DataFrame, value: str, by: str | None = None) -> DataFr
     )
 
 
-def _range_number(rows: DataFrame, columns: Sequence[str], size: int, ranges: int) -> Column:
-    """Which range a row falls in, by binary search among bounds taken from a sample.
+def _with_range_number(rows: DataFrame, columns: Sequence[str], size: int, ranges: int) -> DataFrame:
+    """Add the ``_range`` that a row falls in, by binary search among bounds taken from a sample.
 
     The bounds become a literal of the plan, so a retried task places every row as before. The
     sample steers only the balance of the ranges, never the result.
     """
+    placed = rows.withColumn("_range", F.lit(0))
+    if ranges <= 1:
+        return placed
     key = F.struct(*columns)
-    keys = rows.select(key.alias("key"))
-    chosen = "[]"
-    if ranges > 1:
-        sample = keys.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / size), seed=1)
-        spaced = f"transform(sequence(1L, {ranges - 1}), i -> get(keys, int(i * size(keys) div {ranges})))"
-        ordered = aggregate(sample, keys="sort_array(collect_list(key))")
-        chosen = ordered.selectExpr(f"to_json({spaced})").first()[0]
-    bounds = F.from_json(F.lit(chosen), ArrayType(keys.schema["key"].dataType))
-    steps = [2**power for power in reversed(range(max(ranges - 1, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(key >= F.try_element_at(bounds, found + step), found + step).otherwise(found),
-    )
+    sample = rows.select(key.alias("key")).sample(min(1.0, ranges * _SAMPLES_PER_RANGE / size), seed=1)
+    ordered = aggregate(sample, keys="sort_array(collect_list(key))")
+    spaced = f"transform(sequence(1L, {ranges - 1}), i -> get(keys, int(i * size(keys) div {ranges})))"
+    bounds = F.from_json(F.lit(ordered.selectExpr(f"to_json({spaced})").first()[0]), ordered.schema["keys"].dataType)
+    for power in reversed(range((ranges - 1).bit_length())):
+        further = F.col("_range") + 2**power
+        reached = key >= F.try_element_at(bounds, further)
+        placed = placed.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
+    return placed

@@ -17,24 +17,24 @@ REJECT_REASON = f"CASE WHEN {UNRECOVERABLE} THEN 'unrecoverable' WHEN order_date
 
 
 def screen(typed: DataFrame, drop_repeats: bool = True) -> DataFrame:
-    """Tag rows with a ``reject_reason`` and keep each order's usable row with the lowest ``line_no``.
+    """Keep each order's usable row with the lowest ``line_no``; ``_rejected`` says why a row is unusable.
 
-    ``copies`` says how many input rows a row stands for, so the result accounts for the whole
+    ``_copies`` says how many input rows a row stands for, so the result accounts for the whole
     export. It is an aggregation rather than a window: the copies of an order, and all rows rejected
     for one reason, shrink to one row before the shuffle.
     """
-    tagged = derive(typed, reject_reason=REJECT_REASON)
+    tagged = derive(typed, _rejected=REJECT_REASON)
     if not drop_repeats:
-        return derive(tagged, copies="1L")
+        return derive(tagged, _copies="1L")
     first = f"min_by(struct({', '.join(map(identifier, typed.columns))}), line_no)"
-    keyed = derive(tagged, _order="if(reject_reason IS NULL, order_id, NULL)")
-    groups = aggregate(keyed, ["_order", "reject_reason"], kept=first, copies="count(*)")
-    return groups.selectExpr("kept.*", "reject_reason", "copies")
+    keyed = derive(tagged, _order="if(_rejected IS NULL, order_id, NULL)")
+    groups = aggregate(keyed, ["_order", "_rejected"], kept=first, _copies="count(*)")
+    return groups.selectExpr("kept.*", "_rejected", "_copies")
 
 
 def survivors(screened: DataFrame) -> DataFrame:
     """The rows of ``screen`` that are orders."""
-    return screened.where("reject_reason IS NULL").drop("reject_reason", "copies")
+    return screened.where("_rejected IS NULL").drop("_rejected", "_copies")
 
 
 def surviving_columns(typed: DataFrame, *columns: str) -> DataFrame:
@@ -43,28 +43,28 @@ def surviving_columns(typed: DataFrame, *columns: str) -> DataFrame:
     return survivors(screen(typed.selectExpr(*needed))).selectExpr(*columns)
 
 
-def with_original(export: DataFrame) -> DataFrame:
-    """Typed rows with their ``reject_reason`` and, in the struct ``original``, the untouched text."""
-    return derive(type_orders(export.selectExpr("*", "struct(*) AS original")), reject_reason=REJECT_REASON)
+def hopeless_rows(export: DataFrame) -> DataFrame:
+    """The rows that are unusable in themselves, as they were delivered, with the ``reject_reason``."""
+    return _with_original(export).where("_rejected IS NOT NULL").selectExpr("_original.*", "_rejected AS reject_reason")
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:
     """Every dropped row as it was delivered, with the reason and, for a repeat, the line kept."""
-    rows = with_original(export)
+    rows = _with_original(export)
     kept_lines = _repeated_orders(rows).select("order_id", "kept_line_no")
     matched = lookup(rows, kept_lines, "order_id", spread_by="line_no")
-    return matched.where("reject_reason IS NOT NULL OR line_no > kept_line_no").selectExpr(
-        "original.*",
-        "coalesce(reject_reason, 'duplicate') AS reject_reason",
-        "if(reject_reason IS NULL, kept_line_no, NULL) AS kept_line_no",
+    return matched.where("_rejected IS NOT NULL OR line_no > kept_line_no").selectExpr(
+        "_original.*",
+        "coalesce(_rejected, 'duplicate') AS reject_reason",
+        "if(_rejected IS NULL, kept_line_no, NULL) AS kept_line_no",
     )
 
 
 def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     """For each repeated order, how many versions came and in which columns they disagree."""
-    tagged = derive(typed, reject_reason=REJECT_REASON)
+    tagged = derive(typed, _rejected=REJECT_REASON)
     repeated = _repeated_orders(tagged)
-    copies = lookup(tagged.where("reject_reason IS NULL"), repeated, "order_id", "inner", spread_by="line_no")
+    copies = lookup(tagged.where("_rejected IS NULL"), repeated, "order_id", "inner", spread_by="line_no")
     versions = copies.selectExpr(*repeated.columns, *ORDER_COLUMNS[1:]).distinct()
     differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
@@ -73,7 +73,12 @@ def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     return aggregate(versions, repeated.columns, versions="count(*)", differing_columns=f"concat_ws(',', {differing})")
 
 
+def _with_original(export: DataFrame) -> DataFrame:
+    """Typed rows with any reason in ``_rejected``, and the untouched text in the struct ``_original``."""
+    return derive(type_orders(export.selectExpr("*", "struct(*) AS _original")), _rejected=REJECT_REASON)
+
+
 def _repeated_orders(tagged: DataFrame) -> DataFrame:
-    usable = tagged.where("reject_reason IS NULL")
+    usable = tagged.where("_rejected IS NULL")
     orders = aggregate(usable, ["order_id"], copies="count(*)", kept_line_no="min(line_no)", last_line_no="max(line_no)")
     return checkpointed(orders.where("copies > 1"))

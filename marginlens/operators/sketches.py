@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marginlens.functions.sql import over
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.imputation import valid_price
-from marginlens.operators.scopes import SCOPE_COLUMNS, in_both_scopes
+from marginlens.operators.scopes import COMPANY_KEY, SCOPE_COLUMNS, in_both_scopes
 from marginlens.operators.views import match_views, normalised_views
 from marginlens.settings import CleaningSettings, SegmentSettings
 
@@ -76,11 +76,13 @@ def estimate_price_medians(
 ) -> DataFrame:
     """Valid prices, prices to fill and the estimated median, for the company and each category."""
     prices = in_both_scopes(orders.selectExpr("category", f"{valid_price(settings)} AS price"))
+    # Counts for nothing, but gives the company its row when there are no orders.
+    placeholder = orders.sparkSession.sql(f"SELECT {COMPANY_KEY} AS scope_key")
     medians = aggregate(
-        prices,
+        derive(prices, unpriced="price IS NULL").unionByName(placeholder, allowMissingColumns=True),
         ["scope_key"],
         valid_prices="count(price)",
-        prices_to_fill="count_if(price IS NULL)",
+        prices_to_fill="count_if(unpriced)",
         approx_median=f"percentile_approx(price, 0.5, {math.ceil(1 / rank_error)})",
     )
     return medians.selectExpr(*SCOPE_COLUMNS, "* EXCEPT (scope_key)")

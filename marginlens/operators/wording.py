@@ -3,22 +3,19 @@
 A template names columns of the finding's own table, as ``{column}`` or ``{column:format}``.
 """
 
-from string import Formatter
-
 from pyspark.sql import DataFrame
 
 from marginlens.functions import display
-from marginlens.functions.sql import literal
+from marginlens.functions.sql import literal, literals
 from marginlens.operators.findings import with_favourite_category, with_remedy
 from marginlens.operators.frames import derive
-from marginlens.operators.insights import apply_rules, gather_candidates, rank_candidates, with_ownership
+from marginlens.operators.insights import apply_rules, gather_candidates, per_kind, rank_candidates, with_ownership
 from marginlens.operators.ledger import Ledger
 from marginlens.operators.promotions import DISCOUNT_CAP_PCT, SIGN_OFF_ABOVE_PCT
 from marginlens.operators.retention import PERSONAL_OUTREACH_USD, REACTIVATION_DAYS
 from marginlens.settings import Settings
 
 _FORMATS = {
-    "": str,
     "count": display.count_text,
     "number": display.decimal_text,
     "pct": display.percent_text,
@@ -51,7 +48,7 @@ _EVIDENCE = {
     ),
     "returns_sku": (
         "{return_rate_pct:pct} of its orders come back, against {company_return_rate_pct:pct} company-wide.",
-        "The reason given most often: {stated_reason}.",
+        "The reason given most often: {top_return_reason}.",
         "Its {returned_orders:count} returns cost {refunded:usd} in refunds and {writeoff:usd} in written-off goods.",
     ),
     "seasonal_drop": (
@@ -79,7 +76,7 @@ _EVIDENCE = {
 }
 
 _ACTIONS = {
-    "returns_category": "{remedy}. Do so throughout {category} and measure again in four weeks."
+    "returns_category": "{action_text}. Do so throughout {category} and measure again in four weeks."
     " If returns are still {return_threshold:pct} or more, reopen terms with the suppliers.",
     "returns_sku": "Take {product_id} out of all promotions now. Compare a sample from stock with its listing and"
     " claim any defects from the supplier. Delist it if three weeks bring no fix.",
@@ -96,47 +93,43 @@ _ACTIONS = {
 _GENERAL_REMEDY = "Read a sample of the return notes and remove the leading cause"
 
 
-def titles(settings: Settings = Settings()) -> dict[str, str]:
-    """SQL for the headline of each kind."""
-    return {kind: _fill(template, settings) for kind, template in _TITLES.items()}
+def with_texts(insights: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Turn the ``details`` of findings into a title, a summary, evidence sentences and an action."""
+    constants = {
+        "lapse_days": settings.segmentation.at_risk_recency_days,
+        "return_threshold": 100 * settings.analysis.high_return_threshold,
+        "discount_cap": DISCOUNT_CAP_PCT,
+        "sign_off": SIGN_OFF_ABOVE_PCT,
+        "outreach_value": PERSONAL_OUTREACH_USD,
+        "reactivation_days": REACTIVATION_DAYS,
+    }
+    details = f"map_concat(details, map({literals(str(part) for pair in constants.items() for part in pair)}))"
+    evidence = ", ".join(f"'{kind}', array({literals(templates)})" for kind, templates in _EVIDENCE.items())
+    return derive(
+        derive(insights, details=details),
+        title=_fill(per_kind(_TITLES)),
+        impact_text=display.money_text("impact_usd"),
+        summary=_fill(per_kind(_SUMMARIES)),
+        evidence=f"transform(map({evidence})[kind], template -> {_fill('template')})",
+        action=_fill(per_kind(_ACTIONS)),
+    ).drop("details")
 
 
 def explained_insights(ledger: Ledger, settings: Settings = Settings(), remedies: DataFrame | None = None) -> DataFrame:
     """The ranked findings with all their texts. ``remedies`` maps ``return_reason`` to ``action_text``."""
     rules = apply_rules(ledger, settings)
     categories = rules["returns_category"]
-    without_remedies = derive(categories, action_text="string(NULL)")
-    rules["returns_category"] = without_remedies if remedies is None else with_remedy(categories, remedies)
+    remedied = derive(categories, action_text="string(NULL)") if remedies is None else with_remedy(categories, remedies)
+    rules["returns_category"] = remedied.fillna({"action_text": _GENERAL_REMEDY})
     rules["churn_at_risk"] = with_favourite_category(rules["churn_at_risk"], ledger, settings.segmentation)
-    candidates = gather_candidates(
-        rules,
-        ledger.by,
-        title=titles(settings),
-        summary={kind: _fill(template, settings) for kind, template in _SUMMARIES.items()},
-        evidence={
-            kind: f"array({', '.join(_fill(template, settings) for template in templates)})"
-            for kind, templates in _EVIDENCE.items()
-        },
-        action={kind: _fill(template, settings) for kind, template in _ACTIONS.items()},
-    )
-    return with_ownership(rank_candidates(candidates, ledger.by, settings.analysis))
+    ranked = rank_candidates(gather_candidates(rules, ledger.by), ledger.by, settings.analysis)
+    return with_ownership(with_texts(ranked, settings))
 
 
-def _fill(template: str, settings: Settings) -> str:
-    """SQL that fills in a template. A null value prints as a dash and leaves the sentence standing."""
-    values = {
-        "lapse_days": settings.segmentation.at_risk_recency_days,
-        "return_threshold": f"{100 * settings.analysis.high_return_threshold}D",
-        "discount_cap": DISCOUNT_CAP_PCT,
-        "sign_off": SIGN_OFF_ABOVE_PCT,
-        "outreach_value": PERSONAL_OUTREACH_USD,
-        "reactivation_days": REACTIVATION_DAYS,
-        "remedy": f"coalesce(action_text, {literal(_GENERAL_REMEDY)})",
-        "stated_reason": "nullif(top_return_reason, '')",
-    }
-    parts = []
-    for text, name, style, _ in Formatter().parse(template):
-        parts.append(literal(text))
-        if name:
-            parts.append(display.or_dash(f"string({_FORMATS[style](values.get(name, name))})"))
-    return f"concat({', '.join(parts)})"
+def _fill(template: str) -> str:
+    """SQL that fills in a template. A missing value prints as a dash and leaves the sentence standing."""
+    value = "nullif(details[split_part(piece, ':', 1)], '')"
+    styles = " ".join(f"WHEN '{name}' THEN {style(f'double({value})')}" for name, style in _FORMATS.items())
+    filled = display.or_dash(f"CASE split_part(piece, ':', 2) {styles} ELSE {value} END")
+    pieces = f"split({template}, {literal('[{}]')})"
+    return f"array_join(transform({pieces}, (piece, i) -> if(i % 2 = 0, piece, {filled})), '')"

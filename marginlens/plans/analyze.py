@@ -1,11 +1,10 @@
 """The analysis stage: from stored orders to KPIs, scorecards, ranked findings and the memo."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from marginlens.operators import metrics
 from marginlens.operators.insights import top_insights
@@ -21,47 +20,53 @@ from marginlens.sources.tables import store
 
 log = logging.getLogger(__name__)
 
+ANALYSIS_TABLES = ("insights", "kpis", "monthly", "categories", "regions", "return_drivers", "segments")
+
 
 @dataclass(frozen=True)
 class Analysis:
-    """The tables of one analysis. They come from the same summaries, so they always agree."""
-
-    insights: DataFrame
-    kpis: DataFrame
-    monthly: DataFrame
-    categories: DataFrame
-    regions: DataFrame
-    return_drivers: DataFrame
-    segments: DataFrame
-
-    @classmethod
-    def of(cls, ledger: Ledger, settings: Settings = Settings(), remedies: DataFrame | None = None) -> "Analysis":
-        """Lazy tables over a ledger, which should be summarised."""
-        return cls(
-            insights=explained_insights(ledger, settings, remedies),
-            kpis=metrics.kpis(ledger),
-            monthly=metrics.monthly_scorecard(ledger),
-            categories=metrics.category_scorecard(ledger, settings.analysis),
-            regions=metrics.region_scorecard(ledger),
-            return_drivers=metrics.watchlist(ledger, settings.analysis),
-            segments=segment_mix(ledger, settings.segmentation),
-        )
-
-    @classmethod
-    def read(cls, spark: SparkSession, layout: Layout) -> "Analysis":
-        """The tables that ``write`` stored."""
-        return cls._gather(spark, lambda name: spark.read.parquet(layout.analysis_table(name)))
-
-    def write(self, layout: Layout) -> "Analysis":
-        """Write or replace all tables, and return them as stored."""
-        return self._gather(self.kpis.sparkSession, lambda name: store(getattr(self, name), layout.analysis_table(name)))
-
-    @classmethod
-    def _gather(cls, spark: SparkSession, table: Callable[[str], DataFrame]) -> "Analysis":
-        return cls(*concurrently(spark, *(partial(table, name) for name in ANALYSIS_TABLES)))
-
-
-ANALYSIS_TABLES = tuple(field.name for field in fields(Analysis))
+    """The tables of one analysis. They come from one summarised ledger, so they always agree."""
+
+    ledger: Ledger
+    settings: Settings = Settings()
+    remedies: DataFrame | None = None
+
+    @property
+    def insights(self) -> DataFrame:
+        return explained_insights(self.ledger, self.settings, self.remedies)
+
+    @property
+    def kpis(self) -> DataFrame:
+        return metrics.kpis(self.ledger)
+
+    @property
+    def monthly(self) -> DataFrame:
+        return metrics.monthly_scorecard(self.ledger)
+
+    @property
+    def categories(self) -> DataFrame:
+        return metrics.category_scorecard(self.ledger, self.settings.analysis)
+
+    @property
+    def regions(self) -> DataFrame:
+        return metrics.region_scorecard(self.ledger)
+
+    @property
+    def return_drivers(self) -> DataFrame:
+        return metrics.watchlist(self.ledger, self.settings.analysis)
+
+    @property
+    def segments(self) -> DataFrame:
+        return segment_mix(self.ledger, self.settings.segmentation)
+
+    def write(self, layout: Layout) -> dict[str, DataFrame]:
+        """Write or replace all tables, and return them as stored, by name."""
+
+        def write_table(name: str) -> DataFrame:
+            return store(getattr(self, name), layout.analysis_table(name))
+
+        jobs = (partial(write_table, name) for name in ANALYSIS_TABLES)
+        return dict(zip(ANALYSIS_TABLES, concurrently(self.ledger.entries.sparkSession, *jobs)))
 
 
 def checked_ledger(orders: DataFrame) -> Ledger:
@@ -78,7 +83,7 @@ def analyze(
     if view is not None:
         ledger = view.cut(ledger)
         require_table(ledger.entries, (), str(view))
-    return Analysis.of(ledger.summarised(), settings, remedies)
+    return Analysis(ledger.summarised(), settings, remedies)
 
 
 def rank_saved_views(orders: DataFrame, saved: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -87,4 +92,4 @@ def rank_saved_views(orders: DataFrame, saved: DataFrame, settings: Settings = S
     empty = saved.select("filter_id").subtract(ledger.having().select("filter_id"))
     for view in empty.toLocalIterator():
         log.warning("Saved view %s has no orders", view.filter_id)
-    return top_insights(ledger, settings)
+    return top_insights(ledger, settings).drop("details")

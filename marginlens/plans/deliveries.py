@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame
 
 from marginlens.operators.coercion import type_orders
 from marginlens.operators.deliveries import delivered_records, parse_deliveries
-from marginlens.operators.frames import derive
-from marginlens.session import concurrently
-from marginlens.sources.scratch import staged
+from marginlens.schema import ORDER_COLUMNS
 from marginlens.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 
-def load_deliveries(files: DataFrame, folder: str) -> DataFrame:
-    """Store the typed records of acceptable files, and the other files with the reason. Returns the former."""
-    parsed = staged(derive(parse_deliveries(files), csv_text="if(status = 'ok', NULL, csv_text)"))
-    rejected = parsed.where("status != 'ok'").drop("header", "records")
-    with_extras = parsed.where("status = 'ok' AND extra_columns != ''").selectExpr("count(*)", "min(extra_columns)")
-    orders, _, (count, example) = concurrently(
-        files.sparkSession,
-        lambda: store(type_orders(delivered_records(parsed)), f"{folder}/delivered_orders"),
-        lambda: store(rejected, f"{folder}/rejected_files"),
-        with_extras.first,
+def load_deliveries(files: DataFrame, path: str) -> DataFrame:
+    """Parse each file once and store the outcome in a folder per ``status``; returns the typed orders.
+
+    The folder for 'ok' is the order table. The others hold each refused file whole, as ``rejected``.
+    """
+    parsed = parse_deliveries(files).selectExpr(
+        "file_id",
+        "status",
+        "header",
+        "records",
+        "struct(missing_columns, extra_columns) AS drift",
+        f"if(status = 'ok', NULL, struct({', '.join(files.columns)})) AS rejected",
     )
+    orders = store(type_orders(delivered_records(parsed)), path, partition="status").where("status = 'ok'")
+    with_extras = orders.where("record_no = 1 AND drift.extra_columns != ''")
+    count, example = with_extras.selectExpr("count(*)", "min(drift.extra_columns)").first()
     if count:
         log.warning("%d loaded files have extra columns, such as %s; those are not loaded", count, example)
-    return orders
+    return orders.selectExpr("file_id", "record_no", *ORDER_COLUMNS)

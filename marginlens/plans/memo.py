@@ -15,8 +15,8 @@ from marginlens.functions.display import (
     points_change_text,
 )
 from marginlens.functions.sql import settled
+from marginlens.operators.dashboard import kpi_lines
 from marginlens.operators.findings import SHARE_LOSS_FLOOR_PP
-from marginlens.plans.analyze import Analysis
 from marginlens.plans.layout import Layout
 from marginlens.session import concurrently
 from marginlens.settings import AnalysisSettings
@@ -26,20 +26,6 @@ from marginlens.sources.fact_table import read_cleaning_report
 # A page has room for this many categories and regions; the stored tables hold them all.
 TABLE_ROWS = 12
 
-_KPI_LINES = {
-    "Net revenue": money_text("net_revenue"),
-    "Net profit": money_text("net_profit"),
-    "Margin": percent_text("margin_pct"),
-    "Return rate": percent_text("return_rate_pct"),
-    "Refunds": money_text("refunded_revenue"),
-    "Refunds and write-offs": money_text("returns_cost"),
-    "Net revenue per order": "'$' || format_number(round(aov, 2), 2)",
-    "Mean discount": percent_text("avg_discount_pct"),
-    "Orders": count_text("orders"),
-    "Customers": count_text("customers"),
-    "Products sold": count_text("products"),
-    "Months": count_text("months"),
-}
 _WATCHLIST_COLUMNS = {
     "Rank": "driver_rank",
     "Product": "product_id",
@@ -68,17 +54,20 @@ _SEGMENT_COLUMNS = {
 }
 
 
-def write_memo(analysis: Analysis, layout: Layout, settings: AnalysisSettings = AnalysisSettings()) -> dict[str, str]:
-    """Write or replace the memo, citing the run's cleaning report if it is readable. Returns its sections."""
-    spark = analysis.kpis.sparkSession
-    sections = memo_sections(analysis, settings, read_cleaning_report(spark, layout.cleaning_report))
+def write_memo(tables: Mapping[str, DataFrame], layout: Layout, settings: AnalysisSettings = AnalysisSettings()) -> dict[str, str]:
+    """Write or replace the memo on the stored tables of an analysis, and return its sections.
+
+    The run's cleaning report is cited if it is readable.
+    """
+    spark = tables["kpis"].sparkSession
+    sections = memo_sections(tables, settings, read_cleaning_report(spark, layout.cleaning_report))
     body = "".join(f"\n## {heading}\n\n{text}\n" for heading, text in sections.items())
     files.write_text(spark, layout.memo, f"# Sales performance and actions\n{body}")
     return sections
 
 
 def memo_sections(
-    analysis: Analysis, settings: AnalysisSettings = AnalysisSettings(), cleaning: Mapping[str, int] | None = None
+    tables: Mapping[str, DataFrame], settings: AnalysisSettings = AnalysisSettings(), cleaning: Mapping[str, int] | None = None
 ) -> dict[str, str]:
     """Markdown by heading. Spark picks and formats the few rows of each table; only those are fetched."""
     warning = f"if(return_rate_pct / 100 >= {settings.high_return_threshold}D, ' ⚠', '')"
@@ -91,16 +80,15 @@ def memo_sections(
         "Returns cost": money_text("returns_cost"),
         "Leading reason": "top_return_reason",
     }
-    ranked = analysis.insights.selectExpr("*", f"{money_text('impact_usd')} AS impact_text")
     insights, glance, products, categories, regions, fading, segments = concurrently(
-        analysis.kpis.sparkSession,
-        lambda: sorted(ranked.collect(), key=lambda row: row.insight_rank),
-        partial(_at_a_glance, analysis.kpis),
-        lambda: sorted(analysis.return_drivers.selectExpr(*_WATCHLIST_COLUMNS.values()).collect()),
-        partial(_largest, analysis.categories, category_columns),
-        partial(_largest, analysis.regions, _REGION_COLUMNS),
-        partial(_fading_region, analysis.regions),
-        partial(_largest, analysis.segments, _SEGMENT_COLUMNS),
+        tables["kpis"].sparkSession,
+        lambda: sorted(tables["insights"].collect(), key=lambda row: row.insight_rank),
+        partial(_at_a_glance, tables["kpis"]),
+        lambda: sorted(tables["return_drivers"].selectExpr(*_WATCHLIST_COLUMNS.values()).collect()),
+        partial(_largest, tables["categories"], category_columns),
+        partial(_largest, tables["regions"], _REGION_COLUMNS),
+        partial(_fading_region, tables["regions"]),
+        partial(_largest, tables["segments"], _SEGMENT_COLUMNS),
     )
     nothing = "No finding reached its threshold in this period."
     return {
@@ -133,8 +121,9 @@ def _largest(scorecard: DataFrame, columns: Mapping[str, str]) -> str:
 
 
 def _at_a_glance(kpis: DataFrame) -> str:
-    start, end, *values = kpis.selectExpr("period_start", "period_end", *_KPI_LINES.values()).first()
-    return f"Orders from {start} to {end}.\n\n" + _table(["Figure", "Value"], zip(_KPI_LINES, values))
+    start, end = kpis.select("period_start", "period_end").first()
+    lines = kpi_lines(kpis).select("label", "value_text").collect()
+    return f"Orders from {start} to {end}.\n\n" + _table(["Figure", "Value"], lines)
 
 
 def _fading_region(regions: DataFrame) -> str:

@@ -59,7 +59,7 @@ def _process(export: DataFrame, run: Run) -> list[str]:
 
 def _analyze(facts: DataFrame, run: Run) -> list[str]:
     remedies = facts.sparkSession.read.parquet(run.remedies) if run.remedies else None
-    stored = Analysis.of(Ledger.of(facts).summarised(), run.settings, remedies).write(run.layout)
+    stored = Analysis(Ledger.of(facts).summarised(), run.settings, remedies).write(run.layout)
     write_memo(stored, run.layout, run.settings.analysis)
     return [*(f"{run.layout.analysis_table(name)}/_SUCCESS" for name in ANALYSIS_TABLES), run.layout.memo]
 

@@ -129,7 +129,11 @@ def impute_prices_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = staged(derive(orders, unit_price=valid_price(CleaningSettings())))
     filled = PriceFill.category_medians(orders).apply(orders)
     return filled.selectExpr(
-        "order_id", "category", "unit_price", "price_source != 'given' AS unit_price_imputed", "price_source"
+        "order_id",
+        "category",
+        "unit_price",
+        "_price_source != 'given' AS unit_price_imputed",
+        "_price_source AS price_source",
     )
 
 

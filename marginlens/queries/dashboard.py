@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import dashboard, views
+from marginlens.operators import dashboard, metrics, views
+from marginlens.operators.ledger import Ledger
 from marginlens.operators.segments import segment_mix
 from marginlens.queries.sales import booked_ledger, booked_orders
 from marginlens.sources.scratch import scratch_folder
@@ -14,6 +15,11 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.cards(booked_ledger(spark, data_dir))
 
 
+def kpis_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of the memo as a long table, with labels and display text."""
+    return dashboard.kpi_lines(metrics.kpis(booked_ledger(spark, data_dir)))
+
+
 def product_scorecard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's revenue, profit and margin in the compact text of reports and chart axes."""
     return dashboard.product_labels(booked_ledger(spark, data_dir))
@@ -58,5 +64,23 @@ def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_filter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment mix of each saved view; customers keep their segment of the whole period."""
-    sliced = views.cut_by_saved_views(booked_ledger(spark, data_dir), read_table(spark, data_dir, "saved_filters"))
-    return segment_mix(sliced).drop("order_share_pct")
+    return segment_mix(_saved_views(spark, data_dir)).drop("order_share_pct")
+
+
+def saved_filter_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI cards of each saved view, with the change between the view's own last two months."""
+    return dashboard.cards(_saved_views(spark, data_dir))
+
+
+def saved_filter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend within each saved view."""
+    return metrics.monthly_scorecard(_saved_views(spark, data_dir))
+
+
+def saved_filter_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product watchlist of each saved view, judged on the view's own volumes and return rates."""
+    return metrics.watchlist(_saved_views(spark, data_dir))
+
+
+def _saved_views(spark: SparkSession, data_dir: str) -> Ledger:
+    return views.cut_by_saved_views(booked_ledger(spark, data_dir), read_table(spark, data_dir, "saved_filters"))

@@ -6,7 +6,7 @@ from marginlens.operators.audits import balance_reports
 from marginlens.operators.deliveries import VERDICT_COLUMNS, parse_deliveries
 from marginlens.operators.faults import as_shuffled_export, spoil
 from marginlens.plans.deliveries import load_deliveries
-from marginlens.sources.exports import write_export
+from marginlens.sources.exports import csv_records, write_export
 from marginlens.sources.scratch import scratch_folder
 from marginlens.sources.tables import read_table
 
@@ -18,7 +18,8 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of all acceptable delivered files as one typed table; the other files are set aside."""
-    return load_deliveries(read_table(spark, data_dir, "export_files"), out_dir or scratch_folder(spark))
+    files = read_table(spark, data_dir, "export_files")
+    return load_deliveries(files, f"{out_dir or scratch_folder(spark)}/deliveries")
 
 
 def read_audit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,9 @@ def read_audit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_orders_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the booked orders in the export format, and return each order's record."""
-    return write_export(read_table(spark, data_dir, "booked_orders"), f"{out_dir or scratch_folder(spark)}/export")
+    orders = read_table(spark, data_dir, "booked_orders")
+    write_export(orders, f"{out_dir or scratch_folder(spark)}/export")
+    return csv_records(orders)
 
 
 def inject_data_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.functions.display import money_text
 from marginlens.operators import findings, insights, wording
 from marginlens.plans.analyze import rank_saved_views
 from marginlens.queries.sales import booked_ledger, booked_orders
@@ -45,13 +44,13 @@ def churn_insight(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the six rules found, before ranking."""
     ledger = booked_ledger(spark, data_dir).summarised()
-    return insights.gather_candidates(insights.apply_rules(ledger)).drop("precedence")
+    return insights.gather_candidates(insights.apply_rules(ledger)).drop("precedence", "details")
 
 
 def insight_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked findings as leadership reads them: a headline and the dollars at risk."""
-    ranked = insights.top_insights(booked_ledger(spark, data_dir).summarised(), title=wording.titles())
-    return ranked.selectExpr("insight_rank", "insight_key", "title", f"{money_text('impact_usd')} AS impact_text")
+    ranked = insights.top_insights(booked_ledger(spark, data_dir).summarised())
+    return wording.with_texts(ranked).select("insight_rank", "insight_key", "title", "impact_text")
 
 
 def insight_evidence_and_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _layout(spark: SparkSession, out_dir: str | None) -> Layout:
 def analyze_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the KPIs, scorecards and findings of the booked orders; returns the five that risk most."""
     stored = analyze(booked_orders(spark, data_dir)).write(_layout(spark, out_dir))
-    return stored.insights.selectExpr(*_RANKING, "owner", "horizon", "impact_definition")
+    return stored["insights"].selectExpr(*_RANKING, "owner", "horizon", "impact_definition")
 
 
 def executive_memo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

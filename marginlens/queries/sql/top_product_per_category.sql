@@ -4,6 +4,8 @@ SELECT product_id, category,
     CASE WHEN NOT is_top THEN rate WHEN count(rate) OVER whole > 0 THEN least(0.5, 3 * avg(rate) OVER whole) END
         AS stress_return_rate
 FROM (
-    SELECT *, nullif(popularity, 'NaN'::DOUBLE) AS score, nullif(base_return_rate, 'NaN'::DOUBLE) AS rate FROM product_catalog
+    SELECT *, if(isnan(popularity), NULL, popularity) AS score,
+        if(isnan(base_return_rate), NULL, base_return_rate) AS rate
+    FROM product_catalog
 )
 WINDOW whole AS (PARTITION BY category)

@@ -1,10 +1,10 @@
 """The raw order export: CSV with a header, every field as text."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marginlens.errors import MissingInputError
-from marginlens.functions.csv_text import join_record
+from marginlens.errors import MissingInputError, SchemaError
+from marginlens.functions.csv_text import quote
 from marginlens.operators.frames import derive
 from marginlens.operators.lookup import lookup
 from marginlens.schema import ORDER_COLUMNS, check_export
@@ -30,10 +30,11 @@ def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True)
     """
     if not files.any_match(spark, path):
         raise MissingInputError(f"there is no order export at {path}")
-    if path.rstrip("/").endswith(".parquet"):
-        export = spark.read.parquet(path)
-    else:
-        export = spark.read.options(**CSV_OPTIONS, multiLine=quoted_line_breaks, enforceSchema=False).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=quoted_line_breaks, enforceSchema=False)
+    try:
+        export = spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else reader.csv(path)
+    except AnalysisException as error:
+        raise SchemaError(f"the order export at {path} cannot be read: {error.getMessage()}") from error
     check_export(export)
     export = derive(export, line_no="bigint(line_no)") if "line_no" in export.columns else _with_line_numbers(export)
     if "received_at" in export.columns:
@@ -41,23 +42,25 @@ def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True)
     return export
 
 
-def csv_records(orders: DataFrame) -> DataFrame:
-    """``(order_id, csv_record)``: each order as one record of the export, without its line end."""
-    texts = {name: f"string({name})" for name in ORDER_COLUMNS}
-    texts |= {name: f"string(cast({name} AS DECIMAL(18, 2)))" for name in _TWO_DECIMALS}
-    texts["returned"] = "initcap(string(returned))"
-    return derive(orders, **texts).selectExpr("order_id", f"{join_record(ORDER_COLUMNS)} AS csv_record")
+def write_export(orders: DataFrame, path: str) -> None:
+    """Write or replace a folder of export files, each with the header."""
+    # The writer quotes a first field that starts with the comment mark; a comma is quoted in any case.
+    writer = _as_text(orders).write.options(**CSV_OPTIONS, emptyValue="", comment=",", lineSep="\n")
+    writer.mode("overwrite").csv(path)
+
 
+def csv_records(orders: DataFrame) -> DataFrame:
+    """``(order_id, csv_record)``: each order as ``write_export`` writes it, without the line end."""
+    kinds = dict(orders.dtypes)
+    fields = ", ".join(f"coalesce({quote(name) if kinds[name] == 'string' else name}, '')" for name in ORDER_COLUMNS)
+    return _as_text(orders).selectExpr("order_id", f"concat_ws(',', {fields}) AS csv_record")
 
-def write_export(orders: DataFrame, path: str) -> DataFrame:
-    """Write or replace a folder of export files, each with the header. Returns the records written.
 
-    The finished records go out as one unquoted column, so the files hold exactly ``csv_records``.
-    """
-    records = csv_records(orders)
-    lines = records.select(F.col("csv_record").alias(",".join(ORDER_COLUMNS)))
-    lines.write.options(**CSV_OPTIONS, quote="", lineSep="\n").mode("overwrite").csv(path)
-    return records
+def _as_text(orders: DataFrame) -> DataFrame:
+    values = {name: name for name in ORDER_COLUMNS}
+    values |= {name: f"cast({name} AS DECIMAL(18, 2))" for name in _TWO_DECIMALS}
+    values["returned"] = "if(returned, 'True', 'False')"
+    return orders.selectExpr(*(f"string({value}) AS {name}" for name, value in values.items()))
 
 
 def _with_line_numbers(export: DataFrame) -> DataFrame:
@@ -71,8 +74,9 @@ def _with_line_numbers(export: DataFrame) -> DataFrame:
     starts = export.sparkSession.createDataFrame([(name, at * block) for at, name in enumerate(names)], "_file string, _start long")
     placed = derive(
         export,
-        _file="_metadata.file_path",
-        _offset="_metadata.file_block_start + monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)",
+        _file="input_file_name()",
+        _offset="input_file_block_start() + monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)",
     )
-    numbered = derive(lookup(placed, starts, "_file", spread_by="_offset"), line_no="_start + _offset + 1")
+    line_no = "coalesce(_start, raise_error('unlisted export file: ' || _file)) + _offset + 1"
+    numbered = derive(lookup(placed, starts, "_file", spread_by="_offset"), line_no=line_no)
     return numbered.drop("_file", "_start", "_offset")

@@ -33,7 +33,9 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpointed(summary: DataFrame) -> DataFrame:
     """Compute a narrow or aggregated result now and cut its lineage."""
     shared_folder(summary.sparkSession)
-    return summary.checkpoint()
+    result = summary.checkpoint()
+    # Spark packs a small result into one partition. Declaring that spares every later step its shuffle.
+    return result.coalesce(1) if result.rdd.getNumPartitions() == 1 else result
 
 
 def staged(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write or replace a Parquet table, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path, compression="snappy")
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition, "snappy")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marginlens.functions.money import dollars
-from marginlens.operators.features import GROSS_CENTS
+from marginlens.operators.features import with_amounts
 from marginlens.operators.lookup import lookup
 from marginlens.session import concurrently
 from marginlens.sources.tables import read_or_empty, store
@@ -23,8 +23,8 @@ class ReturnMatcher(StreamJob):
     """
 
     def __init__(self, orders: DataFrame, notices: DataFrame, folder: str, return_days: int = 30) -> None:
-        sold = orders.selectExpr(
-            f"struct(order_id, order_date, product_id, returned, {dollars(GROSS_CENTS)} AS refund) AS sale"
+        sold = with_amounts(orders).selectExpr(
+            f"struct(order_id, order_date, product_id, returned, {dollars('gross_cents')} AS refund) AS sale"
         )
         reported = notices.where("order_id IS NOT NULL AND returned_at IS NOT NULL").selectExpr(
             "struct(notice_id, order_id, date(returned_at) AS returned_on, return_reason) AS notice"
