@@ -14,7 +14,7 @@ def cluster_customers(profiles: DataFrame, groups: int = 5, seed: int = 42) -> D
     """Add a ``cluster_id`` to customer profiles, by k-means on the standardised features."""
     profiles = checkpointed(profiles)
     moments = profiles.selectExpr(
-        *(f"array(avg({feature}), if(min({feature}) < max({feature}), stddev_pop({feature}), 0))" for feature in _FEATURES)
+        *(f"array(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0))" for value in _FEATURES)
     ).first()
     if not any(spread for _, spread in moments):
         return profiles.withColumn("cluster_id", F.lit(0))

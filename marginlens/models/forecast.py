@@ -20,7 +20,8 @@ def forecast_categories(orders: DataFrame, months: int = 3, held_out_months: int
     """
     if not 1 <= months <= 12:
         raise SettingsError(f"months must lie between 1 and 12, not {months!r}")
-    cells = checkpointed(Ledger.of(orders).totals("category", "order_month").select("category", "order_month", "net_cents"))
+    keys = ("category", "order_month")
+    cells = checkpointed(Ledger.of(orders).totals(*keys).select(*keys, "net_cents"))
     last_month = f"add_months(max(order_month), -{held_out_months})"
     span = aggregate(cells, last_month=last_month, history=f"int(months_between({last_month}, min(order_month))) + 1")
     # Step 0 is the last month of the history; the forecast covers the steps from 1.

@@ -38,5 +38,6 @@ class Logistic:
 
     def probability(self) -> str:
         """SQL for the predicted probability."""
-        log_odds = " + ".join([f"{self.intercept}D", *(f"{weight}D * {name}" for name, weight in self.weights.items())])
+        terms = (f"{weight}D * {name}" for name, weight in sorted(self.weights.items()))
+        log_odds = " + ".join([f"{self.intercept}D", *terms])
         return f"1 / (1 + exp(-greatest(least({log_odds}, {_MAX_LOG_ODDS}), -{_MAX_LOG_ODDS})))"

@@ -53,7 +53,7 @@ class ReturnRiskModel:
         histories = dict(zip(_HISTORY_KEYS, tables))
         features = [*(f"{key}_odds" for key in _HISTORY_KEYS), *_ORDER_FEATURES]
         logistic = Logistic.fit(_with_features(folded, histories), features, "returned")
-        files.write_text(spark, f"{path}/weights.json", json.dumps(asdict(logistic), indent=2))
+        files.write_json(spark, f"{path}/weights.json", asdict(logistic))
         return cls(histories, logistic)
 
     @classmethod

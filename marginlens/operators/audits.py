@@ -1,5 +1,7 @@
 """Checking the JSON cleaning reports of many earlier loads."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ def balance_reports(reports: DataFrame) -> DataFrame:
     def counter(name: str) -> str:
         return f"if(schema_of_variant(report.{name}) = 'BIGINT', bigint(report.{name}), 0L)"
 
+    removed = reduce("try_add({}, {})".format, map(counter, REMOVAL_COUNTERS))
     judged = derive(
         derive(parsed, report="get(parsed, 0)"),
         readable="report IS NOT NULL AND get(parsed, 1).seal = md5(report_json)",
@@ -39,6 +42,6 @@ def balance_reports(reports: DataFrame) -> DataFrame:
         "CASE WHEN report_json IS NULL THEN 'absent' WHEN readable THEN 'ok' ELSE 'unreadable' END AS status",
         f"if(readable, {counter('rows_in')}, NULL) AS rows_in",
         f"if(readable, {counter('rows_out')}, NULL) AS rows_out",
-        f"if(readable, {' + '.join(map(counter, REMOVAL_COUNTERS))}, NULL) AS rows_removed",
+        f"if(readable, {removed}, NULL) AS rows_removed",
     )
-    return derive(counted, balanced="rows_in - rows_removed = rows_out")
+    return derive(counted, balanced="try_subtract(rows_in, rows_removed) = rows_out")

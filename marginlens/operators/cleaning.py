@@ -9,16 +9,21 @@ from marginlens.functions.money import dollars
 from marginlens.operators.features import with_amounts
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.imputation import PriceFill, RegionFill, valid_price
-from marginlens.operators.screening import screen, surviving_columns, survivors
-from marginlens.schema import NUMBER_COLUMNS
+from marginlens.operators.screening import ID_COLUMNS, screen, survivors
+from marginlens.schema import ORDER_COLUMNS
 from marginlens.session import concurrently
 from marginlens.settings import PRICE_STRATEGIES, REGION_STRATEGIES, CleaningSettings
-from marginlens.sources.scratch import staged
+from marginlens.sources.scratch import checkpointed, staged
 
 # The reason recorded for a return that came without one.
 UNKNOWN_REASON = "Unknown"
 
 
+def rule_columns(typed: DataFrame) -> DataFrame:
+    """Only the columns that some rule reads, for runs that need not carry long names along."""
+    return typed.selectExpr("line_no", *(name for name in ORDER_COLUMNS if name != "product_name"))
+
+
 def mend_rows(orders: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """The repairs that need no other row: quantities, price range, return reasons and discounts."""
     return derive(
@@ -81,7 +86,7 @@ class Cleaning:
         else:
             counters["rows_dropped_missing_region"] = f"count_if({priced} AND customer_region IS NULL)"
             totals = aggregate(self._screened, **counters, **dict.fromkeys(filled_regions, "0L"))
-        return totals.unpivot([], None, "metric", "n").fillna(0)
+        return checkpointed(totals.unpivot([], None, "metric", "n").fillna(0))
 
     def counters(self) -> dict[str, int]:
         """The report as a dictionary."""
@@ -105,8 +110,7 @@ class Cleaning:
 
 def compare_strategies(typed: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """What each pair of price and region strategy would keep and earn, without cleaning six times."""
-    columns = ("category", "customer_region", *NUMBER_COLUMNS, "returned", "return_reason", "line_no")
-    orders = staged(mend_rows(surviving_columns(typed, *columns), settings))
+    orders = staged(mend_rows(survivors(screen(rule_columns(typed))), settings).drop(*ID_COLUMNS))
     overall, by_category = concurrently(
         orders.sparkSession, lambda: PriceFill.overall_median(orders), lambda: PriceFill.category_medians(orders)
     )

@@ -81,8 +81,9 @@ def kpi_lines(kpis: DataFrame) -> DataFrame:
 
 def product_labels(ledger: Ledger) -> DataFrame:
     """Revenue, profit and margin of every product, as numbers and as display text."""
-    products = ledger.totals("product_id")
-    return products.selectExpr(*figures(*ledger.by, "product_id", "net_revenue", "net_profit", "margin_pct")).selectExpr(
+    shown = figures(*ledger.by, "product_id", "net_revenue", "net_profit", "margin_pct")
+    products = ledger.totals("product_id").selectExpr(*shown)
+    return products.selectExpr(
         "* EXCEPT (margin_pct)",
         f"{display.money_text('net_revenue')} AS net_text",
         f"{display.money_text('net_profit')} AS profit_text",

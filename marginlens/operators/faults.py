@@ -48,8 +48,9 @@ def spoil(orders: DataFrame, fraction: float = 0.032, seed: int = 42) -> DataFra
     """
     counts = fault_counts(orders.count(), fraction)
     last_place = dict(zip(counts, accumulate(counts.values())))
-    lots = with_row_number(orders.selectExpr(f"xxhash64({seed}L, order_id) AS lot", "order_id"), ["lot", "order_id"], "place")
-    drawn = checkpointed(lots.where(f"place <= {sum(counts.values())}").drop("lot"))
+    lots = orders.selectExpr(f"xxhash64({seed}L, order_id) AS lot", "order_id")
+    queue = with_row_number(lots, ["lot", "order_id"], "place")
+    drawn = checkpointed(queue.where(f"place <= {sum(counts.values())}").drop("lot"))
     branches = " ".join(f"WHEN place <= {place} THEN '{fault}'" for fault, place in last_place.items())
     marked = derive(lookup(orders, drawn, "order_id"), issue=f"CASE {branches} ELSE '{NO_FAULT}' END")
     last_low_price = last_place["negative_quantity"] + counts["out_of_range_price"] // 2

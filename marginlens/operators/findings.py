@@ -70,7 +70,9 @@ def with_remedy(categories: DataFrame, remedies: DataFrame) -> DataFrame:
 
 def product_returns(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
     """The products on the watchlist, all of which fire. At risk: refunds plus write-offs."""
-    products = derive(watchlist(ledger, settings), fires="true", impact_usd="returns_cost")
+    products = derive(
+        watchlist(ledger, settings), fires="true", impact_usd="returns_cost", top_reason="nullif(top_return_reason, '')"
+    )
     return _as_product_findings(products, ledger)
 
 

@@ -46,7 +46,8 @@ class PriceFill:
             orders = derive(orders, _category_price="double(NULL)")
         else:
             orders = lookup(orders, self.by_category, "category", spread_by="line_no")
-        source = "CASE WHEN unit_price IS NOT NULL THEN 'given' WHEN _category_price IS NULL THEN 'global' ELSE 'category' END"
+        source = """CASE WHEN unit_price IS NOT NULL THEN 'given'
+            WHEN _category_price IS NOT NULL THEN 'category' ELSE 'global' END"""
         price = F.coalesce("unit_price", "_category_price", F.lit(self.overall))
         return orders.withColumns({"_price_source": F.expr(source), "unit_price": price}).drop("_category_price")
 

@@ -1,5 +1,6 @@
 """The additive figures behind every metric and finding."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -55,11 +56,9 @@ FIGURES = {
 }
 
 # The groupings from which a whole analysis can be answered, smallest first.
-_SUMMARY_KEYS = (
-    ("order_month", "customer_region", "category", "customer_segment"),
-    ("product_id", "product_name", "category", "return_reason"),
-    ("customer_id", "customer_region", "customer_segment"),
-)
+CELLS = ("order_month", "customer_region", "category", "customer_segment")
+PRODUCTS = ("product_id", "product_name", "category", "return_reason")
+CUSTOMERS = ("customer_id", "customer_region", "customer_segment")
 
 
 def figures(*names: str) -> list[str]:
@@ -109,13 +108,16 @@ class Ledger:
         )
         return cls(entries)
 
-    def summarised(self) -> "Ledger":
-        """Compute three summaries now, so that many metrics can follow without rereading the orders."""
+    def summarised(self, groupings: Sequence[tuple[str, ...]] = (CELLS, PRODUCTS, CUSTOMERS)) -> "Ledger":
+        """Compute summaries now, so that many metrics can follow without rereading the orders.
+
+        A grouping that will be used only once is cheaper left out.
+        """
 
         def summarise(keys: tuple[str, ...]) -> DataFrame:
             return checkpointed(self.totals(*(key for key in keys if key in self.entries.columns)))
 
-        jobs = [partial(summarise, keys) for keys in _SUMMARY_KEYS]
+        jobs = [partial(summarise, keys) for keys in groupings]
         return replace(self, summaries=tuple(concurrently(self.entries.sparkSession, *jobs)))
 
     def having(self, *keys: str) -> DataFrame:

@@ -98,7 +98,8 @@ def share_alerts(orders: DataFrame) -> DataFrame:
     cells = checkpointed(cells.select("customer_region", "order_month", "orders", "net_cents"))
     months = aggregate(cells, ["order_month"], month_cents="sum(net_cents)")
     calendar = aggregate(months, calendar="collect_list(struct(order_month, month_cents))")
-    grid = attach(cells.select("customer_region").distinct(), calendar).selectExpr("customer_region", "inline(calendar)")
+    regions = cells.select("customer_region").distinct()
+    grid = attach(regions, calendar).selectExpr("customer_region", "inline(calendar)")
     filled = attach(grid, cells, ["customer_region", "order_month"]).fillna(0)
     shares = derive(filled, share_pct=percent("net_cents", "month_cents"))
     changes = derive(shares, share_change_pp=f"share_pct - lag(share_pct) {over(['customer_region'], 'order_month')}")

@@ -38,7 +38,8 @@ def cut_at_pareto_share(orders: DataFrame) -> DataFrame:
     listed = aggregate(Ledger.of(orders).entries, ["category", "product_id"], cost=_COST)
     products = aggregate(in_both_scopes(listed), ["scope_key", "product_id"], cost="sum(cost)")
     products = checkpointed(derive(products, saving="-cost"))
-    ranked = with_running(products.where("cost > 0"), ["saving", "product_id"], ["scope_key"], taken="1L", reached="cost")
+    costly = products.where("cost > 0")
+    ranked = with_running(costly, ["saving", "product_id"], ["scope_key"], taken="1L", reached="cost")
     totals = checkpointed(aggregate(products, ["scope_key"], products="count(*)", total="sum(cost)"))
     crossing = lookup(ranked, totals, "scope_key", spread_by="product_id").where(
         f"{ratio('reached', 'total')} >= {PARETO_SHARE}D AND {ratio('reached - cost', 'total')} < {PARETO_SHARE}D"

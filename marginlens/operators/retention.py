@@ -48,8 +48,8 @@ def migrations(orders: DataFrame, settings: SegmentSettings = SegmentSettings())
     A segment can change only until the longest day limit has passed since the last order. So a
     silence is worked out month by month that far, and the rest of it is carried as a single run.
     """
-    longest_limit = max(settings.champion_recency_days, settings.new_customer_window_days, settings.at_risk_recency_days)
-    settling_months = longest_limit // 28 + 2
+    day_limits = (settings.champion_recency_days, settings.new_customer_window_days, settings.at_risk_recency_days)
+    settling_months = max(day_limits) // 28 + 2
 
     def segment(month: str, count: str, last_order: str) -> str:
         day = f"least(last_day({month}), data_end)"
@@ -99,7 +99,8 @@ def project_segments(orders: DataFrame, months: int = 12, settings: SegmentSetti
         for ahead in range(months + 1)
         for segment, expected in zip(SEGMENTS, today @ np.linalg.matrix_power(chances, ahead))
     ]
-    return orders.sparkSession.createDataFrame(rows, "months_ahead int, customer_segment string, expected_customers double")
+    schema = "months_ahead int, customer_segment string, expected_customers double"
+    return orders.sparkSession.createDataFrame(rows, schema)
 
 
 def reactivations(orders: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
@@ -123,8 +124,8 @@ def reactivations(orders: DataFrame, settings: SegmentSettings = SegmentSettings
         lapsed_customers="sum(customers)",
         reactivated_customers="sum(if(month >= back_from, customers, 0))",
     )
-    decided = attach(cutoffs, _data_end(orders)).where(f"cutoff_date + {REACTIVATION_DAYS} <= data_end").drop("data_end")
-    return derive(decided, reactivation_rate_pct=percent("reactivated_customers", "lapsed_customers"))
+    rates = derive(cutoffs, reactivation_rate_pct=percent("reactivated_customers", "lapsed_customers"))
+    return attach(rates, _data_end(orders)).where(f"cutoff_date + {REACTIVATION_DAYS} <= data_end").drop("data_end")
 
 
 def _data_end(orders: DataFrame) -> DataFrame:

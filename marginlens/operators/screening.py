@@ -9,8 +9,10 @@ from marginlens.operators.lookup import lookup
 from marginlens.schema import ORDER_COLUMNS
 from marginlens.sources.scratch import checkpointed
 
+ID_COLUMNS = ("order_id", "customer_id", "product_id")
+
 # Nothing can stand in for these values.
-ESSENTIAL_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "unit_cost")
+ESSENTIAL_COLUMNS = (*ID_COLUMNS, "quantity", "unit_cost")
 
 UNRECOVERABLE = "(" + " OR ".join(f"{name} IS NULL" for name in ESSENTIAL_COLUMNS) + ")"
 REJECT_REASON = f"CASE WHEN {UNRECOVERABLE} THEN 'unrecoverable' WHEN order_date IS NULL THEN 'bad_date' END"
@@ -80,5 +82,7 @@ def _with_original(export: DataFrame) -> DataFrame:
 
 def _repeated_orders(tagged: DataFrame) -> DataFrame:
     usable = tagged.where("_rejected IS NULL")
-    orders = aggregate(usable, ["order_id"], copies="count(*)", kept_line_no="min(line_no)", last_line_no="max(line_no)")
+    orders = aggregate(
+        usable, ["order_id"], copies="count(*)", kept_line_no="min(line_no)", last_line_no="max(line_no)"
+    )
     return checkpointed(orders.where("copies > 1"))

@@ -55,7 +55,9 @@ def estimate_active_customers(orders: DataFrame, settings: SegmentSettings = Seg
     days = aggregate(orders, ["order_date"], orders="count(*)", customers=_sketch("customer_id"))
     until = f"coalesce(lead(order_date) {over(order='order_date')} - 1, order_date)"
     calendar = derive(derive(days, until=until), gap="explode(sequence(0, datediff(until, order_date)))").selectExpr(
-        "order_date + gap AS snapshot_date", "if(gap = 0, orders, 0) AS orders", "if(gap = 0, customers, NULL) AS customers"
+        "order_date + gap AS snapshot_date",
+        "if(gap = 0, orders, 0) AS orders",
+        "if(gap = 0, customers, NULL) AS customers",
     )
 
     def active(reach: int | str) -> str:

@@ -22,6 +22,7 @@ _FORMATS = {
     "usd": display.money_text,
 }
 
+# The headline formats that leadership knows from the action list.
 _TITLES = {
     "returns_category": "{category} returns at {return_rate_pct:pct} — {rate_multiple:number}x the company average",
     "returns_sku": "{product_name} ({product_id}) — {return_rate_pct:pct} returns on {orders:count} orders",
@@ -48,7 +49,7 @@ _EVIDENCE = {
     ),
     "returns_sku": (
         "{return_rate_pct:pct} of its orders come back, against {company_return_rate_pct:pct} company-wide.",
-        "The reason given most often: {top_return_reason}.",
+        "The reason given most often: {top_reason}.",
         "Its {returned_orders:count} returns cost {refunded:usd} in refunds and {writeoff:usd} in written-off goods.",
     ),
     "seasonal_drop": (
@@ -128,7 +129,7 @@ def explained_insights(ledger: Ledger, settings: Settings = Settings(), remedies
 
 def _fill(template: str) -> str:
     """SQL that fills in a template. A missing value prints as a dash and leaves the sentence standing."""
-    value = "nullif(details[split_part(piece, ':', 1)], '')"
+    value = "details[split_part(piece, ':', 1)]"
     styles = " ".join(f"WHEN '{name}' THEN {style(f'double({value})')}" for name, style in _FORMATS.items())
     filled = display.or_dash(f"CASE split_part(piece, ':', 2) {styles} ELSE {value} END")
     pieces = f"split({template}, {literal('[{}]')})"

@@ -1,14 +1,14 @@
 """The analysis stage: from stored orders to KPIs, scorecards, ranked findings and the memo."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marginlens.operators import metrics
 from marginlens.operators.insights import top_insights
-from marginlens.operators.ledger import Ledger
+from marginlens.operators.ledger import CELLS, Ledger
 from marginlens.operators.segments import segment_mix
 from marginlens.operators.views import View, cut_by_saved_views
 from marginlens.operators.wording import explained_insights
@@ -16,6 +16,8 @@ from marginlens.plans.layout import Layout
 from marginlens.schema import ANALYSIS_COLUMNS, ORDER_COLUMNS, require_table
 from marginlens.session import concurrently
 from marginlens.settings import Settings
+from marginlens.sources import files
+from marginlens.sources.fact_table import read_cleaning_report
 from marginlens.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -60,13 +62,20 @@ class Analysis:
         return segment_mix(self.ledger, self.settings.segmentation)
 
     def write(self, layout: Layout) -> dict[str, DataFrame]:
-        """Write or replace all tables, and return them as stored, by name."""
+        """Write or replace all tables, and return them as stored, by name.
+
+        A note beside them records the settings and, if it is readable, the run's cleaning report.
+        """
+        spark = self.ledger.entries.sparkSession
 
         def write_table(name: str) -> DataFrame:
             return store(getattr(self, name), layout.analysis_table(name))
 
         jobs = (partial(write_table, name) for name in ANALYSIS_TABLES)
-        return dict(zip(ANALYSIS_TABLES, concurrently(self.ledger.entries.sparkSession, *jobs)))
+        tables = dict(zip(ANALYSIS_TABLES, concurrently(spark, *jobs)))
+        report = read_cleaning_report(spark, layout.cleaning_report)
+        files.write_json(spark, layout.analysis_note, {"settings": asdict(self.settings), "cleaning_report": report})
+        return tables
 
 
 def checked_ledger(orders: DataFrame) -> Ledger:
@@ -88,7 +97,7 @@ def analyze(
 
 def rank_saved_views(orders: DataFrame, saved: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The ranked findings of every saved view, all in one pass. Views without orders are logged."""
-    ledger = cut_by_saved_views(checked_ledger(orders), saved).summarised()
+    ledger = cut_by_saved_views(checked_ledger(orders), saved).summarised([CELLS])
     empty = saved.select("filter_id").subtract(ledger.having().select("filter_id"))
     for view in empty.toLocalIterator():
         log.warning("Saved view %s has no orders", view.filter_id)

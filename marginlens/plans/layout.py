@@ -17,6 +17,10 @@ class Layout:
     def cleaning_report(self) -> str:
         return f"{self.root}/cleaning_report.json"
 
+    @property
+    def analysis_note(self) -> str:
+        return f"{self.root}/analysis/note.json"
+
     @property
     def memo(self) -> str:
         return f"{self.root}/executive_memo.md"

@@ -54,7 +54,9 @@ _SEGMENT_COLUMNS = {
 }
 
 
-def write_memo(tables: Mapping[str, DataFrame], layout: Layout, settings: AnalysisSettings = AnalysisSettings()) -> dict[str, str]:
+def write_memo(
+    tables: Mapping[str, DataFrame], layout: Layout, settings: AnalysisSettings = AnalysisSettings()
+) -> dict[str, str]:
     """Write or replace the memo on the stored tables of an analysis, and return its sections.
 
     The run's cleaning report is cited if it is readable.
@@ -67,7 +69,7 @@ def write_memo(tables: Mapping[str, DataFrame], layout: Layout, settings: Analys
 
 
 def memo_sections(
-    tables: Mapping[str, DataFrame], settings: AnalysisSettings = AnalysisSettings(), cleaning: Mapping[str, int] | None = None
+    tables: Mapping[str, DataFrame], settings: AnalysisSettings, cleaning: Mapping[str, int] | None
 ) -> dict[str, str]:
     """Markdown by heading. Spark picks and formats the few rows of each table; only those are fetched."""
     warning = f"if(return_rate_pct / 100 >= {settings.high_return_threshold}D, ' ⚠', '')"

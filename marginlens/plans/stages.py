@@ -65,7 +65,7 @@ def _analyze(facts: DataFrame, run: Run) -> list[str]:
 
 
 def _charts(facts: DataFrame, run: Run) -> list[str]:
-    written = write_charts(Ledger.of(facts).summarised(), run.layout, run.settings)
+    written = write_charts(Ledger.of(facts), run.layout, run.settings)
     return [f"{run.layout.chart_table(name)}/_SUCCESS" for name in written]
 
 

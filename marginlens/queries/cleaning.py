@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators.cleaning import Cleaning, compare_strategies
+from marginlens.operators.cleaning import Cleaning, compare_strategies, rule_columns
 from marginlens.operators.coercion import count_coercions, type_orders
 from marginlens.operators.frames import derive, stack
 from marginlens.operators.imputation import PriceFill, RegionFill, valid_price
@@ -61,7 +61,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_orders_drop_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The export cleaned without guessing: orders that lack a price or a region are dropped and counted."""
     settings = CleaningSettings(missing_price_strategy="drop", missing_region_strategy="drop")
-    cleaning = Cleaning(typed_orders(spark, data_dir), settings)
+    cleaning = Cleaning(rule_columns(typed_orders(spark, data_dir)), settings)
     orders = cleaning.orders
     counters, _ = concurrently(spark, cleaning.counters, lambda: assert_quality(orders, settings))
     log.info("Cleaning: %s", counters)
@@ -86,7 +86,7 @@ def clean_orders_drop_missing(spark: SparkSession, data_dir: str, out_dir: str |
 def clean_orders_flag_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export cleaned with repeats kept, and negative quantities flagged but left as they are."""
     settings = CleaningSettings(drop_duplicate_keys=False, fix_negative_quantities=False)
-    orders = Cleaning(typed_orders(spark, data_dir), settings).orders
+    orders = Cleaning(rule_columns(typed_orders(spark, data_dir)), settings).orders
     assert_quality(orders, settings)
     return orders.selectExpr(
         "line_no",
@@ -106,7 +106,7 @@ def clean_orders_flag_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many rows each cleaning rule dropped or mended; also stored as JSON."""
-    cleaning = Cleaning(typed_orders(spark, data_dir))
+    cleaning = Cleaning(rule_columns(typed_orders(spark, data_dir)))
     write_cleaning_report(spark, cleaning.counters(), Layout(out_dir or scratch_folder(spark)).cleaning_report)
     return cleaning.report
 
@@ -151,18 +151,18 @@ def compare_cleaning_strategies(spark: SparkSession, data_dir: str) -> DataFrame
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of all nine quality checks, before and after cleaning."""
-    typed = type_orders(read_table(spark, data_dir, "raw_orders"))
+    typed = rule_columns(type_orders(read_table(spark, data_dir, "raw_orders")))
     stages = {"typed": typed, "cleaned": Cleaning(typed).orders}
     return stack(check_quality(rows).selectExpr(f"'{stage}' AS stage", "*") for stage, rows in stages.items())
 
 
 def cleaning_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned orders that still look odd: cost above price, or a return reason without a return."""
-    return list_warnings(Cleaning(typed_orders(spark, data_dir)).orders)
+    return list_warnings(Cleaning(rule_columns(typed_orders(spark, data_dir))).orders)
 
 
 def raw_versus_clean_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue and return rate of the export before and after cleaning."""
-    typed = type_orders(read_table(spark, data_dir, "raw_orders"))
+    typed = rule_columns(type_orders(read_table(spark, data_dir, "raw_orders")))
     stages = {"raw": typed, "cleaned": Cleaning(typed).orders}
     return stack(baseline_totals(rows).selectExpr(f"'{stage}' AS stage", "*") for stage, rows in stages.items())

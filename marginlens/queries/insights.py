@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import findings, insights, wording
+from marginlens.operators.ledger import CELLS, CUSTOMERS
 from marginlens.plans.analyze import rank_saved_views
 from marginlens.queries.sales import booked_ledger, booked_orders
 from marginlens.sources.tables import read_table
@@ -43,19 +44,19 @@ def churn_insight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the six rules found, before ranking."""
-    ledger = booked_ledger(spark, data_dir).summarised()
+    ledger = booked_ledger(spark, data_dir).summarised([CELLS])
     return insights.gather_candidates(insights.apply_rules(ledger)).drop("precedence", "details")
 
 
 def insight_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked findings as leadership reads them: a headline and the dollars at risk."""
-    ranked = insights.top_insights(booked_ledger(spark, data_dir).summarised())
+    ranked = insights.top_insights(booked_ledger(spark, data_dir).summarised([CELLS]))
     return wording.with_texts(ranked).select("insight_rank", "insight_key", "title", "impact_text")
 
 
 def insight_evidence_and_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ranked finding with its one-line summary, evidence sentences, action, owner and horizon."""
-    ledger = booked_ledger(spark, data_dir).summarised()
+    ledger = booked_ledger(spark, data_dir).summarised([CELLS, CUSTOMERS])
     return wording.explained_insights(ledger, remedies=read_table(spark, data_dir, "reason_actions"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.operators.cleaning import Cleaning
+from marginlens.operators.cleaning import Cleaning, rule_columns
 from marginlens.operators.corrections import monthly_summary
 from marginlens.operators.facts import build_facts
 from marginlens.operators.features import with_order_features
@@ -16,8 +16,9 @@ from marginlens.plans.memo import write_memo
 from marginlens.plans.stages import Run, run_stages
 from marginlens.queries.cleaning import typed_orders
 from marginlens.queries.sales import booked_orders
-from marginlens.schema import ANALYSIS_COLUMNS
+from marginlens.schema import ANALYSIS_COLUMNS, ORDER_COLUMNS
 from marginlens.session import concurrently
+from marginlens.settings import Settings
 from marginlens.sources.fact_table import order_table, read_cleaning_report, read_facts, write_facts
 from marginlens.sources.scratch import scratch_folder
 from marginlens.sources.tables import read_table, table_path
@@ -29,9 +30,11 @@ def _layout(spark: SparkSession, out_dir: str | None) -> Layout:
     return Layout(out_dir or scratch_folder(spark))
 
 
-def analyze_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analyze_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Store the KPIs, scorecards and findings of the booked orders; returns the five that risk most."""
-    stored = analyze(booked_orders(spark, data_dir)).write(_layout(spark, out_dir))
+    stored = analyze(booked_orders(spark, data_dir), settings).write(_layout(spark, out_dir))
     return stored["insights"].selectExpr(*_RANKING, "owner", "horizon", "impact_definition")
 
 
@@ -46,14 +49,15 @@ def executive_memo(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def export_chart_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the tables of the five decision charts; returns every value that they plot."""
-    ledger = checked_ledger(booked_orders(spark, data_dir)).summarised()
-    return chart_points(write_charts(ledger, _layout(spark, out_dir)))
+    return chart_points(write_charts(checked_ledger(booked_orders(spark, data_dir)), _layout(spark, out_dir)))
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Process, analyse and chart the raw export; returns the ranked findings and the rows in and out."""
     layout = _layout(spark, out_dir)
-    run_stages(spark, Run(layout, export=table_path(data_dir, "raw_orders")))
+    run_stages(spark, Run(layout, export=table_path(data_dir, "raw_orders"), settings=settings))
     counters = read_cleaning_report(spark, layout.cleaning_report)
     ranking = spark.read.parquet(layout.analysis_table("insights")).select(*_RANKING)
     return ranking.withColumns({name: F.lit(counters[name]).cast("bigint") for name in ("rows_in", "rows_out")})
@@ -93,8 +97,10 @@ def apply_return_notices(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the booked orders and book the returns reported since; returns every order as it is then."""
     root = _layout(spark, out_dir).root
     table = order_table(spark, f"{root}/orders")
-    table.create(with_order_features(booked_orders(spark, data_dir)))
-    changed = updates.book_returns(read_table(spark, data_dir, "return_notices"), table.path, f"{root}/rejected_notices")
+    columns = (*ORDER_COLUMNS, "order_year_month", "net_revenue", "revenue_lost_to_returns")
+    table.create(with_order_features(booked_orders(spark, data_dir)).selectExpr(*columns))
+    notices = read_table(spark, data_dir, "return_notices")
+    changed = updates.book_returns(notices, table.path, f"{root}/rejected_notices")
     return lookup(table.read(), changed.selectExpr("order_id", "true AS changed"), "order_id").selectExpr(
         "order_id", "returned", "return_reason", "changed IS TRUE AS changed", "net_revenue", "revenue_lost_to_returns"
     )
@@ -105,6 +111,8 @@ def restate_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | N
     table = updates.monthly_table(spark, f"{_layout(spark, out_dir).root}/monthly_summary")
     booked = booked_orders(spark, data_dir)
     _, cleaned = concurrently(
-        spark, lambda: table.create(monthly_summary(booked)), lambda: Cleaning(typed_orders(spark, data_dir)).orders
+        spark,
+        lambda: table.create(monthly_summary(booked)),
+        lambda: Cleaning(rule_columns(typed_orders(spark, data_dir))).orders,
     )
     return updates.restate_months(booked, cleaned, table.path)

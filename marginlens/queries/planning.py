@@ -20,7 +20,8 @@ def capped_winback_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_coupons(spark: SparkSession, data_dir: str, coupons: int = 1_000_000) -> DataFrame:
     """Whole coupons for each customer in proportion to their activity weight, with none left over."""
-    shares = promotions.apportion(read_table(spark, data_dir, "customer_master"), "customer_id", "activity_weight", coupons)
+    customers = read_table(spark, data_dir, "customer_master")
+    shares = promotions.apportion(customers, "customer_id", "activity_weight", coupons)
     return shares.selectExpr("customer_id", "base AS base_coupons", "share AS coupons")
 
 

@@ -62,18 +62,29 @@ FACT_COLUMNS = (
     "sku_return_rate",
 )
 
-_OPTIONAL_FACT_COLUMNS = {
-    "order_year_month",
-    "quantity_adjusted",
-    "unit_price",
-    "unit_price_imputed",
-    "discounted_unit_price",
-    "margin_pct",
-    "sku_return_rate",
-}
-
-# What every reader of the fact table may rely on.
-ANALYSIS_COLUMNS = tuple(name for name in FACT_COLUMNS if name not in _OPTIONAL_FACT_COLUMNS)
+# The columns that every reader of the fact table may rely on.
+ANALYSIS_COLUMNS = (
+    "order_id",
+    "order_date",
+    "month",
+    "customer_id",
+    "customer_region",
+    "customer_segment",
+    "product_id",
+    "product_name",
+    "category",
+    "quantity",
+    "unit_cost",
+    "discount_pct",
+    "returned",
+    "return_flag",
+    "return_reason",
+    "gross_revenue",
+    "net_revenue",
+    "cogs",
+    "revenue_lost_to_returns",
+    "net_profit",
+)
 
 
 def require_columns(table: DataFrame, required: Sequence[str], what: str) -> None:

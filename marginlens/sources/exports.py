@@ -68,15 +68,14 @@ def _with_line_numbers(export: DataFrame) -> DataFrame:
 
     Each file gets its own block of numbers. Within it a row's number is the byte at which its split
     starts plus its count within the task; a record takes at least a byte, so splits never overlap.
+    The order is the same on every read, but the gaps follow how Spark packs the files into tasks.
     """
     names = sorted(export.inputFiles())
     block = 2**62 // len(names)
-    starts = export.sparkSession.createDataFrame([(name, at * block) for at, name in enumerate(names)], "_file string, _start long")
-    placed = derive(
-        export,
-        _file="input_file_name()",
-        _offset="input_file_block_start() + monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)",
-    )
+    blocks = [(name, number * block) for number, name in enumerate(names)]
+    starts = export.sparkSession.createDataFrame(blocks, "_file string, _start long")
+    within_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+    placed = derive(export, _file="input_file_name()", _offset=f"input_file_block_start() + {within_task}")
     line_no = "coalesce(_start, raise_error('unlisted export file: ' || _file)) + _offset + 1"
     numbered = derive(lookup(placed, starts, "_file", spread_by="_offset"), line_no=line_no)
     return numbered.drop("_file", "_start", "_offset")

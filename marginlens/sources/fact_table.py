@@ -56,7 +56,7 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 
 def write_cleaning_report(spark: SparkSession, counters: Mapping[str, int], path: str) -> None:
     """Write or replace the report: one JSON object with sorted keys."""
-    files.write_text(spark, path, json.dumps(counters, indent=2, sort_keys=True) + "\n")
+    files.write_json(spark, path, dict(counters))
 
 
 def read_cleaning_report(spark: SparkSession, path: str) -> dict[str, int] | None:

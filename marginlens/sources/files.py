@@ -1,5 +1,6 @@
 """Markers and small documents on the file system that holds the tables."""
 
+import json
 import uuid
 from typing import Any
 
@@ -48,6 +49,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write or replace a small JSON document, with sorted keys."""
+    write_text(spark, path, json.dumps(value, indent=2, sort_keys=True) + "\n")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name under ``parent``. It is removed when the application ends."""
     path = f"{parent.rstrip('/')}/marginlens-{uuid.uuid4().hex}"

@@ -1,9 +1,11 @@
 """Matching return notices to orders, whichever arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marginlens.functions.money import dollars
 from marginlens.operators.features import with_amounts
+from marginlens.operators.frames import stack
 from marginlens.operators.lookup import lookup
 from marginlens.session import concurrently
 from marginlens.sources.tables import read_or_empty, store
@@ -35,18 +37,15 @@ class ReturnMatcher(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         orders = batch.where("sale IS NOT NULL").select("sale.*")
         notices = batch.where("notice IS NOT NULL").select("notice.*").distinct()
-        earlier_orders = self._before("orders", orders, batch_id)
-        earlier_notices = self._before("notices", notices, batch_id)
-        new_orders, new_notices = concurrently(
-            self.spark,
-            lambda: self._add("orders", orders, batch_id),
-            lambda: self._add("notices", notices.join(earlier_notices, "notice_id", "left_anti"), batch_id),
+        if batch_id > 0:
+            notices = notices.join(self._before("notices", notices, batch_id), "notice_id", "left_anti")
+        orders, notices = concurrently(
+            self.spark, lambda: self._add("orders", orders, batch_id), lambda: self._add("notices", notices, batch_id)
         )
-        matches = self._match(earlier_notices.unionByName(new_notices), new_orders)
+        matches = [self._match(notices, orders)]
         if batch_id > 0:
-            named = lookup(earlier_orders, new_notices.select("order_id").distinct(), "order_id", "left_semi")
-            matches = matches.unionByName(self._match(new_notices, store(named, f"{self.folder}/work/named")))
-        self._add("matches", matches, batch_id)
+            matches += self._match_with_earlier(notices, orders, batch_id)
+        self._add("matches", stack(matches), batch_id)
 
     def result(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/matches", _MATCH_SCHEMA).drop("batch_id")
@@ -56,11 +55,21 @@ class ReturnMatcher(StreamJob):
 
     def _before(self, table: str, like: DataFrame, batch_id: int) -> DataFrame:
         """The rows of finished batches. What an interrupted attempt at this batch left is passed over."""
-        if batch_id == 0:
-            return like.where("false")
         stored = self.spark.read.schema(like.schema).parquet(f"{self.folder}/{table}")
         return stored.where(f"batch_id < {batch_id}").drop("batch_id")
 
+    def _match_with_earlier(self, notices: DataFrame, orders: DataFrame, batch_id: int) -> list[DataFrame]:
+        """New rows against stored ones. The date limits let Parquet skip most of the history."""
+        first_sale, last_sale = _span(orders, "order_date")
+        first_return, last_return = _span(notices, "returned_on")
+        waiting = self._before("notices", notices, batch_id).where(
+            F.col("returned_on").between(first_sale, last_sale + self.return_days)
+        )
+        recent = self._before("orders", orders, batch_id).where(
+            F.col("order_date").between(first_return - self.return_days, last_return)
+        )
+        return [self._match(waiting, orders), self._match(notices, recent)]
+
     def _match(self, notices: DataFrame, orders: DataFrame) -> DataFrame:
         pairs = lookup(notices, orders, "order_id", "inner", spread_by="notice_id").selectExpr(
             "notice_id",
@@ -72,3 +81,7 @@ class ReturnMatcher(StreamJob):
             "refund",
         )
         return pairs.where(f"days_to_return BETWEEN 0 AND {self.return_days}")
+
+
+def _span(rows: DataFrame, day: str) -> list[Column]:
+    return [F.lit(bound).cast("date") for bound in rows.select(F.min(day), F.max(day)).first()]

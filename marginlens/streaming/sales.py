@@ -17,8 +17,10 @@ class DailyRevenue(RunningTotals):
 
     def __init__(self, orders: DataFrame, folder: str) -> None:
         keys = ("order_date", "customer_region")
-        shown = figures(*keys, "orders", "returned_orders", "gross_revenue", "net_revenue", "net_profit", "returns_cost")
-        super().__init__(Ledger.of(orders).totals(*keys).selectExpr(*shown), folder, keys, "year(order_date)")
+        days = Ledger.of(orders).totals(*keys).selectExpr(
+            *figures(*keys, "orders", "returned_orders", "gross_revenue", "net_revenue", "net_profit", "returns_cost")
+        )
+        super().__init__(days, folder, keys, "year(order_date)")
 
 
 class ReturnAlerts(RunningTotals):
