@@ -23,10 +23,11 @@ def as_fact_rows(orders: DataFrame) -> DataFrame:
 def with_shared_columns(rows: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
     """Work out anew the two columns that depend on all orders: product return rate and segment."""
     rows = rows.drop("sku_return_rate", "customer_segment")
+    spread_by = "order_id, line_no" if "line_no" in rows.columns else "order_id"
 
     def prepare(summary: DataFrame, key: str) -> tuple[Lookup, DataFrame]:
         stored = checkpointed(summary)
-        return Lookup.measure(rows, stored, key, "order_id"), stored
+        return Lookup.measure(rows, stored, key, spread_by), stored
 
     segments = customer_profiles(rows, settings).select("customer_id", "customer_segment")
     lookups = concurrently(

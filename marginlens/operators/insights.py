@@ -109,6 +109,6 @@ def per_kind(texts: Mapping[str, str]) -> str:
 
 
 def top_insights(ledger: Ledger, settings: Settings = Settings()) -> DataFrame:
-    """Apply all rules to each slice of a ledger and rank what fires."""
-    candidates = gather_candidates(apply_rules(ledger, settings), ledger.by)
+    """Apply all rules to each slice of a ledger and rank what fires. Return reasons play no part."""
+    candidates = gather_candidates(apply_rules(ledger.without_reasons(), settings), ledger.by)
     return rank_candidates(candidates, ledger.by, settings.analysis)

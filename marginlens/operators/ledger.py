@@ -113,12 +113,17 @@ class Ledger:
 
         A grouping that will be used only once is cheaper left out.
         """
+        jobs = [partial(checkpointed, self.totals(*self.known(keys))) for keys in groupings]
+        return replace(self, summaries=tuple(concurrently(self.entries.sparkSession, *jobs)))
 
-        def summarise(keys: tuple[str, ...]) -> DataFrame:
-            return checkpointed(self.totals(*(key for key in keys if key in self.entries.columns)))
+    def without_reasons(self) -> "Ledger":
+        """The ledger with all return reasons blank, for work that need not pay for counting them."""
+        entries, *summaries = (derive(rows, return_reason="string(NULL)") for rows in (self.entries, *self.summaries))
+        return replace(self, entries=entries, summaries=tuple(summaries))
 
-        jobs = [partial(summarise, keys) for keys in groupings]
-        return replace(self, summaries=tuple(concurrently(self.entries.sparkSession, *jobs)))
+    def known(self, keys: Sequence[str]) -> list[str]:
+        """Those of ``keys`` that the entries have; only a fact table brings its segments along."""
+        return [key for key in keys if key in self.entries.columns]
 
     def having(self, *keys: str) -> DataFrame:
         """The smallest table of entries that still has the given columns."""

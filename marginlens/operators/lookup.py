@@ -1,9 +1,10 @@
-"""Joining many rows to one row per key, when a single key may hold a large share of them."""
+"""Joining many rows to one or a few rows per key, when a single key may hold a large share of them."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from marginlens.functions.sql import identifier
 from marginlens.operators.frames import aggregate, attach, derive
@@ -30,7 +31,7 @@ class Lookup:
 
     @classmethod
     def measure(cls, rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> "Lookup":
-        """Choose the join. ``spread_by`` is a column of ``rows`` that varies within a key."""
+        """Choose the join. ``spread_by`` lists columns of ``rows`` that vary within a key."""
         if _size_in_bytes(dimension) <= MAX_BROADCAST_BYTES:
             return cls(key, spread_by, None)
         return cls(key, spread_by, _hot_keys(rows, key))
@@ -57,10 +58,14 @@ def lookup(
 
 
 def _size_in_bytes(dimension: DataFrame) -> int:
-    """An upper estimate of the memory that rows of scalar columns take in a hash table."""
-    fixed = str(16 * (len(dimension.columns) + 1))
-    texts = [f"coalesce(octet_length({identifier(name)}), 0L)" for name, kind in dimension.dtypes if kind == "string"]
-    return dimension.selectExpr(f"sum({' + '.join([fixed, *texts])})").first()[0] or 0
+    """A generous estimate of the memory that the rows take in a hash table."""
+    sizes = [f"{16 * (len(dimension.columns) + 1)}L"]
+    for field in dimension.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({identifier(field.name)}), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(4L * octet_length(to_json({identifier(field.name)})), 0)")
+    return dimension.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def _salt_budget(rows: DataFrame) -> int:

@@ -10,6 +10,7 @@ from marginlens.operators.features import with_amounts
 from marginlens.operators.findings import SHARE_LOSS_FLOOR_PP
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.ledger import Ledger, figures
+from marginlens.operators.lookup import lookup
 from marginlens.sources.scratch import checkpointed
 
 # How many earlier months with data a month is compared with.
@@ -69,26 +70,24 @@ def reason_drift(orders: DataFrame) -> DataFrame:
     )
     month = ["category", "order_month"]
     reasons = checkpointed(aggregate(returns, [*month, "reason"], n="count(*)"))
-    months = derive(
-        aggregate(reasons, month, total="sum(n)"),
-        month_no=f"row_number() {over(['category'], 'order_month')}",
-        baseline_total=f"sum(total) {over(['category'], 'order_month', f'ROWS {_BASELINE}')}",
+    months = aggregate(reasons, month, total="sum(n)").selectExpr(
+        "struct(category, order_month) AS cell",
+        "total",
+        f"row_number() {over(['category'], 'order_month')} AS month_no",
+        f"sum(total) {over(['category'], 'order_month', f'ROWS {_BASELINE}')} AS baseline_total",
     )
+    placed = lookup(derive(reasons, cell="struct(category, order_month)"), months, "cell", spread_by="reason")
     before = f"coalesce(sum(n) {over(['category', 'reason'], 'month_no', f'RANGE {_BASELINE}')}, 0)"
-    changes = derive(attach(reasons, months, month), gain=f"n / total - {ratio(before, 'baseline_total')}")
-    drift = aggregate(
+    changes = derive(
+        placed, order_year_month=year_month("order_month"), gain=f"n / total - {ratio(before, 'baseline_total')}"
+    )
+    return aggregate(
         changes,
-        month,
+        ["category", "order_year_month"],
         returned_orders="sum(n)",
         top_return_reason=heaviest("reason", "n"),
         top_reason_share_pct=percent("max(n)", "sum(n)"),
-        mix_distance="sum(if(gain < 0, 0D, gain))",
-    )
-    return drift.selectExpr(
-        "category",
-        f"{year_month('order_month')} AS order_year_month",
-        "* EXCEPT (category, order_month, mix_distance)",
-        "if(mix_distance > 1, 1D, mix_distance) AS mix_distance",
+        mix_distance="if(count(gain) = 0, NULL, least(sum(greatest(gain, 0D)), 1D))",
     )
 
 

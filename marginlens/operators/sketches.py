@@ -8,7 +8,7 @@ from marginlens.functions.sql import over
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.imputation import valid_price
 from marginlens.operators.scopes import COMPANY_KEY, SCOPE_COLUMNS, in_both_scopes
-from marginlens.operators.views import match_views, normalised_views
+from marginlens.operators.views import ViewMatcher, normalised_views
 from marginlens.settings import CleaningSettings, SegmentSettings
 
 # 2^14 HyperLogLog registers: a standard error of 0.8 percent in at most 16 KB.
@@ -38,7 +38,7 @@ def estimate_view_counts(cells: DataFrame, saved: DataFrame) -> DataFrame:
     """
     views = normalised_views(saved)
     estimates = aggregate(
-        match_views(cells, views.select("view").distinct()),
+        ViewMatcher(views.select("view").distinct(), cells).match(cells),
         ["view"],
         orders="sum(orders)",
         approx_customers="hll_sketch_estimate(hll_union_agg(customers))",

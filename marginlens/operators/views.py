@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from marginlens.functions.calendar import month_of, months_through
 from marginlens.functions.sql import over
 from marginlens.operators.frames import aggregate, attach, derive
-from marginlens.operators.ledger import Ledger
+from marginlens.operators.ledger import CELLS, Ledger
+from marginlens.operators.lookup import Lookup
 from marginlens.operators.metrics import kpis
+from marginlens.sources.scratch import checkpointed
 
-_MATCHES_VIEW = f"""
-    view_month = {month_of("order_date")}
-    AND (view.first_date IS NULL OR order_date BETWEEN view.first_date AND view.last_date)
+_MATCHES_VIEW = """
+    (view.first_date IS NULL OR order_date BETWEEN view.first_date AND view.last_date)
     AND (view.regions IS NULL OR array_contains(view.regions, customer_region))
     AND (view.categories IS NULL OR array_contains(view.categories, category))"""
 
@@ -63,21 +64,39 @@ def normalised_views(saved: DataFrame) -> DataFrame:
     return saved.selectExpr("filter_id", f"struct({dates}, {regions}, {categories}) AS view")
 
 
-def match_views(rows: DataFrame, views: DataFrame) -> DataFrame:
-    """Each row once for every ``view`` that it lies in, with the columns of both.
+class ViewMatcher:
+    """Finds the rows that lie in each of a table of normalised views.
 
-    Views are listed under each month that they cover, which turns the date range into an equi-join.
+    Views are listed under each month of ``orders`` that they cover. That turns the date range into a
+    lookup by month, and only the rest of a view is left to be checked row by row.
     """
-    span = aggregate(rows, data_start="min(order_date)", data_end="max(order_date)")
-    covered = months_through("greatest(view.first_date, data_start)", "least(view.last_date, data_end)")
-    monthly = attach(views, span).selectExpr(*views.columns, f"explode({covered}) AS view_month")
-    return rows.join(monthly, F.expr(_MATCHES_VIEW)).drop("view_month")
+
+    def __init__(self, views: DataFrame, orders: DataFrame) -> None:
+        span = aggregate(orders, data_start="min(order_date)", data_end="max(order_date)")
+        covered = months_through("greatest(view.first_date, data_start)", "least(view.last_date, data_end)")
+        self._monthly = checkpointed(attach(views, span).selectExpr(*views.columns, f"explode({covered}) AS _month"))
+        self._lookup = Lookup.measure(self._keyed(orders), self._monthly, "_month", "_row")
+
+    def match(self, rows: DataFrame) -> DataFrame:
+        """Each order, or daily total, once for every ``view`` that it lies in, with the columns of both."""
+        matched = self._lookup.join(self._keyed(rows), self._monthly, "inner")
+        return matched.where(_MATCHES_VIEW).drop("_month", "_row")
+
+    @staticmethod
+    def _keyed(rows: DataFrame) -> DataFrame:
+        row = "order_id" if "order_id" in rows.columns else "struct(order_date, customer_region, category)"
+        return derive(rows, _month=month_of("order_date"), _row=row)
 
 
 def cut_by_saved_views(ledger: Ledger, saved: DataFrame) -> Ledger:
-    """A ledger with one slice per saved view, told apart by ``filter_id``."""
-    entries = match_views(ledger.entries, normalised_views(saved)).drop("view")
-    return Ledger(entries, (*ledger.by, "filter_id"), ledger.whole or ledger)
+    """A ledger with one slice per saved view, told apart by ``filter_id``.
+
+    Figures that need no product or customer are added up per day before the views multiply them.
+    """
+    matcher = ViewMatcher(normalised_views(saved), ledger.entries)
+    days = ledger.totals("order_date", *ledger.known(CELLS))
+    entries, days = (matcher.match(rows).drop("view") for rows in (ledger.entries, days))
+    return Ledger(entries, (*ledger.by, "filter_id"), ledger.whole or ledger, (days,))
 
 
 def saved_view_kpis(orders: DataFrame, saved: DataFrame) -> DataFrame:

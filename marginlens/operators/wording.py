@@ -91,7 +91,15 @@ _ACTIONS = {
     " {outreach_value:usd}. Judge the campaign by how many order within {reactivation_days} days.",
 }
 
-_GENERAL_REMEDY = "Read a sample of the return notes and remove the leading cause"
+# What to do about common return reasons, for a shop that brings no table of its own.
+_STANDARD_REMEDIES = {
+    "Wrong size or fit": "Publish real measurements and say how each item fits",
+    "Damaged on arrival": "Open a sample of outgoing parcels and review the carrier's handling",
+    "Not as described": "Check each listing's photos, sizes and materials against the goods",
+    "Changed mind": "Show the product better before the sale, with more photos and video",
+    "Found better price": "Compare the best sellers' prices with rival shops",
+    "Quality below expectations": "Inspect incoming batches and agree stricter limits with the supplier",
+}
 
 
 def with_texts(insights: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -119,9 +127,10 @@ def with_texts(insights: DataFrame, settings: Settings = Settings()) -> DataFram
 def explained_insights(ledger: Ledger, settings: Settings = Settings(), remedies: DataFrame | None = None) -> DataFrame:
     """The ranked findings with all their texts. ``remedies`` maps ``return_reason`` to ``action_text``."""
     rules = apply_rules(ledger, settings)
-    categories = rules["returns_category"]
-    remedied = derive(categories, action_text="string(NULL)") if remedies is None else with_remedy(categories, remedies)
-    rules["returns_category"] = remedied.fillna({"action_text": _GENERAL_REMEDY})
+    if remedies is None:
+        rows = ", ".join(f"({literals(pair)})" for pair in _STANDARD_REMEDIES.items())
+        remedies = ledger.entries.sparkSession.sql(f"VALUES {rows} AS remedies (return_reason, action_text)")
+    rules["returns_category"] = with_remedy(rules["returns_category"], remedies)
     rules["churn_at_risk"] = with_favourite_category(rules["churn_at_risk"], ledger, settings.segmentation)
     ranked = rank_candidates(gather_candidates(rules, ledger.by), ledger.by, settings.analysis)
     return with_ownership(with_texts(ranked, settings))

@@ -53,7 +53,8 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in each saved view."""
     saved = views.normalised_views(read_table(spark, data_dir, "saved_filters"))
-    matched = views.match_views(booked_orders(spark, data_dir), saved)
+    orders = booked_orders(spark, data_dir)
+    matched = views.ViewMatcher(saved, orders).match(orders)
     return matched.selectExpr("filter_id", "order_id", "order_date", "customer_region", "category")
 
 

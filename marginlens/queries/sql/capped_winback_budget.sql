@@ -7,5 +7,6 @@ WITH lapsed AS (
             / sum(lifetime_value) OVER (richest ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS rate
     FROM lapsed WINDOW richest AS (ORDER BY lifetime_value DESC, customer_id)
 )
-SELECT *, least(100, lifetime_value * (SELECT arg_min(rate, place) FROM rates WHERE rate * lifetime_value <= 100)) AS voucher_usd
+SELECT *, least(100, lifetime_value * (SELECT arg_min(rate, place) FROM rates WHERE rate * lifetime_value <= 100))
+    AS voucher_usd
 FROM lapsed

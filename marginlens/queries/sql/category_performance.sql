@@ -6,5 +6,6 @@ SELECT category, count(*) AS orders, sum(net)::DOUBLE AS net_revenue, sum(profit
     100 * net_revenue / nullif(sum(sum(net)) OVER (), 0) AS net_revenue_share_pct,
     100 * net_profit / nullif(net_revenue, 0) AS margin_pct, 100 * returned_orders / orders AS return_rate_pct,
     orders < 50 AS low_volume
-FROM (SELECT *, count(return_reason) FILTER (returned) OVER (PARTITION BY category, return_reason) AS votes FROM {amounts})
+FROM (SELECT *, count(return_reason) FILTER (returned) OVER (PARTITION BY category, return_reason) AS votes
+    FROM {amounts})
 WHERE category IS NOT NULL GROUP BY category

@@ -1,4 +1,5 @@
-SELECT c.*, coalesce(action_text, (SELECT action_text FROM reason_actions WHERE return_reason = 'Changed mind')) AS action_text
+SELECT c.*,
+    coalesce(action_text, (SELECT action_text FROM reason_actions WHERE return_reason = 'Changed mind')) AS action_text
 FROM (
     SELECT 'returns_category::' || category AS insight_key, category, NOT low_volume AND return_rate_pct >= 15 AS fires,
         returns_cost AS impact_usd, return_rate_pct,

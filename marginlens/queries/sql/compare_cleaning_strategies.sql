@@ -6,7 +6,8 @@ WITH priced AS (
     JOIN {impute_prices_by_category} p USING (order_id)
     JOIN {surviving_orders} s USING (order_id)
 ), outcomes AS (
-    SELECT *, NOT (price_strategy = 'drop' AND unit_price_imputed OR region_strategy = 'drop' AND lacked_region) AS stays
+    SELECT *,
+        NOT (price_strategy = 'drop' AND unit_price_imputed OR region_strategy = 'drop' AND lacked_region) AS stays
     FROM (SELECT *, unnest(['mode', 'drop']) AS region_strategy FROM priced)
 )
 SELECT price_strategy, region_strategy, count(*) FILTER (stays) AS rows_out,

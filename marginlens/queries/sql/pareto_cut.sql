@@ -1,5 +1,6 @@
 WITH sales AS {amounts}, costs AS (
-    SELECT 'company' AS scope, 'all' AS category, product_id, sum(refund + writeoff) AS cost FROM sales GROUP BY product_id
+    SELECT 'company' AS scope, 'all' AS category, product_id, sum(refund + writeoff) AS cost FROM sales
+    GROUP BY product_id
     UNION ALL
     SELECT 'category', category, product_id, sum(refund + writeoff) FROM sales WHERE category IS NOT NULL GROUP BY ALL
 ), ranked AS (

@@ -7,5 +7,6 @@ WITH states AS (
     FROM {month_ends} JOIN booked_orders ON order_date <= month_end GROUP BY month_end, data_end, customer_id
 )
 SELECT strftime(month_end, '%Y-%m') AS snapshot_month, from_segment, to_segment, count(*) AS customers
-FROM (SELECT *, lag(to_segment, 1, 'None') OVER (PARTITION BY customer_id ORDER BY month_end) AS from_segment FROM states)
+FROM (SELECT *, lag(to_segment, 1, 'None') OVER (PARTITION BY customer_id ORDER BY month_end) AS from_segment
+    FROM states)
 GROUP BY ALL

@@ -28,7 +28,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -48,7 +48,8 @@ def test_the_watchlist_needs_volume_and_a_high_rate(spark):
         *batch(100, 14, product_id="low rate"),
         *batch(30, 30, product_id="unnamed", product_name=None),
     ]
-    found = keyed(metrics.watchlist(ledger(spark, *rows)), "product_id", "driver_rank", "returns_cost", "top_return_reason")
+    listed = metrics.watchlist(ledger(spark, *rows))
+    found = keyed(listed, "product_id", "driver_rank", "returns_cost", "top_return_reason")
     assert found == {"costly": (1, 1920, ""), "on both limits": (2, 480, "Late")}
 
 
@@ -62,8 +63,12 @@ def test_half_year_shares_need_both_halves(spark):
 
 @pytest.mark.parametrize(("late_net", "fires"), [("31.30", True), ("31.31", False)])
 def test_a_region_fires_from_two_points_of_lost_share(spark, late_net, fires):
-    nets = [("East", 1, "33.30"), ("West", 1, "66.70"), ("East", 7, late_net), ("West", 7, f"{100 - float(late_net):.2f}")]
-    rows = [{"customer_region": name, "order_date": date(2024, month, 1), "unit_price": net} for name, month, net in nets]
+    rows = [
+        {"customer_region": "East", "unit_price": "33.30"},
+        {"customer_region": "West", "unit_price": "66.70"},
+        {"customer_region": "East", "order_date": "2024-07-01", "unit_price": late_net},
+        {"customer_region": "West", "order_date": "2024-07-01", "unit_price": f"{100 - float(late_net):.2f}"},
+    ]
     assert keyed(findings.region_decline(ledger(spark, *rows)), "customer_region", "fires") == {"East": fires}
 
 
@@ -134,7 +139,8 @@ def test_ranking_keeps_the_larger_of_a_repeated_key_and_breaks_ties_by_kind(spar
 def test_the_best_product_takes_the_last_place_unless_that_is_switched_off(spark):
     candidates = [("churn_at_risk", 9), ("discount_compression", 8), ("returns_sku::A", 1), ("returns_sku::B", 2)]
     assert ranking(spark, candidates, top_n_insights=2)[1] == ("returns_sku::B", 2, True)
-    assert ranking(spark, candidates, top_n_insights=2, reserve_product_slot=False)[1] == ("discount_compression", 8, False)
+    by_impact_alone = ranking(spark, candidates, top_n_insights=2, reserve_product_slot=False)
+    assert by_impact_alone[1] == ("discount_compression", 8, False)
 
 
 def test_every_kind_of_finding_is_put_into_words(spark, shop):

@@ -83,7 +83,8 @@ def test_the_overall_median_follows_the_category_filling(spark):
 
 def test_regions_come_from_the_customer_and_then_from_everyone(spark):
     regions = {"mover": ("West", "South", None, None, None), "local": ("North",) * 3, "stranger": (None,)}
-    cleaning = clean(spark, [{"customer_id": who, "customer_region": where} for who in regions for where in regions[who]])
+    rows = [{"customer_id": who, "customer_region": where} for who in regions for where in regions[who]]
+    cleaning = clean(spark, rows)
     found = keyed(cleaning.orders, "line_no", "customer_region")
     assert (found[1], found[3], found[9]) == ("West", "South", "South")
     assert cleaning.counters()["regions_filled_by_customer_mode"] == 3
@@ -91,7 +92,11 @@ def test_regions_come_from_the_customer_and_then_from_everyone(spark):
 
 
 def test_dropping_counts_each_row_under_the_first_rule_that_hits_it(spark):
-    rows = [{}, {"unit_price": 0, "customer_region": None, "quantity": -1}, {"customer_region": "", "discount_pct": 120}]
+    rows = [
+        {},
+        {"unit_price": 0, "customer_region": None, "quantity": -1},
+        {"customer_region": "", "discount_pct": 120},
+    ]
     cleaning = clean(spark, rows, missing_price_strategy="drop", missing_region_strategy="drop")
     assert keyed(cleaning.orders, "line_no", "unit_price_imputed") == {1: False}
     assert counted(cleaning) == {

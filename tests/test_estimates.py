@@ -41,7 +41,8 @@ def test_active_customers_per_day(spark, tables):
             count(DISTINCT customer_id) FILTER (day::DATE - order_date <= 30) AS within_30,
             count(DISTINCT customer_id) FILTER (day::DATE - order_date <= 90) AS within_90,
             count(DISTINCT customer_id) AS ever
-        FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS day FROM booked_orders)
+        FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS day
+            FROM booked_orders)
         JOIN booked_orders ON order_date <= day GROUP BY ALL""",
         tables,
     )
@@ -68,8 +69,9 @@ def test_the_company_keeps_its_median_row_without_orders(spark):
 
 
 def test_most_returned_products_among_more_than_the_sketch_can_hold(spark):
-    product = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 200 = 1 THEN 'warm' WHEN id % 400 = 2 THEN 'cool' ELSE string(id) END"
-    returns = spark.range(300_000).selectExpr(f"if(id >= 298500, 'late', {product}) AS product_id", "true AS returned")
+    product = """CASE WHEN id >= 298500 THEN 'late' WHEN id % 3 = 0 THEN 'hot' WHEN id % 200 = 1 THEN 'warm'
+        WHEN id % 400 = 2 THEN 'cool' ELSE string(id) END"""
+    returns = spark.range(300_000).selectExpr(f"{product} AS product_id", "true AS returned")
     exact = keyed(returns.groupBy("product_id").count().where("count > 1"), "product_id", "count")
     found = keyed(estimate_most_returned(returns), "product_id", "approx_returns", "total_returns")
     assert found.keys() == {"hot", "late"}
@@ -131,5 +133,5 @@ def test_leftover_units_go_to_the_largest_remainders_then_the_smallest_keys(spar
 )
 def test_what_exceeds_the_cap_passes_on_to_the_others(spark, values, vouchers):
     rows = [{"customer_id": str(value), "unit_price": value} for value in values]
-    found = keyed(spread_winback_budget(orders(spark, *rows, {"order_date": "2025-01-01"})), "lifetime_value", "voucher_usd")
-    assert found == pytest.approx(dict(zip(values, vouchers)))
+    spread = spread_winback_budget(orders(spark, *rows, {"order_date": "2025-01-01"}))
+    assert keyed(spread, "lifetime_value", "voucher_usd") == pytest.approx(dict(zip(values, vouchers)))

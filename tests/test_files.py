@@ -64,7 +64,8 @@ def test_mangled_files_parse_as_in_python(spark):
     # Deliberately corrupted files, made up for the test.
     rng = random.Random(5)
     pieces = ["a", "é😞", " ", ",", ",", '"', '""', '"x,y"', '"x\r\ny"', "\n", "\n", "\r\n", "\t", "\\"]
-    headers = [HEADER, f"\ufeff{HEADER}", f'  \n"note",{HEADER},order_id,', HEADER.title(), HEADER.replace(",", ";"), ""]
+    headers = [HEADER, f"\ufeff{HEADER}", f'  \n"note",{HEADER},order_id,', HEADER.title()]
+    headers += [HEADER.replace(",", ";"), ""]
     texts = [f"{rng.choice(headers)}\n{''.join(rng.choices(pieces, k=rng.randrange(14)))}" for _ in range(1500)]
     texts += [None, "", HEADER, f'{HEADER}\n"' + 'long ""field""\n' * 5000 + '"']
     assert_parsed_as_in_python(table(spark, list(enumerate(texts)), "file_id long, csv_text string"))
@@ -84,7 +85,8 @@ def test_loading_keeps_good_files_and_sets_the_others_aside(spark, shop, tmp_pat
 
 def test_only_one_whole_json_object_is_a_readable_report(spark):
     # Deliberately corrupted reports, made up for the test.
-    broken = ['{"rows_in": 1} x', "{}{}", '{}, "seal": "x"', "{'rows_in': 1}", '{"a": NaN}', '{"a": 1,}', "[{}]", "5", '""']
+    broken = ['{"rows_in": 1} x', "{}{}", '{}, "seal": "x"', "{'rows_in': 1}", '{"a": NaN}', '{"a": 1,}']
+    broken += ["{},{}", "{}]", "[{}]", "5", '""', "[" * 5000]
     readable = {
         ' {"rows_in": 2, "rows_in": 5}\n': 5,
         '{"rows_in": -3, "more": {"rows_in": [1]}}': -3,
@@ -124,6 +126,11 @@ def test_lines_are_numbered_by_file_name_and_position(spark, tmp_path, quoted_li
     assert [found[line] for line in sorted(found)] == sum(ids, [])
 
 
+def test_an_export_saved_by_a_spreadsheet_is_read(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(f'\ufeff{HEADER}\r\nA,,,,,,,,,,,,"two\nlines"\r\n\r\nB\r\n'.encode())
+    assert keyed(read_export(spark, str(tmp_path)), "order_id", "return_reason") == {"A": "two\nlines", "B": None}
+
+
 def test_missing_and_empty_exports_are_refused(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_export(spark, str(tmp_path / "nothing.csv"))
@@ -157,8 +164,10 @@ def test_each_spoiled_order_differs_in_its_one_fault_only(spark, shop, tmp_path)
         for name, old, new in zip(columns, before[order_id], values)
         if old != new
     }
-    assert changes == set(zip(counts, ("unit_price", "customer_region", "quantity", "unit_price", "order_date", "copies")))
-    assert Counter(row[4] for row in after.values() if row[0] == "out_of_range_price") == {0: 24, 999999.99: 24}
+    spoiled_columns = ("unit_price", "customer_region", "quantity", "unit_price", "order_date", "copies")
+    assert changes == set(zip(counts, spoiled_columns))
+    prices = Counter(row[4] for row in after.values() if row[0] == "out_of_range_price")
+    assert prices.keys() == {0, 999999.99} and prices[0] == prices.total() // 2
     months = Counter(day[:7] for day, *_ in before.values())
     hit = Counter(before[order_id][0][:7] for order_id, (issue, *_) in after.items() if issue != "none")
     assert all(abs(hit[month] - 0.032 * size) <= size**0.5 + 5 for month, size in months.items())

@@ -87,7 +87,8 @@ def test_a_return_earns_nothing_and_still_costs_its_goods(spark):
 
 
 def test_outlandish_amounts_do_not_overflow(spark):
-    sold = orders(spark, {"quantity": 4_006_381_333_931, "unit_price": 2, "unit_cost": 1}, {"unit_cost": "9999999999.99"})
+    barcode_as_quantity = {"quantity": 4_006_381_333_931, "unit_price": 2, "unit_cost": 1}
+    sold = orders(spark, barcode_as_quantity, {"unit_cost": "9999999999.99"})
     assert keyed(with_order_features(sold), "gross_revenue", "cogs") == {
         8_012_762_667_862.0: 4_006_381_333_931.0,
         100.0: 9_999_999_999.99,

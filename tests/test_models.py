@@ -41,7 +41,8 @@ def test_adjusted_rates_solve_the_least_squares(spark, awkward, as_if_large):
 
 def test_adjusted_rates_where_one_customer_buys_up_one_product(spark):
     others = [{"customer_id": f"C{n % 7}", "product_id": f"P{n % 5}", "returned": n % 9 == 0} for n in range(600)]
-    assert_rates_solve_the_least_squares(orders(spark, *batch(5000, 4000, customer_id="whale", product_id="P0"), *others))
+    whale = batch(5000, 4000, customer_id="whale", product_id="P0")
+    assert_rates_solve_the_least_squares(orders(spark, *whale, *others))
     assert_rates_solve_the_least_squares(orders(spark, {}))
 
 
@@ -72,8 +73,8 @@ def test_lapse_risk_sees_nothing_after_the_cutoff(spark, shop):
     sold = read_table(spark, shop, "booked_orders")
     earlier, latest = split_by_age(sold, 90)
     rewritten = earlier.unionByName(derive(latest, customer_id="'someone else'"))
-    first, second = (keyed(predict_lapses(rows, 90, 90), "customer_id", "lapse_probability") for rows in (sold, rewritten))
-    assert second == pytest.approx(first, abs=1e-9)
+    risks = [keyed(predict_lapses(rows, 90, 90), "customer_id", "lapse_probability") for rows in (sold, rewritten)]
+    assert risks[1] == pytest.approx(risks[0], abs=1e-9)
 
 
 def test_an_open_outcome_is_null(spark):

@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+import re
 from importlib import import_module, resources
 
 import pytest
@@ -22,8 +23,11 @@ DEFINED = {
 
 
 @pytest.mark.parametrize("name", sorted(DEFINED))
-def test_on_awkward_tables(spark, awkward, name):
-    assert_same_rows(DEFINED[name](spark, awkward), run_sql(definition(name), awkward))
+def test_on_awkward_tables(spark, awkward, capsys, name):
+    result = DEFINED[name](spark, awkward)
+    assert_same_rows(result, run_sql(definition(name), awkward))
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize(
@@ -37,6 +41,8 @@ def test_on_awkward_tables(spark, awkward, name):
         "pareto_cut",
         "rejected_orders",
         "return_pareto",
+        "return_reason_drift",
+        "saved_filter_kpis",
         "upsert_fact_table",
     ],
 )
@@ -62,13 +68,15 @@ def test_all_views_at_once_rank_as_each_would_alone(spark, awkward):
 
 def test_charts_plot_the_values_of_their_queries(spark, awkward):
     charts = {
-        "01_revenue_trend": "order_year_month, net_revenue, lost_revenue, return_rate_pct, is_drop FROM {revenue_trend}",
+        "01_revenue_trend": """
+            order_year_month, net_revenue, lost_revenue, return_rate_pct, is_drop FROM {revenue_trend}""",
         "02_category_margin_vs_returns": """
             category, return_rate_pct, margin_pct, net_revenue, company_margin_pct FROM {category_quadrant}""",
         "03_return_pareto": """
             product_id, returns_cost, cumulative_share_pct, on_watchlist FROM {return_pareto} WHERE cost_rank <= 12""",
         "04_regional_share_shift": "* EXCLUDE (decline_rank) FROM {regional_shift}",
-        "05_customer_segments": "customer_segment, customers, net_revenue, net_revenue_share_pct FROM {segment_summary}",
+        "05_customer_segments": """
+            customer_segment, customers, net_revenue, net_revenue_share_pct FROM {segment_summary}""",
     }
     expected = [
         {"chart": chart, "label": label, "measure": measure, "amount": None if value is None else float(value)}

@@ -9,6 +9,7 @@ import pytest
 
 from marginlens.__main__ import main
 from marginlens.errors import DataQualityError, MarginLensError, MissingInputError, SchemaError
+from marginlens.operators.frames import derive
 from marginlens.operators.ledger import Ledger
 from marginlens.operators.views import View
 from marginlens.plans.analyze import ANALYSIS_TABLES
@@ -30,7 +31,7 @@ from tests.rows import export, orders
 def finished(spark, awkward, tmp_path_factory):
     """The layout of a whole run from the command line, over a CSV export."""
     folder = tmp_path_factory.mktemp("run")
-    raw = read_table(spark, awkward, "raw_orders").selectExpr("line_no", "string(received_at)", "* EXCEPT (line_no, received_at)")
+    raw = derive(read_table(spark, awkward, "raw_orders"), received_at="string(received_at)")
     raw.repartition(3).write.options(**CSV_OPTIONS).csv(str(folder / "export"))
     assert main(["--export", str(folder / "export"), "--out", str(folder / "out")]) == 0
     return Layout(str(folder / "out"))
@@ -62,6 +63,7 @@ def test_the_report_is_sorted_json_and_the_memo_cites_it(awkward, finished):
     counters = json.loads(Path(finished.cleaning_report).read_text())
     assert list(counters) == sorted(counters)
     assert counters == {row["metric"]: row["n"] for row in run_sql(definition("cleaning_report"), awkward)}
+    assert json.loads(Path(finished.analysis_note).read_text())["cleaning_report"] == counters
     assert f"Cleaning kept {counters['rows_out']} of {counters['rows_in']}" in Path(finished.memo).read_text()
 
 
@@ -125,7 +127,8 @@ def test_stages_keep_their_order_and_failures_set_the_exit_code(spark, tmp_path)
 
 def test_a_dry_run_reports_the_plan_and_writes_nothing(spark, awkward, tmp_path):
     run = Run(Layout(str(tmp_path)), f"{awkward}/raw_orders.parquet")
-    assert run_stages(spark, run, ["charts", "process"], dry_run=True) == {"process": "ready", "charts": "follows process"}
+    plan = run_stages(spark, run, ["charts", "process"], dry_run=True)
+    assert plan == {"process": "ready", "charts": "follows process"}
     assert run_stages(spark, run, ["analyze"], dry_run=True)["analyze"].startswith("blocked")
     assert not list(tmp_path.iterdir())
 
@@ -147,12 +150,13 @@ def test_the_memo_leads_with_the_ranked_findings(spark, shop, tmp_path):
         assert f"{row['insight_rank']}. **{row['title']}.**" in sections["Priorities"]
     for row in run_sql(definition("top_return_drivers"), shop):
         assert f"| {row['driver_rank']} | {row['product_id']} |" in sections["Product watchlist"]
-    assert "| Orders | 15,000 |" in sections["At a glance"]
+    assert f"| Orders | {read_table(spark, shop, 'booked_orders').count():,} |" in sections["At a glance"]
 
 
 def test_the_memo_says_so_when_nothing_is_wrong(spark, tmp_path):
     orders(spark, {"category": "Pots | pans\nand lids"}).write.parquet(str(tmp_path / "booked_orders.parquet"))
-    spark.sql("SELECT 'Late' AS return_reason, 'Hurry' AS action_text").write.parquet(str(tmp_path / "reason_actions.parquet"))
+    remedies = spark.sql("SELECT 'Late' AS return_reason, 'Hurry' AS action_text")
+    remedies.write.parquet(str(tmp_path / "reason_actions.parquet"))
     sections = {row.heading: row.markdown for row in executive_memo(spark, str(tmp_path)).collect()}
     assert sections["Priorities"].startswith("No finding")
     assert sections["Product watchlist"].startswith("No product")

@@ -17,7 +17,11 @@ UPDATES = (
     {"order_id": "moves", "order_date": "2024-09-01", "customer_id": "C2"},
     {"order_id": "new", "order_date": "2024-09-02", "customer_id": "C2", "returned": True, "return_reason": "Late"},
 )
-MERGED = {"moves": ("2024-09", "New", 0.3333), "new": ("2024-09", "New", 0.3333), "stays": ("2024-02", "At Risk", 0.3333)}
+MERGED = {
+    "moves": ("2024-09", "New", 0.3333),
+    "new": ("2024-09", "New", 0.3333),
+    "stays": ("2024-02", "At Risk", 0.3333),
+}
 
 
 @pytest.fixture
@@ -97,6 +101,7 @@ def test_restating_replaces_the_touched_months_only(spark, tmp_path):
     february = set((tmp_path / "order_year_month=2024-02").iterdir())
     for _ in range(2):
         restated = restate_months(orders(spark, *BOOKED), orders(spark, *UPDATES), table.path)
-        assert keyed(restated, "order_year_month", "net_before", "net_after") == {"2024-01": (100, 0), "2024-09": (0, 100)}
+        nets = keyed(restated, "order_year_month", "net_before", "net_after")
+        assert nets == {"2024-01": (100, 0), "2024-09": (0, 100)}
         assert keyed(table.read(), "order_year_month", "orders") == {"2024-01": 0, "2024-02": 1, "2024-09": 2}
     assert set((tmp_path / "order_year_month=2024-02").iterdir()) == february
