@@ -19,6 +19,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marginlens", description="From a raw order export to ranked actions.")
     parser.add_argument("--out", required=True, help="folder for the fact table, analysis, memo and chart tables")
     parser.add_argument("--export", help="CSV file, folder or glob, or a *.parquet copy; needed by 'process'")
+    parser.add_argument("--split-files", action="store_true", help="split large CSV files; no field may span lines")
     parser.add_argument("--remedies", help="Parquet table with an action_text for each return_reason")
     parser.add_argument("--settings", help="TOML file with [cleaning], [segmentation] and [analysis] tables")
     parser.add_argument("--stages", default=",".join(STAGES), help="comma-separated subset of: %(default)s")
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         stages = select_stages(arguments.stages.replace(",", " ").split())
         settings = Settings.from_toml(arguments.settings) if arguments.settings else Settings()
-        run = Run(Layout(arguments.out), arguments.export, arguments.remedies, settings)
+        run = Run(Layout(arguments.out), arguments.export, arguments.remedies, settings, not arguments.split_files)
         statuses = run_stages(build_session(), run, stages, arguments.dry_run)
     except MarginLensError as error:
         log.error("%s", error)

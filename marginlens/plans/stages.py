@@ -33,6 +33,7 @@ class Run:
     export: str | None = None
     remedies: str | None = None
     settings: Settings = Settings()
+    quoted_line_breaks: bool = True
 
 
 class Stage(NamedTuple):
@@ -45,7 +46,7 @@ class Stage(NamedTuple):
 def _export(spark: SparkSession, run: Run) -> DataFrame:
     if run.export is None:
         raise SettingsError("the 'process' stage needs the path of an order export")
-    return read_export(spark, run.export)
+    return read_export(spark, run.export, run.quoted_line_breaks)
 
 
 def _facts(spark: SparkSession, run: Run) -> DataFrame:

@@ -1,15 +1,19 @@
 """The raw order export: CSV with a header, every field as text."""
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.errors import MissingInputError, SchemaError
 from marginlens.functions.csv_text import quote
-from marginlens.operators.frames import derive
+from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import lookup
 from marginlens.schema import ORDER_COLUMNS, check_export
 from marginlens.sources import files
 
+log = logging.getLogger(__name__)
+
 # Quotes are doubled, and white space belongs to the value.
 CSV_OPTIONS = {
     "header": "true",
@@ -30,12 +34,14 @@ def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True)
     """
     if not files.any_match(spark, path):
         raise MissingInputError(f"there is no order export at {path}")
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=quoted_line_breaks, enforceSchema=False)
+    is_csv = not path.rstrip("/").endswith(".parquet")
+    csv_reader = spark.read.options(**CSV_OPTIONS, multiLine=quoted_line_breaks, enforceSchema=False)
     try:
-        export = spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else reader.csv(path)
+        export = check_export(csv_reader.csv(path) if is_csv else spark.read.parquet(path))
     except AnalysisException as error:
         raise SchemaError(f"the order export at {path} cannot be read: {error.getMessage()}") from error
-    check_export(export)
+    if is_csv and quoted_line_breaks:
+        _warn_of_open_quotes(spark, path)
     export = derive(export, line_no="bigint(line_no)") if "line_no" in export.columns else _with_line_numbers(export)
     if "received_at" in export.columns:
         return derive(export, received_at="try_cast(received_at AS TIMESTAMP_NTZ)")
@@ -63,6 +69,20 @@ def _as_text(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*(f"string({value}) AS {name}" for name, value in values.items()))
 
 
+def _warn_of_open_quotes(spark: SparkSession, path: str) -> None:
+    """Spark reads all that follows an unclosed quote as one field, and says nothing.
+
+    An odd count of quotes shows such a file. It is no proof, as a bare inch mark has the same effect.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "input_file_name() AS file", """octet_length(value) - octet_length(replace(value, '"')) AS quotes"""
+    )
+    suspects = aggregate(lines, ["file"], quotes="sum(quotes)").where("quotes % 2 = 1")
+    count, example = suspects.selectExpr("count(*)", "min(file)").first()
+    if count:
+        log.warning("%d export files, such as %s, may have an unclosed quote that hides later rows", count, example)
+
+
 def _with_line_numbers(export: DataFrame) -> DataFrame:
     """Number the rows in order of file name and position, with gaps, and without sorting them.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginlens.errors import MissingInputError, SchemaError
 from marginlens.functions.sql import identifier
 from marginlens.operators.frames import derive
-from marginlens.schema import ANALYSIS_COLUMNS, FACT_COLUMNS, require_table
+from marginlens.schema import ANALYSIS_COLUMNS, FACT_COLUMNS, LOADER_COLUMNS, require_table
 from marginlens.sources import files
 from marginlens.sources.partitioned import PartitionedTable
 
@@ -33,7 +33,8 @@ def in_standard_order(facts: DataFrame) -> DataFrame:
 
 def write_facts(facts: DataFrame, path: str) -> None:
     """Write or replace the fact table, with a warning if its columns are not the standard ones."""
-    extra, lacking = set(facts.columns) - set(FACT_COLUMNS), set(FACT_COLUMNS) - set(facts.columns)
+    extra = set(facts.columns) - {*FACT_COLUMNS, *LOADER_COLUMNS}
+    lacking = set(FACT_COLUMNS) - set(facts.columns)
     if extra or lacking:
         log.warning("Fact table columns have drifted: extra %s, lacking %s", sorted(extra), sorted(lacking))
     order_table(facts.sparkSession, path).create(in_standard_order(facts))

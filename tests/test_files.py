@@ -131,6 +131,14 @@ def test_an_export_saved_by_a_spreadsheet_is_read(spark, tmp_path):
     assert keyed(read_export(spark, str(tmp_path)), "order_id", "return_reason") == {"A": "two\nlines", "B": None}
 
 
+def test_an_unclosed_quote_is_warned_of(spark, tmp_path, caplog):
+    # A deliberately corrupted export, made up for the test.
+    (tmp_path / "whole.csv").write_text(f'{HEADER}\n"A ""1"""\nB\n')
+    (tmp_path / "open.csv").write_text(f'{HEADER}\n"C\nD\n')
+    read_export(spark, str(tmp_path))
+    assert "1 export files" in caplog.text and "open.csv" in caplog.text
+
+
 def test_missing_and_empty_exports_are_refused(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_export(spark, str(tmp_path / "nothing.csv"))
