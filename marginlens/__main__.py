@@ -1,18 +1,15 @@
 """Command line: ``python -m marginlens --export EXPORT --out FOLDER``."""
 
 import argparse
-import logging
 import sys
 from collections.abc import Sequence
 
-from marginlens.errors import MarginLensError
+from marginlens.console import run_command
 from marginlens.plans.layout import Layout
 from marginlens.plans.stages import STAGES, Run, run_stages, select_stages
 from marginlens.session import build_session
 from marginlens.settings import Settings
 
-log = logging.getLogger("marginlens")
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the chosen stages. The exit code is 0 only if all of them finished."""
@@ -24,20 +21,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--settings", help="TOML file with [cleaning], [segmentation] and [analysis] tables")
     parser.add_argument("--stages", default=",".join(STAGES), help="comma-separated subset of: %(default)s")
     parser.add_argument("--dry-run", action="store_true", help="report the plan and write nothing")
-    arguments = parser.parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        stages = select_stages(arguments.stages.replace(",", " ").split())
-        settings = Settings.from_toml(arguments.settings) if arguments.settings else Settings()
-        run = Run(Layout(arguments.out), arguments.export, arguments.remedies, settings, not arguments.split_files)
-        statuses = run_stages(build_session(), run, stages, arguments.dry_run)
-    except MarginLensError as error:
-        log.error("%s", error)
-        return 1
-    for stage, status in statuses.items():
+    return run_command(_run, parser.parse_args(argv))
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    stages = select_stages(arguments.stages.replace(",", " ").split())
+    settings = Settings.from_toml(arguments.settings) if arguments.settings else Settings()
+    run = Run(Layout(arguments.out), arguments.export, arguments.remedies, settings, not arguments.split_files)
+    for stage, status in run_stages(build_session(), run, stages, arguments.dry_run).items():
         print(f"{stage}: {status}")
-    return 0
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """Numbers as the text that reports, cards and chart axes show. Halves round away from zero."""
 
+from collections.abc import Callable, Mapping
+
 # Shown in place of a value that does not exist.
 NO_VALUE = "—"
 
@@ -74,3 +76,25 @@ def points_change_text(change: str) -> str:
 def count_change_text(change: str) -> str:
     """'+1,200' or '-1,200'; null stays null."""
     return f"({_sign(change, '-', '+')} || {count_text(f'abs({change})')})"
+
+
+def styled(value: str, style: str) -> str:
+    """The value in the style that the SQL ``style`` names; null for an unknown style."""
+    styles = {
+        "usd": money_text,
+        "cents": full_money_text,
+        "pct": percent_text,
+        "count": count_text,
+        "number": decimal_text,
+    }
+    return _by_style(value, style, styles)
+
+
+def styled_change(change: str, style: str) -> str:
+    """A change in a 'usd', 'pct' or 'count' value, with its sign."""
+    return _by_style(change, style, {"usd": money_change_text, "pct": points_change_text, "count": count_change_text})
+
+
+def _by_style(value: str, style: str, styles: Mapping[str, Callable[[str], str]]) -> str:
+    branches = " ".join(f"WHEN '{name}' THEN {text(value)}" for name, text in styles.items())
+    return f"CASE {style} {branches} END"

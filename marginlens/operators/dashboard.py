@@ -14,36 +14,32 @@ from marginlens.operators.ledger import FIGURES, Ledger, figures, roll_up
 from marginlens.operators.metrics import fell_sharply, has_high_returns, month_totals, region_totals
 from marginlens.settings import AnalysisSettings
 
-_MONEY = (display.money_text, display.money_change_text)
-_PERCENT = (display.percent_text, display.points_change_text)
-_COUNT = (display.count_text, display.count_change_text)
-
-# Each card's figure, and how the figure and its change are printed.
+# Each card's figure and display style.
 _CARDS = {
-    "net_revenue": (FIGURES["net_revenue"], _MONEY),
-    "net_profit": (FIGURES["net_profit"], _MONEY),
-    "margin_pct": (FIGURES["margin_pct"], _PERCENT),
-    "return_rate_pct": (FIGURES["return_rate_pct"], _PERCENT),
-    "refunded_revenue": (FIGURES["refunded"], _MONEY),
-    "returns_cost": (FIGURES["returns_cost"], _MONEY),
-    "aov": (FIGURES["aov"], _MONEY),
-    "orders": ("double(orders)", _COUNT),
+    "net_revenue": (FIGURES["net_revenue"], "usd"),
+    "net_profit": (FIGURES["net_profit"], "usd"),
+    "margin_pct": (FIGURES["margin_pct"], "pct"),
+    "return_rate_pct": (FIGURES["return_rate_pct"], "pct"),
+    "refunded_revenue": (FIGURES["refunded"], "usd"),
+    "returns_cost": (FIGURES["returns_cost"], "usd"),
+    "aov": (FIGURES["aov"], "usd"),
+    "orders": ("double(orders)", "count"),
 }
-_WHOLE_CENT_CARDS = ("net_revenue", "net_profit", "refunded_revenue")
 
+# The label and display style of the headline figures that a report lists.
 _KPI_LINES = {
-    "net_revenue": ("Net revenue", display.money_text),
-    "net_profit": ("Net profit", display.money_text),
-    "margin_pct": ("Margin", display.percent_text),
-    "return_rate_pct": ("Return rate", display.percent_text),
-    "refunded_revenue": ("Refunds", display.money_text),
-    "returns_cost": ("Refunds and write-offs", display.money_text),
-    "aov": ("Net revenue per order", display.full_money_text),
-    "avg_discount_pct": ("Mean discount", display.percent_text),
-    "orders": ("Orders", display.count_text),
-    "customers": ("Customers", display.count_text),
-    "products": ("Products sold", display.count_text),
-    "months": ("Months", display.count_text),
+    "net_revenue": ("Net revenue", "usd"),
+    "net_profit": ("Net profit", "usd"),
+    "margin_pct": ("Margin", "pct"),
+    "return_rate_pct": ("Return rate", "pct"),
+    "refunded_revenue": ("Refunds", "usd"),
+    "returns_cost": ("Refunds and write-offs", "usd"),
+    "aov": ("Net revenue per order", "cents"),
+    "avg_discount_pct": ("Mean discount", "pct"),
+    "orders": ("Orders", "count"),
+    "customers": ("Customers", "count"),
+    "products": ("Products sold", "count"),
+    "months": ("Months", "count"),
 }
 
 _CUBE_DIMENSIONS = {"M": "order_month", "R": "customer_region", "C": "category"}
@@ -51,32 +47,32 @@ _CUBE_DIMENSIONS = {"M": "order_month", "R": "customer_region", "C": "category"}
 
 def cards(ledger: Ledger) -> DataFrame:
     """Eight headline figures, each with its change between the last two months and its display text."""
-    all_cards = f"struct({', '.join(f'{figure} AS {card}' for card, (figure, _) in _CARDS.items())})"
-    months = derive(
-        ledger.totals("order_month"), age=f"row_number() {ledger.across('order_month DESC')}", cards=all_cards
-    )
+    all_cards = ", ".join(f"{figure} AS {card}" for card, (figure, _) in _CARDS.items())
+    latest_first = ledger.across("order_month DESC")
+    months = derive(ledger.totals("order_month"), age=f"row_number() {latest_first}", cards=f"struct({all_cards})")
     period = roll_up(months, *ledger.by, latest="max(if(age = 1, cards, NULL))", prior="max(if(age = 2, cards, NULL))")
-    rows = ", ".join(f"'{card}', {figure}, latest.{card} - prior.{card}" for card, (figure, _) in _CARDS.items())
-    listed = period.selectExpr(*ledger.by, f"stack({len(_CARDS)}, {rows}) AS (card, amount, delta)")
-    listed = derive(
-        listed,
-        delta=f"CASE WHEN card IN {_WHOLE_CENT_CARDS} THEN round(delta, 2) WHEN card != 'returns_cost' THEN delta END",
+    rows = ", ".join(
+        f"'{card}', '{style}', {figure}, latest.{card} - prior.{card}" for card, (figure, style) in _CARDS.items()
     )
-
-    def printed(value: str, position: int) -> str:
-        branches = (f"WHEN '{card}' THEN {style[position](value)}" for card, (_, style) in _CARDS.items())
-        return f"CASE card {' '.join(branches)} END"
-
-    return derive(listed, amount_text=printed("amount", 0), delta_text=printed("delta", 1))
+    listed = period.selectExpr(*ledger.by, f"stack({len(_CARDS)}, {rows}) AS (card, style, amount, delta)")
+    # Two sums of cents differ by whole cents, so rounding only removes the noise of subtracting doubles.
+    delta = """CASE WHEN card IN ('net_revenue', 'net_profit', 'refunded_revenue') THEN round(delta, 2)
+        WHEN card != 'returns_cost' THEN delta END"""
+    return derive(
+        derive(listed, delta=delta),
+        amount_text=display.styled("amount", "style"),
+        delta_text=display.styled_change("delta", "style"),
+    ).drop("style")
 
 
 def kpi_lines(kpis: DataFrame) -> DataFrame:
     """A row of ``metrics.kpis`` as the lines of a report: ``(line_no, metric, label, value, value_text)``."""
-    lines = ", ".join(
-        f"{number}, '{name}', '{label}', double({name}), {style(name)}"
+    rows = ", ".join(
+        f"{number}, '{name}', '{label}', double({name}), '{style}'"
         for number, (name, (label, style)) in enumerate(_KPI_LINES.items(), 1)
     )
-    return kpis.selectExpr(f"stack({len(_KPI_LINES)}, {lines}) AS (line_no, metric, label, value, value_text)")
+    lines = kpis.selectExpr(f"stack({len(_KPI_LINES)}, {rows}) AS (line_no, metric, label, value, style)")
+    return derive(lines, value_text=display.styled("value", "style")).drop("style")
 
 
 def product_labels(ledger: Ledger) -> DataFrame:

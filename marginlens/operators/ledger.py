@@ -149,3 +149,7 @@ class Ledger:
         ``with_running``, or by a top-k that Spark applies before the shuffle.
         """
         return over(self.by, order)
+
+    def share(self, measure: str) -> str:
+        """SQL for a row's percentage of ``measure``, summed ``across`` such a short table."""
+        return percent(measure, f"sum({measure}) {self.across()}")

@@ -87,7 +87,7 @@ def category_scorecard(ledger: Ledger, settings: AnalysisSettings = AnalysisSett
     return categories.selectExpr(
         *figures(*ledger.by, "category", "orders", "net_revenue", "net_profit", "refunded", "writeoff"),
         *figures("returned_orders", "avg_discount_pct", "top_return_reason", "returns_cost"),
-        f"{percent('net_cents', f'sum(net_cents) {ledger.across()}')} AS net_revenue_share_pct",
+        f"{ledger.share('net_cents')} AS net_revenue_share_pct",
         *figures("margin_pct", "return_rate_pct"),
         f"orders < {settings.min_category_volume} AS low_volume",
     ).orderBy(*ledger.by, F.desc("net_revenue"), "category")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import dollars
-from marginlens.functions.sql import percent
 from marginlens.operators.frames import attach, derive
 from marginlens.operators.ledger import Ledger, figures, roll_up
 from marginlens.settings import SegmentSettings
@@ -71,6 +70,6 @@ def segment_mix(ledger: Ledger, settings: SegmentSettings = SegmentSettings()) -
     segments = roll_up(segmented_customers(ledger, settings), *ledger.by, "customer_segment", customers="count(*)")
     return segments.selectExpr(
         *figures(*ledger.by, "customer_segment", "customers", "orders", "net_revenue"),
-        f"{percent('orders', f'sum(orders) {ledger.across()}')} AS order_share_pct",
-        f"{percent('net_cents', f'sum(net_cents) {ledger.across()}')} AS net_revenue_share_pct",
+        f"{ledger.share('orders')} AS order_share_pct",
+        f"{ledger.share('net_cents')} AS net_revenue_share_pct",
     ).orderBy(*ledger.by, F.desc("net_revenue"), "customer_segment")

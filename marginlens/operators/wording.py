@@ -1,6 +1,6 @@
 """What each kind of finding says: headline, summary, evidence and recommended action.
 
-A template names columns of the finding's own table, as ``{column}`` or ``{column:format}``.
+A template names columns of the finding's own table, as ``{column}`` or ``{column:style}``.
 """
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,6 @@ from marginlens.operators.promotions import DISCOUNT_CAP_PCT, SIGN_OFF_ABOVE_PCT
 from marginlens.operators.retention import PERSONAL_OUTREACH_USD, REACTIVATION_DAYS
 from marginlens.settings import Settings
 
-_FORMATS = {
-    "count": display.count_text,
-    "number": display.decimal_text,
-    "pct": display.percent_text,
-    "usd": display.money_text,
-}
-
 # The headline formats that leadership knows from the action list.
 _TITLES = {
     "returns_category": "{category} returns at {return_rate_pct:pct} — {rate_multiple:number}x the company average",
@@ -139,7 +132,7 @@ def explained_insights(ledger: Ledger, settings: Settings = Settings(), remedies
 def _fill(template: str) -> str:
     """SQL that fills in a template. A missing value prints as a dash and leaves the sentence standing."""
     value = "details[split_part(piece, ':', 1)]"
-    styles = " ".join(f"WHEN '{name}' THEN {style(f'double({value})')}" for name, style in _FORMATS.items())
-    filled = display.or_dash(f"CASE split_part(piece, ':', 2) {styles} ELSE {value} END")
+    style = "split_part(piece, ':', 2)"
+    filled = display.or_dash(f"if({style} = '', {value}, {display.styled(f'double({value})', style)})")
     pieces = f"split({template}, {literal('[{}]')})"
     return f"array_join(transform({pieces}, (piece, i) -> if(i % 2 = 0, piece, {filled})), '')"

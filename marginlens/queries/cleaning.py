@@ -11,21 +11,16 @@ from marginlens.operators.imputation import PriceFill, RegionFill, valid_price
 from marginlens.operators.quality import assert_quality, baseline_totals, check_quality, list_warnings
 from marginlens.operators.screening import duplicate_conflicts, rejected_rows, surviving_columns
 from marginlens.plans.layout import Layout
-from marginlens.schema import check_export
+from marginlens.queries.inputs import output_folder, raw_export
 from marginlens.session import concurrently
 from marginlens.settings import CleaningSettings
 from marginlens.sources.fact_table import write_cleaning_report
-from marginlens.sources.scratch import scratch_folder, staged
+from marginlens.sources.scratch import staged
 from marginlens.sources.tables import read_table, store
 
 log = logging.getLogger(__name__)
 
 
-def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export as text, refused if it is empty or lacks a required column."""
-    return check_export(read_table(spark, data_dir, "raw_orders"))
-
-
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export row with typed numbers, dates and flags; junk becomes null."""
     return type_orders(raw_export(spark, data_dir))
@@ -65,7 +60,7 @@ def clean_orders_drop_missing(spark: SparkSession, data_dir: str, out_dir: str |
     orders = cleaning.orders
     counters, _ = concurrently(spark, cleaning.counters, lambda: assert_quality(orders, settings))
     log.info("Cleaning: %s", counters)
-    write_cleaning_report(spark, counters, Layout(out_dir or scratch_folder(spark)).cleaning_report)
+    write_cleaning_report(spark, counters, Layout(output_folder(spark, out_dir)).cleaning_report)
     return orders.selectExpr(
         "order_id",
         "line_no",
@@ -107,13 +102,13 @@ def clean_orders_flag_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many rows each cleaning rule dropped or mended; also stored as JSON."""
     cleaning = Cleaning(rule_columns(typed_orders(spark, data_dir)))
-    write_cleaning_report(spark, cleaning.counters(), Layout(out_dir or scratch_folder(spark)).cleaning_report)
+    write_cleaning_report(spark, cleaning.counters(), Layout(output_folder(spark, out_dir)).cleaning_report)
     return cleaning.report
 
 
 def rejected_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows that cleaning drops and why. They are stored whole in a quarantine table, for repair."""
-    quarantine = store(rejected_rows(raw_export(spark, data_dir)), f"{out_dir or scratch_folder(spark)}/quarantine")
+    quarantine = store(rejected_rows(raw_export(spark, data_dir)), f"{output_folder(spark, out_dir)}/quarantine")
     shown = (f"{name} AS raw_{name}" for name in ("order_id", "order_date", "quantity", "unit_cost"))
     return quarantine.selectExpr("line_no", "reject_reason", "kept_line_no", *shown)
 

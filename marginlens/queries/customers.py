@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import retention, segments
-from marginlens.queries.sales import booked_ledger, booked_orders
+from marginlens.queries.inputs import booked_ledger, booked_orders
 from marginlens.schema import ORDER_COLUMNS, require_table
 
 

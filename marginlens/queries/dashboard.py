@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginlens.operators import dashboard, metrics, views
 from marginlens.operators.ledger import Ledger
 from marginlens.operators.segments import segment_mix
-from marginlens.queries.sales import booked_ledger, booked_orders
-from marginlens.sources.scratch import scratch_folder
+from marginlens.queries.inputs import booked_ledger, booked_orders, output_folder
 from marginlens.sources.tables import read_table, store
 
 
@@ -42,7 +41,7 @@ def regional_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the figures for all combinations of month, region and category, so filters read no orders."""
-    return store(dashboard.cube(booked_orders(spark, data_dir)), f"{out_dir or scratch_folder(spark)}/dashboard_cube")
+    return store(dashboard.cube(booked_orders(spark, data_dir)), f"{output_folder(spark, out_dir)}/dashboard_cube")
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marginlens.operators import sketches
 from marginlens.operators.screening import surviving_columns
 from marginlens.queries.cleaning import typed_orders
-from marginlens.queries.sales import booked_orders
-from marginlens.sources.scratch import scratch_folder
+from marginlens.queries.inputs import booked_orders, output_folder
 from marginlens.sources.tables import read_table, store
 
 
 def approx_filter_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store daily sketches, then estimate each saved view's customers and products from them alone."""
-    path = f"{out_dir or scratch_folder(spark)}/daily_sketches"
+    path = f"{output_folder(spark, out_dir)}/daily_sketches"
     cells = store(sketches.summarise_cells(booked_orders(spark, data_dir)), path)
     return sketches.estimate_view_counts(cells, read_table(spark, data_dir, "saved_filters"))
 

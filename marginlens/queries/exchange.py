@@ -6,8 +6,8 @@ from marginlens.operators.audits import balance_reports
 from marginlens.operators.deliveries import VERDICT_COLUMNS, parse_deliveries
 from marginlens.operators.faults import as_shuffled_export, spoil
 from marginlens.plans.deliveries import load_deliveries
+from marginlens.queries.inputs import output_folder
 from marginlens.sources.exports import csv_records, write_export
-from marginlens.sources.scratch import scratch_folder
 from marginlens.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The records of all acceptable delivered files as one typed table; the other files are set aside."""
     files = read_table(spark, data_dir, "export_files")
-    return load_deliveries(files, f"{out_dir or scratch_folder(spark)}/deliveries")
+    return load_deliveries(files, f"{output_folder(spark, out_dir)}/deliveries")
 
 
 def read_audit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +30,14 @@ def read_audit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_orders_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the booked orders in the export format, and return each order's record."""
     orders = read_table(spark, data_dir, "booked_orders")
-    write_export(orders, f"{out_dir or scratch_folder(spark)}/export")
+    write_export(orders, f"{output_folder(spark, out_dir)}/export")
     return csv_records(orders)
 
 
 def inject_data_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write an export in which 3.2 percent of the orders are spoiled, and return what was done to each."""
     spoiled = spoil(read_table(spark, data_dir, "booked_orders"))
-    write_export(as_shuffled_export(spoiled), f"{out_dir or scratch_folder(spark)}/spoiled_export")
+    write_export(as_shuffled_export(spoiled), f"{output_folder(spark, out_dir)}/spoiled_export")
     return spoiled.selectExpr(
         "order_id",
         "customer_id",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginlens.operators import findings, insights, wording
 from marginlens.operators.ledger import CELLS, CUSTOMERS
 from marginlens.plans.analyze import rank_saved_views
-from marginlens.queries.sales import booked_ledger, booked_orders
+from marginlens.queries.inputs import booked_ledger, booked_orders
 from marginlens.sources.tables import read_table
 
 

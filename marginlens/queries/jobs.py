@@ -15,19 +15,18 @@ from marginlens.plans.layout import Layout
 from marginlens.plans.memo import write_memo
 from marginlens.plans.stages import Run, run_stages
 from marginlens.queries.cleaning import typed_orders
-from marginlens.queries.sales import booked_orders
+from marginlens.queries.inputs import booked_orders, output_folder
 from marginlens.schema import ANALYSIS_COLUMNS, ORDER_COLUMNS
 from marginlens.session import concurrently
 from marginlens.settings import Settings
 from marginlens.sources.fact_table import order_table, read_cleaning_report, read_facts, write_facts
-from marginlens.sources.scratch import scratch_folder
 from marginlens.sources.tables import read_table, table_path
 
 _RANKING = ("insight_rank", "insight_key", "kind", "impact_usd", "promoted")
 
 
 def _layout(spark: SparkSession, out_dir: str | None) -> Layout:
-    return Layout(out_dir or scratch_folder(spark))
+    return Layout(output_folder(spark, out_dir))
 
 
 def analyze_orders(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import monitoring
 from marginlens.operators.coercion import type_orders
-from marginlens.queries.sales import booked_orders
+from marginlens.queries.inputs import booked_orders
 from marginlens.sources.tables import read_table
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import promotions
+from marginlens.operators import allocation, promotions
 from marginlens.operators.masters import stress_top_products
-from marginlens.queries.sales import booked_orders
+from marginlens.queries.inputs import booked_orders
 from marginlens.sources.tables import read_table
 
 
@@ -21,14 +21,14 @@ def capped_winback_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocate_coupons(spark: SparkSession, data_dir: str, coupons: int = 1_000_000) -> DataFrame:
     """Whole coupons for each customer in proportion to their activity weight, with none left over."""
     customers = read_table(spark, data_dir, "customer_master")
-    shares = promotions.apportion(customers, "customer_id", "activity_weight", coupons)
+    shares = allocation.apportion(customers, "customer_id", "activity_weight", coupons)
     return shares.selectExpr("customer_id", "base AS base_coupons", "share AS coupons")
 
 
 def weighted_customer_draw(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Five repeatable draws per customer, with replacement, in proportion to activity weight."""
     customers = read_table(spark, data_dir, "customer_master")
-    return promotions.draw_weighted(customers, "customer_id", "activity_weight", draws_per_row=5, seed=seed)
+    return allocation.draw_weighted(customers, "customer_id", "activity_weight", draws_per_row=5, seed=seed)
 
 
 def top_product_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import metrics, pareto
 from marginlens.operators.features import with_order_features, with_sku_return_rate
-from marginlens.operators.ledger import Ledger
 from marginlens.operators.masters import with_master_data
 from marginlens.operators.numbering import with_order_numbers
+from marginlens.queries.inputs import booked_ledger, booked_orders
 from marginlens.sources.tables import read_table
 
 
-def booked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed order history."""
-    return read_table(spark, data_dir, "booked_orders")
-
-
-def booked_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """The ledger of the order history."""
-    return Ledger.of(booked_orders(spark, data_dir))
-
-
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's revenue, cost, profit, margin and month, and its product's return rate."""
     return with_order_features(with_sku_return_rate(booked_orders(spark, data_dir))).selectExpr(

@@ -86,6 +86,22 @@ ANALYSIS_COLUMNS = (
     "net_profit",
 )
 
+# The declared types of the tables that can be read as streams.
+EXPORT_SCHEMA = """
+    line_no bigint, received_at timestamp_ntz, order_id string, order_date string, customer_id string,
+    customer_region string, product_id string, product_name string, category string, quantity string,
+    unit_price string, unit_cost string, discount_pct string, returned string, return_reason string,
+    sales_channel string"""
+
+ORDER_SCHEMA = """
+    order_id string, order_date date, customer_id string, customer_region string, product_id string,
+    product_name string, category string, quantity bigint, unit_price decimal(12, 2),
+    unit_cost decimal(12, 2), discount_pct decimal(5, 2), returned boolean, return_reason string"""
+
+NOTICE_SCHEMA = """
+    notice_id bigint, order_id string, returned_at timestamp_ntz, received_at timestamp_ntz,
+    return_reason string"""
+
 
 def require_columns(table: DataFrame, required: Sequence[str], what: str) -> None:
     """Raise ``SchemaError`` naming every required column that ``table`` lacks."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from marginlens.streaming.runner import EXPORT_SCHEMA, NOTICE_SCHEMA, ORDER_SCHEMA
+from marginlens.schema import EXPORT_SCHEMA, NOTICE_SCHEMA, ORDER_SCHEMA
 
 _PLAIN_ORDER = {
     "order_date": "2024-01-05",

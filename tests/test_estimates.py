@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from marginlens.errors import DataQualityError
-from marginlens.operators.promotions import apportion, draw_weighted, spread_winback_budget
+from marginlens.operators.allocation import apportion, draw_weighted
+from marginlens.operators.promotions import spread_winback_budget
 from marginlens.operators.sketches import estimate_most_returned, estimate_price_medians
 from marginlens.queries import estimates, planning
 from marginlens.queries.sql import definition, expand

@@ -1,30 +1,25 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
-import inspect
-import pkgutil
 import re
-from importlib import import_module, resources
+from importlib import resources
 
 import pytest
 
-from marginlens import queries
+from marginlens.queries.__main__ import main
+from marginlens.queries.catalog import QUERIES
 from marginlens.queries.insights import analyze_saved_filters
 from marginlens.queries.jobs import export_chart_tables
 from marginlens.queries.sql import definition, expand
 from marginlens.queries.streams import stream_customer_segments
+from marginlens.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 
-DEFINED = {
-    name: function
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-    if resources.files("marginlens.queries.sql").joinpath(f"{name}.sql").is_file()
-}
+DEFINED = [name for name in QUERIES if (resources.files("marginlens.queries.sql") / f"{name}.sql").is_file()]
 
 
-@pytest.mark.parametrize("name", sorted(DEFINED))
+@pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_tables(spark, awkward, capsys, name):
-    result = DEFINED[name](spark, awkward)
+    result = QUERIES[name](spark, awkward)
     assert_same_rows(result, run_sql(definition(name), awkward))
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
@@ -47,7 +42,7 @@ def test_on_awkward_tables(spark, awkward, capsys, name):
     ],
 )
 def test_on_the_shop_with_salted_joins_and_ranged_sorts(spark, shop, as_if_large, name):
-    assert_same_rows(DEFINED[name](spark, shop), run_sql(definition(name), shop))
+    assert_same_rows(QUERIES[name](spark, shop), run_sql(definition(name), shop))
 
 
 def test_streamed_segments_equal_the_batch_definition(spark, awkward):
@@ -85,3 +80,14 @@ def test_charts_plot_the_values_of_their_queries(spark, awkward):
         for measure, value in measures
     ]
     assert_same_rows(export_chart_tables(spark, awkward), expected)
+
+
+def test_the_command_line_explains_and_runs_queries(spark, awkward, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert set(QUERIES) <= set(capsys.readouterr().out.split())
+    assert main(["monthly_trend", "--data", str(tmp_path)]) == 1
+    assert main(["rejected_orders", "--data", awkward, "--out", str(tmp_path)]) == 0
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert spark.read.parquet(f"{tmp_path}/results/rejected_orders").count() == quarantine.count() > 0
+    assert set(read_table(spark, awkward, "raw_orders").columns) < set(quarantine.columns)

@@ -10,7 +10,7 @@ from marginlens.plans.updates import book_returns, merge_into_facts, monthly_tab
 from marginlens.sources.fact_table import order_table, read_facts, write_facts
 from marginlens.sources.partitioned import PartitionedTable
 from tests.comparing import as_dicts, assert_same_rows
-from tests.rows import keyed, notices, orders
+from tests.rows import keyed, notices, orders, table
 
 BOOKED = ({"order_id": "moves", "order_date": "2024-01-05"}, {"order_id": "stays", "order_date": "2024-02-05"})
 UPDATES = (
@@ -52,8 +52,8 @@ def test_a_merge_moves_orders_and_refreshes_the_ones_it_keeps(spark, facts):
 def test_a_merge_that_dies_after_emptying_the_table_can_be_run_again(spark, facts, monkeypatch):
     write = PartitionedTable._write
 
-    def die_halfway(table, rows, mode):
-        write(table, rows.limit(0), mode)
+    def die_halfway(stored, rows, mode):
+        write(stored, rows.limit(0), mode)
         raise ConnectionError("cluster lost")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -64,8 +64,8 @@ def test_a_merge_that_dies_after_emptying_the_table_can_be_run_again(spark, fact
 
 
 def test_notices_book_returns_once_and_rewrite_only_their_months(spark, tmp_path):
-    table = order_table(spark, str(tmp_path / "orders"))
-    table.create(with_order_features(orders(spark, *BOOKED)))
+    stored = order_table(spark, str(tmp_path / "orders"))
+    stored.create(with_order_features(orders(spark, *BOOKED)))
     february = set((tmp_path / "orders" / "order_year_month=2024-02").iterdir())
     reported = notices(
         spark,
@@ -77,8 +77,8 @@ def test_notices_book_returns_once_and_rewrite_only_their_months(spark, tmp_path
         (6, None, "2024-03-01"),
         (7, "STAYS", "2024-03-01"),
     )
-    assert [book_returns(reported, table.path, str(tmp_path / "rejects")).count() for _ in range(2)] == [1, 0]
-    found = keyed(table.read(), "order_id", "return_reason", "net_revenue", "revenue_lost_to_returns")
+    assert [book_returns(reported, stored.path, str(tmp_path / "rejects")).count() for _ in range(2)] == [1, 0]
+    found = keyed(stored.read(), "order_id", "return_reason", "net_revenue", "revenue_lost_to_returns")
     assert found == {"moves": ("Unknown", 0, 100), "stays": (None, 100, 0)}
     assert set((tmp_path / "orders" / "order_year_month=2024-02").iterdir()) == february
     assert keyed(spark.read.parquet(str(tmp_path / "rejects")), "notice_id", "reject_reason") == {
@@ -96,12 +96,19 @@ def test_a_return_booked_on_the_fact_table_moves_the_rate_of_its_product(spark,
 
 
 def test_restating_replaces_the_touched_months_only(spark, tmp_path):
-    table = monthly_table(spark, str(tmp_path))
-    table.create(monthly_summary(orders(spark, *BOOKED)))
+    stored = monthly_table(spark, str(tmp_path))
+    stored.create(monthly_summary(orders(spark, *BOOKED)))
     february = set((tmp_path / "order_year_month=2024-02").iterdir())
     for _ in range(2):
-        restated = restate_months(orders(spark, *BOOKED), orders(spark, *UPDATES), table.path)
+        restated = restate_months(orders(spark, *BOOKED), orders(spark, *UPDATES), stored.path)
         nets = keyed(restated, "order_year_month", "net_before", "net_after")
         assert nets == {"2024-01": (100, 0), "2024-09": (0, 100)}
-        assert keyed(table.read(), "order_year_month", "orders") == {"2024-01": 0, "2024-02": 1, "2024-09": 2}
+        assert keyed(stored.read(), "order_year_month", "orders") == {"2024-01": 0, "2024-02": 1, "2024-09": 2}
     assert set((tmp_path / "order_year_month=2024-02").iterdir()) == february
+
+
+def test_an_upsert_treats_null_as_a_key_and_a_partition_like_any_other(spark, tmp_path):
+    stored, schema = PartitionedTable(spark, str(tmp_path / "totals"), "year"), "name string, total int, year int"
+    stored.upsert(table(spark, [(None, 1, None), ("undated", 2, None), ("dated", 3, 2024)], schema), ["name"])
+    stored.upsert(table(spark, [(None, 9, None)], schema), ["name"])
+    assert sorted(row.total for row in stored.read(schema).collect()) == [2, 3, 9]
