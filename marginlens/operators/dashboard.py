@@ -12,6 +12,7 @@ from marginlens.operators.findings import SHARE_LOSS_FLOOR_PP
 from marginlens.operators.frames import derive
 from marginlens.operators.ledger import FIGURES, Ledger, figures, roll_up
 from marginlens.operators.metrics import fell_sharply, has_high_returns, month_totals, region_totals
+from marginlens.operators.running import with_row_number, with_totals
 from marginlens.settings import AnalysisSettings
 
 # Each card's figure and display style.
@@ -101,10 +102,9 @@ def revenue_by_month(ledger: Ledger, settings: AnalysisSettings = AnalysisSettin
 
 def margin_against_returns(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
     """Each category placed by its return rate and by its margin against the company's."""
-    company_margin = percent(f"sum(profit_cents) {ledger.across()}", f"sum(net_cents) {ledger.across()}")
-    categories = ledger.totals("category").selectExpr(
-        *figures(*ledger.by, "category", "net_revenue", "margin_pct", "return_rate_pct"),
-        f"{company_margin} AS company_margin_pct",
+    company_margin = percent("sum(profit_cents)", "sum(net_cents)")
+    categories = with_totals(ledger.totals("category"), ledger.by, company_margin_pct=company_margin).selectExpr(
+        *figures(*ledger.by, "category", "net_revenue", "margin_pct", "return_rate_pct", "company_margin_pct"),
         f"{has_high_returns(settings)} AS over_threshold",
         f"orders < {settings.min_category_volume} AS low_volume",
     )
@@ -117,15 +117,15 @@ def margin_against_returns(ledger: Ledger, settings: AnalysisSettings = Analysis
 
 def share_shift(ledger: Ledger) -> DataFrame:
     """Regions ranked by the revenue share they lost from the first half of the year to the second."""
-    change = settled("share_change_pp")
-    return region_totals(ledger).where("share_change_pp IS NOT NULL").selectExpr(
+    regions = derive(region_totals(ledger), change=settled("share_change_pp")).where("change IS NOT NULL")
+    return with_row_number(regions, ["change", "customer_region"], "place", ledger.by).selectExpr(
         *ledger.by,
         "customer_region",
-        f"row_number() {ledger.across(f'{change}, customer_region')} AS decline_rank",
+        "int(place) AS decline_rank",
         "share_h1_pct",
         "share_h2_pct",
         "share_change_pp",
-        f"{change} <= -{SHARE_LOSS_FLOOR_PP} AS alert",
+        f"change <= -{SHARE_LOSS_FLOOR_PP} AS alert",
     )
 
 

@@ -21,6 +21,7 @@ from marginlens.operators.metrics import (
     region_totals,
     watchlist,
 )
+from marginlens.operators.running import top, with_totals
 from marginlens.operators.segments import AT_RISK, segmented_customers
 from marginlens.settings import AnalysisSettings, SegmentSettings
 from marginlens.sources.scratch import checkpointed
@@ -40,10 +41,11 @@ DEFAULT_REASON = "Changed mind"
 
 def category_returns(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
     """Each category's returns against the company's. At risk: refunds plus write-offs."""
-    categories = derive(
+    categories = with_totals(
         ledger.totals_with_top_reason("category"),
-        company_orders=f"sum(orders) {ledger.across()}",
-        company_returns=f"sum(returned_orders) {ledger.across()}",
+        ledger.by,
+        company_orders="sum(orders)",
+        company_returns="sum(returned_orders)",
     )
     return categories.where("category IS NOT NULL").selectExpr(
         *ledger.by,
@@ -83,8 +85,7 @@ def all_product_returns(ledger: Ledger, settings: AnalysisSettings = AnalysisSet
         problems.selectExpr(*ledger.by, *LISTING, "orders", "returned_orders", "refund_cents", "writeoff_cents")
     )
     listing = f"struct({', '.join(LISTING)})"
-    ranked = derive(problems, place=f"row_number() {ledger.across(COSTLIEST_LISTING_FIRST)}")
-    leaders = ranked.where(f"place <= {settings.top_n_return_drivers}")
+    leaders = top(problems, COSTLIEST_LISTING_FIRST, settings.top_n_return_drivers, "place", ledger.by)
     marked = attach(problems, aggregate(leaders, ledger.by, leaders=f"collect_list({listing})"), ledger.by)
     return _as_product_findings(marked, ledger).selectExpr(
         *ledger.by,
@@ -116,12 +117,10 @@ def monthly_drops(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings(
 def region_decline(ledger: Ledger) -> DataFrame:
     """The region whose lost share cost most. At risk: what its first-half share would have earned."""
     regions = derive(region_totals(ledger), drop_pp="share_h1_pct - share_h2_pct").where("drop_pp IS NOT NULL")
-    costliest_first = ledger.across(f"{settled('drop_pp')} * signum(company_net_cents_h2) DESC, customer_region")
-    ranked = derive(
-        regions, place=f"row_number() {costliest_first}", impact_usd=dollars("drop_pp / 100 * company_net_cents_h2")
-    )
+    costliest_first = (f"-{settled('drop_pp')} * signum(company_net_cents_h2)", "customer_region")
+    worst = top(regions, costliest_first, 1, "place", ledger.by)
     others_rate = percent("company_returned_orders_h2 - returned_orders_h2", "company_orders_h2 - orders_h2")
-    return ranked.where("place = 1").selectExpr(
+    return derive(worst, impact_usd=dollars("drop_pp / 100 * company_net_cents_h2")).selectExpr(
         *ledger.by,
         "'region_decline::' || customer_region AS insight_key",
         "customer_region",

@@ -1,16 +1,20 @@
 """From the findings of all rules to one short, ranked list of actions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from marginlens.functions.sql import literal, literals, over
+from marginlens.functions.sql import literals, over
 from marginlens.operators import findings
 from marginlens.operators.frames import derive, stack
 from marginlens.operators.ledger import Ledger
+from marginlens.operators.running import top
+from marginlens.session import concurrently
 from marginlens.settings import AnalysisSettings, Settings
+from marginlens.sources.scratch import checkpointed
 
 
 class Kind(NamedTuple):
@@ -46,32 +50,36 @@ KINDS = {
 PRODUCT_KIND = "returns_sku"
 
 
-def apply_rules(ledger: Ledger, settings: Settings = Settings()) -> dict[str, DataFrame]:
-    """The table of each rule, by kind."""
+def standard_rules(ledger: Ledger, settings: Settings = Settings()) -> dict[str, Callable[[], DataFrame]]:
+    """For each kind, a function that returns its rule's table."""
     return {
-        "returns_category": findings.category_returns(ledger, settings.analysis),
-        "returns_sku": findings.product_returns(ledger, settings.analysis),
-        "seasonal_drop": findings.monthly_drops(ledger, settings.analysis),
-        "region_decline": findings.region_decline(ledger),
-        "discount_compression": findings.discount_compression(ledger),
-        "churn_at_risk": findings.churn(ledger, settings.segmentation),
+        "returns_category": partial(findings.category_returns, ledger, settings.analysis),
+        "returns_sku": partial(findings.product_returns, ledger, settings.analysis),
+        "seasonal_drop": partial(findings.monthly_drops, ledger, settings.analysis),
+        "region_decline": partial(findings.region_decline, ledger),
+        "discount_compression": partial(findings.discount_compression, ledger),
+        "churn_at_risk": partial(findings.churn, ledger, settings.segmentation),
     }
 
 
-def gather_candidates(rules: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """The firing rows of all rules in one table. The map ``details`` keeps each rule's own columns."""
-    return stack(
-        table.where("fires").selectExpr(
-            *by,
+def gather_candidates(ledger: Ledger, rules: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Run the rules side by side and list what fires. The map ``details`` keeps each rule's own columns."""
+
+    def fired(kind: str) -> DataFrame:
+        table = rules[kind]()
+        details = ", ".join(f"'{name}', string({name})" for name in table.columns)
+        candidates = table.where("fires").selectExpr(
+            *ledger.by,
             "insight_key",
             f"'{kind}' AS kind",
             f"if(insight_key = '{kind}', NULL, substring(insight_key, length('{kind}::') + 1)) AS subject",
             "impact_usd",
             f"{'driver_rank' if kind == PRODUCT_KIND else 0} AS precedence",
-            f"map({', '.join(f'{literal(name)}, string({name})' for name in table.columns)}) AS details",
+            f"map({details}) AS details",
         )
-        for kind, table in rules.items()
-    )
+        return checkpointed(candidates)
+
+    return stack(concurrently(ledger.entries.sparkSession, *(partial(fired, kind) for kind in rules)))
 
 
 def rank_candidates(
@@ -83,9 +91,11 @@ def rank_candidates(
     best one takes the last place and is marked as ``promoted``.
     """
     places = settings.top_n_insights
-    largest_first = over(by, f"round(impact_usd, 6) DESC, array_position(array({literals(KINDS)}), kind), insight_key")
-    repeats = derive(candidates, repeat=f"row_number() {over([*by, 'insight_key'], 'impact_usd DESC, precedence')}")
-    ordered = derive(repeats.where("repeat = 1"), place=f"row_number() {largest_first}")
+    largest_first = ["-round(impact_usd, 6)", f"array_position(array({literals(KINDS)}), kind)", "insight_key"]
+    distinct = top(candidates, ["-impact_usd", "precedence"], 1, "repeat", [*by, "insight_key"])
+    # No kind can fill more than all places, which bounds the window that follows.
+    contenders = top(distinct, largest_first, places, "place_in_kind", [*by, "kind"])
+    ordered = derive(contenders, place=f"row_number() {over(by, ', '.join(largest_first))}")
     best_product = f"min(if(kind = '{PRODUCT_KIND}', place, NULL)) {over(by)}"
     last_place = f"greatest({best_product}, {places})" if settings.reserve_product_slot else str(places)
     kept = derive(ordered, last_place=last_place).where(f"place < {places} OR place = last_place")
@@ -110,5 +120,5 @@ def per_kind(texts: Mapping[str, str]) -> str:
 
 def top_insights(ledger: Ledger, settings: Settings = Settings()) -> DataFrame:
     """Apply all rules to each slice of a ledger and rank what fires. Return reasons play no part."""
-    candidates = gather_candidates(apply_rules(ledger.without_reasons(), settings), ledger.by)
+    candidates = gather_candidates(ledger, standard_rules(ledger.without_reasons(), settings))
     return rank_candidates(candidates, ledger.by, settings.analysis)

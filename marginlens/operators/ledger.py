@@ -143,13 +143,5 @@ class Ledger:
         return aggregate(self.having(column, *keys), [*self.by, *keys], **{name: f"count(DISTINCT {column})"})
 
     def across(self, order: str = "") -> str:
-        """A window over one slice's totals per month, region, category or segment.
-
-        It is meant for those short tables only. Orders, products and customers are ranked with
-        ``with_running``, or by a top-k that Spark applies before the shuffle.
-        """
+        """A window over one slice. It runs in one task, so it is for totals per month or segment only."""
         return over(self.by, order)
-
-    def share(self, measure: str) -> str:
-        """SQL for a row's percentage of ``measure``, summed ``across`` such a short table."""
-        return percent(measure, f"sum({measure}) {self.across()}")

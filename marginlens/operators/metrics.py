@@ -8,11 +8,12 @@ from marginlens.functions.money import dollars
 from marginlens.functions.sql import percent, ratio
 from marginlens.operators.frames import attach, derive
 from marginlens.operators.ledger import FIGURES, Ledger, figures, roll_up
+from marginlens.operators.running import top, with_totals
 from marginlens.settings import AnalysisSettings
 
 # A renamed or recategorised product is listed once for each name and category.
 LISTING = ("product_id", "product_name", "category")
-COSTLIEST_LISTING_FIRST = f"refund_cents + writeoff_cents DESC, {', '.join(LISTING)}"
+COSTLIEST_LISTING_FIRST = ("-(refund_cents + writeoff_cents)", *LISTING)
 
 
 def has_high_returns(settings: AnalysisSettings) -> str:
@@ -84,10 +85,10 @@ def monthly_scorecard(ledger: Ledger) -> DataFrame:
 def category_scorecard(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
     """Revenue, margin and returns of each category, largest first. Orders without one do not count."""
     categories = ledger.totals_with_top_reason("category").where("category IS NOT NULL")
-    return categories.selectExpr(
+    return with_totals(categories, ledger.by, all_cents="sum(net_cents)").selectExpr(
         *figures(*ledger.by, "category", "orders", "net_revenue", "net_profit", "refunded", "writeoff"),
         *figures("returned_orders", "avg_discount_pct", "top_return_reason", "returns_cost"),
-        f"{ledger.share('net_cents')} AS net_revenue_share_pct",
+        f"{percent('net_cents', 'all_cents')} AS net_revenue_share_pct",
         *figures("margin_pct", "return_rate_pct"),
         f"orders < {settings.min_category_volume} AS low_volume",
     ).orderBy(*ledger.by, F.desc("net_revenue"), "category")
@@ -106,13 +107,14 @@ def region_totals(ledger: Ledger) -> DataFrame:
         for measure in ("net_cents", "orders", "returned_orders")
     }
     regions = roll_up(ledger.having("customer_region", "order_month"), *ledger.by, "customer_region", **own)
-    company = {f"company_{name}": f"sum({name}) {ledger.across()}" for name in ("net_cents", *own)}
+    company = {f"company_{name}": f"sum({name})" for name in ("net_cents", *own)}
     both_halves = "company_orders_h1 > 0 AND company_orders_h2 > 0"
     shares = {
         f"share_{half}_pct": f"if({both_halves}, {percent(f'net_cents_{half}', f'company_net_cents_{half}')}, NULL)"
         for half in halves
     }
-    return derive(derive(derive(regions, **company), **shares), share_change_pp="share_h2_pct - share_h1_pct")
+    regions = with_totals(regions, ledger.by, **company)
+    return derive(derive(regions, **shares), share_change_pp="share_h2_pct - share_h1_pct")
 
 
 def region_scorecard(ledger: Ledger) -> DataFrame:
@@ -133,10 +135,10 @@ def problem_listings(listings: DataFrame, settings: AnalysisSettings) -> DataFra
 
 
 def watchlist(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
-    """The problem products whose returns cost most. Each task passes on only its own top few."""
+    """The problem products whose returns cost most."""
     problems = problem_listings(ledger.totals_with_top_reason(*LISTING), settings)
-    ranked = derive(problems, driver_rank=f"row_number() {ledger.across(COSTLIEST_LISTING_FIRST)}")
-    return ranked.where(f"driver_rank <= {settings.top_n_return_drivers}").selectExpr(
+    leaders = top(problems, COSTLIEST_LISTING_FIRST, settings.top_n_return_drivers, "driver_rank", ledger.by)
+    return leaders.selectExpr(
         *figures(*ledger.by, "driver_rank", *LISTING, "orders", "units", "net_revenue", "refunded", "writeoff"),
         *figures("returned_orders", "top_return_reason", "returns_cost", "return_rate_pct"),
     )

@@ -11,6 +11,7 @@ from marginlens.operators.findings import SHARE_LOSS_FLOOR_PP
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.ledger import Ledger, figures
 from marginlens.operators.lookup import lookup
+from marginlens.operators.running import with_totals
 from marginlens.sources.scratch import checkpointed
 
 # How many earlier months with data a month is compared with.
@@ -121,11 +122,12 @@ def freshness(stored: DataFrame, typed: DataFrame) -> DataFrame:
         last_received_at="max(received_at)",
         max_delay_days="max(datediff(date(received_at), order_date))",
     )
-    return channels.unionByName(history, allowMissingColumns=True).selectExpr(
+    sources = channels.unionByName(history, allowMissingColumns=True)
+    return with_totals(sources, newest="max(last_order_date)").selectExpr(
         "dataset",
         "channel",
         *span,
-        f"datediff(max(last_order_date) {over()}, last_order_date) AS days_behind",
+        "datediff(newest, last_order_date) AS days_behind",
         "last_received_at",
         "max_delay_days",
     )

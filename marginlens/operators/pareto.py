@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from marginlens.functions.money import dollars
-from marginlens.functions.sql import percent, ratio
+from marginlens.functions.sql import over, percent, ratio
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.ledger import Ledger
 from marginlens.operators.lookup import lookup
 from marginlens.operators.metrics import watchlist
-from marginlens.operators.running import with_running
+from marginlens.operators.running import top, with_running
 from marginlens.operators.scopes import SCOPE_COLUMNS, in_both_scopes
 from marginlens.settings import AnalysisSettings
 from marginlens.sources.scratch import checkpointed
@@ -21,15 +21,14 @@ _COST = "sum(refund_cents + writeoff_cents)"
 def rank_by_returns_cost(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
     """Every product ranked by returns cost, with its running share and a watchlist mark."""
     products = checkpointed(_product_costs(ledger))
-    ranked = with_running(products, ["saving", "product_id"], ledger.by, cost_rank="1L", cost_so_far="cost")
+    ranked = with_running(products, ["minus_cost", "product_id"], ledger.by, cost_rank="1L", cost_so_far="cost")
     return _with_shares(ranked, products, ledger, settings)
 
 
 def costliest_products(ledger: Ledger, count: int, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
     """The first ``count`` rows of ``rank_by_returns_cost``, found without sorting all products."""
-    products = _product_costs(ledger)
-    placed = derive(products, cost_rank=f"row_number() {ledger.across('saving, product_id')}")
-    leaders = derive(placed.where(f"cost_rank <= {count}"), cost_so_far=f"sum(cost) {ledger.across('cost_rank')}")
+    leaders = top(_product_costs(ledger), ["minus_cost", "product_id"], count, "cost_rank", ledger.by)
+    leaders = derive(leaders, cost_so_far=f"sum(cost) {over(ledger.by, 'cost_rank')}")
     return _with_shares(leaders, derive(ledger.having(), cost="refund_cents + writeoff_cents"), ledger, settings)
 
 
@@ -37,9 +36,9 @@ def cut_at_pareto_share(orders: DataFrame) -> DataFrame:
     """How few products reach 80 percent of the returns cost, for the company and each category."""
     listed = aggregate(Ledger.of(orders).entries, ["category", "product_id"], cost=_COST)
     products = aggregate(in_both_scopes(listed), ["scope_key", "product_id"], cost="sum(cost)")
-    products = checkpointed(derive(products, saving="-cost"))
+    products = checkpointed(derive(products, minus_cost="-cost"))
     costly = products.where("cost > 0")
-    ranked = with_running(costly, ["saving", "product_id"], ["scope_key"], taken="1L", reached="cost")
+    ranked = with_running(costly, ["minus_cost", "product_id"], ["scope_key"], taken="1L", reached="cost")
     totals = checkpointed(aggregate(products, ["scope_key"], products="count(*)", total="sum(cost)"))
     crossing = lookup(ranked, totals, "scope_key", spread_by="product_id").where(
         f"{ratio('reached', 'total')} >= {PARETO_SHARE}D AND {ratio('reached - cost', 'total')} < {PARETO_SHARE}D"
@@ -55,7 +54,7 @@ def cut_at_pareto_share(orders: DataFrame) -> DataFrame:
 
 def _product_costs(ledger: Ledger) -> DataFrame:
     products = aggregate(ledger.having("product_id"), [*ledger.by, "product_id"], orders="sum(orders)", cost=_COST)
-    return derive(products, saving="-cost")
+    return derive(products, minus_cost="-cost")
 
 
 def _with_shares(ranked: DataFrame, costs: DataFrame, ledger: Ledger, settings: AnalysisSettings) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals, row numbers and exact medians over more rows than one task should sort.
+"""Totals, running totals, ranks and exact medians over more rows than one task should sort.
 
 A window ordered over a whole table runs in a single task. Here the sort order is cut into ranges,
 each range gets its own window, and what the earlier ranges add up to is carried into it.
@@ -25,6 +25,22 @@ _SAMPLES_PER_RANGE = 20
 _COMBINE = {"sum": "{own} + coalesce({carried}, 0)", "max": "greatest({own}, {carried})"}
 
 
+def with_totals(groups: DataFrame, by: Sequence[str] = (), **totals: str) -> DataFrame:
+    """Give every group the ``totals`` over all groups of its ``by``, without bringing them together."""
+    stored = checkpointed(groups)
+    return attach(stored, aggregate(stored, by, **totals), by)
+
+
+def top(rows: DataFrame, order: Sequence[str], count: int, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``count`` rows of each ``by`` in ascending ``order``, numbered from 1 in ``name``.
+
+    In either form Spark has each task pass on only its own first few.
+    """
+    if not by:
+        rows = rows.orderBy(*map(F.expr, order)).limit(count)
+    return derive(rows, **{name: f"row_number() {over(by, ', '.join(order))}"}).where(f"{name} <= {count}")
+
+
 def with_running(
     rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), function: str = "sum", **values: str
 ) -> DataFrame:
@@ -55,9 +71,9 @@ def with_running(
     return derive(joined, **combined).drop("_range", *carried.columns)
 
 
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps."""
-    return with_running(rows, order, **{name: "1L"})
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each ``by`` from 1 without gaps."""
+    return with_running(rows, order, by, **{name: "1L"})
 
 
 def exact_median(counts: DataFrame, value: str, by: str | None = None) -> DataFrame:

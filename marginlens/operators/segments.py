@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import dollars
+from marginlens.functions.sql import percent
 from marginlens.operators.frames import attach, derive
 from marginlens.operators.ledger import Ledger, figures, roll_up
 from marginlens.settings import SegmentSettings
@@ -67,9 +68,13 @@ def segmented_customers(ledger: Ledger, settings: SegmentSettings = SegmentSetti
 
 def segment_mix(ledger: Ledger, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
     """Customers, orders and net revenue of each segment, and its shares; most valuable first."""
+
+    def share(measure: str) -> str:
+        return percent(measure, f"sum({measure}) {ledger.across()}")
+
     segments = roll_up(segmented_customers(ledger, settings), *ledger.by, "customer_segment", customers="count(*)")
     return segments.selectExpr(
         *figures(*ledger.by, "customer_segment", "customers", "orders", "net_revenue"),
-        f"{ledger.share('orders')} AS order_share_pct",
-        f"{ledger.share('net_cents')} AS net_revenue_share_pct",
+        f"{share('orders')} AS order_share_pct",
+        f"{share('net_cents')} AS net_revenue_share_pct",
     ).orderBy(*ledger.by, F.desc("net_revenue"), "customer_segment")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.calendar import month_of, months_through
-from marginlens.functions.sql import over
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.ledger import CELLS, Ledger
 from marginlens.operators.lookup import Lookup
 from marginlens.operators.metrics import kpis
+from marginlens.operators.running import with_row_number
 from marginlens.sources.scratch import checkpointed
 
 _MATCHES_VIEW = """
@@ -125,8 +125,9 @@ def view_options(orders: DataFrame) -> DataFrame:
             'last_date', '', last) AS (option_kind, name, day)"""
     )
     options = aggregate(offered.where("name IS NOT NULL"), ["option_kind", "name"], first="min(day)", last="max(day)")
-    return derive(options, day="if(option_kind = 'first_date', first, last)").selectExpr(
+    ranked = with_row_number(checkpointed(options), ["name"], "place", ["option_kind"])
+    return ranked.selectExpr(
         "option_kind",
-        f"row_number() {over(['option_kind'], 'name')} AS option_rank",
-        "coalesce(string(day), name) AS option_value",
+        "int(place) AS option_rank",
+        "coalesce(string(if(option_kind = 'first_date', first, last)), name) AS option_value",
     )

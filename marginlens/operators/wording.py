@@ -9,7 +9,7 @@ from marginlens.functions import display
 from marginlens.functions.sql import literal, literals
 from marginlens.operators.findings import with_favourite_category, with_remedy
 from marginlens.operators.frames import derive
-from marginlens.operators.insights import apply_rules, gather_candidates, per_kind, rank_candidates, with_ownership
+from marginlens.operators.insights import gather_candidates, per_kind, rank_candidates, standard_rules, with_ownership
 from marginlens.operators.ledger import Ledger
 from marginlens.operators.promotions import DISCOUNT_CAP_PCT, SIGN_OFF_ABOVE_PCT
 from marginlens.operators.retention import PERSONAL_OUTREACH_USD, REACTIVATION_DAYS
@@ -119,13 +119,15 @@ def with_texts(insights: DataFrame, settings: Settings = Settings()) -> DataFram
 
 def explained_insights(ledger: Ledger, settings: Settings = Settings(), remedies: DataFrame | None = None) -> DataFrame:
     """The ranked findings with all their texts. ``remedies`` maps ``return_reason`` to ``action_text``."""
-    rules = apply_rules(ledger, settings)
     if remedies is None:
         rows = ", ".join(f"({literals(pair)})" for pair in _STANDARD_REMEDIES.items())
         remedies = ledger.entries.sparkSession.sql(f"VALUES {rows} AS remedies (return_reason, action_text)")
-    rules["returns_category"] = with_remedy(rules["returns_category"], remedies)
-    rules["churn_at_risk"] = with_favourite_category(rules["churn_at_risk"], ledger, settings.segmentation)
-    ranked = rank_candidates(gather_candidates(rules, ledger.by), ledger.by, settings.analysis)
+    plain = standard_rules(ledger, settings)
+    detailed = {
+        "returns_category": lambda: with_remedy(plain["returns_category"](), remedies),
+        "churn_at_risk": lambda: with_favourite_category(plain["churn_at_risk"](), ledger, settings.segmentation),
+    }
+    ranked = rank_candidates(gather_candidates(ledger, plain | detailed), ledger.by, settings.analysis)
     return with_ownership(with_texts(ranked, settings))
 
 

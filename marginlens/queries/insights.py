@@ -45,7 +45,7 @@ def churn_insight(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the six rules found, before ranking."""
     ledger = booked_ledger(spark, data_dir).summarised([CELLS]).without_reasons()
-    return insights.gather_candidates(insights.apply_rules(ledger)).drop("precedence", "details")
+    return insights.gather_candidates(ledger, insights.standard_rules(ledger)).drop("precedence", "details")
 
 
 def insight_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

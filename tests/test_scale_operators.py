@@ -1,6 +1,7 @@
 """The operators that keep work spread out give plain results, and do spread it."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginlens.errors import SettingsError
 from marginlens.operators.lookup import lookup
-from marginlens.operators.running import exact_median, with_row_number, with_running
+from marginlens.operators.running import exact_median, top, with_row_number, with_running
 from marginlens.sources.scratch import shared_folder
 from tests.comparing import assert_same_rows
 from tests.rows import keyed, table
@@ -50,6 +51,14 @@ def test_numbering_spreads_a_hot_sort_key(fixed_plans, as_if_large):
     assert largest_task_share(with_row_number(rows, ["day", "id"], "place"), "place") < 0.4
 
 
+@pytest.mark.parametrize(("by", "step"), [((), "TakeOrderedAndProject"), (("team",), "WindowGroupLimit.*Partial")])
+def test_a_top_list_is_cut_before_the_shuffle(fixed_plans, capsys, by, step):
+    leaders = top(fixed_plans.range(100).selectExpr("id", "id div 1000 AS team"), ["-id"], 2, "place", by)
+    assert keyed(leaders, "place", "id") == {1: 99, 2: 98}
+    leaders.explain()
+    assert re.search(step, capsys.readouterr().out)
+
+
 def test_running_totals_equal_a_single_pass(spark, as_if_large):
     rng = random.Random(1)
     groups, names = ["a", "a", "b", "", None], ["x", "é", "\uffff", "\U0001f600", '"\\', None]
