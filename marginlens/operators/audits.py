@@ -33,11 +33,11 @@ def balance_reports(reports: DataFrame) -> DataFrame:
         return f"if(schema_of_variant(report.{name}) = 'BIGINT', bigint(report.{name}), 0L)"
 
     removed = reduce("try_add({}, {})".format, map(counter, REMOVAL_COUNTERS))
-    judged = derive(
+    vetted = derive(
         derive(parsed, report="get(parsed, 0)"),
         readable="report IS NOT NULL AND get(parsed, 1).seal = md5(report_json)",
     )
-    counted = judged.selectExpr(
+    counted = vetted.selectExpr(
         "run_id",
         "CASE WHEN report_json IS NULL THEN 'absent' WHEN readable THEN 'ok' ELSE 'unreadable' END AS status",
         f"if(readable, {counter('rows_in')}, NULL) AS rows_in",

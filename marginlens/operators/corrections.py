@@ -10,7 +10,7 @@ from marginlens.operators.ledger import Ledger, figures
 from marginlens.operators.lookup import lookup
 
 
-def judge_notices(notices: DataFrame, orders: DataFrame) -> DataFrame:
+def vet_notices(notices: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct return notice with a ``reject_reason``, which is null if it can be booked."""
     dates = orders.select("order_id", "order_date")
     reason = """CASE
@@ -22,10 +22,10 @@ def judge_notices(notices: DataFrame, orders: DataFrame) -> DataFrame:
     return derive(matched, reject_reason=reason).select(*notices.columns, "reject_reason")
 
 
-def earliest_notices(judged: DataFrame) -> DataFrame:
+def earliest_notices(vetted: DataFrame) -> DataFrame:
     """Per order, the ``notice_reason`` of its earliest usable notice; ties take the lowest id."""
     reason = f"coalesce(min_by(return_reason, struct(returned_at, notice_id)), '{UNKNOWN_REASON}')"
-    return aggregate(judged.where("reject_reason IS NULL"), ["order_id"], notice_reason=reason)
+    return aggregate(vetted.where("reject_reason IS NULL"), ["order_id"], notice_reason=reason)
 
 
 def newly_returned(orders: DataFrame, earliest: DataFrame) -> DataFrame:

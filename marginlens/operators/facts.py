@@ -38,7 +38,8 @@ def with_shared_columns(rows: DataFrame, settings: SegmentSettings = SegmentSett
     facts = rows
     for lookup, summary in lookups:
         facts = lookup.join(facts, summary)
-    return facts
+    segment = "coalesce(customer_segment, raise_error('an order without a customer has no segment'))"
+    return derive(facts, customer_segment=segment)
 
 
 def build_facts(orders: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:

@@ -8,7 +8,7 @@ from marginlens.operators.cleaning import Cleaning
 from marginlens.operators.coercion import type_orders
 from marginlens.operators.facts import build_facts
 from marginlens.operators.ledger import FIGURES, Ledger, figures
-from marginlens.operators.quality import assert_quality
+from marginlens.operators.quality import assert_quality, list_warnings
 from marginlens.plans.layout import Layout
 from marginlens.session import concurrently
 from marginlens.settings import Settings
@@ -31,8 +31,13 @@ def process_export(export: DataFrame, layout: Layout, settings: Settings = Setti
     write_facts(facts, layout.fact_table)
     write_cleaning_report(spark, counters, layout.cleaning_report)
     stored = read_facts(spark, layout.fact_table)
+    totals, oddities = concurrently(
+        spark, headline_totals(stored).first, list_warnings(stored).groupBy("warning").count().collect
+    )
     log.info("Cleaning: %s", counters)
-    log.info("Stored %s: %s", layout.fact_table, headline_totals(stored).first().asDict())
+    for oddity, count in oddities:
+        log.warning("%d orders were kept despite %s", count, oddity)
+    log.info("Stored %s: %s", layout.fact_table, totals.asDict())
     return stored
 
 

@@ -19,7 +19,7 @@ from marginlens.plans.memo import write_memo
 from marginlens.plans.process import process_export
 from marginlens.settings import Settings
 from marginlens.sources import files
-from marginlens.sources.exports import read_export
+from marginlens.sources.exports import is_csv, read_export, warn_of_open_quotes
 from marginlens.sources.fact_table import read_facts
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,8 @@ def _facts(spark: SparkSession, run: Run) -> DataFrame:
 
 
 def _process(export: DataFrame, run: Run) -> list[str]:
+    if is_csv(run.export) and run.quoted_line_breaks:
+        warn_of_open_quotes(export.sparkSession, run.export)
     process_export(export, run.layout, run.settings)
     return [f"{run.layout.fact_table}/_SUCCESS", run.layout.cleaning_report]
 

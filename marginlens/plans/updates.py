@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators.corrections import earliest_notices, judge_notices, newly_returned, restated_months
+from marginlens.operators.corrections import earliest_notices, newly_returned, restated_months, vet_notices
 from marginlens.operators.facts import as_fact_rows, with_shared_columns
 from marginlens.operators.features import with_order_features
 from marginlens.operators.lookup import lookup
@@ -44,9 +44,9 @@ def book_returns(notices: DataFrame, path: str, rejects_path: str, settings: Set
     table = order_table(notices.sparkSession, path)
     table.recover()
     stored = table.read()
-    judged = staged(judge_notices(notices, stored))
-    store(judged.where("reject_reason IS NOT NULL"), rejects_path)
-    changed = staged(with_order_features(newly_returned(stored, checkpointed(earliest_notices(judged)))))
+    vetted = staged(vet_notices(notices, stored))
+    store(vetted.where("reject_reason IS NOT NULL"), rejects_path)
+    changed = staged(with_order_features(newly_returned(stored, checkpointed(earliest_notices(vetted)))))
     if "sku_return_rate" in stored.columns:
         merged = stored.join(changed, "order_id", "left_anti").unionByName(changed)
         table.rewrite(in_standard_order(with_shared_columns(merged, settings.segmentation)))

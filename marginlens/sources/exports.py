@@ -26,6 +26,11 @@ CSV_OPTIONS = {
 _TWO_DECIMALS = ("unit_price", "unit_cost", "discount_pct")
 
 
+def is_csv(path: str) -> bool:
+    """Whether the export at ``path`` is CSV rather than a Parquet copy."""
+    return not path.rstrip("/").endswith(".parquet")
+
+
 def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """Read an export from a CSV file, folder or glob, or from a Parquet copy named ``*.parquet``.
 
@@ -34,20 +39,31 @@ def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True)
     """
     if not files.any_match(spark, path):
         raise MissingInputError(f"there is no order export at {path}")
-    is_csv = not path.rstrip("/").endswith(".parquet")
     csv_reader = spark.read.options(**CSV_OPTIONS, multiLine=quoted_line_breaks, enforceSchema=False)
     try:
-        export = check_export(csv_reader.csv(path) if is_csv else spark.read.parquet(path))
+        export = check_export(csv_reader.csv(path) if is_csv(path) else spark.read.parquet(path))
     except AnalysisException as error:
         raise SchemaError(f"the order export at {path} cannot be read: {error.getMessage()}") from error
-    if is_csv and quoted_line_breaks:
-        _warn_of_open_quotes(spark, path)
     export = derive(export, line_no="bigint(line_no)") if "line_no" in export.columns else _with_line_numbers(export)
     if "received_at" in export.columns:
         return derive(export, received_at="try_cast(received_at AS TIMESTAMP_NTZ)")
     return export
 
 
+def warn_of_open_quotes(spark: SparkSession, path: str) -> None:
+    """Spark reads all that follows an unclosed quote as one field, and says nothing.
+
+    An odd count of quotes shows such a file. It is no proof, as a bare inch mark has the same effect.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "input_file_name() AS file", """octet_length(value) - octet_length(replace(value, '"')) AS quotes"""
+    )
+    suspects = aggregate(lines, ["file"], quotes="sum(quotes)").where("quotes % 2 = 1")
+    count, example = suspects.selectExpr("count(*)", "min(file)").first()
+    if count:
+        log.warning("%d export files, such as %s, may have an unclosed quote that hides later rows", count, example)
+
+
 def write_export(orders: DataFrame, path: str) -> None:
     """Write or replace a folder of export files, each with the header."""
     # The writer quotes a first field that starts with the comment mark; a comma is quoted in any case.
@@ -69,20 +85,6 @@ def _as_text(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*(f"string({value}) AS {name}" for name, value in values.items()))
 
 
-def _warn_of_open_quotes(spark: SparkSession, path: str) -> None:
-    """Spark reads all that follows an unclosed quote as one field, and says nothing.
-
-    An odd count of quotes shows such a file. It is no proof, as a bare inch mark has the same effect.
-    """
-    lines = spark.read.text(path).selectExpr(
-        "input_file_name() AS file", """octet_length(value) - octet_length(replace(value, '"')) AS quotes"""
-    )
-    suspects = aggregate(lines, ["file"], quotes="sum(quotes)").where("quotes % 2 = 1")
-    count, example = suspects.selectExpr("count(*)", "min(file)").first()
-    if count:
-        log.warning("%d export files, such as %s, may have an unclosed quote that hides later rows", count, example)
-
-
 def _with_line_numbers(export: DataFrame) -> DataFrame:
     """Number the rows in order of file name and position, with gaps, and without sorting them.
 

@@ -15,7 +15,7 @@ from marginlens.operators.deliveries import VERDICT_COLUMNS, delivered_records,
 from marginlens.operators.faults import as_shuffled_export, fault_counts, spoil
 from marginlens.queries import exchange
 from marginlens.schema import ORDER_COLUMNS
-from marginlens.sources.exports import csv_records, read_export, write_export
+from marginlens.sources.exports import csv_records, read_export, warn_of_open_quotes, write_export
 from marginlens.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.rows import keyed, orders, table
@@ -135,7 +135,7 @@ def test_an_unclosed_quote_is_warned_of(spark, tmp_path, caplog):
     # A deliberately corrupted export, made up for the test.
     (tmp_path / "whole.csv").write_text(f'{HEADER}\n"A ""1"""\nB\n')
     (tmp_path / "open.csv").write_text(f'{HEADER}\n"C\nD\n')
-    read_export(spark, str(tmp_path))
+    warn_of_open_quotes(spark, str(tmp_path))
     assert "1 export files" in caplog.text and "open.csv" in caplog.text
 
 

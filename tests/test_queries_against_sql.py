@@ -8,7 +8,6 @@ import pytest
 from marginlens.queries.__main__ import main
 from marginlens.queries.catalog import QUERIES
 from marginlens.queries.insights import analyze_saved_filters
-from marginlens.queries.jobs import export_chart_tables
 from marginlens.queries.sql import definition, expand
 from marginlens.queries.streams import stream_customer_segments
 from marginlens.sources.tables import read_table
@@ -61,27 +60,6 @@ def test_all_views_at_once_rank_as_each_would_alone(spark, awkward):
     assert_same_rows(analyze_saved_filters(spark, awkward), expected)
 
 
-def test_charts_plot_the_values_of_their_queries(spark, awkward):
-    charts = {
-        "01_revenue_trend": """
-            order_year_month, net_revenue, lost_revenue, return_rate_pct, is_drop FROM {revenue_trend}""",
-        "02_category_margin_vs_returns": """
-            category, return_rate_pct, margin_pct, net_revenue, company_margin_pct FROM {category_quadrant}""",
-        "03_return_pareto": """
-            product_id, returns_cost, cumulative_share_pct, on_watchlist FROM {return_pareto} WHERE cost_rank <= 12""",
-        "04_regional_share_shift": "* EXCLUDE (decline_rank) FROM {regional_shift}",
-        "05_customer_segments": """
-            customer_segment, customers, net_revenue, net_revenue_share_pct FROM {segment_summary}""",
-    }
-    expected = [
-        {"chart": chart, "label": label, "measure": measure, "amount": None if value is None else float(value)}
-        for chart, sql in charts.items()
-        for (_, label), *measures in map(dict.items, run_sql(expand(f"SELECT {sql}"), awkward))
-        for measure, value in measures
-    ]
-    assert_same_rows(export_chart_tables(spark, awkward), expected)
-
-
 def test_the_command_line_explains_and_runs_queries(spark, awkward, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

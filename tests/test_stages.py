@@ -84,6 +84,13 @@ def test_a_stopped_analysis_is_redone_from_the_stored_facts_alone(spark, finishe
     assert (fact_files(), Path(finished.memo).read_text()) == (facts, memo)
 
 
+def test_processing_reports_its_totals_and_what_still_looks_odd(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "marginlens"):
+        process_export(export(spark, {"unit_cost": 101}, {"return_reason": "Stray"}), Layout(str(tmp_path)))
+    for expected in ("'net_revenue': 200.0", "despite cost_above_price", "despite stray_reason"):
+        assert expected in caplog.text
+
+
 def test_a_rerun_replaces_the_outputs_and_a_failed_gate_leaves_them(spark, tmp_path):
     layout = Layout(str(tmp_path))
     process_export(export(spark, {}, {"order_date": "2024-02-01"}), layout)

@@ -1,6 +1,7 @@
 """Changing stored tables: twice is the same as once, and a stop loses nothing."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from marginlens.errors import DataQualityError
 from marginlens.operators.corrections import monthly_summary
@@ -38,6 +39,11 @@ def stored_state(spark, path):
     return state
 
 
+def test_no_order_is_stored_without_a_segment(spark):
+    with pytest.raises(SparkRuntimeException, match="no segment"):
+        build_facts(orders(spark, {"customer_id": None})).collect()
+
+
 def test_a_merge_moves_orders_and_refreshes_the_ones_it_keeps(spark, facts):
     changes = merge_into_facts(orders(spark, *UPDATES), facts)
     assert keyed(changes, "order_id", "change_kind") == {"moves": "updated", "new": "inserted"}
