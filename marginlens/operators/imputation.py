@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.sql import heaviest
 from marginlens.operators.frames import aggregate, derive
-from marginlens.operators.lookup import lookup
+from marginlens.operators.lookup import Lookup, lookup
 from marginlens.operators.running import exact_median
 from marginlens.settings import CleaningSettings
 from marginlens.sources.scratch import checkpointed
@@ -82,12 +82,16 @@ class RegionFill:
     def resolve(self, orders: DataFrame) -> DataFrame:
         """The orders without a region, filled, with ``region_source`` and ``supporting_orders``."""
         unplaced = orders.where("customer_region IS NULL")
-        matched = lookup(unplaced, self.customers.drop("unplaced"), "customer_id", spread_by="line_no")
-        region = F.coalesce("usual_region", F.lit(self.overall))
-        source = F.expr("if(usual_region IS NULL, 'global', 'customer')")
-        return matched.withColumns({"customer_region": region, "region_source": source}).drop("usual_region")
+        matched = self._fill(lookup(unplaced, self.customers, "customer_id", spread_by="line_no"))
+        resolved = derive(matched, region_source="if(usual_region IS NULL, 'global', 'customer')")
+        return resolved.drop("usual_region", "unplaced")
 
     def apply(self, orders: DataFrame) -> DataFrame:
-        """All orders, filled. Those that have a region bypass the join."""
-        filled = self.resolve(orders).drop("region_source", "supporting_orders")
-        return orders.where("customer_region IS NOT NULL").unionByName(filled)
+        """All orders, filled. If the join needs a shuffle, those that have a region bypass it."""
+        unplaced, usual = orders.where("customer_region IS NULL"), self.customers.select("customer_id", "usual_region")
+        plan = Lookup.measure(unplaced, usual, "customer_id", spread_by="line_no")
+        filled = self._fill(plan.join(orders if plan.broadcasts else unplaced, usual)).drop("usual_region")
+        return filled if plan.broadcasts else orders.where("customer_region IS NOT NULL").unionByName(filled)
+
+    def _fill(self, matched: DataFrame) -> DataFrame:
+        return matched.withColumn("customer_region", F.coalesce("customer_region", "usual_region", F.lit(self.overall)))

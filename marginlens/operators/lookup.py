@@ -36,9 +36,14 @@ class Lookup:
             return cls(key, spread_by, None)
         return cls(key, spread_by, _hot_keys(rows, key))
 
+    @property
+    def broadcasts(self) -> bool:
+        """Whether the rows stay where they are."""
+        return self.hot_keys is None
+
     def join(self, rows: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
         """Join on the key; ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'."""
-        if self.hot_keys is None:
+        if self.broadcasts:
             return rows.join(F.broadcast(dimension), self.key, how)
         hot_keys = F.broadcast(self.hot_keys)
         # Rows without a key match nothing, so any salt will do to keep them apart.

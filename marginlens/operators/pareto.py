@@ -60,7 +60,8 @@ def _product_costs(ledger: Ledger) -> DataFrame:
 def _with_shares(ranked: DataFrame, costs: DataFrame, ledger: Ledger, settings: AnalysisSettings) -> DataFrame:
     by = ledger.by
     ranked = attach(ranked, aggregate(costs, by, total="sum(cost)"), by)
-    ranked = attach(ranked, aggregate(watchlist(ledger, settings), by, watched="collect_set(product_id)"), by)
+    listed = watchlist(ledger.without_reasons(), settings)
+    ranked = attach(ranked, aggregate(listed, by, watched="collect_set(product_id)"), by)
     return ranked.where("total > 0").selectExpr(
         *by,
         "product_id",

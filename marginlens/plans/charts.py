@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from marginlens.errors import MarginLensError
 from marginlens.operators import dashboard
 from marginlens.operators.frames import stack
-from marginlens.operators.ledger import CELLS, PRODUCTS, Ledger
+from marginlens.operators.ledger import CELLS, Ledger
+from marginlens.operators.metrics import LISTING
 from marginlens.operators.pareto import costliest_products
 from marginlens.operators.segments import segment_mix
 from marginlens.plans.layout import Layout
@@ -64,7 +65,7 @@ def write_charts(
     ledger: Ledger, layout: Layout, settings: Settings = Settings(), charts: Mapping[str, Chart] = CHARTS
 ) -> dict[str, DataFrame]:
     """Write or replace each chart's table and return those written. Fails only if all charts do."""
-    ledger = ledger if ledger.summaries else ledger.summarised([CELLS, PRODUCTS])
+    ledger = ledger.summarised([CELLS, LISTING])
 
     def attempt(name: str) -> DataFrame | None:
         try:

@@ -78,7 +78,7 @@ def top_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by the cost of their returns, with the running share of that cost."""
-    return pareto.rank_by_returns_cost(booked_ledger(spark, data_dir))
+    return pareto.rank_by_returns_cost(booked_ledger(spark, data_dir).summarised([metrics.LISTING]))
 
 
 def pareto_cut(spark: SparkSession, data_dir: str) -> DataFrame:
