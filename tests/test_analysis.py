@@ -40,6 +40,35 @@ def test_a_drop_of_exactly_a_tenth_counts_and_empty_months_are_skipped(spark):
     }
 
 
+def test_categories_come_largest_first_with_their_leading_reason(spark):
+    rows = [
+        *batch(10, category="Candles"),
+        *batch(70, 20, category="Coats", unit_price=50, return_reason="Too small"),
+        *batch(30, 10, category="Coats", unit_price=50, return_reason="Late"),
+        *batch(30, 3, category="Radios", return_reason="Silent"),
+        *batch(30, 3, category="Radios", return_reason="Dented"),
+        *batch(99, category=None),
+    ]
+    scorecard = metrics.category_scorecard(ledger(spark, *rows)).collect()
+    assert [(row.category, row.return_rate_pct, row.top_return_reason, row.low_volume) for row in scorecard] == [
+        ("Radios", 10, "Dented", False),
+        ("Coats", 30, "Too small", False),
+        ("Candles", 0, "", True),
+    ]
+    assert sum(row.net_revenue_share_pct for row in scorecard) == pytest.approx(100)
+
+
+def test_share_moves_from_one_region_to_the_other(spark):
+    nets = {("East", 6): 300, ("North", 6): 100, ("East", 7): 100, ("North", 7): 300}
+    rows = [
+        {"customer_region": region, "order_date": date(2024, month, 1), "unit_price": net}
+        for (region, month), net in nets.items()
+    ]
+    shift = keyed(dashboard.share_shift(ledger(spark, *rows)), "customer_region", "share_change_pp", "alert")
+    assert shift == {"East": (-50, True), "North": (50, False)}
+    assert findings.region_decline(ledger(spark, *rows)).first().impact_usd == 200
+
+
 def test_the_watchlist_needs_volume_and_a_high_rate(spark):
     rows = [
         *batch(20, 3, product_id="on both limits", return_reason="Late"),
