@@ -38,17 +38,16 @@ class ReturnAlerts(RunningTotals):
 
 
 class CustomerProfiles(RunningTotals):
-    """Each customer's first and last order, order count and value, in ``buckets`` folders.
+    """Each customer's first and last order, order count and value.
 
     Segments are assigned on reading, so a customer lapses without any row of theirs being touched.
     """
 
-    def __init__(
-        self, orders: DataFrame, folder: str, settings: SegmentSettings = SegmentSettings(), buckets: int = 8
-    ) -> None:
+    def __init__(self, orders: DataFrame, folder: str, settings: SegmentSettings = SegmentSettings()) -> None:
         profiles = Ledger.of(orders).totals("customer_id")
         profiles = profiles.select("customer_id", "first_order", "last_order", "orders", "net_cents")
-        super().__init__(profiles, folder, ["customer_id"], f"pmod(xxhash64(customer_id), {buckets})")
+        # The checkpoint fixes which partition holds a customer's state, so each partition can own a folder.
+        super().__init__(profiles, folder, ["customer_id"], "spark_partition_id()")
         self.settings = settings
 
     def result(self) -> DataFrame:
