@@ -46,7 +46,7 @@ class Stage(NamedTuple):
 def _export(spark: SparkSession, run: Run) -> DataFrame:
     if run.export is None:
         raise SettingsError("the 'process' stage needs the path of an order export")
-    return read_export(spark, run.export, run.quoted_line_breaks)
+    return read_export(spark, run.export, run.quoted_line_breaks, read_once=True)
 
 
 def _facts(spark: SparkSession, run: Run) -> DataFrame:

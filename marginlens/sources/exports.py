@@ -11,6 +11,7 @@ from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import lookup
 from marginlens.schema import ORDER_COLUMNS, check_export
 from marginlens.sources import files
+from marginlens.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +32,14 @@ def is_csv(path: str) -> bool:
     return not path.rstrip("/").endswith(".parquet")
 
 
-def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True, read_once: bool = False) -> DataFrame:
     """Read an export from a CSV file, folder or glob, or from a Parquet copy named ``*.parquet``.
 
-    Rows get a ``line_no`` unless they bring one. A CSV file whose fields may hold line breaks cannot
-    be split, so a large export should come as many files, or with ``quoted_line_breaks=False``.
+    A CSV file whose fields may hold line breaks cannot be split, so a large export should come as
+    many files, or with ``quoted_line_breaks=False``.
+
+    Rows get a ``line_no`` unless they bring one. They are then staged, so that every pass sees the
+    same numbers; a caller that makes a single pass can spare that with ``read_once``.
     """
     if not files.any_match(spark, path):
         raise MissingInputError(f"there is no order export at {path}")
@@ -44,7 +48,11 @@ def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True)
         export = check_export(csv_reader.csv(path) if is_csv(path) else spark.read.parquet(path))
     except AnalysisException as error:
         raise SchemaError(f"the order export at {path} cannot be read: {error.getMessage()}") from error
-    export = derive(export, line_no="bigint(line_no)") if "line_no" in export.columns else _with_line_numbers(export)
+    if "line_no" in export.columns:
+        export = derive(export, line_no="bigint(line_no)")
+    else:
+        numbered = _with_line_numbers(export)
+        export = numbered if read_once else staged(numbered)
     if "received_at" in export.columns:
         return derive(export, received_at="try_cast(received_at AS TIMESTAMP_NTZ)")
     return export

@@ -122,8 +122,11 @@ def test_lines_are_numbered_by_file_name_and_position(spark, tmp_path, quoted_li
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    found = keyed(read_export(session, str(tmp_path), quoted_line_breaks), "line_no", "order_id")
+    numbered = read_export(session, str(tmp_path), quoted_line_breaks)
+    found = keyed(numbered, "line_no", "order_id")
     assert [found[line] for line in sorted(found)] == sum(ids, [])
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    assert keyed(numbered, "line_no", "order_id") == found
 
 
 def test_an_export_saved_by_a_spreadsheet_is_read(spark, tmp_path):
