@@ -28,6 +28,8 @@ def process_export(export: DataFrame, layout: Layout, settings: Settings = Setti
         cleaning.counters,
         lambda: build_facts(orders, settings.segmentation),
     )
+    # Blanked first, so that a stop cannot leave an earlier run's report beside this run's table.
+    write_cleaning_report(spark, {}, layout.cleaning_report)
     write_facts(facts, layout.fact_table)
     write_cleaning_report(spark, counters, layout.cleaning_report)
     stored = read_facts(spark, layout.fact_table)

@@ -45,7 +45,7 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise MissingInputError(f"there is no fact table at {path}; {_HINT}")
     if not files.is_complete(spark, path):
-        raise MissingInputError(f"the fact table at {path} is only half written; {_HINT}")
+        raise MissingInputError(f"the fact table at {path} is only half written; repeat a stopped merge, or {_HINT}")
     try:
         if not files.any_match(spark, f"{path}/[^_.]*"):
             raise SchemaError(f"the fact table at {path} has no rows")

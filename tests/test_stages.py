@@ -101,6 +101,19 @@ def test_a_rerun_replaces_the_outputs_and_a_failed_gate_leaves_them(spark, tmp_p
     assert read_cleaning_report(spark, layout.cleaning_report)["rows_in"] == 1
 
 
+def test_a_stop_before_the_report_leaves_no_stale_one(spark, tmp_path, monkeypatch):
+    def write_and_die(facts, path):
+        write_facts(facts, path)
+        raise ConnectionError("cluster lost")
+
+    layout = Layout(str(tmp_path))
+    process_export(export(spark, {}, {}), layout)
+    monkeypatch.setattr("marginlens.plans.process.write_facts", write_and_die)
+    with pytest.raises(ConnectionError):
+        process_export(export(spark, {}), layout)
+    assert not read_cleaning_report(spark, layout.cleaning_report)
+
+
 def test_an_unusable_fact_table_names_the_stage_to_run(spark, finished, tmp_path, caplog):
     facts, path = read_facts(spark, finished.fact_table).limit(1), str(tmp_path / "facts")
     with pytest.raises(MissingInputError, match="no fact table.*'process'"):
