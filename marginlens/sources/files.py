@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made under new names. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,10 +68,25 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_text(spark, path, json.dumps(value, indent=2, sort_keys=True) + "\n")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name under ``parent``. It is removed when the application ends."""
+def make_own_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``."""
     path = f"{parent.rstrip('/')}/marginlens-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    _own_folders.add(path)
+    return path
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``. It is removed when the application ends."""
+    path = make_own_folder(spark, parent)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made with ``make_own_folder``; any other path raises ``KeyError``."""
+    _own_folders.remove(path)
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

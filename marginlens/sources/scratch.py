@@ -5,12 +5,18 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.errors import SettingsError
 from marginlens.sources import files
 
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on its own disk."""
@@ -19,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="marginlens-")
+        folder = files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -33,14 +39,46 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpointed(summary: DataFrame) -> DataFrame:
     """Compute a narrow or aggregated result now and cut its lineage."""
     shared_folder(summary.sparkSession)
-    result = summary.checkpoint()
-    # Spark packs a small result into one partition. Declaring that spares every later step its shuffle.
-    return result.coalesce(1) if result.rdd.getNumPartitions() == 1 else result
+    return in_one_partition_if_small(summary.checkpoint())
+
+
+def in_one_partition_if_small(stored: DataFrame) -> DataFrame:
+    """Spark packs a small stored result into one partition. Declaring that spares every later step its shuffle."""
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute wide rows now and keep them as Parquet, so that each reader pays for its columns only."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    _staged_folders.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def releasing_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block as soon as it ends, rather than when the application does."""
+    folders: list[str] = []
+    outer = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(outer)
+        for folder in folders:
+            files.remove_own_folder(spark, folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, not at some later garbage collection.
+
+    This suits a chain of large steps that each stage their result.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
