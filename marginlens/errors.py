@@ -10,7 +10,7 @@ class SettingsError(MarginLensError, ValueError):
 
 
 class SchemaError(MarginLensError, ValueError):
-    """A table has no rows or lacks required columns."""
+    """A table has no rows or lacks required columns, or a file's records are broken."""
 
 
 class MissingInputError(MarginLensError, FileNotFoundError):

@@ -1,7 +1,7 @@
-"""CSV that is held in a column rather than in a file.
+"""The rules of CSV as expressions on text.
 
-Spark's ``from_csv`` reads one record with a known schema and repairs broken quoting silently.
-Delivered files hold many records, bring their own header and must be refused if broken.
+Spark's own CSV readers repair broken quoting and cut long records silently. Exports must be refused if broken.
+A field that starts with a quote may hold commas, line breaks and doubled quotes; other quotes are plain text.
 """
 
 from marginlens.functions.sql import literal
@@ -10,6 +10,7 @@ from marginlens.functions.sql import literal
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
 _RECORD = rf"\G(?!\z){_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
+_CLOSED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AFTER_COMMA = rf"\G,({_FIELD})"
 
 
@@ -27,9 +28,19 @@ def split_records(lines: str) -> str:
     """The lines that are not blank, each as an array of fields that still have their quotes."""
     line_end = r"CASE WHEN endswith(line, '\r\n') THEN 2 WHEN endswith(line, '\n') THEN 1 ELSE 0 END"
     records = f"transform({lines}, line -> left(line, length(line) - {line_end}))"
-    fields = f"""if(contains(record, '"'),
-        regexp_extract_all(',' || record, {literal(_FIELD_AFTER_COMMA)}, 1), split(record, ','))"""
-    return f"transform(filter({records}, record -> trim(record) != ''), record -> {fields})"
+    return f"transform(filter({records}, record -> trim(record) != ''), record -> {split_fields('record')})"
+
+
+def split_fields(record: str) -> str:
+    """The fields of a record without its line end, which still have their quotes."""
+    return f"""if(contains({record}, '"'),
+        regexp_extract_all(',' || {record}, {literal(_FIELD_AFTER_COMMA)}, 1), split({record}, ','))"""
+
+
+def ends_in_quotes(line: str, begins_in_quotes: bool) -> str:
+    """Whether a physical line ends inside a quoted field, given whether it begins in one."""
+    text = f"""'"' || {line}""" if begins_in_quotes else line
+    return f"""if(contains({line}, '"'), {text} NOT RLIKE {literal(_CLOSED_LINE)}, {begins_in_quotes})"""
 
 
 def unquote(field: str) -> str:

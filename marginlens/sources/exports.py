@@ -1,19 +1,15 @@
 """The raw order export: CSV with a header, every field as text."""
 
-import logging
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.errors import MissingInputError, SchemaError
 from marginlens.functions.csv_text import quote
-from marginlens.operators.frames import aggregate, derive
-from marginlens.operators.lookup import lookup
+from marginlens.operators.frames import derive
 from marginlens.schema import ORDER_COLUMNS, check_export
 from marginlens.sources import files
 from marginlens.sources.scratch import staged
-
-log = logging.getLogger(__name__)
+from marginlens.sources.strict_csv import read_strict_csv, with_line_numbers
 
 # Quotes are doubled, and white space belongs to the value.
 CSV_OPTIONS = {
@@ -27,51 +23,24 @@ CSV_OPTIONS = {
 _TWO_DECIMALS = ("unit_price", "unit_cost", "discount_pct")
 
 
-def is_csv(path: str) -> bool:
-    """Whether the export at ``path`` is CSV rather than a Parquet copy."""
-    return not path.rstrip("/").endswith(".parquet")
-
-
-def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True, read_once: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export from a CSV file, folder or glob, or from a Parquet copy named ``*.parquet``.
 
-    A CSV file whose fields may hold line breaks cannot be split, so a large export should come as
-    many files, or with ``quoted_line_breaks=False``.
-
-    Rows get a ``line_no`` unless they bring one. They are then staged, so that every pass sees the
-    same numbers; a caller that makes a single pass can spare that with ``read_once``.
+    Rows get a ``line_no`` unless they bring one. A broken CSV file is refused with ``SchemaError``.
     """
     if not files.any_match(spark, path):
         raise MissingInputError(f"there is no order export at {path}")
-    csv_reader = spark.read.options(**CSV_OPTIONS, multiLine=quoted_line_breaks, enforceSchema=False)
     try:
-        export = check_export(csv_reader.csv(path) if is_csv(path) else spark.read.parquet(path))
+        is_copy = path.rstrip("/").endswith(".parquet")
+        export = check_export(_read_copy(spark, path) if is_copy else read_strict_csv(spark, path))
     except AnalysisException as error:
         raise SchemaError(f"the order export at {path} cannot be read: {error.getMessage()}") from error
-    if "line_no" in export.columns:
-        export = derive(export, line_no="bigint(line_no)")
-    else:
-        numbered = _with_line_numbers(export)
-        export = numbered if read_once else staged(numbered)
+    export = derive(export, line_no="bigint(line_no)")
     if "received_at" in export.columns:
         return derive(export, received_at="try_cast(received_at AS TIMESTAMP_NTZ)")
     return export
 
 
-def warn_of_open_quotes(spark: SparkSession, path: str) -> None:
-    """Spark reads all that follows an unclosed quote as one field, and says nothing.
-
-    An odd count of quotes shows such a file. It is no proof, as a bare inch mark has the same effect.
-    """
-    lines = spark.read.text(path).selectExpr(
-        "input_file_name() AS file", """octet_length(value) - octet_length(replace(value, '"')) AS quotes"""
-    )
-    suspects = aggregate(lines, ["file"], quotes="sum(quotes)").where("quotes % 2 = 1")
-    count, example = suspects.selectExpr("count(*)", "min(file)").first()
-    if count:
-        log.warning("%d export files, such as %s, may have an unclosed quote that hides later rows", count, example)
-
-
 def write_export(orders: DataFrame, path: str) -> None:
     """Write or replace a folder of export files, each with the header."""
     # The writer quotes a first field that starts with the comment mark; a comma is quoted in any case.
@@ -93,19 +62,6 @@ def _as_text(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*(f"string({value}) AS {name}" for name, value in values.items()))
 
 
-def _with_line_numbers(export: DataFrame) -> DataFrame:
-    """Number the rows in order of file name and position, with gaps, and without sorting them.
-
-    Each file gets its own block of numbers. Within it a row's number is the byte at which its split
-    starts plus its count within the task; a record takes at least a byte, so splits never overlap.
-    The order is the same on every read, but the gaps follow how Spark packs the files into tasks.
-    """
-    names = sorted(export.inputFiles())
-    block = 2**62 // len(names)
-    blocks = [(name, number * block) for number, name in enumerate(names)]
-    starts = export.sparkSession.createDataFrame(blocks, "_file string, _start long")
-    within_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-    placed = derive(export, _file="input_file_name()", _offset=f"input_file_block_start() + {within_task}")
-    line_no = "coalesce(_start, raise_error('unlisted export file: ' || _file)) + _offset + 1"
-    numbered = derive(lookup(placed, starts, "_file", spread_by="_offset"), line_no=line_no)
-    return numbered.drop("_file", "_start", "_offset")
+def _read_copy(spark: SparkSession, path: str) -> DataFrame:
+    copy = spark.read.parquet(path)
+    return copy if "line_no" in copy.columns else staged(with_line_numbers(copy).drop("_file", "_split"))
