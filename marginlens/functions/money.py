@@ -4,6 +4,11 @@ Integer sums are exact, so totals depend neither on row order nor on partitionin
 arithmetic is several times faster in Spark than wide decimals.
 """
 
+from marginlens.functions.sql import ratio
+
+# No order may be worth this many dollars, so that sums of cents have room in a BIGINT.
+AMOUNT_LIMIT = 10**15
+
 
 def scaled_exactly(value: str, decimals: int, limit: int) -> str:
     """``value * 10^decimals`` as a BIGINT; null if that is no whole number or the value reaches ``limit``."""
@@ -21,6 +26,26 @@ def line_cents(quantity: str, picodollars: str) -> str:
     return f"({quantity} * (({picodollars}) div {cent}) + {half_cents} - {half_cents} div 2)"
 
 
+def wide_amount(value: str) -> str:
+    """Dollars, to 18 decimals, as a DECIMAL(38, 6) that counts 10^-14 dollars.
+
+    Spark keeps six decimals of a product that has too many digits. In this unit those are 20 decimals of a dollar.
+    """
+    return f"(try_cast({value} AS DECIMAL(35, 18)) * {10**14}BD)"
+
+
+def wide_line_cents(quantity: str, amount: str) -> str:
+    """What ``line_cents`` gives, from a ``wide_amount``: slower, but for any size whose cents fit a BIGINT."""
+    return f"try_cast(round(try_multiply({amount}, {quantity}), -12) * 1e-12BD AS BIGINT)"
+
+
+def wide_fraction(part: str, whole: str) -> str:
+    """The ratio of two ``wide_amount`` values to four places, halves away from zero; null where ``whole`` is 0."""
+    nearly, halves = ratio(part, whole), f"(try_multiply({part}, 20000) div {whole})"
+    # Beyond this size a double has no fourth place to get wrong.
+    return f"coalesce(if(abs({nearly}) < 1e13, ({halves} - {halves} div 2) / 10000D, NULL), {nearly})"
+
+
 def four_places(quotient: str) -> str:
     """A quotient of integers to four places, halves away from zero.
 

@@ -45,8 +45,9 @@ def parse_text(text: str) -> str:
 
 
 def parse_number(text: str) -> str:
-    """A double from ASCII digits with optional sign, point, exponent and outer white space."""
-    return f"if({text} RLIKE {literal(_NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+    """A finite double from ASCII digits with optional sign, point, exponent and outer white space."""
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"if(abs({number}) < double('inf') AND {text} RLIKE {literal(_NUMBER)}, {number}, NULL)"
 
 
 def parse_date(text: str) -> str:

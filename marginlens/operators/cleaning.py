@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from marginlens.functions.money import dollars
+from marginlens.operators.coercion import UNREADABLE
 from marginlens.operators.features import with_amounts
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.imputation import PriceFill, RegionFill, valid_price
@@ -28,7 +29,7 @@ def mend_rows(orders: DataFrame, settings: CleaningSettings = CleaningSettings()
     """The repairs that need no other row: quantities, price range, return reasons and discounts."""
     return derive(
         orders,
-        quantity=f"try_cast({'abs(quantity)' if settings.fix_negative_quantities else 'quantity'} AS BIGINT)",
+        quantity=f"bigint({'abs(quantity)' if settings.fix_negative_quantities else 'quantity'})",
         quantity_adjusted="quantity < 0",
         unit_price=valid_price(settings),
         return_reason=f"if(returned, coalesce(return_reason, '{UNKNOWN_REASON}'), return_reason)",
@@ -39,13 +40,14 @@ def mend_rows(orders: DataFrame, settings: CleaningSettings = CleaningSettings()
 class Cleaning:
     """One cleaning run over typed rows.
 
-    The export is parsed and shuffled once, into a staged table. Medians, usual regions, the audit
-    and the cleaned orders each read the columns they need from there, and only when asked for.
+    The export is parsed and shuffled once, into a staged table. One pass over that tallies the prices
+    and all counters of the audit, another the customers' regions. Both are made only when asked for.
     """
 
     def __init__(self, typed: DataFrame, settings: CleaningSettings = CleaningSettings()) -> None:
         self.settings = settings
-        self._screened = staged(screen(typed, settings.drop_duplicate_keys))
+        self._unreadable = [name for name in UNREADABLE.values() if name in typed.columns]
+        self._screened = staged(screen(typed, settings, self._unreadable))
         self._fills_prices = settings.missing_price_strategy != "drop"
         self._fills_regions = settings.missing_region_strategy != "drop"
 
@@ -60,11 +62,38 @@ class Cleaning:
     @cached_property
     def report(self) -> DataFrame:
         """``(metric, n)``: how many rows each rule dropped or mended, of those that reached it."""
+        totals = self._totals(self._tally.drop("category", "unit_price", "n", *self._unreadable))
+        filled_regions = {
+            "regions_filled_by_customer_mode": "sum(unplaced) FILTER (WHERE usual_region IS NOT NULL)",
+            "regions_filled_by_global_mode": "sum(unplaced) FILTER (WHERE usual_region IS NULL)",
+        }
+        if self._regions:
+            totals = attach(totals, aggregate(self._regions.customers, **filled_regions))
+        else:
+            totals = derive(totals, **dict.fromkeys(filled_regions, "0L"))
+        return checkpointed(totals.unpivot([], None, "metric", "n").fillna(0))
+
+    def counters(self) -> dict[str, int]:
+        """The report as a dictionary."""
+        return dict(self.report.collect())
+
+    def unreadable(self) -> dict[str, int]:
+        """By column, how many values of all input rows were unreadable. Needs ``with_unreadable_counts``."""
+        return dict(zip(UNREADABLE, self._totals(self._tally.select(*UNREADABLE.values())).first(), strict=True))
+
+    @staticmethod
+    def _totals(counts: DataFrame) -> DataFrame:
+        return aggregate(counts, **{name: f"coalesce(sum({name}), 0)" for name in counts.columns})
+
+    @cached_property
+    def _tally(self) -> DataFrame:
+        """The counters, and the number ``n`` of orders, per valid price and, if medians need it, per category."""
         no_price = f"{valid_price(self.settings)} IS NULL"
         alive = "_rejected IS NULL"
         priced = alive if self._fills_prices else f"{alive} AND NOT {no_price}"
         kept = priced if self._fills_regions else f"{priced} AND customer_region IS NOT NULL"
         counters = {
+            "n": f"count_if({alive})",
             "rows_in": "sum(_copies)",
             "rows_dropped_unrecoverable": "sum(_copies) FILTER (WHERE _rejected = 'unrecoverable')",
             "rows_dropped_bad_dates": "sum(_copies) FILTER (WHERE _rejected = 'bad_date')",
@@ -74,34 +103,26 @@ class Cleaning:
             "return_reasons_filled_unknown": f"count_if({kept} AND returned AND return_reason IS NULL)",
             "discounts_filled_or_clipped": f"count_if({kept} AND (discount_pct BETWEEN 0 AND 100) IS NOT TRUE)",
             "rows_out": f"count_if({kept})",
+            **{name: f"sum({name})" for name in self._unreadable},
         }
         price_counter = "prices_imputed" if self._fills_prices else "rows_dropped_missing_price"
         counters[price_counter] = f"count_if({alive} AND {no_price})"
-        filled_regions = {
-            "regions_filled_by_customer_mode": "sum(unplaced) FILTER (WHERE usual_region IS NOT NULL)",
-            "regions_filled_by_global_mode": "sum(unplaced) FILTER (WHERE usual_region IS NULL)",
-        }
-        if self._regions:
-            totals = attach(aggregate(self._screened, **counters), aggregate(self._regions.customers, **filled_regions))
-        else:
+        if not self._fills_regions:
             counters["rows_dropped_missing_region"] = f"count_if({priced} AND customer_region IS NULL)"
-            totals = aggregate(self._screened, **counters, **dict.fromkeys(filled_regions, "0L"))
-        return checkpointed(totals.unpivot([], None, "metric", "n").fillna(0))
-
-    def counters(self) -> dict[str, int]:
-        """The report as a dictionary."""
-        return dict(self.report.collect())
+        keys = ["category", "_price"] if self.settings.missing_price_strategy == "category_median" else ["_price"]
+        tally = aggregate(derive(self._screened, _price=valid_price(self.settings)), keys, **counters)
+        return checkpointed(tally.withColumnRenamed("_price", "unit_price"))
 
     @cached_property
     def _mended(self) -> DataFrame:
-        orders = mend_rows(survivors(self._screened), self.settings)
+        orders = mend_rows(survivors(self._screened).drop(*self._unreadable), self.settings)
         return orders if self._fills_prices else orders.where("unit_price IS NOT NULL")
 
     @cached_property
     def _prices(self) -> PriceFill | None:
         if self.settings.missing_price_strategy == "category_median":
-            return PriceFill.category_medians(self._mended)
-        return PriceFill.overall_median(self._mended) if self._fills_prices else None
+            return PriceFill.category_medians(self._tally.where("n > 0"), "n")
+        return PriceFill.overall_median(self._tally.where("n > 0"), "n") if self._fills_prices else None
 
     @cached_property
     def _regions(self) -> RegionFill | None:
@@ -110,7 +131,7 @@ class Cleaning:
 
 def compare_strategies(typed: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """What each pair of price and region strategy would keep and earn, without cleaning six times."""
-    orders = staged(mend_rows(survivors(screen(rule_columns(typed))), settings).drop(*ID_COLUMNS))
+    orders = staged(mend_rows(survivors(screen(rule_columns(typed), settings)), settings).drop(*ID_COLUMNS))
     overall, by_category = concurrently(
         orders.sparkSession, lambda: PriceFill.overall_median(orders), lambda: PriceFill.category_medians(orders)
     )

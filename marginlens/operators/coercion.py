@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 
 from marginlens.functions.parsing import is_missing, parse_date, parse_flag, parse_number, parse_text
 from marginlens.functions.sql import identifier
+from marginlens.operators.frames import derive
 from marginlens.schema import NUMBER_COLUMNS, ORDER_COLUMNS
 
 _PARSERS = {**dict.fromkeys(NUMBER_COLUMNS, parse_number), "order_date": parse_date, "returned": parse_flag}
 
+# For each typed column, the column that counts its unreadable values.
+UNREADABLE = {name: f"unreadable_{name}" for name in _PARSERS}
+
 
 def type_orders(export: DataFrame) -> DataFrame:
     """Parse numbers, dates and the returned flag, and null the missing tokens of all other text.
@@ -25,6 +29,16 @@ def type_orders(export: DataFrame) -> DataFrame:
     return export.selectExpr(*(f"{typed(name, kind)} AS {identifier(name)}" for name, kind in export.dtypes))
 
 
+def with_unreadable_counts(export: DataFrame) -> DataFrame:
+    """Add the ``UNREADABLE`` columns: 1 where a value is given, but ``type_orders`` cannot read it."""
+
+    def unreadable(name: str) -> str:
+        text = f"string({name})"
+        return f"bigint({_PARSERS[name](text)} IS NULL AND NOT {is_missing(text)})"
+
+    return derive(export, **{counter: unreadable(name) for name, counter in UNREADABLE.items()})
+
+
 def count_coercions(export: DataFrame) -> DataFrame:
     """How many values of each typed column are missing, unreadable or fine, in one pass."""
 

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 
 from marginlens.functions.calendar import year_month
-from marginlens.functions.money import dollars, four_places, line_cents, scaled_exactly, to_cents
+from marginlens.functions.money import (
+    dollars,
+    four_places,
+    line_cents,
+    scaled_exactly,
+    wide_amount,
+    wide_fraction,
+    wide_line_cents,
+)
 from marginlens.functions.sql import ratio
 from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import lookup
@@ -15,31 +23,35 @@ _AMOUNTS = ("unit_paid_cents", "list_cents", "gross_cents", "cogs_cents", "sale_
 def with_amounts(orders: DataFrame) -> DataFrame:
     """Add what each order comes to if it is kept, each amount rounded once from unrounded inputs.
 
-    Amounts are exact for prices and costs below a million with up to six decimals, and discounts with
-    up to four. Other rows are computed in doubles, which can misplace only an exact half cent.
+    Ordinary rows are computed in BIGINT. Those with 900 million units, a price or cost of a million, or more than six
+    decimals (four in a discount) take DECIMAL, by the same rule. An amount whose cents exceed a BIGINT is null.
     """
-    scaled = {
+    narrow = {
         "_units": "if(abs(quantity) < 900000000, bigint(quantity), NULL)",
         "_price": scaled_exactly("unit_price", 6, 10**6),
         "_share": f"1000000 - {scaled_exactly('discount_pct', 4, 500)}",
         "_cost": f"{scaled_exactly('unit_cost', 6, 10**6)} * 1000000",
-        "_paid_nearly": "double(unit_price) * (1 - double(discount_pct) / 100)",
-        "_cost_nearly": "double(unit_cost)",
+    }
+    unusual = " OR ".join(f"{name} IS NULL" for name in narrow)
+    share = "((100 - try_cast(discount_pct AS DECIMAL(22, 18))) * 0.01)"
+    wide = {
+        "_wide_paid": f"if({unusual}, try_multiply({wide_amount('unit_price')}, {share}), NULL)",
+        "_wide_cost": f"if({unusual}, {wide_amount('unit_cost')}, NULL)",
     }
 
-    def cents(exact: str, nearly: str) -> str:
-        return f"coalesce({line_cents('_units', exact)}, {to_cents(f'quantity * ({nearly})')})"
+    def cents(picodollars: str, amount: str) -> str:
+        return f"coalesce({line_cents('_units', picodollars)}, {wide_line_cents('bigint(quantity)', amount)})"
 
     return derive(
-        derive(orders, **scaled),
-        unit_paid_cents=f"coalesce({line_cents('1', '_price * _share')}, {to_cents('_paid_nearly')})",
-        list_cents=cents("_price * 1000000", "double(unit_price)"),
-        gross_cents=cents("_price * _share", "_paid_nearly"),
-        cogs_cents=cents("_cost", "_cost_nearly"),
-        sale_profit_cents=cents("_price * _share - _cost", "_paid_nearly - _cost_nearly"),
+        derive(derive(orders, **narrow), **wide),
+        unit_paid_cents=f"coalesce({line_cents('1', '_price * _share')}, {wide_line_cents('1', '_wide_paid')})",
+        list_cents=cents("_price * 1000000", wide_amount("unit_price")),
+        gross_cents=cents("_price * _share", "_wide_paid"),
+        cogs_cents=cents("_cost", "_wide_cost"),
+        sale_profit_cents=cents("_price * _share - _cost", "_wide_paid - _wide_cost"),
         sale_margin=f"""coalesce({ratio("_price * _share - _cost", "_price * _share")},
-            1 - {ratio("_cost_nearly", "_paid_nearly")})""",
-    ).drop(*scaled)
+            {wide_fraction("_wide_paid - _wide_cost", "_wide_paid")})""",
+    ).drop(*narrow, *wide)
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:

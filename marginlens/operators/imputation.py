@@ -26,14 +26,14 @@ class PriceFill:
     by_category: DataFrame | None = None
 
     @classmethod
-    def overall_median(cls, orders: DataFrame) -> "PriceFill":
-        """Learn one median from the non-null prices."""
-        return cls(exact_median(orders.selectExpr("unit_price", "1L AS n"), "unit_price").first().median)
+    def overall_median(cls, orders: DataFrame, weight: str = "1L") -> "PriceFill":
+        """Learn one median from the non-null prices. Each row stands for ``weight`` orders."""
+        return cls(exact_median(orders.selectExpr("unit_price", f"{weight} AS n"), "unit_price").first().median)
 
     @classmethod
-    def category_medians(cls, orders: DataFrame) -> "PriceFill":
+    def category_medians(cls, orders: DataFrame, weight: str = "1L") -> "PriceFill":
         """Learn a median per category. The fallback is the median after those have been filled in."""
-        counts = checkpointed(aggregate(orders, ["category", "unit_price"], n="count(*)"))
+        counts = checkpointed(aggregate(orders, ["category", "unit_price"], n=f"sum({weight})"))
         medians = exact_median(counts, "unit_price", by="category")
         medians = checkpointed(medians.withColumnRenamed("median", "_category_price"))
         filled = lookup(counts, medians, "category", spread_by="unit_price")
@@ -66,7 +66,7 @@ class RegionFill:
     @classmethod
     def learn(cls, orders: DataFrame) -> "RegionFill":
         """Find each customer's usual region, and the most common one once those are filled in."""
-        counts = aggregate(orders, ["customer_id", "customer_region"], n="count(*)")
+        counts = checkpointed(aggregate(orders, ["customer_id", "customer_region"], n="count(*)"))
         customers = aggregate(
             counts,
             ["customer_id"],
@@ -75,7 +75,7 @@ class RegionFill:
             supporting_orders="max(if(customer_region IS NULL, 0, n))",
         )
         customers = checkpointed(customers.where("unplaced > 0"))
-        votes = orders.selectExpr("customer_region", "1L AS n").union(customers.select("usual_region", "unplaced"))
+        votes = counts.select("customer_region", "n").union(customers.select("usual_region", "unplaced"))
         regions = aggregate(votes, ["customer_region"], n="sum(n)")
         return cls(customers, aggregate(regions, region=heaviest("customer_region", "n")).first().region)
 

@@ -8,6 +8,9 @@ from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.imputation import valid_price
 from marginlens.settings import CleaningSettings
 
+# What cleaning keeps but warns of.
+ODDITIES = {"cost_above_price": "unit_cost > unit_price", "stray_reason": "NOT returned AND return_reason IS NOT NULL"}
+
 
 def check_quality(orders: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """``(check_name, violations, passed)`` for every check. A repair that is off is not checked."""
@@ -41,9 +44,8 @@ def assert_quality(orders: DataFrame, settings: CleaningSettings = CleaningSetti
 
 def list_warnings(cleaned: DataFrame) -> DataFrame:
     """One row per order and oddity that cleaning keeps: cost above price, or a reason but no return."""
-    oddities = """array(
-        if(unit_cost > unit_price, 'cost_above_price', NULL),
-        if(NOT returned AND return_reason IS NOT NULL, 'stray_reason', NULL))"""
+    named = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in ODDITIES.items())
+    oddities = f"array({named})"
     return cleaned.selectExpr(
         "order_id", f"explode({oddities}) AS warning", "unit_price", "unit_cost", "unit_price_imputed", "return_reason"
     ).where("warning IS NOT NULL")

@@ -1,12 +1,17 @@
 """Deciding which rows of an export are orders at all: hopeless rows and repeats go."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from marginlens.functions.money import AMOUNT_LIMIT
 from marginlens.functions.sql import identifier
 from marginlens.operators.coercion import type_orders
 from marginlens.operators.frames import aggregate, derive
+from marginlens.operators.imputation import valid_price
 from marginlens.operators.lookup import lookup
 from marginlens.schema import ORDER_COLUMNS
+from marginlens.settings import CleaningSettings
 from marginlens.sources.scratch import checkpointed
 
 ID_COLUMNS = ("order_id", "customer_id", "product_id")
@@ -14,24 +19,39 @@ ID_COLUMNS = ("order_id", "customer_id", "product_id")
 # Nothing can stand in for these values.
 ESSENTIAL_COLUMNS = (*ID_COLUMNS, "quantity", "unit_cost")
 
-UNRECOVERABLE = "(" + " OR ".join(f"{name} IS NULL" for name in ESSENTIAL_COLUMNS) + ")"
-REJECT_REASON = f"CASE WHEN {UNRECOVERABLE} THEN 'unrecoverable' WHEN order_date IS NULL THEN 'bad_date' END"
+# An order whose amounts could reach the limit cannot be booked. A price that is null or out of range will be replaced
+# by one in range, so it counts as the highest.
+_TOO_LARGE = f"""greatest(abs(quantity), 1) * greatest(coalesce({{price}}, {{highest}}D), abs(unit_cost), 1)
+    >= {AMOUNT_LIMIT}D"""
+
+
+def unrecoverable(settings: CleaningSettings = CleaningSettings()) -> str:
+    """SQL that is true for a row that lacks an essential value, or whose amounts are too large to be held."""
+    too_large = _TOO_LARGE.format(price=valid_price(settings), highest=settings.max_valid_price)
+    return f"({' OR '.join(f'{name} IS NULL' for name in ESSENTIAL_COLUMNS)} OR {too_large})"
+
+
+def with_reject_reason(typed: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+    """Add ``_rejected``: why a row is unusable in itself, or null."""
+    reason = f"CASE WHEN {unrecoverable(settings)} THEN 'unrecoverable' WHEN order_date IS NULL THEN 'bad_date' END"
+    return derive(typed, _rejected=reason)
 
 
-def screen(typed: DataFrame, drop_repeats: bool = True) -> DataFrame:
+def screen(typed: DataFrame, settings: CleaningSettings = CleaningSettings(), tallies: Sequence[str] = ()) -> DataFrame:
     """Keep each order's usable row with the lowest ``line_no``; ``_rejected`` says why a row is unusable.
 
     ``_copies`` says how many input rows a row stands for, so the result accounts for the whole
     export. It is an aggregation rather than a window: the copies of an order, and all rows rejected
-    for one reason, shrink to one row before the shuffle.
+    for one reason, shrink to one row before the shuffle. The columns ``tallies`` are summed over them.
     """
-    tagged = derive(typed, _rejected=REJECT_REASON)
-    if not drop_repeats:
+    tagged = with_reject_reason(typed, settings)
+    if not settings.drop_duplicate_keys:
         return derive(tagged, _copies="1L")
-    first = f"min_by(struct({', '.join(map(identifier, typed.columns))}), line_no)"
+    first = f"min_by(struct({', '.join(map(identifier, typed.drop(*tallies).columns))}), line_no)"
     keyed = derive(tagged, _order="if(_rejected IS NULL, order_id, NULL)")
-    groups = aggregate(keyed, ["_order", "_rejected"], kept=first, _copies="count(*)")
-    return groups.selectExpr("kept.*", "_rejected", "_copies")
+    sums = {name: f"sum({name})" for name in tallies}
+    groups = aggregate(keyed, ["_order", "_rejected"], kept=first, _copies="count(*)", **sums)
+    return groups.selectExpr("kept.*", "_rejected", "_copies", *tallies)
 
 
 def survivors(screened: DataFrame) -> DataFrame:
@@ -41,13 +61,14 @@ def survivors(screened: DataFrame) -> DataFrame:
 
 def surviving_columns(typed: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the orders that pass screening; the others are neither read nor shuffled."""
-    needed = dict.fromkeys(["line_no", "order_date", *ESSENTIAL_COLUMNS, *columns])
+    needed = dict.fromkeys(["line_no", "order_date", "unit_price", *ESSENTIAL_COLUMNS, *columns])
     return survivors(screen(typed.selectExpr(*needed))).selectExpr(*columns)
 
 
-def hopeless_rows(export: DataFrame) -> DataFrame:
+def hopeless_rows(export: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """The rows that are unusable in themselves, as they were delivered, with the ``reject_reason``."""
-    return _with_original(export).where("_rejected IS NOT NULL").selectExpr("_original.*", "_rejected AS reject_reason")
+    hopeless = _with_original(export, settings).where("_rejected IS NOT NULL")
+    return hopeless.selectExpr("_original.*", "_rejected AS reject_reason")
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:
@@ -64,7 +85,7 @@ def rejected_rows(export: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     """For each repeated order, how many versions came and in which columns they disagree."""
-    tagged = derive(typed, _rejected=REJECT_REASON)
+    tagged = with_reject_reason(typed)
     repeated = _repeated_orders(tagged)
     copies = lookup(tagged.where("_rejected IS NULL"), repeated, "order_id", "inner", spread_by="line_no")
     versions = copies.selectExpr(*repeated.columns, *ORDER_COLUMNS[1:]).distinct()
@@ -75,9 +96,9 @@ def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     return aggregate(versions, repeated.columns, versions="count(*)", differing_columns=f"concat_ws(',', {differing})")
 
 
-def _with_original(export: DataFrame) -> DataFrame:
+def _with_original(export: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """Typed rows with any reason in ``_rejected``, and the untouched text in the struct ``_original``."""
-    return derive(type_orders(export.selectExpr("*", "struct(*) AS _original")), _rejected=REJECT_REASON)
+    return with_reject_reason(type_orders(export.selectExpr("*", "struct(*) AS _original")), settings)
 
 
 def _repeated_orders(tagged: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 SELECT t.line_no,
-    CASE WHEN t.order_id IS NULL OR t.customer_id IS NULL OR t.product_id IS NULL
-        OR t.quantity IS NULL OR t.unit_cost IS NULL THEN 'unrecoverable'
+    CASE WHEN t.line_no IN {unrecoverable_lines} THEN 'unrecoverable'
         WHEN t.order_date IS NULL THEN 'bad_date' ELSE 'duplicate' END AS reject_reason,
     if(reject_reason = 'duplicate', s.line_no, NULL) AS kept_line_no,
     r.order_id AS raw_order_id, r.order_date AS raw_order_date, r.quantity AS raw_quantity, r.unit_cost AS raw_unit_cost

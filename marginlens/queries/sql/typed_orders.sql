@@ -1,5 +1,6 @@
 SELECT line_no, received_at, order_id, order_date, customer_id, customer_region, product_id, product_name, category,
-    quantity, unit_price, unit_cost, discount_pct, returned, return_reason, sales_channel
+    if(isfinite(COLUMNS('quantity|unit_|discount')), COLUMNS('quantity|unit_|discount'), NULL),
+    returned, return_reason, sales_channel
 FROM (
     SELECT line_no, received_at,
         if(COLUMNS('_id|region|name|category|reason|channel') IN {missing_tokens}, NULL,

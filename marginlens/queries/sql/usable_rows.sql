@@ -1,3 +1,2 @@
 -- Export rows with every essential value and a date.
-SELECT * FROM {typed_orders}
-WHERE COLUMNS(['order_id', 'customer_id', 'product_id', 'quantity', 'unit_cost', 'order_date']) IS NOT NULL
+SELECT * FROM {typed_orders} WHERE order_date IS NOT NULL AND line_no NOT IN {unrecoverable_lines}

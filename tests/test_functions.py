@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -20,6 +21,7 @@ def check(spark, expression, kind, cases):
 def test_numbers_are_ascii_digits_with_sign_point_and_exponent(spark):
     good = {"2": 2.0, " -2.7\t": -2.7, "+1.": 1.0, ".5": 0.5, "4185e-2": 41.85, "1E3\n": 1000.0}
     junk = ["2d", "1f", "inf", "NaN", "0x10", "12,50", "$5", "１２", "1 2", ".", "e5", "1e", " ", "\u00a01", "", None]
+    junk += ["1e999", "-1e999"]
     check(spark, parsing.parse_number("x"), "string", good | dict.fromkeys(junk))
 
 
@@ -41,7 +43,7 @@ def test_any_text_survives_as_a_literal(spark):
 
 def half_away(value: Fraction, places: int) -> float:
     whole = math.floor(abs(value) * 10**places + Fraction(1, 2))
-    return (whole if value >= 0 else -whole) / 10**places
+    return float(whole if value >= 0 else -whole) / 10**places
 
 
 def test_amounts_equal_rational_arithmetic(spark):
@@ -59,6 +61,12 @@ def test_amounts_equal_rational_arithmetic(spark):
         )
         for _ in range(4000)
     ]
+    # Both sides of each limit of the BIGINT arithmetic, with many exact halves.
+    quantities = [1, 16, -3, 899_999_999, 900_000_000, 900_000_001]
+    prices = ["0.125", "1.000001", "1.0078125", "33.333333333333336", "999999.995", "1000000", "1000000.125"]
+    discounts = ["0", "12.5", "0.0001", "0.78125", "33.333333333333336", "100"]
+    costs = ["0.005", "0.12499375", "999999.995", "1000000.125", "-1000000.125"]
+    cases += [(units, *map(Fraction, rest)) for units, *rest in product(quantities, prices, discounts, costs)]
     rows = [(at, units, *map(float, numbers), False, date.max) for at, (units, *numbers) in enumerate(cases)]
     schema = "n int, quantity long, unit_price double, discount_pct double, unit_cost double, returned boolean"
     features = with_order_features(table(spark, rows, f"{schema}, order_date date"))
