@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginlens.functions.money import dollars
 from marginlens.operators.features import with_amounts
 from marginlens.operators.frames import stack
 from marginlens.operators.lookup import lookup
 from marginlens.session import concurrently
-from marginlens.sources.tables import read_or_empty, store
+from marginlens.sources.change_log import ChangeLog
+from marginlens.sources.scratch import releasing_staged, staged
 from marginlens.streaming.runner import StreamJob
 
 _MATCH_SCHEMA = """
@@ -20,8 +22,8 @@ class ReturnMatcher(StreamJob):
     """Stores each notice that lies within the return period of its order once, with the refund.
 
     A stream-stream join without a watermark would keep every order in executor state for ever, and
-    all notices of a hot order in one task. So both sides are kept in tables, a folder per batch, and
-    a match is written by the batch that brings its second half.
+    all notices of a hot order in one task. So both sides are kept in tables, and a match is written by
+    the batch that brings its second half. Stored rows are cut down to a batch's own ids before any shuffle.
     """
 
     def __init__(self, orders: DataFrame, notices: DataFrame, folder: str, return_days: int = 30) -> None:
@@ -33,42 +35,48 @@ class ReturnMatcher(StreamJob):
         )
         super().__init__(sold.unionByName(reported, allowMissingColumns=True), folder)
         self.return_days = return_days
+        self._orders = ChangeLog(self.spark, f"{folder}/orders", sold.schema["sale"].dataType, "order_date")
+        self._notices = ChangeLog(self.spark, f"{folder}/notices", reported.schema["notice"].dataType, "returned_on")
+        self._matches = ChangeLog(self.spark, f"{folder}/matches", StructType.fromDDL(_MATCH_SCHEMA), "notice_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        orders = batch.where("sale IS NOT NULL").select("sale.*")
-        notices = batch.where("notice IS NOT NULL").select("notice.*").distinct()
-        if batch_id > 0:
-            notices = notices.join(self._before("notices", notices, batch_id), "notice_id", "left_anti")
-        orders, notices = concurrently(
-            self.spark, lambda: self._add("orders", orders, batch_id), lambda: self._add("notices", notices, batch_id)
-        )
-        matches = [self._match(notices, orders)]
-        if batch_id > 0:
-            matches += self._match_with_earlier(notices, orders, batch_id)
-        self._add("matches", stack(matches), batch_id)
+        with releasing_staged(self.spark):
+            orders, notices = concurrently(
+                self.spark,
+                lambda: staged(batch.where("sale IS NOT NULL").select("sale.*")),
+                lambda: self._unseen(staged(batch.where("notice IS NOT NULL").select("notice.*").distinct()), batch_id),
+            )
+            earlier = self._match_with_earlier(notices, orders, batch_id) if batch_id > 0 else []
+            concurrently(
+                self.spark,
+                lambda: self._orders.add(orders, batch_id),
+                lambda: self._notices.add(notices, batch_id),
+                lambda: self._matches.add(stack([self._match(notices, orders), *earlier]), batch_id),
+            )
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.folder}/matches", _MATCH_SCHEMA).drop("batch_id")
-
-    def _add(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        return store(rows, f"{self.folder}/{table}/batch_id={batch_id}")
+        return self._matches.read()
 
-    def _before(self, table: str, like: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of finished batches. What an interrupted attempt at this batch left is passed over."""
-        stored = self.spark.read.schema(like.schema).parquet(f"{self.folder}/{table}")
-        return stored.where(f"batch_id < {batch_id}").drop("batch_id")
+    def _unseen(self, notices: DataFrame, batch_id: int) -> DataFrame:
+        """The notices that no earlier batch brought. A copy has the same date, so Parquet skips most stored ones."""
+        if batch_id == 0:
+            return notices
+        stored = self._notices.read(batch_id).where(F.col("returned_on").between(*_span(notices, "returned_on")))
+        seen = lookup(stored.select("notice_id"), notices.select("notice_id"), "notice_id", "left_semi", "notice_id")
+        return staged(notices.join(seen, "notice_id", "left_anti"))
 
     def _match_with_earlier(self, notices: DataFrame, orders: DataFrame, batch_id: int) -> list[DataFrame]:
         """New rows against stored ones. The date limits let Parquet skip most of the history."""
         first_sale, last_sale = _span(orders, "order_date")
         first_return, last_return = _span(notices, "returned_on")
-        waiting = self._before("notices", notices, batch_id).where(
+        waiting = self._notices.read(batch_id).where(
             F.col("returned_on").between(first_sale, last_sale + self.return_days)
         )
-        recent = self._before("orders", orders, batch_id).where(
+        recent = self._orders.read(batch_id).where(
             F.col("order_date").between(first_return - self.return_days, last_return)
         )
-        return [self._match(waiting, orders), self._match(notices, recent)]
+        noticed = staged(lookup(recent, notices.select("order_id").distinct(), "order_id", "left_semi"))
+        return [self._match(waiting, orders), self._match(notices, noticed)]
 
     def _match(self, notices: DataFrame, orders: DataFrame) -> DataFrame:
         pairs = lookup(notices, orders, "order_id", "inner", spread_by="notice_id").selectExpr(

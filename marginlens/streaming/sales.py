@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from marginlens.operators.frames import derive
 from marginlens.operators.ledger import Ledger, figures, roll_up
 from marginlens.operators.metrics import has_high_returns
+from marginlens.operators.running import top
 from marginlens.operators.segments import as_profiles, assign_segments
 from marginlens.settings import AnalysisSettings, SegmentSettings
-from marginlens.streaming.runner import RunningTotals
+from marginlens.sources.change_log import ChangeLog
+from marginlens.streaming.runner import RunningTotals, StreamJob
 
 WINDOW_WEEKS = 4
 
@@ -37,19 +39,28 @@ class ReturnAlerts(RunningTotals):
         super().__init__(windows, folder, keys, "year(window_start)")
 
 
-class CustomerProfiles(RunningTotals):
-    """Each customer's first and last order, order count and value.
+class CustomerProfiles(StreamJob):
+    """Each customer's first and last order, order count and value. A batch stores the profiles that it changed.
 
     Segments are assigned on reading, so a customer lapses without any row of theirs being touched.
     """
 
+    output_mode = "update"
+
     def __init__(self, orders: DataFrame, folder: str, settings: SegmentSettings = SegmentSettings()) -> None:
         profiles = Ledger.of(orders).totals("customer_id")
-        profiles = profiles.select("customer_id", "first_order", "last_order", "orders", "net_cents")
-        # The checkpoint fixes which partition holds a customer's state, so each partition can own a folder.
-        super().__init__(profiles, folder, ["customer_id"], "spark_partition_id()")
+        super().__init__(profiles.select("customer_id", "first_order", "last_order", "orders", "net_cents"), folder)
+        self.table = ChangeLog(self.spark, f"{folder}/table", self.stream.schema, "customer_id", _latest_profiles)
         self.settings = settings
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.add(batch, batch_id)
+
     def result(self) -> DataFrame:
-        profiles = super().result()
+        profiles = self.table.read()
         return as_profiles(assign_segments(profiles, profiles, self.settings))
+
+
+def _latest_profiles(versions: DataFrame) -> DataFrame:
+    """Orders are only ever added, so a customer's latest profile is the one that counts most."""
+    return top(versions, ["-orders"], 1, "place", ["customer_id"]).drop("place")
