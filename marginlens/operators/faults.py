@@ -23,8 +23,10 @@ FAULT_MIX = {
     "duplicate_row": 10,
 }
 
-# What spoiled dates and prices become.
-JUNK_DATES = ("2024-13-45", "not-a-date", "2024/31/12", "N/A", "")
+# A spoiled date is the order's own, printed as another locale or a careless system would.
+WRONG_DATE_FORMATS = ("dd.MM.yyyy", "yyyyMMdd", "d MMM yyyy")
+
+# What spoiled prices become.
 TOO_LOW_PRICE = "0.00"
 TOO_HIGH_PRICE = "999999.99"
 
@@ -54,6 +56,7 @@ def spoil(orders: DataFrame, fraction: float = 0.032, seed: int = 42) -> DataFra
     branches = " ".join(f"WHEN place <= {place} THEN '{fault}'" for fault, place in last_place.items())
     marked = derive(lookup(orders, drawn, "order_id"), issue=f"CASE {branches} ELSE '{NO_FAULT}' END")
     last_low_price = last_place["negative_quantity"] + counts["out_of_range_price"] // 2
+    wrong_format = f"elt(int(place % {len(WRONG_DATE_FORMATS)}) + 1, {literals(WRONG_DATE_FORMATS)})"
     return derive(
         marked,
         unit_price=f"""CASE issue
@@ -62,8 +65,7 @@ def spoil(orders: DataFrame, fraction: float = 0.032, seed: int = 42) -> DataFra
             ELSE unit_price END""",
         customer_region="if(issue = 'missing_region', NULL, customer_region)",
         quantity="if(issue = 'negative_quantity', -abs(quantity), quantity)",
-        order_date=f"""if(issue = 'malformed_date',
-            elt(int(place % {len(JUNK_DATES)}) + 1, {literals(JUNK_DATES)}), string(order_date))""",
+        order_date=f"if(issue = 'malformed_date', date_format(order_date, {wrong_format}), string(order_date))",
         copies="if(issue = 'duplicate_row', 2, 1)",
     ).drop("place")
 

@@ -3,6 +3,9 @@
 A template names columns of the finding's own table, as ``{column}`` or ``{column:style}``.
 """
 
+from collections.abc import Callable, Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from marginlens.functions import display
@@ -11,8 +14,6 @@ from marginlens.operators.findings import with_favourite_category, with_remedy
 from marginlens.operators.frames import derive
 from marginlens.operators.insights import gather_candidates, per_kind, rank_candidates, standard_rules, with_ownership
 from marginlens.operators.ledger import Ledger
-from marginlens.operators.promotions import DISCOUNT_CAP_PCT, SIGN_OFF_ABOVE_PCT
-from marginlens.operators.retention import PERSONAL_OUTREACH_USD, REACTIVATION_DAYS
 from marginlens.settings import Settings
 
 # The headline formats that leadership knows from the action list.
@@ -26,109 +27,140 @@ _TITLES = {
 }
 
 _SUMMARIES = {
-    "returns_category": "Bring {category} returns down, starting with '{top_reason}'",
-    "returns_sku": "Stop promoting {product_id} until its returns are explained",
-    "seasonal_drop": "Prepare for the next dip like the one in {month_label}",
-    "region_decline": "Find out why {customer_region} is fading, then try to win it back",
-    "discount_compression": "Limit holiday discounts to {discount_cap}%",
-    "churn_at_risk": "Invite the lapsed customers back",
+    "returns_category": "Bring {category} returns down from {return_rate_pct:pct}",
+    "returns_sku": "Returns cost {cost_per_order:cents} on every order of {product_id}",
+    "seasonal_drop": "{month_label} brought {impact_usd:usd} less than the month before",
+    "region_decline": "{customer_region} is falling behind the other regions",
+    "discount_compression": "Holiday sales earn {peak_margin_pct:pct}, the rest of the year {rest_margin_pct:pct}",
+    "churn_at_risk": "{customer_share_pct:pct} of the customers have stopped ordering",
 }
 
+# The sentences of evidence, each under the name of the figure that it is about.
 _EVIDENCE = {
-    "returns_category": (
-        "{return_rate_pct:pct} of its orders come back, against {company_return_rate_pct:pct} company-wide.",
-        "It accounts for {share_of_returns_pct:pct} of all returned orders.",
-        "Refunds cost {refunded:usd}, and written-off goods another {writeoff:usd}.",
-    ),
-    "returns_sku": (
-        "{return_rate_pct:pct} of its orders come back, against {company_return_rate_pct:pct} company-wide.",
-        "The reason given most often: {top_reason}.",
-        "Its {returned_orders:count} returns cost {refunded:usd} in refunds and {writeoff:usd} in written-off goods.",
-    ),
-    "seasonal_drop": (
-        "Net revenue went from {prev_net_revenue:usd} to {net_revenue:usd}.",
-        "Orders went from {prev_orders:count} to {orders:count}.",
-        "The shortfall of {impact_usd:usd} ranks number {drop_rank} among the period's sharp declines.",
-    ),
-    "region_decline": (
-        "Its share of net revenue was {share_h1_pct:pct} in H1 and {share_h2_pct:pct} in H2.",
-        "Its orders went from {orders_h1:count} to {orders_h2:count},"
+    "returns_category": {
+        "return_rate_pct": "{return_rate_pct:pct} of its orders come back,"
+        " against {company_return_rate_pct:pct} company-wide.",
+        "share_of_returns_pct": "It accounts for {share_of_returns_pct:pct} of all returned orders.",
+        "impact_usd": "Returns cost {impact_usd:usd}: {refunded:usd} in refunds and {writeoff:usd} in written-off goods.",
+    },
+    "returns_sku": {
+        "return_rate_pct": "{return_rate_pct:pct} of its orders come back,"
+        " against {company_return_rate_pct:pct} company-wide.",
+        "returned_orders": "It came back {returned_orders:count} times. The reason given most often: {top_reason}.",
+        "impact_usd": "Returns cost {impact_usd:usd}: {refunded:usd} in refunds and {writeoff:usd} in written-off goods.",
+    },
+    "seasonal_drop": {
+        "net_revenue": "Net revenue went from {prev_net_revenue:usd} to {net_revenue:usd}.",
+        "orders": "Orders went from {prev_orders:count} to {orders:count}.",
+        "impact_usd": "The shortfall of {impact_usd:usd} ranks number {drop_rank} among the period's sharp declines.",
+    },
+    "region_decline": {
+        "share_h2_pct": "Its share of net revenue was {share_h1_pct:pct} in H1 and {share_h2_pct:pct} in H2.",
+        "orders_h2": "Its orders went from {orders_h1:count} to {orders_h2:count},"
         " the company's from {company_orders_h1:count} to {company_orders_h2:count}.",
-        "In H2 it returned {region_return_rate_pct:pct} of its orders, the other regions {rest_return_rate_pct:pct}.",
-    ),
-    "discount_compression": (
-        "Discounts average {peak_avg_discount_pct:pct} in November and December"
+        "region_return_rate_pct": "In H2 it returned {region_return_rate_pct:pct} of its orders,"
+        " the other regions {rest_return_rate_pct:pct}.",
+    },
+    "discount_compression": {
+        "peak_avg_discount_pct": "Discounts average {peak_avg_discount_pct:pct} in November and December"
         " and {rest_avg_discount_pct:pct} otherwise.",
-        "The margin is {peak_margin_pct:pct} in those months and {rest_margin_pct:pct} otherwise.",
-        "On {peak_net_revenue:usd} of holiday net revenue, that gap is {impact_usd:usd} of profit.",
-    ),
-    "churn_at_risk": (
-        "{customer_share_pct:pct} of all customers have been silent for more than {lapse_days} days.",
-        "They brought {revenue_share_pct:pct} of the period's net revenue.",
-        "On average they last ordered {avg_silence_days:count} days ago. They spent most on: {favourite_category}.",
-    ),
+        "peak_margin_pct": "The margin is {peak_margin_pct:pct} in those months and {rest_margin_pct:pct} otherwise.",
+        "impact_usd": "On {peak_net_revenue:usd} of holiday net revenue, that gap is {impact_usd:usd} of profit.",
+    },
+    "churn_at_risk": {
+        "customer_share_pct": "{customer_share_pct:pct} of all customers have been silent"
+        " for more than {lapse_days} days.",
+        "revenue_share_pct": "They brought {revenue_share_pct:pct} of the period's net revenue.",
+        "avg_silence_days": "On average they last ordered {avg_silence_days:count} days ago."
+        " They spent most on: {favourite_category}.",
+    },
 }
 
-_ACTIONS = {
-    "returns_category": "{action_text}. Do so throughout {category} and measure again in four weeks."
-    " If returns are still {return_threshold:pct} or more, reopen terms with the suppliers.",
-    "returns_sku": "Take {product_id} out of all promotions now. Compare a sample from stock with its listing and"
-    " claim any defects from the supplier. Delist it if three weeks bring no fix.",
-    "seasonal_drop": "Expect the dip to recur. Start a campaign for existing customers two weeks ahead of it,"
-    " and buy less of the products that often come back.",
-    "region_decline": "Check delivery times, stock and rival offers in {customer_region} first. Then test a coupon"
-    " on its lapsed customers for four weeks, and watch its share every month.",
-    "discount_compression": "Cap discounts at {discount_cap}% next season and spend the rest of the budget on bundles"
-    " and free shipping. Have finance approve anything above {sign_off}%.",
-    "churn_at_risk": "Send each of them a coupon for their favourite category, and call those worth more than"
-    " {outreach_value:usd}. Judge the campaign by how many order within {reactivation_days} days.",
+# What each kind of finding implies, worked out from its own columns. The actions below are sized by these.
+_AVOIDABLE = "impact_usd * greatest(1 - try_divide(company_return_rate_pct, return_rate_pct), 0)"
+_STAKES = {
+    "returns_category": {"avoidable": _AVOIDABLE, "per_point": "try_divide(impact_usd, return_rate_pct)"},
+    "returns_sku": {"avoidable": _AVOIDABLE, "cost_per_order": "impact_usd / orders"},
+    "seasonal_drop": {
+        "by_volume": "prev_net_revenue * (1 - orders / prev_orders)",
+        "by_value": "prev_net_revenue * orders / prev_orders - net_revenue",
+    },
+    "region_decline": {"orders_in_step": "orders_h1 * company_orders_h2 / company_orders_h1"},
+    "discount_compression": {"per_point": "peak_net_revenue / 100"},
+    "churn_at_risk": {"per_customer": "try_divide(impact_usd, customers)"},
 }
 
-# What to do about common return reasons, for a shop that brings no table of its own.
-_STANDARD_REMEDIES = {
-    "Wrong size or fit": "Publish real measurements and say how each item fits",
-    "Damaged on arrival": "Open a sample of outgoing parcels and review the carrier's handling",
-    "Not as described": "Check each listing's photos, sizes and materials against the goods",
-    "Changed mind": "Show the product better before the sale, with more photos and video",
-    "Found better price": "Compare the best sellers' prices with rival shops",
-    "Quality below expectations": "Inspect incoming batches and agree stricter limits with the supplier",
+_ACTIONS = {
+    "returns_category": "{remedy}. Each point off the return rate keeps {per_point:usd};"
+    " reaching the company's rate keeps {avoidable:usd}.",
+    "returns_sku": "Either earn {cost_per_order:cents} more on each order of {product_id},"
+    " or bring its returns to the company's rate, which keeps {avoidable:usd}.",
+    "seasonal_drop": "The number of orders explains {by_volume:usd} of the shortfall, and what an order brought"
+    " explains {by_value:usd}. Work on the larger part first.",
+    "region_decline": "In step with the company, {customer_region} would have had {orders_in_step:count} orders in H2;"
+    " it had {orders_h2:count}. Give it the {impact_usd:usd} as a target to regain.",
+    "discount_compression": "A point of holiday margin is worth {per_point:usd}."
+    " Repeat an offer only if it brought more than that for each point it cost.",
+    "churn_at_risk": "A lapsed customer brought {per_customer:usd} on average. Keep the cost of each win-back"
+    " well below that, and start from the top of the win-back list.",
 }
 
 
-def with_texts(insights: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Turn the ``details`` of findings into a title, a summary, evidence sentences and an action."""
-    constants = {
-        "lapse_days": settings.segmentation.at_risk_recency_days,
-        "return_threshold": 100 * settings.analysis.high_return_threshold,
-        "discount_cap": DISCOUNT_CAP_PCT,
-        "sign_off": SIGN_OFF_ABOVE_PCT,
-        "outreach_value": PERSONAL_OUTREACH_USD,
-        "reactivation_days": REACTIVATION_DAYS,
-    }
-    details = f"map_concat(details, map({literals(str(part) for pair in constants.items() for part in pair)}))"
-    evidence = ", ".join(f"'{kind}', array({literals(templates)})" for kind, templates in _EVIDENCE.items())
+def with_headlines(insights: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Add the ``title`` and ``impact_text`` that the ``details`` of findings give."""
+    details = f"map_concat(details, map('lapse_days', '{settings.segmentation.at_risk_recency_days}'))"
     return derive(
-        derive(insights, details=details),
-        title=_fill(per_kind(_TITLES)),
-        impact_text=display.money_text("impact_usd"),
-        summary=_fill(per_kind(_SUMMARIES)),
-        evidence=f"transform(map({evidence})[kind], template -> {_fill('template')})",
-        action=_fill(per_kind(_ACTIONS)),
-    ).drop("details")
+        derive(insights, details=details), title=_fill(per_kind(_TITLES)), impact_text=display.money_text("impact_usd")
+    )
 
 
 def explained_insights(ledger: Ledger, settings: Settings = Settings(), remedies: DataFrame | None = None) -> DataFrame:
-    """The ranked findings with all their texts. ``remedies`` maps ``return_reason`` to ``action_text``."""
-    if remedies is None:
-        rows = ", ".join(f"({literals(pair)})" for pair in _STANDARD_REMEDIES.items())
-        remedies = ledger.entries.sparkSession.sql(f"VALUES {rows} AS remedies (return_reason, action_text)")
+    """The ranked findings with all their texts.
+
+    ``remedies`` maps ``return_reason`` to ``action_text``. Without a remedy, the action names the leading reason.
+    """
+    return _worded(ledger, settings, remedies).drop("details")
+
+
+def cited_figures(ledger: Ledger, settings: Settings = Settings(), remedies: DataFrame | None = None) -> DataFrame:
+    """``explained_insights`` with a row for each sentence of ``evidence``, its ``figure`` and that figure's ``amount``.
+
+    ``detail`` is the leading return reason or the favourite category, where the finding has one.
+    """
+    worded = _worded(ledger, settings, remedies)
+    cited = worded.selectExpr("* EXCEPT (evidence)", "posexplode(evidence) AS (sentence, evidence)")
+    return derive(
+        derive(cited, figure=f"{_evidence_of_kind(dict.keys)}[sentence]"),
+        amount="double(details[figure])",
+        detail="coalesce(details['top_reason'], details['favourite_category'])",
+        remedy="details['action_text']",
+    ).drop("details", "sentence")
+
+
+def _worded(ledger: Ledger, settings: Settings, remedies: DataFrame | None) -> DataFrame:
     plain = standard_rules(ledger, settings)
-    detailed = {
-        "returns_category": lambda: with_remedy(plain["returns_category"](), remedies),
-        "churn_at_risk": lambda: with_favourite_category(plain["churn_at_risk"](), ledger, settings.segmentation),
-    }
-    ranked = rank_candidates(gather_candidates(ledger, plain | detailed), ledger.by, settings.analysis)
-    return with_ownership(with_texts(ranked, settings))
+
+    def detailed(kind: str) -> DataFrame:
+        table = derive(plain[kind](), **_STAKES[kind])
+        if kind == "returns_category":
+            known = derive(table, action_text="string(NULL)") if remedies is None else with_remedy(table, remedies)
+            return derive(known, remedy="coalesce(action_text, 'Find out what lies behind \"' || top_reason || '\"')")
+        return with_favourite_category(table, ledger, settings.segmentation) if kind == "churn_at_risk" else table
+
+    candidates = gather_candidates(ledger, {kind: partial(detailed, kind) for kind in plain})
+    worded = derive(
+        with_headlines(rank_candidates(candidates, ledger.by, settings.analysis), settings),
+        summary=_fill(per_kind(_SUMMARIES)),
+        evidence=f"transform({_evidence_of_kind(dict.values)}, template -> {_fill('template')})",
+        action=_fill(per_kind(_ACTIONS)),
+    )
+    return with_ownership(worded)
+
+
+def _evidence_of_kind(part: Callable[[dict[str, str]], Iterable[str]]) -> str:
+    """SQL for the array of the figures' names, or of the templates, of a row's ``kind``."""
+    lists = ", ".join(f"'{kind}', array({literals(part(sentences))})" for kind, sentences in _EVIDENCE.items())
+    return f"map({lists})[kind]"
 
 
 def _fill(template: str) -> str:

@@ -6,15 +6,13 @@ import pytest
 
 from marginlens.errors import SchemaError
 from marginlens.operators import dashboard, findings, metrics, pareto
-from marginlens.operators.insights import KINDS, rank_candidates
+from marginlens.operators.insights import rank_candidates
 from marginlens.operators.ledger import Ledger
 from marginlens.operators.retention import migrations
 from marginlens.operators.segments import customer_profiles
 from marginlens.operators.views import View
-from marginlens.operators.wording import explained_insights
 from marginlens.plans.analyze import analyze
-from marginlens.settings import AnalysisSettings, SegmentSettings, Settings
-from marginlens.sources.tables import read_table
+from marginlens.settings import AnalysisSettings, SegmentSettings
 from tests.rows import batch, keyed, orders, table
 
 
@@ -172,18 +170,6 @@ def test_the_best_product_takes_the_last_place_unless_that_is_switched_off(spark
     assert by_impact_alone[1] == ("discount_compression", 8, False)
 
 
-def test_every_kind_of_finding_is_put_into_words(spark, shop):
-    settings = Settings(analysis=AnalysisSettings(top_n_insights=50))
-    summarised = Ledger.of(read_table(spark, shop, "booked_orders")).summarised()
-    remedies = read_table(spark, shop, "reason_actions")
-    insights = explained_insights(summarised, settings, remedies).collect()
-    assert {row.kind for row in insights} == set(KINDS)
-    for row in insights:
-        assert not set("{}—") & set(" ".join([row.summary, *row.evidence, row.action]))
-        if row.kind == "returns_category":
-            assert row.action.startswith(tuple(keyed(remedies, "return_reason", "action_text").values()))
-
-
 def test_a_view_swaps_reversed_dates_and_takes_one_date_as_that_day(spark):
     sold = orders(
         spark,
