@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from marginlens.functions.calendar import year_month
-from marginlens.functions.money import dollars
+from marginlens.functions.money import dollars, to_cents
 from marginlens.operators.cleaning import UNKNOWN_REASON
 from marginlens.operators.frames import aggregate, derive, stack
-from marginlens.operators.ledger import Ledger, figures
 from marginlens.operators.lookup import lookup
 
 
@@ -35,38 +33,31 @@ def newly_returned(orders: DataFrame, earliest: DataFrame) -> DataFrame:
 
 
 def monthly_summary(orders: DataFrame) -> DataFrame:
-    """Orders, returned orders and net revenue per month."""
-    return Ledger.of(orders).totals("order_month").selectExpr(
-        f"{year_month('order_month')} AS order_year_month", *figures("orders", "returned_orders", "net_revenue")
-    )
+    """Orders, returned orders and net revenue per month, of orders that have their features."""
+    net = dollars(f"sum({to_cents('net_revenue')})")
+    sums = {"orders": "count(*)", "returned_orders": "count_if(returned)", "net_revenue": net}
+    return aggregate(orders, ["order_year_month"], **sums)
 
 
-def restated_months(booked: DataFrame, updates: DataFrame) -> DataFrame:
+def restated_months(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Totals before and after for each month that gains an update or loses the order it replaces.
 
     The merged table is never built: after is before, less the replaced orders, plus the updates.
     """
-    marked = Ledger.of(booked).entries.select("order_id", "order_month", "orders", "returned_orders", "net_cents")
-    marked = lookup(marked, updates.selectExpr("order_id", "true AS touched"), "order_id")
-    sides = stack(
-        [
-            derive(marked, before="1", after="if(touched, 0, 1)"),
-            derive(Ledger.of(updates).entries, touched="true", before="0", after="1").select(
-                *marked.columns, "before", "after"
-            ),
-        ]
-    )
+    marked = lookup(stored, updates.selectExpr("order_id", "true AS touched"), "order_id")
+    sides = [
+        derive(marked, before="1", after="if(touched, 0, 1)"),
+        derive(updates, touched="true", before="0", after="1"),
+    ]
     months = aggregate(
-        sides,
-        ["order_month"],
+        derive(stack(sides), net_cents=to_cents("net_revenue")),
+        ["order_year_month"],
         touched="any(touched)",
-        orders_before="sum(orders * before)",
-        orders_after="sum(orders * after)",
-        returned_before="sum(returned_orders * before)",
-        returned_after="sum(returned_orders * after)",
+        orders_before="sum(before)",
+        orders_after="sum(after)",
+        returned_before="sum(int(returned) * before)",
+        returned_after="sum(int(returned) * after)",
         net_before=dollars("sum(net_cents * before)"),
         net_after=dollars("sum(net_cents * after)"),
     )
-    return months.where("touched").selectExpr(
-        f"{year_month('order_month')} AS order_year_month", "* EXCEPT (order_month, touched)"
-    )
+    return months.where("touched").drop("touched")

@@ -1,11 +1,14 @@
 """The fact table: cleaned orders with their money columns, product return rate and segment."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from marginlens.operators.features import product_return_rates, with_order_features
-from marginlens.operators.frames import derive
+from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import Lookup
-from marginlens.operators.segments import customer_profiles
+from marginlens.operators.segments import assign_segments
 from marginlens.session import concurrently
 from marginlens.settings import SegmentSettings
 from marginlens.sources.scratch import checkpointed
@@ -20,28 +23,27 @@ def as_fact_rows(orders: DataFrame) -> DataFrame:
     return with_order_features(derive(orders, **flags, **numbers))
 
 
-def with_shared_columns(rows: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
-    """Work out anew the two columns that depend on all orders: product return rate and segment."""
-    rows = rows.drop("sku_return_rate", "customer_segment")
-    spread_by = "order_id, line_no" if "line_no" in rows.columns else "order_id"
+def shared_columns(rows: DataFrame, settings: SegmentSettings = SegmentSettings()) -> list[DataFrame]:
+    """The two columns that depend on all orders, each with its key: product return rate and customer segment."""
+
+    def segments() -> DataFrame:
+        spans = {"orders": "count(*)", "first_order": "min(order_date)", "last_order": "max(order_date)"}
+        customers = checkpointed(aggregate(rows, ["customer_id"], **spans))
+        return assign_segments(customers, customers, settings).select("customer_id", "customer_segment")
 
-    def prepare(summary: DataFrame, key: str) -> tuple[Lookup, DataFrame]:
-        stored = checkpointed(summary)
-        return Lookup.measure(rows, stored, key, spread_by), stored
-
-    segments = customer_profiles(rows, settings).select("customer_id", "customer_segment")
-    lookups = concurrently(
-        rows.sparkSession,
-        lambda: prepare(product_return_rates(rows), "product_id"),
-        lambda: prepare(segments, "customer_id"),
-    )
-    facts = rows
-    for lookup, summary in lookups:
-        facts = lookup.join(facts, summary)
+    return concurrently(rows.sparkSession, lambda: checkpointed(product_return_rates(rows)), segments)
+
+
+def with_shared_columns(rows: DataFrame, shared: Sequence[DataFrame]) -> DataFrame:
+    """Add or replace the columns that ``shared_columns`` has worked out."""
+    spread_by = "order_id, line_no" if "line_no" in rows.columns else "order_id"
+    measure = (partial(Lookup.measure, rows, table, table.columns[0], spread_by) for table in shared)
+    for lookup, table in zip(concurrently(rows.sparkSession, *measure), shared, strict=True):
+        rows = lookup.join(rows.drop(table.columns[1]), table)
     segment = "coalesce(customer_segment, raise_error('an order without a customer has no segment'))"
-    return derive(facts, customer_segment=segment)
+    return derive(rows, customer_segment=segment)
 
 
 def build_facts(orders: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
     """All standard fact columns, and whatever extra columns the orders have."""
-    return with_shared_columns(as_fact_rows(orders), settings)
+    return with_shared_columns(as_fact_rows(orders), shared_columns(orders, settings))

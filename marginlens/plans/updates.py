@@ -4,67 +4,82 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators.corrections import earliest_notices, newly_returned, restated_months, vet_notices
-from marginlens.operators.facts import as_fact_rows, with_shared_columns
+from marginlens.operators.corrections import (
+    earliest_notices,
+    monthly_summary,
+    newly_returned,
+    restated_months,
+    vet_notices,
+)
+from marginlens.operators.facts import as_fact_rows
 from marginlens.operators.features import with_order_features
 from marginlens.operators.lookup import lookup
 from marginlens.operators.quality import assert_quality
 from marginlens.settings import Settings
-from marginlens.sources.fact_table import in_standard_order, order_table, read_facts
+from marginlens.sources.fact_table import finish_merge, merge_facts, order_table, read_facts
 from marginlens.sources.partitioned import PartitionedTable
 from marginlens.sources.scratch import checkpointed, staged
 from marginlens.sources.tables import store
 
+# What a monthly summary keeps of each order, so that it can take the order out again when it is corrected.
+_SUMMARISED = ("order_id", "order_date", "order_year_month", "returned", "net_revenue")
+
 
 def merge_into_facts(cleaned: DataFrame, path: str, settings: Settings = Settings()) -> DataFrame:
     """Insert or replace orders in the stored fact table; returns ``(order_id, change_kind)`` for them.
 
-    The whole table is rewritten, because new orders move the return rates and segments of old ones.
-    Only ids are shuffled to find the replaced orders.
+    Only the months that gain or lose an order are rewritten. Of the others, five narrow columns are read.
     """
-    spark = cleaned.sparkSession
     assert_quality(cleaned, replace(settings.cleaning, drop_duplicate_keys=True))
-    table = order_table(spark, path)
-    table.recover()
-    stored = read_facts(spark, path)
-    known = stored.selectExpr("order_id", "'updated' AS change_kind")
-    changes = checkpointed(cleaned.select("order_id").join(known, "order_id", "left").fillna("inserted"))
-    kept = lookup(stored, changes.where("change_kind = 'updated'").select("order_id"), "order_id", "left_anti")
-    merged = kept.unionByName(as_fact_rows(cleaned), allowMissingColumns=True)
-    table.rewrite(in_standard_order(with_shared_columns(merged, settings.segmentation)))
-    return changes
+    replaced = merge_facts(as_fact_rows(cleaned), path, settings.segmentation)
+    known = replaced.selectExpr("order_id", "'updated' AS change_kind")
+    return checkpointed(lookup(cleaned.select("order_id"), known, "order_id").fillna("inserted"))
 
 
 def book_returns(notices: DataFrame, path: str, rejects_path: str, settings: Settings = Settings()) -> DataFrame:
     """Mark stored orders as returned on the strength of notices; returns the orders that changed.
 
-    Unusable notices go to ``rejects_path`` with the reason. Of a plain order table only the months
-    with a change are rewritten; a fact table also has its product return rates refreshed.
+    Unusable notices go to ``rejects_path`` with the reason. Only the months with a change are
+    rewritten; a fact table also has its product return rates refreshed.
     """
-    table = order_table(notices.sparkSession, path)
-    table.recover()
-    stored = table.read()
+    spark = notices.sparkSession
+    finish_merge(spark, path, settings.segmentation)
+    table = order_table(spark, path)
+    is_fact_table = "sku_return_rate" in table.read().columns
+    stored = read_facts(spark, path) if is_fact_table else table.read()
     vetted = staged(vet_notices(notices, stored))
     store(vetted.where("reject_reason IS NOT NULL"), rejects_path)
     changed = staged(with_order_features(newly_returned(stored, checkpointed(earliest_notices(vetted)))))
-    if "sku_return_rate" in stored.columns:
-        merged = stored.join(changed, "order_id", "left_anti").unionByName(changed)
-        table.rewrite(in_standard_order(with_shared_columns(merged, settings.segmentation)))
+    if is_fact_table:
+        merge_facts(changed, path, settings.segmentation)
     else:
         table.upsert(changed.select(*stored.columns), ["order_id"])
     return changed
 
 
-def monthly_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The layout of the stored monthly summary: a folder per month."""
-    return PartitionedTable(spark, path, "order_year_month")
+class MonthlySummary:
+    """Stored totals per month under ``folder``, beside the few columns of the orders that they count."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.totals = PartitionedTable(spark, f"{folder}/monthly_summary", "order_year_month")
+        self._orders = order_table(spark, f"{folder}/summarised_orders")
+
+    def create_if_absent(self, booked: DataFrame) -> None:
+        """Start from the booked orders, unless a summary is stored already."""
+        if not self._orders.exists():
+            counted = with_order_features(booked).select(*_SUMMARISED)
+            self.totals.create(monthly_summary(counted))
+            self._orders.create(counted)
 
+    def restate(self, updates: DataFrame) -> DataFrame:
+        """Replace the months that new or corrected orders touch; returns their totals before and after.
 
-def restate_months(booked: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Replace the touched months of the stored summary; returns their totals before and after."""
-    restated = checkpointed(restated_months(booked, updates))
-    after = restated.selectExpr(
-        "order_year_month", "orders_after AS orders", "returned_after AS returned_orders", "net_after AS net_revenue"
-    )
-    monthly_table(booked.sparkSession, path).replace_partitions(after)
-    return restated
+        The totals go first. Until the orders follow, running again works out the same totals.
+        """
+        counted = staged(with_order_features(updates).select(*_SUMMARISED))
+        self._orders.recover()
+        restated = checkpointed(restated_months(self._orders.read(counted.schema), counted))
+        after = ("orders_after AS orders", "returned_after AS returned_orders", "net_after AS net_revenue")
+        self.totals.replace_partitions(restated.selectExpr("order_year_month", *after))
+        self._orders.merge(counted, "order_id", counted.schema)
+        return restated

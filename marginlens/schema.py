@@ -28,8 +28,8 @@ ORDER_COLUMNS = (
 
 NUMBER_COLUMNS = ("quantity", "unit_price", "unit_cost", "discount_pct")
 
-# Added by whoever loads an export: a row's position in it and its time of arrival.
-LOADER_COLUMNS = ("line_no", "received_at")
+# Added by whoever loads an export: a row's position in it, its time of arrival and the file it came in.
+LOADER_COLUMNS = ("line_no", "received_at", "file_id")
 
 # The standard columns of the fact table, in stored order.
 FACT_COLUMNS = (

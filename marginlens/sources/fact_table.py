@@ -1,4 +1,9 @@
-"""The stored fact table and the cleaning report beside it."""
+"""The stored fact table and the cleaning report beside it.
+
+Any merge moves the return rates and segments of orders in all months. So that it need not rewrite them, it keeps
+those two columns in side tables under ``_shared``, and ``read_facts`` takes them from there. Writing the whole table
+puts them back into its files.
+"""
 
 import json
 import logging
@@ -6,17 +11,22 @@ from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marginlens.errors import MissingInputError, SchemaError
 from marginlens.functions.sql import identifier
+from marginlens.operators.facts import shared_columns, with_shared_columns
 from marginlens.operators.frames import derive
 from marginlens.schema import ANALYSIS_COLUMNS, FACT_COLUMNS, LOADER_COLUMNS, require_table
+from marginlens.settings import SegmentSettings
 from marginlens.sources import files
 from marginlens.sources.partitioned import PartitionedTable
+from marginlens.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 _HINT = "run the 'process' stage first"
+_SIDE_TABLES = ("products", "customers")
 
 
 def order_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -44,17 +54,64 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """Read the fact table, refusing one that is missing, half written, empty or lacks columns."""
     if not files.exists(spark, path):
         raise MissingInputError(f"there is no fact table at {path}; {_HINT}")
-    if not files.is_complete(spark, path):
+    state = _merge_state(spark, path)
+    if not files.is_complete(spark, path) or state == "begun":
         raise MissingInputError(f"the fact table at {path} is only half written; repeat a stopped merge, or {_HINT}")
     try:
         if not files.any_match(spark, f"{path}/[^_.]*"):
             raise SchemaError(f"the fact table at {path} has no rows")
-        facts = require_table(spark.read.parquet(path), ANALYSIS_COLUMNS, f"the fact table at {path}")
+        facts = require_table(_stored_rows(spark, path), ANALYSIS_COLUMNS, f"the fact table at {path}")
     except SchemaError as error:
         raise SchemaError(f"{error}; {_HINT}") from None
+    if state == "done":
+        shared = [spark.read.parquet(f"{path}/_shared/{name}") for name in _SIDE_TABLES]
+        facts = with_shared_columns(facts, shared)
     return in_standard_order(derive(facts, order_date="date(order_date)", returned="boolean(returned)"))
 
 
+def merge_facts(changes: DataFrame, path: str, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
+    """Insert or replace orders, rewriting only their months and the side tables; returns the ids it replaced."""
+    spark = changes.sparkSession
+    finish_merge(spark, path, settings)
+    schema = in_standard_order(read_facts(spark, path).unionByName(changes, allowMissingColumns=True)).schema
+    files.write_text(spark, f"{path}/_shared/schema.json", schema.json())
+    files.write_text(spark, f"{path}/_shared/state", "begun")
+    replaced = order_table(spark, path).merge(changes, "order_id", schema)
+    finish_merge(spark, path, settings)
+    return replaced
+
+
+def finish_merge(spark: SparkSession, path: str, settings: SegmentSettings = SegmentSettings()) -> None:
+    """Bring the months and side tables of a merge that has begun into agreement, if there is one."""
+    order_table(spark, path).recover()
+    if _merge_state(spark, path) == "begun":
+        for name, table in zip(_SIDE_TABLES, shared_columns(_stored_rows(spark, path), settings), strict=True):
+            store(table, f"{path}/_shared/{name}")
+        files.write_text(spark, f"{path}/_shared/state", "done")
+
+
+def consolidate_facts(spark: SparkSession, path: str) -> None:
+    """Rewrite the table with current return rates and segments in its files, for tools that read those directly."""
+    table = order_table(spark, path)
+    table.recover()
+    table.rewrite(read_facts(spark, path))
+
+
+def _merge_state(spark: SparkSession, path: str) -> str | None:
+    """'begun' or 'done'; None if nothing was merged since the table was written whole."""
+    marker = f"{path}/_shared/state"
+    return (files.read_text(spark, marker) or "begun") if files.exists(spark, marker) else None
+
+
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows as the files hold them. A merge may have brought columns that older months lack."""
+    if _merge_state(spark, path) is None:
+        return spark.read.parquet(path)
+    if schema := files.read_text(spark, f"{path}/_shared/schema.json"):
+        return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
+    return spark.read.parquet(path, mergeSchema=True)
+
+
 def write_cleaning_report(spark: SparkSession, counters: Mapping[str, int], path: str) -> None:
     """Write or replace the report: one JSON object with sorted keys."""
     files.write_json(spark, path, dict(counters))

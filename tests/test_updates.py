@@ -3,15 +3,15 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from marginlens.errors import DataQualityError
-from marginlens.operators.corrections import monthly_summary
+from marginlens.errors import DataQualityError, MissingInputError
 from marginlens.operators.facts import build_facts
 from marginlens.operators.features import with_order_features
-from marginlens.plans.updates import book_returns, merge_into_facts, monthly_table, restate_months
-from marginlens.sources.fact_table import order_table, read_facts, write_facts
+from marginlens.plans.updates import MonthlySummary, book_returns, merge_into_facts
+from marginlens.queries import jobs
+from marginlens.sources.fact_table import consolidate_facts, order_table, read_facts, write_facts
 from marginlens.sources.partitioned import PartitionedTable
 from tests.comparing import as_dicts, assert_same_rows
-from tests.rows import keyed, notices, orders, table
+from tests.rows import export, keyed, notices, orders, table
 
 BOOKED = ({"order_id": "moves", "order_date": "2024-01-05"}, {"order_id": "stays", "order_date": "2024-02-05"})
 UPDATES = (
@@ -55,20 +55,62 @@ def test_a_merge_moves_orders_and_refreshes_the_ones_it_keeps(spark, facts):
     assert_same_rows(read_facts(spark, facts), once)
 
 
-def test_a_merge_that_dies_after_emptying_the_table_can_be_run_again(spark, facts, monkeypatch):
+def test_a_merge_that_dies_after_emptying_a_month_can_be_run_again(spark, facts, monkeypatch):
     write = PartitionedTable._write
 
     def die_halfway(stored, rows, mode):
-        write(stored, rows.limit(0), mode)
+        rows.drop(stored.partition).limit(0).write.mode("overwrite").parquet(f"{facts}/{stored.partition}=2024-01")
+        write(stored, rows.where("order_id = 'new'"), mode)
         raise ConnectionError("cluster lost")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(PartitionedTable, "_write", die_halfway)
         merge_into_facts(orders(spark, *UPDATES), facts)
+    with pytest.raises(MissingInputError, match="half written"):
+        read_facts(spark, facts)
     merge_into_facts(orders(spark, *UPDATES), facts)
     assert stored_state(spark, facts) == MERGED
 
 
+def test_a_merge_rewrites_only_its_months_and_leaves_no_journal(spark, facts, tmp_path):
+    february = set((tmp_path / "facts" / "order_year_month=2024-02").iterdir())
+    merge_into_facts(orders(spark, *UPDATES).selectExpr("*", "'web' AS sales_channel"), facts)
+    assert set((tmp_path / "facts" / "order_year_month=2024-02").iterdir()) == february
+    assert not list((tmp_path / "facts.journal").rglob("*.parquet"))
+    assert keyed(read_facts(spark, facts), "order_id", "sales_channel") == {"moves": "web", "new": "web", "stays": None}
+    merged = as_dicts(read_facts(spark, facts))
+    consolidate_facts(spark, facts)
+    assert_same_rows(spark.read.parquet(facts), merged)
+
+
+def test_every_delivery_survives_the_next_and_repeating_one_changes_nothing(spark, tmp_path):
+    out = str(tmp_path / "out")
+    days = {
+        "first": ([{"order_id": "A", "order_date": "2024-03-01"}, {"order_id": "B", "order_date": "2024-04-01"}], "moves"),
+        "second": ([{"order_id": "B", "order_date": "2024-05-01", "unit_price": 7}], "stays"),
+    }
+    for day, (rows, returned) in days.items():
+        orders(spark, *BOOKED).write.parquet(f"{tmp_path}/{day}/booked_orders.parquet")
+        export(spark, *rows).write.parquet(f"{tmp_path}/{day}/raw_orders.parquet")
+        notices(spark, (1, returned, "2024-06-01")).write.parquet(f"{tmp_path}/{day}/return_notices.parquet")
+
+    def deliver(day):
+        jobs.restate_monthly_summary(spark, f"{tmp_path}/{day}", out)
+        return (
+            keyed(jobs.upsert_fact_table(spark, f"{tmp_path}/{day}", out), "order_id", "net_revenue"),
+            keyed(jobs.apply_return_notices(spark, f"{tmp_path}/{day}", out), "order_id", "returned"),
+            keyed(MonthlySummary(spark, out).totals.read(), "order_year_month", "net_revenue"),
+        )
+
+    deliver("first")
+    for _ in range(2):
+        assert deliver("second") == (
+            {"moves": 100, "stays": 100, "A": 100, "B": 7},
+            {"moves": True, "stays": True},
+            {"2024-01": 100, "2024-02": 100, "2024-03": 100, "2024-04": 0, "2024-05": 7},
+        )
+
+
 def test_notices_book_returns_once_and_rewrite_only_their_months(spark, tmp_path):
     stored = order_table(spark, str(tmp_path / "orders"))
     stored.create(with_order_features(orders(spark, *BOOKED)))
@@ -102,15 +144,13 @@ def test_a_return_booked_on_the_fact_table_moves_the_rate_of_its_product(spark,
 
 
 def test_restating_replaces_the_touched_months_only(spark, tmp_path):
-    stored = monthly_table(spark, str(tmp_path))
-    stored.create(monthly_summary(orders(spark, *BOOKED)))
-    february = set((tmp_path / "order_year_month=2024-02").iterdir())
-    for _ in range(2):
-        restated = restate_months(orders(spark, *BOOKED), orders(spark, *UPDATES), stored.path)
-        nets = keyed(restated, "order_year_month", "net_before", "net_after")
-        assert nets == {"2024-01": (100, 0), "2024-09": (0, 100)}
-        assert keyed(stored.read(), "order_year_month", "orders") == {"2024-01": 0, "2024-02": 1, "2024-09": 2}
-    assert set((tmp_path / "order_year_month=2024-02").iterdir()) == february
+    summary = MonthlySummary(spark, str(tmp_path))
+    summary.create_if_absent(orders(spark, *BOOKED))
+    february = set((tmp_path / "monthly_summary" / "order_year_month=2024-02").iterdir())
+    for expected in ({"2024-01": (100, 0), "2024-09": (0, 100)}, {"2024-09": (100, 100)}):
+        assert keyed(summary.restate(orders(spark, *UPDATES)), "order_year_month", "net_before", "net_after") == expected
+        assert keyed(summary.totals.read(), "order_year_month", "orders") == {"2024-01": 0, "2024-02": 1, "2024-09": 2}
+    assert set((tmp_path / "monthly_summary" / "order_year_month=2024-02").iterdir()) == february
 
 
 def test_an_upsert_treats_null_as_a_key_and_a_partition_like_any_other(spark, tmp_path):
