@@ -9,9 +9,9 @@ from marginlens.functions.calendar import year_month
 from marginlens.functions.money import dollars
 from marginlens.functions.sql import percent, settled
 from marginlens.operators.findings import SHARE_LOSS_FLOOR_PP
-from marginlens.operators.frames import derive
+from marginlens.operators.frames import attach, derive
 from marginlens.operators.ledger import FIGURES, Ledger, figures, roll_up
-from marginlens.operators.metrics import fell_sharply, has_high_returns, month_totals, region_totals
+from marginlens.operators.metrics import category_scorecard, fell_sharply, has_high_returns, month_totals, region_totals
 from marginlens.operators.running import with_row_number, with_totals
 from marginlens.settings import AnalysisSettings
 
@@ -97,6 +97,7 @@ def revenue_by_month(ledger: Ledger, settings: AnalysisSettings = AnalysisSettin
         f"{dollars('greatest(refund_cents, 0)')} AS lost_revenue",
         *figures("return_rate_pct"),
         f"{fell_sharply(settings)} AS is_drop",
+        "mom_net_pct AS mom_pct",
     )
 
 
@@ -105,6 +106,7 @@ def margin_against_returns(ledger: Ledger, settings: AnalysisSettings = Analysis
     company_margin = percent("sum(profit_cents)", "sum(net_cents)")
     categories = with_totals(ledger.totals("category"), ledger.by, company_margin_pct=company_margin).selectExpr(
         *figures(*ledger.by, "category", "net_revenue", "margin_pct", "return_rate_pct", "company_margin_pct"),
+        "orders",
         f"{has_high_returns(settings)} AS over_threshold",
         f"orders < {settings.min_category_volume} AS low_volume",
     )
@@ -115,6 +117,13 @@ def margin_against_returns(ledger: Ledger, settings: AnalysisSettings = Analysis
     return derive(categories.where("category IS NOT NULL"), quadrant=quadrant)
 
 
+def scorecard_with_quadrants(ledger: Ledger, settings: AnalysisSettings = AnalysisSettings()) -> DataFrame:
+    """The category scorecard, with the place that ``margin_against_returns`` gives each category."""
+    keys = [*ledger.by, "category"]
+    placed = margin_against_returns(ledger, settings).select(*keys, "company_margin_pct", "over_threshold", "quadrant")
+    return attach(category_scorecard(ledger, settings), placed, keys)
+
+
 def share_shift(ledger: Ledger) -> DataFrame:
     """Regions ranked by the revenue share they lost from the first half of the year to the second."""
     regions = derive(region_totals(ledger), change=settled("share_change_pp")).where("change IS NOT NULL")

@@ -33,6 +33,12 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def as_measures(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row of ``keys``, ``measure`` and ``amount`` for each of the columns ``measures``; a flag counts as 0 or 1."""
+    pairs = ", ".join(f"'{measure}', double({measure})" for measure in measures)
+    return rows.selectExpr(*keys, f"stack({len(measures)}, {pairs}) AS (measure, amount)")
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row: share out a table that has fewer files than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

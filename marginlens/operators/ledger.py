@@ -59,6 +59,7 @@ FIGURES = {
 CELLS = ("order_month", "customer_region", "category", "customer_segment")
 PRODUCTS = ("product_id", "product_name", "category", "return_reason")
 CUSTOMERS = ("customer_id", "customer_region", "customer_segment")
+SUMMARIES = {"cells": CELLS, "products": PRODUCTS, "customers": CUSTOMERS}
 
 
 def figures(*names: str) -> list[str]:
@@ -72,6 +73,14 @@ def roll_up(entries: DataFrame, *keys: str, **extra: str) -> DataFrame:
     return aggregate(entries, keys, **sums, first_order="min(first_order)", last_order="max(last_order)", **extra)
 
 
+def running_totals(totals: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """Turn totals per ``keys`` and period into totals up to each period, and add the ``next_<period>`` that has any."""
+    in_time = over(keys, period)
+    sums = {name: f"sum({name}) {in_time}" for name in _SUMS}
+    later = {f"next_{period}": f"lead({period}) {in_time}"}
+    return derive(totals, **sums, **later, first_order=f"min(first_order) {in_time}")
+
+
 @dataclass(frozen=True)
 class Ledger:
     """Orders as entries of counts and cents, which can be added up by any of their attributes.

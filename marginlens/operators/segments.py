@@ -27,7 +27,11 @@ def segment_rule(orders: str, recency: str, tenure: str, settings: SegmentSettin
 
 def assign_segments(customers: DataFrame, overall: DataFrame, settings: SegmentSettings) -> DataFrame:
     """Add recency, tenure and segment to per-customer totals, as of the last order in ``overall``."""
-    dated = attach(customers, overall.selectExpr("max(last_order) AS snapshot"))
+    return with_segment(attach(customers, overall.selectExpr("max(last_order) AS snapshot")), settings)
+
+
+def with_segment(dated: DataFrame, settings: SegmentSettings) -> DataFrame:
+    """Add recency, tenure and segment to per-customer totals, as of each row's ``snapshot`` date."""
     aged = derive(dated, recency_days="datediff(snapshot, last_order)", tenure_days="datediff(snapshot, first_order)")
     return derive(aged, customer_segment=segment_rule("orders", "recency_days", "tenure_days", settings))
 

@@ -1,14 +1,16 @@
 """The analysis stage: from stored orders to KPIs, scorecards, ranked findings and the memo."""
 
+import hashlib
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marginlens.operators import metrics
-from marginlens.operators.insights import top_insights
-from marginlens.operators.ledger import CELLS, Ledger
+from marginlens.operators.findings import monthly_drops
+from marginlens.operators.ledger import CELLS, SUMMARIES, Ledger
 from marginlens.operators.segments import segment_mix
 from marginlens.operators.views import View, cut_by_saved_views
 from marginlens.operators.wording import explained_insights
@@ -18,11 +20,12 @@ from marginlens.session import concurrently
 from marginlens.settings import Settings
 from marginlens.sources import files
 from marginlens.sources.fact_table import read_cleaning_report
+from marginlens.sources.scratch import in_one_partition_if_small
 from marginlens.sources.tables import store
 
 log = logging.getLogger(__name__)
 
-ANALYSIS_TABLES = ("insights", "kpis", "monthly", "categories", "regions", "return_drivers", "segments")
+ANALYSIS_TABLES = ("insights", "kpis", "monthly", "drops", "categories", "regions", "return_drivers", "segments")
 
 
 @dataclass(frozen=True)
@@ -39,12 +42,16 @@ class Analysis:
 
     @property
     def kpis(self) -> DataFrame:
-        return metrics.kpis(self.ledger)
+        return metrics.kpis(self.ledger).where("orders > 0")
 
     @property
     def monthly(self) -> DataFrame:
         return metrics.monthly_scorecard(self.ledger)
 
+    @property
+    def drops(self) -> DataFrame:
+        return monthly_drops(self.ledger, self.settings.analysis)
+
     @property
     def categories(self) -> DataFrame:
         return metrics.category_scorecard(self.ledger, self.settings.analysis)
@@ -62,7 +69,7 @@ class Analysis:
         return segment_mix(self.ledger, self.settings.segmentation)
 
     def write(self, layout: Layout) -> dict[str, DataFrame]:
-        """Write or replace all tables, and return them as stored, by name.
+        """Write or replace all tables, and return them as stored, by name. Without orders, all are empty.
 
         A note beside them records the settings and, if it is readable, the run's cleaning report.
         """
@@ -78,27 +85,44 @@ class Analysis:
         return tables
 
 
-def checked_ledger(orders: DataFrame) -> Ledger:
-    """The ledger of typed orders or of a fact table, refusing one without rows or required columns."""
+def checked_ledger(orders: DataFrame, view: View = View()) -> Ledger:
+    """The ledger of typed orders or of a fact table, within a view. It must have rows and the required columns."""
     required = ANALYSIS_COLUMNS if "gross_revenue" in orders.columns else ORDER_COLUMNS
-    return Ledger.of(require_table(orders, required, "the order table"))
+    ledger = Ledger.of(require_table(orders, required, "the order table"))
+    if view != View():
+        ledger = view.cut(ledger)
+        require_table(ledger.entries, (), str(view))
+    return ledger
 
 
 def analyze(
-    orders: DataFrame, settings: Settings = Settings(), remedies: DataFrame | None = None, view: View | None = None
+    orders: DataFrame, settings: Settings = Settings(), remedies: DataFrame | None = None, view: View = View()
 ) -> Analysis:
     """Analyse all orders, or those in one ``view``. A view without orders is refused."""
-    ledger = checked_ledger(orders)
-    if view is not None:
-        ledger = view.cut(ledger)
-        require_table(ledger.entries, (), str(view))
-    return Analysis(ledger.summarised(), settings, remedies)
+    return Analysis(checked_ledger(orders, view).summarised(), settings, remedies)
+
+
+def stored_summaries(facts: DataFrame, layout: Layout, view: View = View(), reuse: bool = False) -> Ledger:
+    """The ledger of a stored fact table, with its summaries stored beside the analysis.
+
+    With ``reuse``, the orders are not read if those summaries were made from the same files and view.
+    """
+    spark, marker = facts.sparkSession, layout.summary("source")
+    source = hashlib.sha256(repr((sorted(facts.inputFiles()), view)).encode()).hexdigest()
+    ledger = checked_ledger(facts, view)
+    totals = {layout.summary(name): ledger.totals(*keys) for name, keys in SUMMARIES.items()}
+    if not (reuse and files.exists(spark, marker) and files.read_text(spark, marker) == source):
+        files.write_text(spark, marker, "")
+        concurrently(spark, *(partial(store, rows, path) for path, rows in totals.items()))
+        files.write_text(spark, marker, source)
+    stored = (spark.read.schema(rows.schema).parquet(path) for path, rows in totals.items())
+    return replace(ledger, summaries=tuple(map(in_one_partition_if_small, stored)))
 
 
-def rank_saved_views(orders: DataFrame, saved: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The ranked findings of every saved view, all in one pass. Views without orders are logged."""
-    ledger = cut_by_saved_views(checked_ledger(orders), saved).summarised([CELLS])
+def saved_view_ledger(orders: DataFrame, saved: DataFrame, more: Sequence[tuple[str, ...]] = ()) -> Ledger:
+    """A slice for every saved view, summarised by cell and any ``more`` groupings. Views without orders are logged."""
+    ledger = cut_by_saved_views(checked_ledger(orders), saved).summarised([CELLS, *more])
     empty = saved.select("filter_id").subtract(ledger.having().select("filter_id"))
     for view in empty.toLocalIterator():
         log.warning("Saved view %s has no orders", view.filter_id)
-    return top_insights(ledger, settings).drop("details")
+    return ledger

@@ -1,17 +1,17 @@
 """The chart stage: one small stored table for each of the five decision charts."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginlens.errors import MarginLensError
 from marginlens.operators import dashboard
-from marginlens.operators.frames import stack
-from marginlens.operators.ledger import CELLS, Ledger
-from marginlens.operators.metrics import LISTING
+from marginlens.operators.frames import as_measures, stack
+from marginlens.operators.ledger import Ledger
 from marginlens.operators.pareto import costliest_products
 from marginlens.operators.segments import segment_mix
 from marginlens.plans.layout import Layout
@@ -25,11 +25,12 @@ PARETO_BARS = 12
 
 
 class Chart(NamedTuple):
-    """A chart's table, the column that labels its points, and the columns that it plots."""
+    """A chart's table, the column that labels its points, the columns that it plots, and those shown on hover."""
 
     table: Callable[[Ledger, Settings], DataFrame]
     label: str
     measures: tuple[str, ...]
+    on_hover: tuple[str, ...] = ()
 
 
 CHARTS = {
@@ -37,21 +38,25 @@ CHARTS = {
         lambda ledger, settings: dashboard.revenue_by_month(ledger, settings.analysis),
         "order_year_month",
         ("net_revenue", "lost_revenue", "return_rate_pct", "is_drop"),
+        ("mom_pct",),
     ),
     "02_category_margin_vs_returns": Chart(
         lambda ledger, settings: dashboard.margin_against_returns(ledger, settings.analysis),
         "category",
         ("return_rate_pct", "margin_pct", "net_revenue", "company_margin_pct"),
+        ("orders",),
     ),
     "03_return_pareto": Chart(
         lambda ledger, settings: costliest_products(ledger, PARETO_BARS, settings.analysis),
         "product_id",
         ("returns_cost", "cumulative_share_pct", "on_watchlist"),
+        ("cost_rank", "orders", "share_pct"),
     ),
     "04_regional_share_shift": Chart(
         lambda ledger, _: dashboard.share_shift(ledger),
         "customer_region",
         ("share_h1_pct", "share_h2_pct", "share_change_pp", "alert"),
+        ("decline_rank",),
     ),
     "05_customer_segments": Chart(
         lambda ledger, settings: segment_mix(ledger, settings.segmentation),
@@ -64,31 +69,38 @@ CHARTS = {
 def write_charts(
     ledger: Ledger, layout: Layout, settings: Settings = Settings(), charts: Mapping[str, Chart] = CHARTS
 ) -> dict[str, DataFrame]:
-    """Write or replace each chart's table and return those written. Fails only if all charts do."""
-    ledger = ledger.summarised([CELLS, LISTING])
+    """Write or replace each chart's table from a summarised ledger, and return those written.
+
+    The table of a chart that fails is replaced by a single ``error``, so that no figure of an earlier
+    run stands beside this run's. The stage fails only if all charts do.
+    """
+    spark = ledger.entries.sparkSession
 
     def attempt(name: str) -> DataFrame | None:
         try:
             return store(charts[name].table(ledger, settings), layout.chart_table(name))
-        except Exception:
+        except Exception as error:
             log.exception("Chart %s failed; going on with the others", name)
+            store(spark.range(1).select(F.lit(str(error)).alias("error")), layout.chart_table(name))
             return None
 
-    tables = concurrently(ledger.entries.sparkSession, *(partial(attempt, name) for name in charts))
+    tables = concurrently(spark, *(partial(attempt, name) for name in charts))
     written = {name: table for name, table in zip(charts, tables) if table is not None}
     if not written:
         raise MarginLensError("every chart failed; see the log for the causes")
     return written
 
 
-def chart_points(tables: Mapping[str, DataFrame], charts: Mapping[str, Chart] = CHARTS) -> DataFrame:
-    """All plotted values as ``(chart, label, measure, amount)``; a flag counts as 0 or 1."""
+def chart_points(tables: Mapping[str, DataFrame], by: Sequence[str] = (), with_hover: bool = False) -> DataFrame:
+    """The values that the charts show, per slice, as ``(chart, label, measure, amount)``."""
 
     def points(name: str) -> DataFrame:
-        _, label, measures = charts[name]
-        pairs = ", ".join(f"'{measure}', double({measure})" for measure in measures)
-        return tables[name].selectExpr(
-            f"'{name}' AS chart", f"{label} AS label", f"stack({len(measures)}, {pairs}) AS (measure, amount)"
-        )
+        chart, table = CHARTS[name], tables[name]
+        keys = [*by, f"'{name}' AS chart", f"{chart.label} AS label"]
+        if not (with_hover and chart.on_hover):
+            return as_measures(table, keys, chart.measures)
+        # The trend shows its change only at the months that it marks.
+        hovered = table.where("is_drop") if "is_drop" in table.columns else table
+        return stack([as_measures(table, keys, chart.measures), as_measures(hovered, keys, chart.on_hover)])
 
     return stack(map(points, tables))

@@ -4,9 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from marginlens.operators.coercion import type_orders
+from marginlens.functions.money import dollars, to_cents
+from marginlens.operators.coercion import UNREADABLE, type_orders, with_unreadable_counts
 from marginlens.operators.deliveries import delivered_records, parse_deliveries
-from marginlens.schema import ORDER_COLUMNS
+from marginlens.operators.frames import aggregate, attach, derive
+from marginlens.operators.lookup import lookup
+from marginlens.operators.running import with_row_number
+from marginlens.operators.screening import with_reject_reason
+from marginlens.plans.layout import Layout
+from marginlens.plans.process import process_export
+from marginlens.schema import LOADER_COLUMNS, ORDER_COLUMNS
+from marginlens.settings import Settings
+from marginlens.sources.scratch import checkpointed, staged
 from marginlens.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -31,3 +40,44 @@ def load_deliveries(files: DataFrame, path: str) -> DataFrame:
     if count:
         log.warning("%d loaded files have extra columns, such as %s; those are not loaded", count, example)
     return orders.selectExpr("file_id", "record_no", *ORDER_COLUMNS)
+
+
+def process_deliveries(files: DataFrame, layout: Layout, settings: Settings = Settings()) -> DataFrame:
+    """Process the records of all acceptable files together into a fact table; returns an account of each file.
+
+    Of repeated orders, the one that arrived first stays. A refused file is logged and has only its ``status``.
+    """
+    parsed = parse_deliveries(files).select("file_id", "file_name", "received_at", "status", "header", "records")
+    records = staged(delivered_records(parsed))
+    verdicts = checkpointed(records.where("coalesce(record_no, 1) = 1").drop("record_no", *ORDER_COLUMNS))
+    for refused in verdicts.where("status != 'ok'").toLocalIterator():
+        log.warning("Refused file %s (%s): %s", refused.file_id, refused.file_name, refused.status)
+
+    arrivals = checkpointed(with_row_number(verdicts, ["received_at", "file_id"], "arrival").select("file_id", "arrival"))
+    accepted = records.where("status = 'ok'")
+    ordered = derive(lookup(accepted, arrivals, "file_id", spread_by="record_no"), line_no="(arrival << 32) + record_no")
+    facts = process_export(ordered.select(*ORDER_COLUMNS, *LOADER_COLUMNS), layout, settings)
+
+    received = aggregate(
+        with_reject_reason(type_orders(with_unreadable_counts(accepted)), settings.cleaning),
+        ["file_id"],
+        rows_in="count(*)",
+        rows_dropped_unrecoverable="count_if(_rejected = 'unrecoverable')",
+        rows_dropped_bad_dates="count_if(_rejected = 'bad_date')",
+        usable="count_if(_rejected IS NULL)",
+        **{name: f"sum({name})" for name in UNREADABLE.values()},
+    )
+    outcomes = {"kept": "count(*)", "imputed": "count_if(unit_price_imputed)", "cents": f"sum({to_cents('net_revenue')})"}
+    accounts = attach(received, aggregate(facts, ["file_id"], **outcomes), ["file_id"]).fillna(0)
+    return attach(verdicts, accounts, ["file_id"]).selectExpr(
+        "file_id",
+        "status",
+        "rows_in",
+        "rows_dropped_unrecoverable",
+        "rows_dropped_bad_dates",
+        "usable - kept AS duplicates_removed",
+        "imputed AS prices_imputed",
+        "kept AS rows_out",
+        *UNREADABLE.values(),
+        f"{dollars('cents')} AS net_revenue",
+    )

@@ -28,5 +28,8 @@ class Layout:
     def analysis_table(self, name: str) -> str:
         return f"{self.root}/analysis/{name}"
 
+    def summary(self, name: str) -> str:
+        return f"{self.root}/analysis/summaries/{name}"
+
     def chart_table(self, name: str) -> str:
         return f"{self.root}/charts/{name}"

@@ -1,4 +1,4 @@
-"""The one-page memo for leadership, in Markdown."""
+"""The memo for leadership, in Markdown."""
 
 from collections.abc import Iterable, Mapping
 from functools import partial
@@ -23,9 +23,6 @@ from marginlens.settings import AnalysisSettings
 from marginlens.sources import files
 from marginlens.sources.fact_table import read_cleaning_report
 
-# A page has room for this many categories and regions; the stored tables hold them all.
-TABLE_ROWS = 12
-
 _WATCHLIST_COLUMNS = {
     "Rank": "driver_rank",
     "Product": "product_id",
@@ -71,7 +68,7 @@ def write_memo(
 def memo_sections(
     tables: Mapping[str, DataFrame], settings: AnalysisSettings, cleaning: Mapping[str, int] | None
 ) -> dict[str, str]:
-    """Markdown by heading. Spark picks and formats the few rows of each table; only those are fetched."""
+    """Markdown by heading. Spark formats the rows, one per finding, category, region or segment."""
     warning = f"if(return_rate_pct / 100 >= {settings.high_return_threshold}D, ' ⚠', '')"
     category_columns = {
         "Category": "category",
@@ -87,10 +84,10 @@ def memo_sections(
         lambda: sorted(tables["insights"].collect(), key=lambda row: row.insight_rank),
         partial(_at_a_glance, tables["kpis"]),
         lambda: sorted(tables["return_drivers"].selectExpr(*_WATCHLIST_COLUMNS.values()).collect()),
-        partial(_largest, tables["categories"], category_columns),
-        partial(_largest, tables["regions"], _REGION_COLUMNS),
+        partial(_largest_first, tables["categories"], category_columns),
+        partial(_largest_first, tables["regions"], _REGION_COLUMNS),
         partial(_fading_region, tables["regions"]),
-        partial(_largest, tables["segments"], _SEGMENT_COLUMNS),
+        partial(_largest_first, tables["segments"], _SEGMENT_COLUMNS),
     )
     nothing = "No finding reached its threshold in this period."
     return {
@@ -115,11 +112,9 @@ def _table(headings: Iterable[str], rows: Iterable[Iterable[object]]) -> str:
     return "\n".join(f"| {' | '.join(map(_inline, line))} |" for line in lines)
 
 
-def _largest(scorecard: DataFrame, columns: Mapping[str, str]) -> str:
-    shown = scorecard.orderBy(F.desc("net_revenue"), scorecard.columns[0]).limit(TABLE_ROWS)
-    rows = shown.selectExpr(*columns.values()).collect()
-    others = scorecard.count() - TABLE_ROWS if len(rows) == TABLE_ROWS else 0
-    return _table(columns, rows) + (f"\n\nThe stored table lists {others:,} more, all smaller." if others else "")
+def _largest_first(scorecard: DataFrame, columns: Mapping[str, str]) -> str:
+    ordered = scorecard.orderBy(F.desc("net_revenue"), scorecard.columns[0])
+    return _table(columns, ordered.selectExpr(*columns.values()).collect())
 
 
 def _at_a_glance(kpis: DataFrame) -> str:

@@ -1,14 +1,16 @@
 """The processing stage: from a raw export to the stored fact table and its cleaning report."""
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from marginlens.functions.sql import percent
 from marginlens.operators.cleaning import Cleaning
-from marginlens.operators.coercion import type_orders
+from marginlens.operators.coercion import type_orders, with_unreadable_counts
 from marginlens.operators.facts import build_facts
-from marginlens.operators.ledger import FIGURES, Ledger, figures
-from marginlens.operators.quality import assert_quality, list_warnings
+from marginlens.operators.quality import ODDITIES, assert_quality
 from marginlens.plans.layout import Layout
 from marginlens.session import concurrently
 from marginlens.settings import Settings
@@ -16,37 +18,49 @@ from marginlens.sources.fact_table import read_facts, write_cleaning_report, wri
 
 log = logging.getLogger(__name__)
 
+# The few totals by which a run is recognised in the log.
+_HEADLINE = {
+    "orders": "count(*)",
+    **{name: f"round(sum({name}), 2)" for name in ("gross_revenue", "net_revenue", "net_profit")},
+    "revenue_lost_to_returns": "round(sum(revenue_lost_to_returns), 2)",
+    "margin_pct": percent("sum(net_profit)", "sum(net_revenue)"),
+    "return_rate_pct": percent("count_if(returned)", "count(*)"),
+}
+
 
 def process_export(export: DataFrame, layout: Layout, settings: Settings = Settings()) -> DataFrame:
     """Clean, enrich and store an export; returns the stored table. A failed gate writes nothing."""
     spark = export.sparkSession
-    cleaning = Cleaning(type_orders(export), settings.cleaning)
+    cleaning = Cleaning(type_orders(with_unreadable_counts(export)), settings.cleaning)
     orders = cleaning.orders
+    # Where repeats are to be dropped, cleaning has just grouped by id, so the gate need not do so again.
+    row_checks = replace(settings.cleaning, drop_duplicate_keys=False)
     _, counters, facts = concurrently(
         spark,
-        lambda: assert_quality(orders, settings.cleaning),
-        cleaning.counters,
+        lambda: assert_quality(orders, row_checks),
+        lambda: _audit(cleaning),
         lambda: build_facts(orders, settings.segmentation),
     )
+    written = Observation()
+    watched = _HEADLINE | {name: f"count_if({condition})" for name, condition in ODDITIES.items()}
     # Blanked first, so that a stop cannot leave an earlier run's report beside this run's table.
     write_cleaning_report(spark, {}, layout.cleaning_report)
-    write_facts(facts, layout.fact_table)
+    write_facts(facts.observe(written, *(F.expr(sql).alias(name) for name, sql in watched.items())), layout.fact_table)
     write_cleaning_report(spark, counters, layout.cleaning_report)
-    stored = read_facts(spark, layout.fact_table)
-    totals, oddities = concurrently(
-        spark, headline_totals(stored).first, list_warnings(stored).groupBy("warning").count().collect
-    )
+
+    totals = written.get
+    for oddity in ODDITIES:
+        if count := totals.pop(oddity):
+            log.warning("%d orders were kept despite %s", count, oddity)
+    log.info("Stored %s: %s", layout.fact_table, totals)
+    return read_facts(spark, layout.fact_table)
+
+
+def _audit(cleaning: Cleaning) -> dict[str, int]:
+    """Log what cleaning did and what it could not read, and return the counters of its report."""
+    counters = cleaning.counters()
     log.info("Cleaning: %s", counters)
-    for oddity, count in oddities:
-        log.warning("%d orders were kept despite %s", count, oddity)
-    log.info("Stored %s: %s", layout.fact_table, totals.asDict())
-    return stored
-
-
-def headline_totals(facts: DataFrame) -> DataFrame:
-    """The few totals by which a run is recognised."""
-    return Ledger.of(facts).totals().selectExpr(
-        *figures("orders", "gross_revenue", "net_revenue", "net_profit"),
-        f"{FIGURES['refunded']} AS revenue_lost_to_returns",
-        *figures("returns_cost", "margin_pct", "return_rate_pct"),
-    )
+    for column, count in cleaning.unreadable().items():
+        if count:
+            log.warning("%d values of %s are unreadable", count, column)
+    return counters

@@ -11,65 +11,76 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.errors import MarginLensError, SettingsError
-from marginlens.operators.ledger import Ledger
-from marginlens.plans.analyze import ANALYSIS_TABLES, Analysis
-from marginlens.plans.charts import write_charts
+from marginlens.operators.views import View
+from marginlens.plans.analyze import ANALYSIS_TABLES, Analysis, stored_summaries
+from marginlens.plans.charts import CHARTS, write_charts
 from marginlens.plans.layout import Layout
 from marginlens.plans.memo import write_memo
 from marginlens.plans.process import process_export
 from marginlens.settings import Settings
 from marginlens.sources import files
-from marginlens.sources.exports import is_csv, read_export, warn_of_open_quotes
+from marginlens.sources.exports import read_export
 from marginlens.sources.fact_table import read_facts
+from marginlens.sources.scratch import releasing_staged
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Run:
-    """The paths and settings of a run. ``remedies`` is a Parquet table of actions per return reason."""
+    """The paths and settings of a run.
+
+    ``remedies`` is a Parquet table of actions per return reason. ``view`` limits the analysis and the charts.
+    """
 
     layout: Layout
     export: str | None = None
     remedies: str | None = None
     settings: Settings = Settings()
-    quoted_line_breaks: bool = True
+    view: View = View()
+
+
+class Outcome(NamedTuple):
+    """The files that prove that a stage finished, and its status."""
+
+    outputs: list[str]
+    status: str = "done"
 
 
 class Stage(NamedTuple):
-    """``read`` returns a stage's checked input; ``write`` returns the files that prove it finished."""
+    """``read`` returns a stage's checked input, and ``write`` does its work."""
 
     read: Callable[[SparkSession, Run], DataFrame]
-    write: Callable[[DataFrame, Run], list[str]]
+    write: Callable[[DataFrame, Run], Outcome]
 
 
 def _export(spark: SparkSession, run: Run) -> DataFrame:
     if run.export is None:
         raise SettingsError("the 'process' stage needs the path of an order export")
-    return read_export(spark, run.export, run.quoted_line_breaks, read_once=True)
+    return read_export(spark, run.export)
 
 
 def _facts(spark: SparkSession, run: Run) -> DataFrame:
     return read_facts(spark, run.layout.fact_table)
 
 
-def _process(export: DataFrame, run: Run) -> list[str]:
-    if is_csv(run.export) and run.quoted_line_breaks:
-        warn_of_open_quotes(export.sparkSession, run.export)
+def _process(export: DataFrame, run: Run) -> Outcome:
     process_export(export, run.layout, run.settings)
-    return [f"{run.layout.fact_table}/_SUCCESS", run.layout.cleaning_report]
+    return Outcome([f"{run.layout.fact_table}/_SUCCESS", run.layout.cleaning_report])
 
 
-def _analyze(facts: DataFrame, run: Run) -> list[str]:
+def _analyze(facts: DataFrame, run: Run) -> Outcome:
     remedies = facts.sparkSession.read.parquet(run.remedies) if run.remedies else None
-    stored = Analysis(Ledger.of(facts).summarised(), run.settings, remedies).write(run.layout)
+    stored = Analysis(stored_summaries(facts, run.layout, run.view), run.settings, remedies).write(run.layout)
     write_memo(stored, run.layout, run.settings.analysis)
-    return [*(f"{run.layout.analysis_table(name)}/_SUCCESS" for name in ANALYSIS_TABLES), run.layout.memo]
+    return Outcome([*(f"{run.layout.analysis_table(name)}/_SUCCESS" for name in ANALYSIS_TABLES), run.layout.memo])
 
 
-def _charts(facts: DataFrame, run: Run) -> list[str]:
-    written = write_charts(Ledger.of(facts), run.layout, run.settings)
-    return [f"{run.layout.chart_table(name)}/_SUCCESS" for name in written]
+def _charts(facts: DataFrame, run: Run) -> Outcome:
+    written = write_charts(stored_summaries(facts, run.layout, run.view, reuse=True), run.layout, run.settings)
+    failed = ", ".join(name for name in CHARTS if name not in written)
+    outputs = [f"{run.layout.chart_table(name)}/_SUCCESS" for name in written]
+    return Outcome(outputs, f"done, but failed: {failed}" if failed else "done")
 
 
 STAGES = {"process": Stage(_export, _process), "analyze": Stage(_facts, _analyze), "charts": Stage(_facts, _charts)}
@@ -91,13 +102,16 @@ def run_stages(spark: SparkSession, run: Run, stages: Iterable[str] = STAGES, dr
     selected = select_stages(stages)
     if dry_run:
         return {name: _readiness(spark, run, name, selected) for name in selected}
-    for name in selected:
-        log.info("Starting stage %s", name)
-        outputs = STAGES[name].write(STAGES[name].read(spark, run), run)
-        lost = [path for path in outputs if not files.exists(spark, path)]
-        if lost:
-            raise MarginLensError(f"stage '{name}' ended without writing {', '.join(lost)}")
-    return dict.fromkeys(selected, "done")
+    return {name: _run_stage(spark, run, name) for name in selected}
+
+
+def _run_stage(spark: SparkSession, run: Run, name: str) -> str:
+    log.info("Starting stage %s", name)
+    with releasing_staged(spark):
+        outcome = STAGES[name].write(STAGES[name].read(spark, run), run)
+    if lost := [path for path in outcome.outputs if not files.exists(spark, path)]:
+        raise MarginLensError(f"stage '{name}' ended without writing {', '.join(lost)}")
+    return outcome.status
 
 
 def _readiness(spark: SparkSession, run: Run, name: str, selected: list[str]) -> str:

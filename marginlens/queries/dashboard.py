@@ -26,12 +26,12 @@ def product_scorecard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net revenue beside the revenue lost to returns, with the sharp declines marked."""
-    return dashboard.revenue_by_month(booked_ledger(spark, data_dir))
+    return dashboard.revenue_by_month(booked_ledger(spark, data_dir)).drop("mom_pct")
 
 
 def category_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories placed by return rate and margin, to find those that bleed."""
-    return dashboard.margin_against_returns(booked_ledger(spark, data_dir))
+    return dashboard.margin_against_returns(booked_ledger(spark, data_dir)).drop("orders")
 
 
 def regional_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +82,14 @@ def saved_filter_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.watchlist(_saved_views(spark, data_dir))
 
 
+def saved_filter_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category scorecard of each saved view, with each category's quadrant against the view's own margin."""
+    ledger = _saved_views(spark, data_dir).summarised([("category", "return_reason")])
+    return dashboard.scorecard_with_quadrants(ledger).select(
+        *("filter_id", "category", "orders", "net_revenue", "net_revenue_share_pct", "margin_pct", "return_rate_pct"),
+        *("returns_cost", "top_return_reason", "low_volume", "company_margin_pct", "over_threshold", "quadrant"),
+    )
+
+
 def _saved_views(spark: SparkSession, data_dir: str) -> Ledger:
     return views.cut_by_saved_views(booked_ledger(spark, data_dir), read_table(spark, data_dir, "saved_filters"))

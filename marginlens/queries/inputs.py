@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators.ledger import Ledger
 from marginlens.schema import check_export
+from marginlens.sources import files
 from marginlens.sources.scratch import scratch_folder
-from marginlens.sources.tables import read_table
+from marginlens.sources.tables import read_table, table_path
 
 
 def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,17 @@ def booked_ledger(spark: SparkSession, data_dir: str) -> Ledger:
     return Ledger.of(booked_orders(spark, data_dir))
 
 
+def remedies_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Where the remedies for return reasons lie, if the shop has any."""
+    path = table_path(data_dir, "reason_actions")
+    return path if files.exists(spark, path) else None
+
+
+def remedies(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The remedies for return reasons, if the shop has any."""
+    return read_table(spark, data_dir, "reason_actions") if remedies_path(spark, data_dir) else None
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The caller's folder, or else a new shared one that lasts as long as the application."""
     return out_dir or scratch_folder(spark)

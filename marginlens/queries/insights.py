@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import findings, insights, wording
+from marginlens.operators import backfill, findings, insights, wording
 from marginlens.operators.ledger import CELLS, CUSTOMERS
-from marginlens.plans.analyze import rank_saved_views
-from marginlens.queries.inputs import booked_ledger, booked_orders
+from marginlens.plans.analyze import saved_view_ledger
+from marginlens.queries.inputs import booked_ledger, booked_orders, remedies
 from marginlens.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def discount_insight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_insight(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers have gone quiet, what they were worth and what they bought."""
-    ledger = booked_ledger(spark, data_dir)
+    ledger = booked_ledger(spark, data_dir).summarised([("customer_id", "category")])
     return findings.with_favourite_category(findings.churn(ledger), ledger)
 
 
@@ -51,15 +51,31 @@ def insight_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def insight_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked findings as leadership reads them: a headline and the dollars at risk."""
     ranked = insights.top_insights(booked_ledger(spark, data_dir).summarised([CELLS]))
-    return wording.with_texts(ranked).select("insight_rank", "insight_key", "title", "impact_text")
+    return wording.with_headlines(ranked).select("insight_rank", "insight_key", "title", "impact_text")
 
 
 def insight_evidence_and_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ranked finding with its one-line summary, evidence sentences, action, owner and horizon."""
     ledger = booked_ledger(spark, data_dir).summarised([CELLS, CUSTOMERS])
-    return wording.explained_insights(ledger, remedies=read_table(spark, data_dir, "reason_actions"))
+    return wording.explained_insights(ledger, remedies=remedies(spark, data_dir))
 
 
 def analyze_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of each saved dashboard view, found and ranked anew within it."""
-    return rank_saved_views(booked_orders(spark, data_dir), read_table(spark, data_dir, "saved_filters"))
+    ledger = saved_view_ledger(booked_orders(spark, data_dir), read_table(spark, data_dir, "saved_filters"))
+    return insights.top_insights(ledger).drop("details")
+
+
+def saved_filter_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action list of each saved view: a row for each ranked finding and figure that its evidence cites."""
+    saved = read_table(spark, data_dir, "saved_filters")
+    ledger = saved_view_ledger(booked_orders(spark, data_dir), saved, [("customer_id", "category")])
+    return wording.cited_figures(ledger, remedies=remedies(spark, data_dir)).select(
+        *("filter_id", "insight_rank", "insight_key", "title", "impact_text", "owner", "horizon"),
+        *("figure", "amount", "detail", "remedy", "evidence", "summary", "action"),
+    )
+
+
+def backfill_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked findings as they stood at every month end: which appeared, stayed, were outranked or cleared."""
+    return backfill.ranking_history(booked_ledger(spark, data_dir))

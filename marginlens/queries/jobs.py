@@ -1,46 +1,99 @@
 """The batch jobs, run over the shop's tables. Each returns what it stored."""
 
+import logging
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from marginlens.operators.cleaning import Cleaning, rule_columns
-from marginlens.operators.corrections import monthly_summary
 from marginlens.operators.facts import build_facts
 from marginlens.operators.features import with_order_features
+from marginlens.operators.frames import as_measures, stack
+from marginlens.operators.ledger import CELLS, Ledger
 from marginlens.operators.lookup import lookup
+from marginlens.operators.metrics import LISTING
+from marginlens.operators.views import View
 from marginlens.plans import updates
-from marginlens.plans.analyze import analyze, checked_ledger
+from marginlens.plans.analyze import Analysis, analyze, checked_ledger, saved_view_ledger
 from marginlens.plans.charts import chart_points, write_charts
+from marginlens.plans.deliveries import process_deliveries
 from marginlens.plans.layout import Layout
 from marginlens.plans.memo import write_memo
 from marginlens.plans.stages import Run, run_stages
 from marginlens.queries.cleaning import typed_orders
-from marginlens.queries.inputs import booked_orders, output_folder
+from marginlens.queries.inputs import booked_orders, output_folder, remedies, remedies_path
 from marginlens.schema import ANALYSIS_COLUMNS, ORDER_COLUMNS
 from marginlens.session import concurrently
 from marginlens.settings import Settings
 from marginlens.sources.fact_table import order_table, read_cleaning_report, read_facts, write_facts
 from marginlens.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 _RANKING = ("insight_rank", "insight_key", "kind", "impact_usd", "promoted")
 
+# For each table of an analysis: the query that returns the like for all orders, and what labels a row.
+_SECTIONS = {
+    "kpis": ("company_kpis", "'all'"),
+    "monthly": ("monthly_trend", "order_year_month"),
+    "drops": ("seasonal_drops", "order_year_month"),
+    "categories": ("category_performance", "category"),
+    "regions": ("regional_performance", "customer_region"),
+    "return_drivers": ("top_return_drivers", "driver_rank || ':' || product_id"),
+    "segments": ("segment_summary", "customer_segment"),
+    "insights": ("analyze_orders", "insight_key"),
+}
+
 
 def _layout(spark: SparkSession, out_dir: str | None) -> Layout:
     return Layout(output_folder(spark, out_dir))
 
 
+def _store_facts_if_absent(spark: SparkSession, data_dir: str, path: str) -> None:
+    if not order_table(spark, path).exists():
+        write_facts(build_facts(booked_orders(spark, data_dir)), path)
+
+
 def analyze_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Store the KPIs, scorecards and findings of the booked orders; returns the five that risk most."""
-    stored = analyze(booked_orders(spark, data_dir), settings).write(_layout(spark, out_dir))
+    stored = analyze(booked_orders(spark, data_dir), settings, remedies(spark, data_dir)).write(_layout(spark, out_dir))
     return stored["insights"].selectExpr(*_RANKING, "owner", "horizon", "impact_definition")
 
 
+def analyze_adhoc_view(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date | None = date(2024, 10, 15),
+    end: date | None = date(2025, 9, 14),
+    regions: Sequence[str] = ("Highmoor", "Saltcoast", "Midvale"),
+    categories: Sequence[str] = ("Footwear", "Knitwear", "Cookware", "Audio & Video"),
+) -> DataFrame:
+    """Store the whole analysis of a slice of the stored fact table; returns every figure in it."""
+    layout, view = _layout(spark, out_dir), View(start, end, regions, categories)
+    _store_facts_if_absent(spark, data_dir, layout.fact_table)
+    ledger = view.cut(Ledger.of(read_facts(spark, layout.fact_table))).summarised()
+    if ledger.having().isEmpty():
+        log.warning("%s has no orders", view)
+    tables = Analysis(ledger, remedies=remedies(spark, data_dir)).write(layout)
+
+    def figures(name: str) -> DataFrame:
+        section, label = _SECTIONS[name]
+        numbers = [field.name for field in tables[name].schema if isinstance(field.dataType, NumericType | BooleanType)]
+        return as_measures(tables[name], [f"'{section}' AS section", f"{label} AS label"], numbers)
+
+    return stack(map(figures, _SECTIONS))
+
+
 def executive_memo(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the one-page memo for leadership; returns its sections as Markdown."""
+    """Write the memo for leadership; returns its sections as Markdown."""
     layout = _layout(spark, out_dir)
-    analysis = analyze(booked_orders(spark, data_dir), remedies=read_table(spark, data_dir, "reason_actions"))
+    analysis = analyze(booked_orders(spark, data_dir), remedies=remedies(spark, data_dir))
     sections = write_memo(analysis.write(layout), layout)
     rows = [(number, *section) for number, section in enumerate(sections.items(), 1)]
     return spark.createDataFrame(rows, "section_no int, heading string, markdown string")
@@ -48,7 +101,21 @@ def executive_memo(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def export_chart_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the tables of the five decision charts; returns every value that they plot."""
-    return chart_points(write_charts(checked_ledger(booked_orders(spark, data_dir)), _layout(spark, out_dir)))
+    ledger = checked_ledger(booked_orders(spark, data_dir)).summarised([CELLS, LISTING])
+    return chart_points(write_charts(ledger, _layout(spark, out_dir)))
+
+
+def refresh_dashboard_charts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the five chart tables with a slice for every saved view; returns every value that they show."""
+    saved = read_table(spark, data_dir, "saved_filters")
+    ledger = saved_view_ledger(booked_orders(spark, data_dir), saved, [LISTING])
+    layout = Layout(f"{output_folder(spark, out_dir)}/dashboard")
+    return chart_points(write_charts(ledger, layout), ledger.by, with_hover=True)
+
+
+def process_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the branch shops' CSV files into a stored fact table; returns what became of each file's records."""
+    return process_deliveries(read_table(spark, data_dir, "export_files"), _layout(spark, out_dir))
 
 
 def run_all_stages(
@@ -56,7 +123,7 @@ def run_all_stages(
 ) -> DataFrame:
     """Process, analyse and chart the raw export; returns the ranked findings and the rows in and out."""
     layout = _layout(spark, out_dir)
-    run_stages(spark, Run(layout, export=table_path(data_dir, "raw_orders"), settings=settings))
+    run_stages(spark, Run(layout, table_path(data_dir, "raw_orders"), remedies_path(spark, data_dir), settings))
     counters = read_cleaning_report(spark, layout.cleaning_report)
     ranking = spark.read.parquet(layout.analysis_table("insights")).select(*_RANKING)
     return ranking.withColumns({name: F.lit(counters[name]).cast("bigint") for name in ("rows_in", "rows_out")})
@@ -70,11 +137,11 @@ def load_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def upsert_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the booked orders as a fact table and merge the cleaned export in; returns the merged orders."""
+    """Merge the cleaned export into the stored fact table, which starts as the booked orders; returns it."""
     path = _layout(spark, out_dir).fact_table
     _, cleaned = concurrently(
         spark,
-        lambda: write_facts(build_facts(booked_orders(spark, data_dir)), path),
+        lambda: _store_facts_if_absent(spark, data_dir, path),
         lambda: Cleaning(typed_orders(spark, data_dir)).orders,
     )
     changes = updates.merge_into_facts(cleaned, path)
@@ -93,11 +160,12 @@ def upsert_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def apply_return_notices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the booked orders and book the returns reported since; returns every order as it is then."""
+    """Book reported returns on the stored orders, which start as the booked ones; returns every order."""
     root = _layout(spark, out_dir).root
     table = order_table(spark, f"{root}/orders")
     columns = (*ORDER_COLUMNS, "order_year_month", "net_revenue", "revenue_lost_to_returns")
-    table.create(with_order_features(booked_orders(spark, data_dir)).selectExpr(*columns))
+    if not table.exists():
+        table.create(with_order_features(booked_orders(spark, data_dir)).selectExpr(*columns))
     notices = read_table(spark, data_dir, "return_notices")
     changed = updates.book_returns(notices, table.path, f"{root}/rejected_notices")
     return lookup(table.read(), changed.selectExpr("order_id", "true AS changed"), "order_id").selectExpr(
@@ -106,12 +174,11 @@ def apply_return_notices(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def restate_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the monthly totals and restate them for the cleaned export; returns the months it touched."""
-    table = updates.monthly_table(spark, f"{_layout(spark, out_dir).root}/monthly_summary")
-    booked = booked_orders(spark, data_dir)
+    """Restate the stored monthly totals, at first the booked orders', for the cleaned export; returns its months."""
+    summary = updates.MonthlySummary(spark, output_folder(spark, out_dir))
     _, cleaned = concurrently(
         spark,
-        lambda: table.create(monthly_summary(booked)),
+        lambda: summary.create_if_absent(booked_orders(spark, data_dir)),
         lambda: Cleaning(rule_columns(typed_orders(spark, data_dir))).orders,
     )
-    return updates.restate_months(booked, cleaned, table.path)
+    return summary.restate(cleaned)

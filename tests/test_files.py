@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -13,9 +14,12 @@ from marginlens.operators.cleaning import Cleaning
 from marginlens.operators.coercion import type_orders
 from marginlens.operators.deliveries import VERDICT_COLUMNS, delivered_records, parse_deliveries
 from marginlens.operators.faults import as_shuffled_export, fault_counts, spoil
-from marginlens.queries import exchange
+from marginlens.plans.layout import Layout
+from marginlens.plans.stages import Run, run_stages
+from marginlens.queries import exchange, jobs
 from marginlens.schema import ORDER_COLUMNS
-from marginlens.sources.exports import csv_records, read_export, warn_of_open_quotes, write_export
+from marginlens.sources.exports import csv_records, read_export, write_export
+from marginlens.sources.fact_table import read_cleaning_report, read_facts
 from marginlens.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.rows import keyed, orders, table
@@ -23,6 +27,18 @@ from tests.rows import keyed, orders, table
 HEADER = ",".join(ORDER_COLUMNS)
 
 
+def record(order_id, name="Kettle", price="12.50", reason="", day="2024-01-05", quantity="1"):
+    return f"{order_id},{day},C1,North,P1,{name},Kitchen,{quantity},{price},6,0,False,{reason}"
+
+
+def with_small_splits(spark):
+    """A session in which a task reads a thousand bytes of a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session
+
+
 def parse_in_python(text):
     """The verdict on a delivered file and its records, by the standard library's reader."""
     if text is None:
@@ -113,16 +129,13 @@ def test_an_export_holds_exactly_its_records_and_reads_back_unchanged(spark, tmp
     assert found == {name: (name, None) for name in names}
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_lines_are_numbered_by_file_name_and_position(spark, tmp_path, quoted_line_breaks):
+def test_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
     sizes = {"a é%.csv": 3, "b.csv": 400, "c.csv": 40}
     ids = [[f"{name}-{number}" for number in range(size)] for name, size in sizes.items()]
     for name, file_ids in zip(sizes, ids):
         (tmp_path / name).write_text("\n".join([HEADER, *file_ids]), encoding="utf-8")
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    session.conf.set("spark.sql.files.openCostInBytes", "1")
-    numbered = read_export(session, str(tmp_path), quoted_line_breaks)
+    session = with_small_splits(spark)
+    numbered = read_export(session, str(tmp_path))
     found = keyed(numbered, "line_no", "order_id")
     assert [found[line] for line in sorted(found)] == sum(ids, [])
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
@@ -134,12 +147,72 @@ def test_an_export_saved_by_a_spreadsheet_is_read(spark, tmp_path):
     assert keyed(read_export(spark, str(tmp_path)), "order_id", "return_reason") == {"A": "two\nlines", "B": None}
 
 
-def test_an_unclosed_quote_is_warned_of(spark, tmp_path, caplog):
-    # A deliberately corrupted export, made up for the test.
-    (tmp_path / "whole.csv").write_text(f'{HEADER}\n"A ""1"""\nB\n')
-    (tmp_path / "open.csv").write_text(f'{HEADER}\n"C\nD\n')
-    warn_of_open_quotes(spark, str(tmp_path))
-    assert "1 export files" in caplog.text and "open.csv" in caplog.text
+def test_a_large_file_is_split_among_tasks_and_parses_as_in_python(spark, tmp_path):
+    # Deliberately awkward records, made up for the test.
+    rng = random.Random(6)
+    fields = ["a", "", '12" pan', '"x,y"', '"x\r\ny"', '"\n\n"', '"""\n"""', '"a\n,"', '"a"b', '"' + "long\n" * 600 + '"']
+    records = [",".join(["id", *rng.choices(fields, [9] * 9 + [0.2], k=rng.randrange(12))]) for _ in range(400)]
+    text = "".join(line + rng.choice(["\n", "\r\n", "\n  \n"]) for line in [HEADER, *records])
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    export = read_export(with_small_splits(spark), str(tmp_path))
+    expected = [tuple(value or None for value in values) for values in parse_in_python(text)[1]]
+    assert list(map(tuple, export.orderBy("line_no").select(*ORDER_COLUMNS).collect())) == expected
+    assert len(expected) == 400 and len(export.inputFiles()) > 10
+
+
+# Deliberately corrupted exports, made up for the test: the records that replace good ones, by position.
+@pytest.mark.parametrize(
+    ("faults", "message"),
+    [
+        ({10: record("X", '"Kettle')}, "line 12 of .*export.csv opens a quote that never closes"),
+        ({10: record("X", '"Kettle'), 900: record("Y", '12" pan')}, "line 12 .* swallows other orders"),
+        ({10: record("X", '"Kettle'), 11: record("Y", 'Pan 12"')}, "line 12 .* swallows other orders"),
+        ({500: record("X", price="12,50")}, "line 502 .* more than the header's 13 fields"),
+        ({7: record("X", '"two\nlines"', price="12,50")}, "line 9 .* more than the header's 13 fields"),
+    ],
+)
+def test_a_broken_export_fails_the_stage_and_leaves_the_old_outputs(spark, tmp_path, faults, message):
+    layout = Layout(str(tmp_path / "out"))
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "cleaning_report.json").write_text('{"rows_in": 7}')
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *(faults.get(at, record(at)) for at in range(1000))]))
+    with pytest.raises(SchemaError, match=message):
+        run_stages(spark, Run(layout, str(tmp_path / "export.csv")), ["process"])
+    assert read_cleaning_report(spark, layout.cleaning_report) == {"rows_in": 7}
+    assert len(list((tmp_path / "out").iterdir())) == 1
+
+
+def test_all_files_need_the_same_header_with_every_required_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER},,order_id\n{record('A')},x,y")
+    assert read_export(spark, str(tmp_path)).select("order_id", "_14", "order_id_15").collect() == [("A", "x", "y")]
+    (tmp_path / "b.csv").write_text(f"\n{HEADER.replace('unit_cost', 'cost')}\n{record('B')}")
+    with pytest.raises(SchemaError, match="line 2 of .*b.csv is not the header"):
+        read_export(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match="lacks required columns: unit_cost"):
+        read_export(spark, str(tmp_path / "b.csv"))
+
+
+def test_deliveries_are_cleaned_together_and_every_record_is_accounted_for(spark, tmp_path, caplog):
+    # Deliberately corrupted files, made up for the test.
+    mixed = [record("A", price="10"), record("A", price="99"), record("B", price="$5"), record("C", quantity="two")]
+    mixed = "\n".join([HEADER, *mixed, record("D", day="soon")])
+    texts = {1: (9, mixed), 2: (8, mixed), 3: (9, f"{HEADER}\n{record('E', price='20')}"), 4: (1, f'{HEADER}\n"F'), 5: (1, None)}
+    rows = [(key, f"shop{key}.csv", datetime(2024, 2, day), text) for key, (day, text) in texts.items()]
+    files = table(spark, rows, "file_id long, file_name string, received_at timestamp_ntz, csv_text string")
+    files.write.parquet(f"{tmp_path}/export_files.parquet")
+
+    accounts = jobs.process_export_files(spark, str(tmp_path), f"{tmp_path}/out")
+    assert keyed(accounts, *accounts.columns) == {
+        1: ("ok", 5, 1, 1, 3, 0, 0, 1, 1, 0, 0, 1, 0, 0),
+        2: ("ok", 5, 1, 1, 1, 1, 2, 1, 1, 0, 0, 1, 0, 25),
+        3: ("ok", 1, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 20),
+        4: ("malformed", *[None] * 13),
+        5: ("absent", *[None] * 13),
+    }
+    layout = Layout(f"{tmp_path}/out")
+    assert keyed(read_facts(spark, layout.fact_table), "order_id", "unit_price") == {"A": 10, "B": 15, "E": 20}
+    assert read_cleaning_report(spark, layout.cleaning_report)["rows_in"] == 11
+    assert "Refused file 4 (shop4.csv): malformed" in caplog.text and "2 values of quantity" in caplog.text
 
 
 def test_missing_and_empty_exports_are_refused(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 
 from marginlens.queries.__main__ import main
 from marginlens.queries.catalog import QUERIES
-from marginlens.queries.insights import analyze_saved_filters
+from marginlens.queries.insights import analyze_saved_filters, backfill_insights
 from marginlens.queries.sql import definition, expand
 from marginlens.queries.streams import stream_customer_segments
 from marginlens.sources.tables import read_table
@@ -60,6 +60,33 @@ def test_all_views_at_once_rank_as_each_would_alone(spark, awkward):
     assert_same_rows(analyze_saved_filters(spark, awkward), expected)
 
 
+def test_every_month_end_ranks_as_its_orders_alone_would(spark, awkward):
+    def as_of(month, name):
+        sql = f"""
+            WITH placed AS (FROM booked_orders WHERE strftime(order_date, '%Y-%m') <= '{month}')
+            FROM (WITH booked_orders AS (FROM placed), segments AS {{customer_segments}} FROM {{{name}}})"""
+        return {row["insight_key"]: row for row in run_sql(expand(sql), awkward)}
+
+    months = """
+        SELECT strftime(unnest(generate_series(date_trunc('month', min(order_date)), max(order_date), INTERVAL 1 MONTH)),
+            '%Y-%m') AS month FROM booked_orders"""
+    expected, before = [], {}
+    for month in sorted(row["month"] for row in run_sql(months, awkward)):
+        now, firing = as_of(month, "ranked_findings"), as_of(month, "firing_findings")
+        for key in now.keys() | before.keys():
+            kept = "continuing" if key in before else "new"
+            this, last = now.get(key, {}), before.get(key, {})
+            expected.append(
+                {"snapshot_month": month, "insight_key": key}
+                | {"status": kept if key in now else "outranked" if key in firing else "cleared"}
+                | {"insight_rank": this.get("insight_rank"), "impact_usd": this.get("impact_usd")}
+                | {"prev_rank": last.get("insight_rank"), "prev_impact_usd": last.get("impact_usd")}
+            )
+        before = now
+    assert len({row["status"] for row in expected}) == 4
+    assert_same_rows(backfill_insights(spark, awkward), expected)
+
+
 def test_the_command_line_explains_and_runs_queries(spark, awkward, tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -11,6 +11,7 @@ from marginlens.__main__ import main
 from marginlens.errors import DataQualityError, MarginLensError, MissingInputError, SchemaError
 from marginlens.operators.frames import derive
 from marginlens.operators.ledger import Ledger
+from marginlens.operators.screening import rejected_rows
 from marginlens.operators.views import View
 from marginlens.plans.analyze import ANALYSIS_TABLES
 from marginlens.plans.charts import CHARTS, Chart, write_charts
@@ -22,6 +23,7 @@ from marginlens.queries.sql import definition
 from marginlens.schema import FACT_COLUMNS
 from marginlens.sources.exports import CSV_OPTIONS
 from marginlens.sources.fact_table import read_cleaning_report, read_facts, write_facts
+from marginlens.sources.scratch import shared_folder
 from marginlens.sources.tables import read_table
 from tests.comparing import as_dicts, assert_same_rows, run_sql
 from tests.rows import export, orders
@@ -91,6 +93,26 @@ def test_processing_reports_its_totals_and_what_still_looks_odd(spark, tmp_path,
         assert expected in caplog.text
 
 
+def test_unreadable_values_are_logged_and_absurd_numbers_are_counted_out(spark, tmp_path, caplog):
+    # Deliberately corrupted values, made up for the test.
+    absurd = [{"quantity": "1e17"}, {"quantity": "-1e30"}, {"unit_cost": "1e999"}, {"unit_cost": "1e300", "quantity": 0}]
+    rows = export(spark, *absurd, {"order_id": "A", "returned": "yes"}, {"order_id": "A", "returned": "Y"}, {"quantity": "1e12"})
+    layout = Layout(str(tmp_path))
+    assert sorted(row.net_profit for row in process_export(rows, layout).collect()) == [40, 4e13]
+    counters = read_cleaning_report(spark, layout.cleaning_report)
+    assert (len(counters), counters["rows_in"], counters["rows_dropped_unrecoverable"]) == (12, 7, 4)
+    assert rejected_rows(rows).where("reject_reason = 'unrecoverable'").count() == 4
+    warnings = [message for message in caplog.messages if "unreadable" in message]
+    assert warnings == ["1 values of unit_cost are unreadable", "2 values of returned are unreadable"]
+
+
+def test_a_stage_leaves_no_staged_copy_behind(spark, awkward, tmp_path):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("marginlens-*"))
+    run_stages(spark, Run(Layout(str(tmp_path)), f"{awkward}/raw_orders.parquet"), ["process"])
+    assert set(scratch.glob("marginlens-*")) == before
+
+
 def test_a_rerun_replaces_the_outputs_and_a_failed_gate_leaves_them(spark, tmp_path):
     layout = Layout(str(tmp_path))
     process_export(export(spark, {}, {"order_date": "2024-02-01"}), layout)
@@ -162,6 +184,32 @@ def test_one_failing_chart_spares_the_others_and_an_empty_one_is_still_written(s
         write_charts(ledger, layout, charts=broken)
 
 
+def test_charts_follow_the_facts_and_the_view_and_a_failed_one_leaves_no_old_table(spark, tmp_path, monkeypatch):
+    def revenue(chart):
+        return [row.net_revenue for row in spark.read.parquet(layout.chart_table(chart)).collect()]
+
+    layout = Layout(str(tmp_path))
+    process_export(export(spark, {}, {"customer_region": "South"}, {"order_date": "2024-03-01"}), layout)
+    view = ["--start", "2024-01-01", "--end", "2024-01-31", "--region", "North", "--category", "Kitchen"]
+    assert main(["--out", str(tmp_path), "--stages", "analyze,charts", *view]) == 0
+    assert revenue("01_revenue_trend") == [100] and "| Orders | 1 |" in Path(layout.memo).read_text()
+    assert run_stages(spark, Run(layout), ["charts"]) == {"charts": "done"} and revenue("05_customer_segments") == [300]
+
+    process_export(export(spark, {"unit_price": 7}), layout)
+    monkeypatch.setitem(CHARTS, "01_revenue_trend", Chart(lambda ledger, _: ledger.entries.select("absent"), "label", ()))
+    assert run_stages(spark, Run(layout), ["charts"]) == {"charts": "done, but failed: 01_revenue_trend"}
+    assert revenue("05_customer_segments") == [7]
+    assert spark.read.parquet(layout.chart_table("01_revenue_trend")).columns == ["error"]
+
+
+def test_the_memo_lists_every_category_and_region(spark, tmp_path):
+    rows = [{"category": f"Kind {at}", "customer_region": f"Land {at % 30}", "returned": at == 39} for at in range(40)]
+    orders(spark, *rows).write.parquet(str(tmp_path / "booked_orders.parquet"))
+    sections = {row.heading: row.markdown for row in executive_memo(spark, str(tmp_path)).collect()}
+    assert (sections["Categories"].count("| Kind "), sections["Regions"].count("| Land ")) == (40, 30)
+    assert sections["Categories"].splitlines()[-1].startswith("| Kind 39 | $0 | 0.0% | — | 100.0% ⚠ |")
+
+
 def test_the_memo_leads_with_the_ranked_findings(spark, shop, tmp_path):
     sections = {row.heading: row.markdown for row in executive_memo(spark, shop, str(tmp_path)).collect()}
     memo = (tmp_path / "executive_memo.md").read_text()
