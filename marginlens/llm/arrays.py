@@ -73,17 +73,21 @@ def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return (hashes ^ hashes >> np.uint64(32)) * np.uint64(MULTIPLIER)
 
 
-def search_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def search_terms(texts: pa.Array, stems: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """The hashed terms of the texts in order, and the offsets at which each text's terms begin and the last end.
 
-    A term is a run of letters and digits in lower case, or a single Kana or Han character.
+    A term is a run of letters and digits in lower case, or a single Kana or Han character. With ``stems``, each term
+    is a row of hashes: its own, then those of its first so many characters.
     """
     points, bounds = joined_code_points([text.casefold() for text in texts.to_pylist()])
     inside = np.strings.isalnum(np.arange(points.max() + 1, dtype=np.uint32).view("U1")).take(points)
     joins = inside & ((points < _UNSPACED[0]) | (points > _UNSPACED[1]))
     apart = ~(joins[1:] & joins[:-1])
     starts, ends = np.flatnonzero(inside[1:] & apart) + 1, np.flatnonzero(inside[:-1] & apart) + 1
-    return span_hashes(points, starts, ends).view(np.int64), np.searchsorted(starts, bounds)
+    offsets = np.searchsorted(starts, bounds)
+    if stems:
+        starts, ends = starts[:, None], np.minimum(ends[:, None], starts[:, None] + [len(points), *stems])
+    return span_hashes(points, starts, ends).view(np.int64), offsets
 
 
 def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -1,14 +1,13 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which are returned as evidence.
 
-Texts are TF-IDF vectors over the terms that go with toxicity in the examples. Over all terms, the few abusive words
-of a text would drown among those of its topic, and its neighbours would share the topic only. Within that vocabulary
-the search is exact: block-max WAND finds the examples with the highest cosine.
+Texts are TF-IDF vectors over the words and word stems that go with toxicity in the examples. Over all terms, the few
+abusive words of a text would drown among those of its topic, and its neighbours would share the topic only. Within
+that vocabulary the search is exact: block-max WAND finds the examples with the highest cosine.
 
 Each neighbour votes for its label with its cosine, and a logistic curve turns the balance into a probability. The
 curve is fitted on examples that had no say in the vocabulary.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.arrays import as_lists, chunk_slices, counted, places_in, search_terms
+from marginlens.llm.arrays import MULTIPLIER, as_lists, chunk_slices, counted, places_in, search_terms
 from marginlens.llm.block_max import BlockMaxIndex, Vectors
 from marginlens.llm.corpus import map_texts
 from marginlens.llm.labelled import training_sample
@@ -24,19 +23,24 @@ from marginlens.operators.frames import aggregate
 
 _CALIBRATION_FOLDS = 5
 _SEARCH_BYTES = 2**25
+# A word also counts as its first four and six characters, which its inflected forms share in any language.
+_STEMS = (4, 6)
+_CONTEXT_WORDS = 2
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The size of the model: at most ``max_examples`` sampled labelled rows over at most ``max_terms`` terms.
 
-    A term needs a G statistic of ``min_evidence`` for being more common in toxic examples; 20 is about p = 0.00001.
+    A term must be ``min_lift`` times as common in toxic examples as in others, with a G statistic of ``min_evidence``;
+    20 is about p = 0.00001.
     """
 
     neighbours: int = 9
     max_examples: int = 20_000
     max_terms: int = 500
     min_evidence: float = 20.0
+    min_lift: float = 5.0
 
 
 @dataclass(frozen=True)
@@ -51,9 +55,8 @@ class TermSpace:
         return pa.concat_arrays([self._vectors(texts[part]) for part in chunk_slices(texts)])
 
     def _vectors(self, texts: pa.Array) -> pa.ListArray:
-        hashes, offsets = search_terms(texts)
+        owners, hashes, _ = _occurrences(texts)
         term, width = places_in(self.terms, hashes), max(len(self.terms), 1)
-        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
         pairs, count = counted((owners * width + term)[term >= 0])
         row, term = np.divmod(pairs, width)
         weight = (1 + np.log(count)) * self.idf[term]
@@ -131,25 +134,48 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
 
 def _choose_terms(examples: DataFrame, settings: ToxicitySettings) -> TermSpace:
-    """The terms whose presence goes most clearly with the toxic label, by the G test of independence."""
+    """The terms whose presence goes most clearly with the toxic label, by the G test of independence.
+
+    Examples that have a term amid the same words count as one, so the ordinary words of a much copied text do not
+    pass for telling ones.
+    """
     total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    held = examples.select("label", F.explode_outer(map_texts(_distinct_terms, "array<long>")).alias("term"))
-    counts = aggregate(held.where("term IS NOT NULL"), ["term"], n="count(*)", hits="count_if(label = 1)")
+    uses = map_texts(lambda chunks: map(_first_uses, chunks), "array<struct<term long, context int>>")
+    held = examples.select("label", F.inline_outer(uses)).where("term IS NOT NULL").repartition("term").distinct()
+    counts = aggregate(held, ["term"], n="count(*)", hits="count_if(label = 1)")
 
     def likelihood(hits: str, n: str) -> str:
         return " + ".join(f"if({part} > 0, ({part}) * ln(({part}) / ({n})), 0)" for part in (hits, f"{n} - ({hits})"))
 
     apart = f"{likelihood('hits', 'n')} + {likelihood(f'{toxic} - hits', f'{total} - n')}"
     tested = counts.withColumn("evidence", F.expr(f"2 * ({apart} - ({likelihood(str(toxic), str(total))}))"))
-    telling = tested.where(f"hits * {total} > n * {toxic} AND evidence >= {settings.min_evidence}")
+    lifted = f"hits * {total - toxic} >= {settings.min_lift} * (n - hits) * {toxic}"
+    telling = tested.where(f"{lifted} AND evidence >= {settings.min_evidence}")
     chosen = telling.orderBy(F.desc("evidence"), "term").limit(settings.max_terms).toArrow()
     return TermSpace(chosen["term"].to_numpy(), np.log((1 + total) / (1 + chosen["n"].to_numpy())) + 1)
 
 
-def _distinct_terms(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in chunks:
-        terms, offsets = search_terms(texts)
-        yield pa.array([counted(own)[0] for own in np.split(terms, offsets[1:-1])], pa.list_(pa.int64()))
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word and each of its stems: the text's number, the term's hash, and a hash of the words around it."""
+    forms, offsets = search_terms(texts, _STEMS)
+    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    # Zeros between the texts keep a context from reaching into the next one.
+    places = np.arange(len(forms)) + _CONTEXT_WORDS * owners
+    spaced = np.zeros(len(forms) + _CONTEXT_WORDS * (len(texts) + 1), np.uint64)
+    spaced[places + _CONTEXT_WORDS] = forms[:, 0]
+    contexts = np.zeros(len(forms), np.uint64)
+    for step in range(2 * _CONTEXT_WORDS + 1):
+        contexts = (contexts + spaced[places + step]) * np.uint64(MULTIPLIER)
+    word, form = np.nonzero((forms != forms[:, :1]) | (np.arange(forms.shape[1]) == 0))
+    return owners[word], forms[word, form], (contexts[word] >> np.uint64(33)).astype(np.int32)
+
+
+def _first_uses(texts: pa.Array) -> pa.ListArray:
+    """Each text's distinct terms, with the context in which it first has them."""
+    owners, terms, contexts = _occurrences(texts)
+    _, first = np.unique(owners << 32 | pa.array(terms).dictionary_encode().indices.to_numpy(), return_index=True)
+    uses = pa.StructArray.from_arrays([terms[first], contexts[first]], ["term", "context"])
+    return as_lists(np.searchsorted(owners[first], np.arange(len(texts) + 1)), uses)
 
 
 def _entries(vectors: pa.ListArray) -> Vectors:
