@@ -186,11 +186,11 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings)
         share = "round(sum(confidence) / max(n_values), 9)"
         scored = aggregate(vouched, ["pattern", "kind"], support="count(*)", confidence=share)
         trusted = staged(scored.where(f"support >= {settings.min_support} AND confidence >= {settings.min_confidence}"))
+        if trusted.isEmpty():
+            break
         found = lookup(graph, trusted, "pattern", "inner", spread_by="value")
         claims = found.selectExpr("value", f"confidence * {float(settings.decay)}D AS confidence", "kind")
-        before, known = known.count(), most_confident(known.unionByName(claims))
-        if known.count() == before:
-            break
+        known = most_confident(known.unionByName(claims))
     return known
 
 
