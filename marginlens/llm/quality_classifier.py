@@ -21,6 +21,8 @@ from marginlens.llm.corpus import map_texts
 from marginlens.llm.labelled import training_sample
 
 _PARAMETERS = ("vectors", "output", "bias")
+# A vector is one among thousands in a mean, so it takes steps this many times as long as the linear layer's.
+_VECTOR_STEP = 250
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class ClassifierSettings:
     shortest_ngram: int = 3
     longest_ngram: int = 5
     epochs: int = 5
-    learning_rate: float = 0.3
+    learning_rate: float = 0.4
     shares: int = 4
     seed: int = 0
 
@@ -146,8 +148,8 @@ def _descend(model: QualityModel, examples: pa.Table, epoch: int) -> QualityMode
         error = np.exp(logits - logits.max())
         error /= error.sum()
         error[label] -= 1
-        # Steps are divided by the squared length of a layer's input, so long and short texts teach equally much.
-        vectors[buckets] = used - np.outer(shares / (shares @ shares), rate * (output @ error))
+        # Steps are scaled by the length of a layer's input, so that no very short or monotonous text upsets the model.
+        vectors[buckets] = used - np.outer(shares / np.linalg.norm(shares), _VECTOR_STEP * rate * (output @ error))
         output -= np.outer(mean, error * rate / (1 + mean @ mean))
         bias -= error * rate / (1 + mean @ mean)
     return replace(model, vectors=vectors, output=output, bias=bias)
