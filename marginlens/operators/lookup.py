@@ -34,6 +34,11 @@ class Lookup:
         """Choose the join. ``spread_by`` lists columns of ``rows`` that vary within a key."""
         if _size_in_bytes(dimension) <= MAX_BROADCAST_BYTES:
             return cls(key, spread_by, None)
+        return cls.salted(rows, key, spread_by)
+
+    @classmethod
+    def salted(cls, rows: DataFrame, key: str, spread_by: str) -> "Lookup":
+        """The join by shuffle, for a dimension that is known to grow with the rows."""
         return cls(key, spread_by, _hot_keys(rows, key))
 
     @property

@@ -42,15 +42,21 @@ def top(rows: DataFrame, order: Sequence[str], count: int, name: str, by: Sequen
 
 
 def with_running(
-    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), function: str = "sum", **values: str
+    rows: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    function: str = "sum",
+    min_range_rows: int | None = None,
+    **values: str,
 ) -> DataFrame:
     """Add, for each of ``values``, its running 'sum' or 'max' within each ``by`` group.
 
     The ``order`` columns sort ascending and must tell the rows of a group apart. ``rows`` is read
-    several times, so it should be stored or checkpointed.
+    several times, so it should be stored or checkpointed. Wide rows call for a small ``min_range_rows``.
     """
     size = rows.count()
-    ranges = min(math.ceil(size / MIN_RANGE_ROWS), _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    most = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranges = min(math.ceil(size / (min_range_rows or MIN_RANGE_ROWS)), most)
     placed = _with_range_number(rows, [*by, *order], size, ranges)
     so_far = over(["_range", *by], ", ".join(order), "ROWS UNBOUNDED PRECEDING")
     local = derive(placed, **{name: f"{function}({value}) {so_far}" for name, value in values.items()})
