@@ -17,8 +17,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """
     marks = labels.select("doc_id", F.col("label").try_cast("int").alias("label"))
     usable = aggregate(marks.where("doc_id IS NOT NULL AND label IN (0, 1)"), ["doc_id"], label="max(label)")
-    present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = staged(usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # The ids with the lowest draws are taken. Those far above the expected cut need not be sorted to find them.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = present.where(draw * present.count() <= 2 * max_examples + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", readable())
     one_per_id = aggregate(examples, ["doc_id", "label"], text="min(text)")
     return staged(aggregate(one_per_id, ["label", "text"], doc_id="min(doc_id)"))

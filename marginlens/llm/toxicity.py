@@ -1,8 +1,9 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which are returned as evidence.
 
 Texts are TF-IDF vectors over the words and word stems that go with toxicity in the examples. Over all terms, the few
-abusive words of a text would drown among those of its topic, and its neighbours would share the topic only. Within
-that vocabulary the search is exact: block-max WAND finds the examples with the highest cosine.
+abusive words of a text would drown among those of its topic, and its neighbours would share the topic only. Other
+words match nothing, but add to a vector's length, so one stray word in a long text counts for little. The search is
+exact: block-max WAND finds the examples with the highest cosine.
 
 Each neighbour votes for its label with its cosine, and a logistic curve turns the balance into a probability. The
 curve is fitted on examples that had no say in the vocabulary.
@@ -51,16 +52,19 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's TF-IDF vector, of length 1, as a list of (term, weight)."""
+        """Each text's TF-IDF vector as a list of (term, weight), scaled to length 1 with its other words, of weight 1."""
         return pa.concat_arrays([self._vectors(texts[part]) for part in chunk_slices(texts)])
 
     def _vectors(self, texts: pa.Array) -> pa.ListArray:
-        owners, hashes, _ = _occurrences(texts)
-        term, width = places_in(self.terms, hashes), max(len(self.terms), 1)
-        pairs, count = counted((owners * width + term)[term >= 0])
+        forms, offsets = search_terms(texts, _STEMS)
+        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        term, width = places_in(self.terms, forms.ravel()).reshape(forms.shape), max(len(self.terms), 1)
+        known = (term >= 0) & _is_distinct(forms)
+        others = np.bincount(owners[~known.any(axis=1)], minlength=len(texts))
+        pairs, count = counted((owners[:, None] * width + term)[known])
         row, term = np.divmod(pairs, width)
         weight = (1 + np.log(count)) * self.idf[term]
-        weight /= np.sqrt(np.bincount(row, weight**2))[row]
+        weight /= np.sqrt(np.bincount(row, weight**2, len(texts)) + others)[row]
         entries = pa.StructArray.from_arrays([term, weight], ["term", "weight"])
         return as_lists(np.searchsorted(row, np.arange(len(texts) + 1)), entries)
 
@@ -155,8 +159,13 @@ def _choose_terms(examples: DataFrame, settings: ToxicitySettings) -> TermSpace:
     return TermSpace(chosen["term"].to_numpy(), np.log((1 + total) / (1 + chosen["n"].to_numpy())) + 1)
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word and each of its stems: the text's number, the term's hash, and a hash of the words around it."""
+def _is_distinct(forms: np.ndarray) -> np.ndarray:
+    """False for a stem that is the whole word again."""
+    return (forms != forms[:, :1]) | (np.arange(forms.shape[1]) == 0)
+
+
+def _first_uses(texts: pa.Array) -> pa.ListArray:
+    """Each text's distinct words and stems, with a hash of the words around the place where it first has them."""
     forms, offsets = search_terms(texts, _STEMS)
     owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
     # Zeros between the texts keep a context from reaching into the next one.
@@ -166,16 +175,13 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     contexts = np.zeros(len(forms), np.uint64)
     for step in range(2 * _CONTEXT_WORDS + 1):
         contexts = (contexts + spaced[places + step]) * np.uint64(MULTIPLIER)
-    word, form = np.nonzero((forms != forms[:, :1]) | (np.arange(forms.shape[1]) == 0))
-    return owners[word], forms[word, form], (contexts[word] >> np.uint64(33)).astype(np.int32)
 
-
-def _first_uses(texts: pa.Array) -> pa.ListArray:
-    """Each text's distinct terms, with the context in which it first has them."""
-    owners, terms, contexts = _occurrences(texts)
-    _, first = np.unique(owners << 32 | pa.array(terms).dictionary_encode().indices.to_numpy(), return_index=True)
-    uses = pa.StructArray.from_arrays([terms[first], contexts[first]], ["term", "context"])
-    return as_lists(np.searchsorted(owners[first], np.arange(len(texts) + 1)), uses)
+    word, form = np.nonzero(_is_distinct(forms))
+    terms = forms[word, form]
+    _, first = np.unique(owners[word] << 32 | pa.array(terms).dictionary_encode().indices.to_numpy(), return_index=True)
+    context = (contexts[word[first]] >> np.uint64(33)).astype(np.int32)
+    uses = pa.StructArray.from_arrays([terms[first], context], ["term", "context"])
+    return as_lists(np.searchsorted(owners[word[first]], np.arange(len(texts) + 1)), uses)
 
 
 def _entries(vectors: pa.ListArray) -> Vectors:

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marginlens.llm.arrays import search_terms
 from marginlens.llm.labelled import training_sample
 from marginlens.llm.quality_classifier import ClassifierSettings, fit_quality, hashed_features
-from marginlens.llm.toxicity import fit_toxicity
+from marginlens.llm.toxicity import TermSpace, fit_toxicity
 from tests.llm.corpora import by_id, documents, prose
 
 LABELS = "doc_id long, label int"
@@ -38,25 +39,33 @@ def insult(rng, words):
 
 def test_toxic_documents_are_caught_with_their_exact_neighbours_as_evidence(spark):
     texts, labels, truth = labelled_corpus(spark, insult, 1)
-    texts += [None, "", f"{prose(random.Random(0), 50_000)} ZORBLAT, skrunkz!"]
+    long = prose(random.Random(0), 5000)
+    texts += [None, "", f"{long} zorblat", long + " ZORBLAT, gnashwit, skrunkz flumph!" * 300]
     docs = documents(spark, texts)
     model = fit_toxicity(docs, labels)
     scored = by_id(model.score(docs))
     assert held_out_accuracy(scored, truth) >= 0.98
     assert np.mean([(scored[number].score - truth[number]) ** 2 for number in range(450, 600)]) < 0.02
-    assert scored[600].score == scored[601].score < 0.1 and scored[600].evidence == [] and scored[602].score > 0.5
+    assert scored[600].score == scored[601].score < 0.1 and scored[600].evidence == []
+    assert scored[602].score < 0.5 < scored[603].score
 
     vectors = np.zeros((600, len(model.space.terms)))
     for row, entries in enumerate(model.space.vectors(pa.array(texts[:600])).to_pylist()):
         for entry in entries:
             vectors[row, entry["term"]] = entry["weight"]
-    assert set(np.linalg.norm(vectors, axis=1).round(9)) == {0, 1}
     for number, cosines in enumerate(vectors @ vectors[:450].T):
         evidence = scored[number].evidence
         assert [found.similarity for found in evidence] == pytest.approx(sorted(cosines[cosines > 0], reverse=True)[:9])
         assert all(cosines[found.example_id] == pytest.approx(found.similarity) for found in evidence)
 
 
+def test_a_vector_holds_tf_idf_of_words_and_stems():
+    terms, _ = search_terms(pa.array(["bad skrunk"]))
+    (vector,) = TermSpace(terms, np.array([2.0, 3.0])).vectors(pa.array(["Skrunkish and bad, so BAD"])).to_pylist()
+    weights = np.array([2 * (1 + np.log(2)), 3, 1, 1])
+    assert [entry["weight"] for entry in vector] == pytest.approx(weights[:2] / np.linalg.norm(weights))
+
+
 def test_near_copies_of_one_toxic_text_do_not_make_its_ordinary_words_toxic(spark):
     texts, _, truth = labelled_corpus(spark, insult, 1)
     ordinary = "quarterly rainfall exceeded every published forecast again"

@@ -44,8 +44,9 @@ def test_rules_match_as_their_plain_patterns_do(spark):
 
 
 def test_long_runs_take_neither_stack_nor_quadratic_time(spark):
-    texts = ["a" * 400_000 + " x@y.z", "7" * 400_000, "x@y" + ".z" * 100_000]
+    texts = ["a" * 400_000 + " x@y.z", "7" * 400_000, "x@y" + ".z" * 100_000, "write to x@y.z or " * 30_000]
     found = by_id(find_pii(documents(spark, texts)))
+    assert len(found[3].spans) == 30_000
     assert [[span[:2] for span in found[number].spans] for number in range(3)] == [[(400_001, 400_006)], [], [(0, 200_003)]]
 
 
