@@ -35,19 +35,20 @@ _SUMMARIES = {
     "churn_at_risk": "{customer_share_pct:pct} of the customers have stopped ordering",
 }
 
+_RETURN_RATE = "{return_rate_pct:pct} of its orders come back, against {company_return_rate_pct:pct} company-wide."
+_RETURNS_COST = "Returns cost {impact_usd:usd}: {refunded:usd} in refunds and {writeoff:usd} in written-off goods."
+
 # The sentences of evidence, each under the name of the figure that it is about.
 _EVIDENCE = {
     "returns_category": {
-        "return_rate_pct": "{return_rate_pct:pct} of its orders come back,"
-        " against {company_return_rate_pct:pct} company-wide.",
+        "return_rate_pct": _RETURN_RATE,
         "share_of_returns_pct": "It accounts for {share_of_returns_pct:pct} of all returned orders.",
-        "impact_usd": "Returns cost {impact_usd:usd}: {refunded:usd} in refunds and {writeoff:usd} in written-off goods.",
+        "impact_usd": _RETURNS_COST,
     },
     "returns_sku": {
-        "return_rate_pct": "{return_rate_pct:pct} of its orders come back,"
-        " against {company_return_rate_pct:pct} company-wide.",
+        "return_rate_pct": _RETURN_RATE,
         "returned_orders": "It came back {returned_orders:count} times. The reason given most often: {top_reason}.",
-        "impact_usd": "Returns cost {impact_usd:usd}: {refunded:usd} in refunds and {writeoff:usd} in written-off goods.",
+        "impact_usd": _RETURNS_COST,
     },
     "seasonal_drop": {
         "net_revenue": "Net revenue went from {prev_net_revenue:usd} to {net_revenue:usd}.",

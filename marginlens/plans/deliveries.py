@@ -53,9 +53,10 @@ def process_deliveries(files: DataFrame, layout: Layout, settings: Settings = Se
     for refused in verdicts.where("status != 'ok'").toLocalIterator():
         log.warning("Refused file %s (%s): %s", refused.file_id, refused.file_name, refused.status)
 
-    arrivals = checkpointed(with_row_number(verdicts, ["received_at", "file_id"], "arrival").select("file_id", "arrival"))
+    arrivals = with_row_number(verdicts, ["received_at", "file_id"], "arrival").select("file_id", "arrival")
     accepted = records.where("status = 'ok'")
-    ordered = derive(lookup(accepted, arrivals, "file_id", spread_by="record_no"), line_no="(arrival << 32) + record_no")
+    ordered = lookup(accepted, checkpointed(arrivals), "file_id", spread_by="record_no")
+    ordered = derive(ordered, line_no="(arrival << 32) + record_no")
     facts = process_export(ordered.select(*ORDER_COLUMNS, *LOADER_COLUMNS), layout, settings)
 
     received = aggregate(
@@ -67,8 +68,9 @@ def process_deliveries(files: DataFrame, layout: Layout, settings: Settings = Se
         usable="count_if(_rejected IS NULL)",
         **{name: f"sum({name})" for name in UNREADABLE.values()},
     )
-    outcomes = {"kept": "count(*)", "imputed": "count_if(unit_price_imputed)", "cents": f"sum({to_cents('net_revenue')})"}
-    accounts = attach(received, aggregate(facts, ["file_id"], **outcomes), ["file_id"]).fillna(0)
+    cents = f"sum({to_cents('net_revenue')})"
+    stored = aggregate(facts, ["file_id"], kept="count(*)", imputed="count_if(unit_price_imputed)", cents=cents)
+    accounts = attach(received, stored, ["file_id"]).fillna(0)
     return attach(verdicts, accounts, ["file_id"]).selectExpr(
         "file_id",
         "status",

@@ -104,7 +104,8 @@ def _records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     _refuse(lines, suspects.where("NOT closes"), "opens a quote that never closes")
     _refuse(lines, suspects, "opens a quote that swallows other orders")
 
-    joined = aggregate(spanning, ["record"], value=r"array_join(sort_array(collect_list((line_no, value))).value, '\n')")
+    in_order = "sort_array(collect_list(struct(line_no, value))).value"
+    joined = aggregate(spanning, ["record"], value=rf"array_join({in_order}, '\n')")
     joined = joined.selectExpr("record AS line_no", "value", f"size({split_fields('value')}) AS width")
     return marked.where("record IS NULL").select(*joined.columns).union(joined)
 

@@ -150,7 +150,8 @@ def test_an_export_saved_by_a_spreadsheet_is_read(spark, tmp_path):
 def test_a_large_file_is_split_among_tasks_and_parses_as_in_python(spark, tmp_path):
     # Deliberately awkward records, made up for the test.
     rng = random.Random(6)
-    fields = ["a", "", '12" pan', '"x,y"', '"x\r\ny"', '"\n\n"', '"""\n"""', '"a\n,"', '"a"b', '"' + "long\n" * 600 + '"']
+    fields = ["a", "", '12" pan', '"x,y"', '"x\r\ny"', '"\n\n"', '"""\n"""', '"a\n,"', '"a"b']
+    fields.append('"' + "long\n" * 600 + '"')
     records = [",".join(["id", *rng.choices(fields, [9] * 9 + [0.2], k=rng.randrange(12))]) for _ in range(400)]
     text = "".join(line + rng.choice(["\n", "\r\n", "\n  \n"]) for line in [HEADER, *records])
     (tmp_path / "export.csv").write_bytes(text.encode())
@@ -196,7 +197,8 @@ def test_deliveries_are_cleaned_together_and_every_record_is_accounted_for(spark
     # Deliberately corrupted files, made up for the test.
     mixed = [record("A", price="10"), record("A", price="99"), record("B", price="$5"), record("C", quantity="two")]
     mixed = "\n".join([HEADER, *mixed, record("D", day="soon")])
-    texts = {1: (9, mixed), 2: (8, mixed), 3: (9, f"{HEADER}\n{record('E', price='20')}"), 4: (1, f'{HEADER}\n"F'), 5: (1, None)}
+    texts = {1: (9, mixed), 2: (8, mixed), 3: (9, f"{HEADER}\n{record('E', price='20')}")}
+    texts |= {4: (1, f'{HEADER}\n"F'), 5: (1, None)}
     rows = [(key, f"shop{key}.csv", datetime(2024, 2, day), text) for key, (day, text) in texts.items()]
     files = table(spark, rows, "file_id long, file_name string, received_at timestamp_ntz, csv_text string")
     files.write.parquet(f"{tmp_path}/export_files.parquet")

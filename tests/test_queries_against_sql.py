@@ -68,8 +68,8 @@ def test_every_month_end_ranks_as_its_orders_alone_would(spark, awkward):
         return {row["insight_key"]: row for row in run_sql(expand(sql), awkward)}
 
     months = """
-        SELECT strftime(unnest(generate_series(date_trunc('month', min(order_date)), max(order_date), INTERVAL 1 MONTH)),
-            '%Y-%m') AS month FROM booked_orders"""
+        WITH span AS (SELECT date_trunc('month', min(order_date)) AS first, max(order_date) AS last FROM booked_orders)
+        SELECT strftime(unnest(generate_series(first, last, INTERVAL 1 MONTH)), '%Y-%m') AS month FROM span"""
     expected, before = [], {}
     for month in sorted(row["month"] for row in run_sql(months, awkward)):
         now, firing = as_of(month, "ranked_findings"), as_of(month, "firing_findings")

@@ -95,8 +95,9 @@ def test_processing_reports_its_totals_and_what_still_looks_odd(spark, tmp_path,
 
 def test_unreadable_values_are_logged_and_absurd_numbers_are_counted_out(spark, tmp_path, caplog):
     # Deliberately corrupted values, made up for the test.
-    absurd = [{"quantity": "1e17"}, {"quantity": "-1e30"}, {"unit_cost": "1e999"}, {"unit_cost": "1e300", "quantity": 0}]
-    rows = export(spark, *absurd, {"order_id": "A", "returned": "yes"}, {"order_id": "A", "returned": "Y"}, {"quantity": "1e12"})
+    absurd = [{"quantity": "1e17"}, {"quantity": "-1e30"}, {"unit_cost": "1e999"}, {"unit_cost": "1e99", "quantity": 0}]
+    unknown_flags = [{"order_id": "A", "returned": "yes"}, {"order_id": "A", "returned": "Y"}]
+    rows = export(spark, *absurd, *unknown_flags, {"quantity": "1e12"})
     layout = Layout(str(tmp_path))
     assert sorted(row.net_profit for row in process_export(rows, layout).collect()) == [40, 4e13]
     counters = read_cleaning_report(spark, layout.cleaning_report)
@@ -196,7 +197,8 @@ def test_charts_follow_the_facts_and_the_view_and_a_failed_one_leaves_no_old_tab
     assert run_stages(spark, Run(layout), ["charts"]) == {"charts": "done"} and revenue("05_customer_segments") == [300]
 
     process_export(export(spark, {"unit_price": 7}), layout)
-    monkeypatch.setitem(CHARTS, "01_revenue_trend", Chart(lambda ledger, _: ledger.entries.select("absent"), "label", ()))
+    broken = Chart(lambda ledger, _: ledger.entries.select("no_such_column"), "label", ())
+    monkeypatch.setitem(CHARTS, "01_revenue_trend", broken)
     assert run_stages(spark, Run(layout), ["charts"]) == {"charts": "done, but failed: 01_revenue_trend"}
     assert revenue("05_customer_segments") == [7]
     assert spark.read.parquet(layout.chart_table("01_revenue_trend")).columns == ["error"]

@@ -85,8 +85,9 @@ def test_a_merge_rewrites_only_its_months_and_leaves_no_journal(spark, facts, tm
 
 def test_every_delivery_survives_the_next_and_repeating_one_changes_nothing(spark, tmp_path):
     out = str(tmp_path / "out")
+    spring = [{"order_id": "A", "order_date": "2024-03-01"}, {"order_id": "B", "order_date": "2024-04-01"}]
     days = {
-        "first": ([{"order_id": "A", "order_date": "2024-03-01"}, {"order_id": "B", "order_date": "2024-04-01"}], "moves"),
+        "first": (spring, "moves"),
         "second": ([{"order_id": "B", "order_date": "2024-05-01", "unit_price": 7}], "stays"),
     }
     for day, (rows, returned) in days.items():
@@ -148,7 +149,8 @@ def test_restating_replaces_the_touched_months_only(spark, tmp_path):
     summary.create_if_absent(orders(spark, *BOOKED))
     february = set((tmp_path / "monthly_summary" / "order_year_month=2024-02").iterdir())
     for expected in ({"2024-01": (100, 0), "2024-09": (0, 100)}, {"2024-09": (100, 100)}):
-        assert keyed(summary.restate(orders(spark, *UPDATES)), "order_year_month", "net_before", "net_after") == expected
+        restated = summary.restate(orders(spark, *UPDATES))
+        assert keyed(restated, "order_year_month", "net_before", "net_after") == expected
         assert keyed(summary.totals.read(), "order_year_month", "orders") == {"2024-01": 0, "2024-02": 1, "2024-09": 2}
     assert set((tmp_path / "monthly_summary" / "order_year_month=2024-02").iterdir()) == february
 

@@ -40,7 +40,8 @@ def test_a_category_gets_the_remedy_for_its_leading_reason(spark, remedies, advi
         "It accounts for 80.0% of all returned orders.",
         "Returns cost $3.2K: $2.0K in refunds and $1.2K in written-off goods.",
     ]
-    assert found.action == f"{advice}. Each point off the return rate keeps $80; reaching the company's rate keeps $2.4K."
+    stakes = "Each point off the return rate keeps $80; reaching the company's rate keeps $2.4K."
+    assert found.action == f"{advice}. {stakes}"
 
 
 def test_a_product(spark):
@@ -64,9 +65,9 @@ def test_a_drop(spark):
 
 
 def test_a_region(spark):
-    late = {"order_date": "2024-07-05"}
-    rows = [*batch(4), *batch(4, customer_region="South"), *batch(4, 1, **late), *batch(12, 3, customer_region="South", **late)]
-    found = finding(spark, "region_decline", [*rows, *batch(4, 4, customer_region="South", **late)])
+    late, south = {"order_date": "2024-07-05"}, {"customer_region": "South"}
+    rows = [*batch(4), *batch(4, **south), *batch(4, 1, **late), *batch(16, 7, **south, **late)]
+    found = finding(spark, "region_decline", rows)
     assert found.evidence == [
         "Its share of net revenue was 50.0% in H1 and 25.0% in H2.",
         "Its orders went from 4 to 4, the company's from 8 to 20.",
@@ -86,7 +87,8 @@ def test_holiday_discounts(spark):
 
 
 def test_lapsed_customers(spark):
-    quiet = [{"customer_id": f"Q{at}", "category": "Toys" if at < 7 else "Kitchen", "unit_price": 25} for at in range(12)]
+    bought = ["Toys"] * 7 + ["Kitchen"] * 5
+    quiet = [{"customer_id": f"Q{at}", "category": category, "unit_price": 25} for at, category in enumerate(bought)]
     active = [{"customer_id": f"A{at}", "order_date": "2024-04-14", "unit_price": 300} for at in range(3)]
     found = finding(spark, "churn_at_risk", quiet + active)
     assert found.evidence == [
