@@ -80,7 +80,7 @@ def _stutters(
     """Mark the ``stuttering`` pieces that equal an earlier one of their text, and those that equal any other."""
     again, repeated = np.zeros((2, len(starts)), bool)
     earliest = {}
-    for piece, owner, start in zip(*(column.tolist() for column in (stuttering, owners[stuttering], starts[stuttering]))):
+    for piece, owner, start in np.column_stack([stuttering, owners[stuttering], starts[stuttering]]).tolist():
         first = earliest.setdefault((owner, data[start : start + window].tobytes()), piece)
         if first != piece:
             again[piece] = repeated[piece] = repeated[first] = True

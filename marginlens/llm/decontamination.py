@@ -47,7 +47,7 @@ class LeakSettings:
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``question`` and ``answer`` of items given as one ``text``: the last of several sentences answers."""
+    """``item_id``, ``question`` and ``answer`` of items given as one ``text``, whose last sentence is the answer."""
     sentences = F.split(F.trim("text"), r"(?<=[.?!])\s+(?=\S)")
     asked = F.greatest(F.size(sentences) - 1, F.lit(1))
     question = F.array_join(F.slice(sentences, 1, asked), " ")

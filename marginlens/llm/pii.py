@@ -81,7 +81,7 @@ def find_pii(
         known.append(seeds.select("value", "kind").dropna())
     identifiers = _bootstrap(_pattern_graph(candidates, texts, settings), stack(known), settings)
 
-    learned = lookup(candidates, identifiers, "value", "inner", spread_by="doc, start").withColumn("by_rule", F.lit(False))
+    learned = derive(lookup(candidates, identifiers, "value", "inner", spread_by="doc, start"), by_rule="false")
     fields = ["start", "end", "kind", "by_rule", "confidence"]
     spans = stack(part.select("doc", *fields) for part in (derive(ruled, by_rule="true", confidence="1D"), learned))
     listed = aggregate(_rules_first(spans), ["doc"], spans=f"sort_array(collect_list(struct({', '.join(fields)})))")
@@ -90,20 +90,16 @@ def find_pii(
 
 def redact(found: DataFrame) -> DataFrame:
     """Replace each span of ``find_pii`` in ``text`` with its kind in brackets; overlapping spans become one."""
-    last = "element_at(apart, -1)"
-    widened = f"struct({last}.start AS start, greatest({last}.end, span.end) AS end, {last}.kind AS kind)"
-    merged = f"""aggregate(spans, cast(array() AS array<struct<start: int, end: int, kind: string>>), (apart, span) ->
-        if(size(apart) > 0 AND span.start < {last}.end,
-           array_append(slice(apart, 1, size(apart) - 1), {widened}),
-           array_append(apart, struct(span.start AS start, span.end AS end, span.kind AS kind))))"""
-    resumes = "coalesce(get(hidden, i - 1).end, 0)"
-    parts = f"transform(hidden, (span, i) -> substring(text, {resumes} + 1, span.start - {resumes}) || '[' || span.kind || ']')"
-    masked = f"array_join({parts}, '') || substring(text, coalesce(array_max(hidden.end), 0) + 1)"
-    return derive(found, text=f"transform(array({merged}), hidden -> {masked})[0]")
+    # With starts and ends sorted apart, the text shows again wherever a start is not before the end that precedes it.
+    cut = "struct(split(text, '') AS chars, sort_array(array_append(spans.end, 0)) AS ends)"
+    shown = "array_join(slice(cut.chars, cut.ends[i] + 1, span.start - cut.ends[i]), '')"
+    parts = f"transform(spans, (span, i) -> if(span.start < cut.ends[i], '', {shown} || '[' || span.kind || ']'))"
+    masked = f"array_join({parts}, '') || substring(text, array_max(cut.ends) + 1)"
+    return derive(found, text=f"if(size(spans) = 0, text, transform(array({cut}), cut -> {masked})[0])")
 
 
 def _matches(texts: DataFrame) -> DataFrame:
-    """The valid matches of the rules and all candidates: position, ``value``, and the words ``before`` and ``after``."""
+    """The rules' valid matches and all candidates: position, ``value``, and the words ``before`` and ``after``."""
     searches = [
         F.struct(
             F.lit(kind).alias("kind"),
@@ -148,7 +144,7 @@ def _is_valid() -> Column:
 
 
 def _pattern_graph(candidates: DataFrame, texts: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    """The stored links between each specific ``pattern`` and its identifiers' ``value``, with their number ``n_values``."""
+    """The stored links from each specific ``pattern`` to the ``value`` of its ``n_values`` identifiers."""
     sides = {"before": ("slice(before, -1, 1)", "before"), "after": ("slice(after, 1, 1)", "after")}
     contexts = [
         f"if(size({words}) = {n}, struct('{side}' AS side, xxhash64(array_join({words}, ' ')) AS phrase), NULL)"
@@ -166,12 +162,14 @@ def _pattern_graph(candidates: DataFrame, texts: DataFrame, settings: BootstrapS
 
 def _phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """The ``occurrences`` in the whole corpus of each hashed ``phrase`` of one or two words."""
-    words = texts.select(_words(F.col("text")).alias("words")).selectExpr("words", "posexplode_outer(words) AS (i, word)")
+    words = texts.select(_words(F.col("text")).alias("words"))
+    words = words.selectExpr("words", "posexplode_outer(words) AS (i, word)")
     pair = "xxhash64(word || ' ' || get(words, i + 1))"
     seen = words.selectExpr(f"explode(array(xxhash64(word), {pair})) AS phrase")
     # The few phrases of interest filter the words at once. Too many to broadcast are joined to the counts instead.
     wanted = Lookup.measure(phrases, phrases, "phrase", "phrase")
-    return aggregate(wanted.join(seen, phrases, "left_semi") if wanted.broadcasts else seen, ["phrase"], occurrences="count(*)")
+    seen = wanted.join(seen, phrases, "left_semi") if wanted.broadcasts else seen
+    return aggregate(seen, ["phrase"], occurrences="count(*)")
 
 
 def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -> DataFrame:

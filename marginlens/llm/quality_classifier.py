@@ -120,7 +120,8 @@ def _train_epoch(model: QualityModel, shares: DataFrame, epoch: int) -> QualityM
 
     def descend(examples: pa.Table) -> pa.Table:
         trained = _descend(model, examples, epoch)
-        return pa.table({"examples": [len(examples)]} | {name: [getattr(trained, name).tobytes()] for name in _PARAMETERS})
+        parameters = {name: [getattr(trained, name).tobytes()] for name in _PARAMETERS}
+        return pa.table({"examples": [len(examples)], **parameters})
 
     schema = f"examples long, {', '.join(f'{name} binary' for name in _PARAMETERS)}"
     results = sorted(shares.groupBy("share").applyInArrow(descend, schema).collect())

@@ -34,7 +34,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FERTILITY = ("chars_per_token", "fallback_share", "token_entropy")
 
 _SYMBOL = "[#*$%&|<>]"
-_SCRIPTS = ("Latin", "Cyrillic", "Han", "Arabic", "Devanagari", "Hiragana", "Katakana", "Hangul", "Greek", "Hebrew", "Thai")
+_SCRIPTS = "Latin Cyrillic Han Arabic Devanagari Bengali Hiragana Katakana Hangul Greek Hebrew Thai Tamil".split()
 # Entropy grows with the length of a text until about 2 ** 11 words; longer texts share a size class.
 _LARGEST_SIZE_CLASS = 11
 # Each distinct word of a chunk is tokenized once, so large chunks save time.
@@ -70,7 +70,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     The measures are ``COUNTS``, the ``script`` and ``FERTILITY``, which is averaged over the vocabularies. The verdict
     is ``base_failed``, ``out_of_band`` (the names of the measures outside their bands) and ``kept``.
     """
-    return _judged(docs, rules).select("doc.doc_id", *COUNTS, "base_failed", "kept", "script", *FERTILITY, "out_of_band")
+    judged = _judged(docs, rules)
+    return judged.select("doc.doc_id", *COUNTS, "base_failed", "kept", "script", *FERTILITY, "out_of_band")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

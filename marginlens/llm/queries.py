@@ -146,4 +146,5 @@ def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFram
 
 
 def _verdict(threshold: float) -> list[Column | str]:
-    return ["doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted")]

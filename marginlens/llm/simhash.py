@@ -69,7 +69,7 @@ def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
 
 
 def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the values of a stored column ``fingerprint`` as all pairs within ``radius`` would."""
+    """Links ``(a, b)`` that connect stored, distinct values of ``fingerprint`` as all close pairs would."""
     widths = _segment_widths(distinct.count(), radius, tile_size)
     # A cell's number has one digit per segment, in a base so large that a step to a neighbour never carries over.
     base = max(widths) + radius + 1

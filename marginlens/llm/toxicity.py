@@ -52,7 +52,7 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's TF-IDF vector as a list of (term, weight), scaled to length 1 with its other words, of weight 1."""
+        """Each text's TF-IDF vector as (term, weight). With its other words, of weight 1, it has length 1."""
         return pa.concat_arrays([self._vectors(texts[part]) for part in chunk_slices(texts)])
 
     def _vectors(self, texts: pa.Array) -> pa.ListArray:

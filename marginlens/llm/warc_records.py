@@ -42,7 +42,9 @@ class _Member(NamedTuple):
     end: int
 
 
-def encode_page(page_id: int | None, url: str | None, payload: bytes, original: dict | None, captured: datetime) -> bytes:
+def encode_page(
+    page_id: int | None, url: str | None, payload: bytes, original: dict | None, captured: datetime
+) -> bytes:
     """A compressed response, or a revisit of the ``original`` page. Extension fields carry the pages' ids."""
     digest = _digest(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"

@@ -91,7 +91,8 @@ def test_junk_is_told_from_prose_whatever_the_partitioning(spark):
 
 def test_features_are_words_pairs_and_ngrams_within_words():
     kinds = list(hashed_features(pa.array(["ab c", "", " ab\t"]), ClassifierSettings()))
-    assert [np.diff(offsets).tolist() for _, offsets in kinds] == [[2, 0, 1], [1, 0, 0], [3, 0, 2], [1, 0, 1], [0, 0, 0]]
+    counts = [np.diff(offsets).tolist() for _, offsets in kinds]
+    assert counts == [[2, 0, 1], [1, 0, 0], [3, 0, 2], [1, 0, 1], [0, 0, 0]]
     assert kinds[0][0][0] == kinds[0][0][2] and kinds[2][0][:2].tolist() == kinds[2][0][3:].tolist()
 
 
@@ -103,7 +104,8 @@ def test_without_labels_every_score_is_a_half(spark, fit):
 
 def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, ["a", "a", "b", "c", None, "d"])
-    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (5, 7), (None, 1), (99, 1)], LABELS)
+    marks = [(0, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (5, 7), (None, 1), (99, 1)]
+    labels = spark.createDataFrame(marks, LABELS)
     found = training_sample(docs, labels, 10).select("doc_id", "label", "text")
     assert sorted(map(tuple, found.collect())) == [(0, 1, "a"), (2, 1, "b"), (4, 0, "")]
     assert training_sample(docs, labels, 1).count() == 1

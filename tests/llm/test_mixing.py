@@ -15,7 +15,8 @@ SCHEDULES = "source string, weights array<double>"
 def corpus(spark, sizes):
     """Documents of the given numbers of words, by source."""
     pairs = [(source, size) for source, own in sizes.items() for size in own]
-    return spark.createDataFrame([(number, "w " * size, "en", source) for number, (source, size) in enumerate(pairs)], SCHEMA)
+    rows = [(number, "w " * size, "en", source) for number, (source, size) in enumerate(pairs)]
+    return spark.createDataFrame(rows, SCHEMA)
 
 
 def reshare(totals, weights):

@@ -47,7 +47,8 @@ def test_long_runs_take_neither_stack_nor_quadratic_time(spark):
     texts = ["a" * 400_000 + " x@y.z", "7" * 400_000, "x@y" + ".z" * 100_000, "write to x@y.z or " * 30_000]
     found = by_id(find_pii(documents(spark, texts)))
     assert len(found[3].spans) == 30_000
-    assert [[span[:2] for span in found[number].spans] for number in range(3)] == [[(400_001, 400_006)], [], [(0, 200_003)]]
+    places = [[span[:2] for span in found[number].spans] for number in range(3)]
+    assert places == [[(400_001, 400_006)], [], [(0, 200_003)]]
 
 
 def test_patterns_lead_from_seeds_to_identifiers_that_no_rule_knows(spark, as_if_large):
@@ -71,7 +72,8 @@ def test_patterns_lead_from_seeds_to_identifiers_that_no_rule_knows(spark, as_if
 
 def test_given_seeds_start_a_kind_of_their_own(spark):
     docs = documents(spark, [f"patient number P-10{number}" for number in range(10, 15)])
-    seeds = spark.createDataFrame([(f"P-10{number}", "patient") for number in (10, 11, 12)], "value string, kind string")
+    known = [(f"P-10{number}", "patient") for number in (10, 11, 12)]
+    seeds = spark.createDataFrame(known, "value string, kind string")
     assert learned(by_id(find_pii(docs, seeds))[4]) == [("patient", "P-1014")]
 
 

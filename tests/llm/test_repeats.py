@@ -86,5 +86,6 @@ def test_suffixes_sort_as_bytes_do_even_after_hash_collisions(monkeypatch, spoil
     rows, lengths = rng.integers(0, 2, (700, 12), np.uint8), rng.integers(0, 13, 700)
     groups = np.repeat(np.arange(5), [1, 2, 3, 181, 513])
     found = suffix_sort.sort_suffixes(rows, lengths, groups)
-    assert found.order.tolist() == sorted(range(700), key=lambda row: (groups[row], rows[row, : lengths[row]].tobytes()))
+    expected = sorted(range(700), key=lambda row: (groups[row], rows[row, : lengths[row]].tobytes()))
+    assert found.order.tolist() == expected
     assert len(attempts) == spoilt_attempts + 1

@@ -25,7 +25,8 @@ def search(request, monkeypatch):
     """An index, queries and all their scores. Weights are multiples of a quarter, so there are many ties."""
     monkeypatch.setattr(block_max, "_CURSORS_PER_BATCH", 200)
     rng = np.random.default_rng(request.param)
-    items, queries = (rng.integers(1, 9, (n, 40)) / 4 * (rng.random((n, 40)) < np.linspace(0, 0.5, 40)) for n in (300, 80))
+    density = np.linspace(0, 0.5, 40)
+    items, queries = (rng.integers(1, 9, (n, 40)) / 4 * (rng.random((n, 40)) < density) for n in (300, 80))
     items[7] = queries[5] = 0
     return BlockMaxIndex(sparse(items), 300, 40, request.param), sparse(queries), queries @ items.T
 
@@ -73,7 +74,7 @@ def test_leaks_are_found_wherever_they_lie_and_lookalikes_are_not(spark, index_t
 
     found = by_id(flag_contaminated(docs, benchmark, settings))
     assert [found[number].n_items for number in sorted(found)] == [1] * len(leaking) + [0] * len(clean)
-    evidence = [(found[number].item_id, found[number].question_overlap, found[number].answer_overlap) for number in (0, 33, 34)]
+    evidence = [(row.item_id, row.question_overlap, row.answer_overlap) for row in map(found.get, (0, 33, 34))]
     assert evidence == [(0, 1, 1), (0, 1, 0), (32, 1, None)]
     assert by_id(drop_contaminated(docs, benchmark, settings)).keys() == set(range(len(leaking), len(found)))
 
@@ -92,7 +93,8 @@ def test_an_empty_benchmark_leaves_everything_clean(spark):
 
 
 def test_the_last_of_several_sentences_is_the_answer(spark):
-    texts = spark.createDataFrame([(1, "Look. What is 2.5?\nA number. "), (2, "Just this."), (3, None)], "item_id long, text string")
+    rows = [(1, "Look. What is 2.5?\nA number. "), (2, "Just this."), (3, None)]
+    texts = spark.createDataFrame(rows, "item_id long, text string")
     assert sorted(map(tuple, split_items(texts).collect())) == [
         (1, "Look. What is 2.5?", "A number."),
         (2, "Just this.", None),

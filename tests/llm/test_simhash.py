@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -57,7 +58,7 @@ def test_no_link_is_lost_however_the_tiles_are_cut(spark, radius, tile_size):
             mask = sum(1 << bit for bit in rng.sample(range(64), flips))
             values.add(((centre + 2**63) ^ mask) - 2**63)
     close = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= radius]
-    links = link_fingerprints(spark.createDataFrame([(value,) for value in values], "fingerprint long"), radius, tile_size)
+    links = link_fingerprints(spark.createDataFrame(pa.table({"fingerprint": list(values)})), radius, tile_size)
     assert partition(values, links.collect()) == partition(values, close)
 
 

@@ -20,16 +20,16 @@ NOON = datetime(2024, 1, 5, 12, tzinfo=UTC)
 
 
 def read_in_splits(data, split_bytes):
-    splits = (records_starting_in(pa.BufferReader(data), "a", at, at + split_bytes) for at in range(0, len(data), split_bytes))
-    return [record for split in splits for record in split]
+    archive, starts = pa.BufferReader(data), range(0, len(data), split_bytes)
+    return [record for start in starts for record in records_starting_in(archive, "a", start, start + split_bytes)]
 
 
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, as_if_large):
     rng = random.Random(19)
     htmls = [None, "", "<p>雪</p>", "WARC/1.1\r\n\r\n", prose(rng, 40_000), *(prose(rng, 200) for _ in range(20))]
     pages = [(number, f"http://example.com/{number}", rng.choice(htmls), "extra") for number in range(-5, 120)]
-    pages += [(200, None, "no url", None), (201, "http://x/é\r\nPage-ID: 7", "odd url", None), (None, "u", "no url", None)]
-    pages += [pages[-2]]
+    pages += [(200, None, "no url", None), (None, "u", "no url", None)]
+    pages += [(201, "http://x/é\r\nPage-ID: 7", "odd url", None)] * 2
     folder = tmp_path / "an archive %20"
     assert write_warc(spark.createDataFrame(pages, PAGES).repartition(2), str(folder)) == len(pages)
 
@@ -53,16 +53,18 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, as_if_large)
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
-    pages = spark.createDataFrame([(number, "u", html, None) for number, html in enumerate(["ab", "ab", "abc", "abc"])], PAGES)
+    htmls = ["ab", "ab", "abc", "abc"]
+    pages = spark.createDataFrame([(number, "u", html, None) for number, html in enumerate(htmls)], PAGES)
     write_warc(pages, str(tmp_path), min_revisit_bytes=3)
-    assert dict(read_warc(spark, str(tmp_path)).select("page_id", "refers_to").collect()) == {0: None, 1: None, 2: 3, 3: None}
+    records = read_warc(spark, str(tmp_path)).select("page_id", "refers_to")
+    assert dict(records.collect()) == {0: None, 1: None, 2: 3, 3: None}
 
 
 @pytest.mark.parametrize("split_bytes", [1, 2, 333, 10**6])
 def test_every_record_has_one_owner_and_an_archive_inside_a_payload_has_none(split_bytes):
     inner = b"".join(encode_page(number, "inner", b"x", None, NOON) for number in (97, 98, 99))
     payloads = [b"", b"\x1f\x8b\x08" * 20, inner, gzip.compress(b"no record"), b"last"]
-    records = [gzip.decompress(encode_page(number, "u", payload, None, NOON)) for number, payload in enumerate(payloads)]
+    records = [gzip.decompress(encode_page(1, "u", payload, None, NOON)) for payload in payloads]
     uncompressed = b"".join(gzip.compress(record, compresslevel=0) for record in records)
     assert inner in uncompressed
     assert [record["payload"] for record in read_in_splits(uncompressed, split_bytes)] == payloads
