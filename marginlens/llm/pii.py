@@ -34,9 +34,12 @@ SEED_WORDS = {
     "account": ("iban", "passport", "ssn"),
 }
 
-# What may be an identifier: six or more digits in groups, or a string of six or more with a digit or an @.
+# Access keys that announce themselves by a published prefix. They are seeds of the kind 'secret'.
+SEED_KEYS = "A[KS]IA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}"
+
+# What may be an identifier: such a key, six or more digits in groups, or six or more characters with a digit or an @.
 _IDENTIFIER = (
-    r"(?<![\p{L}\p{N}])(?:[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,30}"
+    r"(?<![\p{L}\p{N}])(?:" + SEED_KEYS + r"|[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){5,30}"
     r"|(?=[\w.%+/-]{0,127}[0-9@])[A-Za-z0-9@][\w.%+/@-]{4,126}[A-Za-z0-9])(?![\p{L}\p{N}@])"
 )
 _CANDIDATE = "candidate"
@@ -73,7 +76,8 @@ def find_pii(
     ruled = matches.where(F.col("kind") != _CANDIDATE)
     candidates = matches.where(F.col("kind") == _CANDIDATE).drop("kind")
 
-    known = [ruled.select("value", "kind")]
+    keys = candidates.where(F.col("value").rlike(f"^(?:{SEED_KEYS})$"))
+    known = [ruled.select("value", "kind"), keys.selectExpr("value", "'secret' AS kind")]
     for kind, words in SEED_WORDS.items():
         named = candidates.where(F.try_element_at("before", F.lit(-1)).isin(*words))
         known.append(named.select("value", F.lit(kind).alias("kind")))

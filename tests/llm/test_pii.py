@@ -77,6 +77,12 @@ def test_given_seeds_start_a_kind_of_their_own(spark):
     assert learned(by_id(find_pii(docs, seeds))[4]) == [("patient", "P-1014")]
 
 
+def test_keys_with_a_known_prefix_lead_to_keys_without_one(spark):
+    keys = [*(f"AKIA{letter * 16}" for letter in "XYZ"), "made-up-key-4"]
+    found = by_id(find_pii(documents(spark, [f"signed in with {key}." for key in keys])))
+    assert [learned(found[number]) for number in range(4)] == [[("secret", key)] for key in keys]
+
+
 def test_redaction_joins_overlapping_spans_and_runs_no_python(spark):
     docs = documents(spark, ["😀 a@b.cd, 1.2.3.4!", "to me@1.2.3.4.org now", "clean", None])
     masked = redact(find_pii(docs))
