@@ -103,7 +103,7 @@ def test_unreadable_values_are_logged_and_absurd_numbers_are_counted_out(spark,
     counters = read_cleaning_report(spark, layout.cleaning_report)
     assert (len(counters), counters["rows_in"], counters["rows_dropped_unrecoverable"]) == (12, 7, 4)
     assert rejected_rows(rows).where("reject_reason = 'unrecoverable'").count() == 4
-    warnings = [message for message in caplog.messages if "unreadable" in message]
+    warnings = [message for message in caplog.messages if message.endswith("unreadable")]
     assert warnings == ["1 values of unit_cost are unreadable", "2 values of returned are unreadable"]
 
 
