@@ -15,6 +15,9 @@ from marginlens.operators.lookup import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Running totals over documents are worked out in ranges of at least this many.
+RANGE_ROWS = 1000
+
 
 def document_key(*more: str) -> Column:
     """The column ``doc``: equal for rows with the same id, text and ``more`` columns, and never null."""

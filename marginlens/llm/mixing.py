@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.corpus import WORD, document_key, few_per_key, packed, unpacked
+from marginlens.llm.corpus import RANGE_ROWS, WORD, document_key, few_per_key, packed, unpacked
 from marginlens.operators.frames import aggregate, attach, derive
 from marginlens.operators.lookup import lookup
 from marginlens.operators.running import with_running
@@ -42,7 +42,8 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, settings: MixSettings = MixS
     sized = staged(docs.select(document_key("source"), F.struct("source").alias("origin"), size))
     targets = _targets(aggregate(sized, ["origin"], source_size="sum(size)"), schedules, settings)
     shuffled = derive(sized, draw=f"xxhash64(doc, {settings.seed})")
-    queued = lookup(with_running(shuffled, ["draw", "doc"], ["origin"], upto="size"), targets, "origin", spread_by="doc")
+    queued = with_running(shuffled, ["draw", "doc"], ["origin"], min_range_rows=RANGE_ROWS, upto="size")
+    queued = lookup(queued, targets, "origin", spread_by="doc")
 
     epochs = f"sequence(0, {max(math.ceil(settings.max_epochs) - 1, 0)})"
     middles = f"transform({epochs}, epoch -> epoch * source_size + upto - size / 2)"
