@@ -1,6 +1,6 @@
 """Cutting an ordered corpus into shards whose largest is as small as it can be.
 
-Documents with equal texts form a group that is never split. Groups stand in the order of their smallest ids. A binary
+Documents with equal texts form a group that is never split. Groups stand in the order of their first rows. A binary
 search finds the smallest capacity at which a greedy fill needs no more shards than there are, and the corpus is cut
 at that capacity. Where it leaves a cut some freedom, the cut goes nearest to an even share.
 
@@ -13,11 +13,11 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.errors import SettingsError
-from marginlens.llm.corpus import unpacked
+from marginlens.llm.corpus import RANGE_ROWS, unpacked
 from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import lookup
 from marginlens.operators.running import with_running
@@ -26,26 +26,29 @@ from marginlens.sources.scratch import staged
 OUTLINE_CELLS = 1024
 
 
-def assign_shards(docs: DataFrame, shards: int, keep: Sequence[str] = ("*",)) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, order: Column | str = "doc_id", keep: Sequence[str] = ("*",)
+) -> DataFrame:
     """The columns ``keep``, by default all, with ``size``, ``shard`` and ``slot`` added or replaced.
 
     A size is the text's UTF-8 bytes plus one for a separator. Shards count from 0, and so do the slots of each, without
-    gaps, in order of group and id. Null texts form one group, null ids come first, and repeated rows take a slot each.
+    gaps, by group and then by ``order``. Null texts form one group, nulls sort first, and tied rows take a slot each.
     Shards stay empty only when there are fewer groups than shards, or a group is larger than an even share.
     """
     if shards < 1:
         raise SettingsError("there must be at least one shard")
     described = docs.select(
-        "doc_id",
+        F.struct(order).alias("place"),
         F.struct(*keep).alias("row"),
         F.expr("coalesce(unhex(sha2(text, 256)), X'') AS digest"),
         F.expr("coalesce(octet_length(text), 0) + 1L AS size"),
         F.monotonically_increasing_id().alias("arrival"),
     )
     rows = staged(described)
-    copies = aggregate(rows, ["digest"], first_id="min(doc_id)", n="count(*)").where("n > 1").drop("n")
-    grouped = derive(lookup(rows, staged(copies), "digest", spread_by="arrival"), first_id="coalesce(first_id, doc_id)")
-    ordered = with_running(grouped, ["first_id", "digest", "doc_id", "arrival"], bytes_upto="size", rows_upto="1L")
+    copies = aggregate(rows, ["digest"], first="min(place)", n="count(*)").where("n > 1").drop("n")
+    grouped = derive(lookup(rows, staged(copies), "digest", spread_by="arrival"), first="coalesce(first, place)")
+    in_line = ["first", "digest", "place", "arrival"]
+    ordered = with_running(grouped, in_line, min_range_rows=RANGE_ROWS, bytes_upto="size", rows_upto="1L")
     ends = staged(aggregate(ordered, ["digest"], end="max(bytes_upto)", rows="max(rows_upto)").drop("digest"))
 
     cuts = minimax_cuts(ends, shards)
@@ -56,9 +59,9 @@ def assign_shards(docs: DataFrame, shards: int, keep: Sequence[str] = ("*",)) ->
     return unpacked(ordered.withColumn("shard", shard), size=F.col("size"), shard=F.col("shard"), slot=slot)
 
 
-def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Write the documents under a new ``path`` as Parquet, a folder per shard, with each file in order of slot."""
-    assign_shards(docs, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the rows of ``assign_shards`` under a new ``path``: a folder per shard, each file in order of slot."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def minimax_cuts(ends: DataFrame, shards: int) -> list[int]:

@@ -2,12 +2,12 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from marginlens.llm import queries
-from marginlens.sources.scratch import staged
-from marginlens.sources.tables import read_table
+from marginlens.sources.tables import read_table, store
 from tests.llm.corpora import CLASHING, by_id, odd_documents, odd_rows
 
 QUERIES = [
@@ -30,7 +30,7 @@ def folder(request, spark, tmp_path_factory):
     tables = {
         "documents": docs,
         "pages": docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html", "lang AS digest"),
-        "labels": docs.selectExpr("doc_id", "int(doc_id % 2) AS quality", "int(source = 'a') AS toxic", "lang AS label"),
+        "labels": docs.selectExpr("doc_id", "doc_id % 2 AS quality", "int(source = 'a') AS toxic", "lang AS label"),
         "benchmark": docs.where("doc_id < 5 OR lang IS NULL").selectExpr("doc_id AS item_id", "text", "lang AS item"),
     }
     path = tmp_path_factory.mktemp(request.param)
@@ -57,11 +57,11 @@ def test_a_stage_passes_rows_on_unchanged(spark, folder, name, stage):
         assert result.dtypes == docs.dtypes and all(row[4:] == CLASHING for row in rows)
 
 
-def test_each_stage_acts_on_what_its_operator_finds(spark, shop):
+def test_each_stage_acts_on_what_its_operator_finds(spark, shop, tmp_path):
     docs, kept = read_table(spark, shop, "documents"), {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = staged(stage(spark, docs, shop))
-        kept[name] = Counter(row.doc_id for row in docs.collect())
+        docs = store(stage(spark, docs, shop), str(tmp_path / name))
+        kept[name] = Counter(pq.read_table(tmp_path / name)["doc_id"].to_pylist())
 
     assert kept["quality_rules"].keys() == by_id(queries.fertility_rules(spark, shop).where("kept")).keys()
     prints = {doc_id: row.fingerprint for doc_id, row in by_id(queries.near_duplicates(spark, shop)).items()}
@@ -71,12 +71,16 @@ def test_each_stage_acts_on_what_its_operator_finds(spark, shop):
     assert leaking & kept["near_dedup"].keys() and kept["decontamination"].keys() == kept["near_dedup"].keys() - leaking
     assert kept["mixing"].keys() < kept["decontamination"].keys() and 1 < max(kept["mixing"].values()) <= 3
     assert kept["sharding"] == kept["mixing"]
-    assert sorted(corpus_pipeline.run(spark, shop).collect()) == sorted(docs.collect())
+
+    assert corpus_pipeline.main(["--data", shop, "--out", str(tmp_path / "shards")]) == 0
+    shards = spark.read.parquet(str(tmp_path / "shards")).orderBy("shard", "slot")
+    assert [row.doc_id for row in shards.collect()] == list(kept["mixing"].elements())
 
 
 def test_held_out_labels_have_no_effect(spark, shop, tmp_path):
     read_table(spark, shop, "documents").write.parquet(f"{tmp_path}/documents.parquet")
-    flipped = [f"if(crc32(binary(string(doc_id))) % 5 = 0, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic")]
+    held_out = "crc32(binary(string(doc_id))) % 5 = 0"
+    flipped = [f"if({held_out}, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic")]
     read_table(spark, shop, "labels").selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
     for query in (queries.toxicity_scores, queries.quality_scores):
         assert by_id(query(spark, str(tmp_path))) == by_id(query(spark, shop))

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 
 from marginlens.errors import SettingsError
@@ -33,7 +34,7 @@ def best_capacity(sizes, shards):
 def test_cuts_reach_the_smallest_capacity_from_a_coarse_outline(spark, monkeypatch, sizes, shards):
     monkeypatch.setattr(sharding, "OUTLINE_CELLS", 8)
     ends = list(accumulate(sizes))
-    cuts = sharding.minimax_cuts(spark.sql(f"SELECT bigint(end) FROM explode(array{*ends, ends[0]}) AS t(end)").distinct(), shards)
+    cuts = sharding.minimax_cuts(spark.createDataFrame(pa.table({"end": ends})), shards)
     assert len(cuts) == shards - 1 and cuts == sorted(cuts) and set(cuts) <= {0, *ends}
     assert max(end - start for start, end in pairwise([0, *cuts, ends[-1]])) == best_capacity(sizes, shards)
 
@@ -58,7 +59,7 @@ def test_equal_texts_stay_together_in_contiguous_shards(spark, as_if_large):
 
 def test_written_shards_hold_every_row_in_its_own_slot(spark, tmp_path):
     docs = odd_documents(spark)
-    sharding.write_shards(docs, 3, str(tmp_path / "shards"))
+    sharding.write_shards(sharding.assign_shards(docs, 3), str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).select("shard", "slot").distinct().count() == docs.count()
     with pytest.raises(SettingsError):
         sharding.assign_shards(docs, 0)
