@@ -5,17 +5,24 @@ that the stage before it kept. Every stage returns the columns it was given, and
 no words, null ids, languages and sources are values like any other, and an empty table passes through as empty.
 """
 
+import argparse
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marginlens.console import run_command
 from marginlens.llm.decontamination import drop_contaminated
 from marginlens.llm.mixing import mix_sources
 from marginlens.llm.quality_rules import drop_low_quality
 from marginlens.llm.queries import SHARDS, benchmark_items, source_schedules
-from marginlens.llm.sharding import assign_shards
+from marginlens.llm.sharding import assign_shards, write_shards
 from marginlens.llm.simhash import SimHashSettings, drop_near_duplicates
 from marginlens.operators.frames import spread_over_cores
-from marginlens.sources.scratch import staged
-from marginlens.sources.tables import read_table
+from marginlens.session import build_session
+from marginlens.sources.scratch import releasing_shuffles, releasing_staged, scratch_folder
+from marginlens.sources.tables import read_table, store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +46,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``size``, ``shard`` and ``slot``. Shards hold nearly equal bytes, and equal texts stay together."""
-    return assign_shards(docs, SHARDS)
+    """Add or replace ``size``, ``shard`` and ``slot``, cutting the stored order into shards of nearly equal bytes.
+
+    Equal texts stay together, so a document's later readings move up to its first.
+    """
+    stored_order = F.expr("struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())")
+    return assign_shards(docs, SHARDS, order=stored_order)
 
 
 STAGES = [
@@ -54,7 +65,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table ``documents`` through all stages, which hand over through Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with releasing_staged(spark), releasing_shuffles(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Command line: run all stages and write the shards."""
+    parser = argparse.ArgumentParser(description="From raw documents to training shards.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the shards")
+    return run_command(lambda given: write_shards(run(build_session(), given.data), given.out), parser.parse_args(argv))
+
+
+if __name__ == "__main__":
+    sys.exit(main())
