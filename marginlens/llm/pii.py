@@ -112,7 +112,7 @@ def _matches(texts: DataFrame) -> DataFrame:
         )
         for kind, pattern in {**RULES, _CANDIDATE: _IDENTIFIER}.items()
     ]
-    searched = texts.where(F.col("text").rlike("[0-9@]")).select("doc", F.inline(F.array(*searches)))
+    searched = texts.where(F.col("text").rlike(f"[0-9@]|{SEED_KEYS}")).select("doc", F.inline(F.array(*searches)))
     found = searched.selectExpr("doc", "kind", "gaps", "posexplode(values) AS (number, value)")
     before = _words(F.expr(f"right(gaps[number], {_CONTEXT_CHARS})"))
     after = _words(F.expr(f"left(gaps[number + 1], {_CONTEXT_CHARS})"))
