@@ -32,7 +32,8 @@ from marginlens.llm.arrays import chunk_slices, joined_bytes, run_starts
 from marginlens.llm.corpus import document_key, few_per_key, packed, unpacked
 from marginlens.llm.suffix_sort import SuffixArray, sort_suffixes
 from marginlens.operators.frames import aggregate, derive, stack
-from marginlens.sources.scratch import staged
+from marginlens.operators.lookup import Lookup
+from marginlens.sources.scratch import releasing_shuffles, staged
 
 PIECES_PER_TASK = 8192
 
@@ -58,22 +59,27 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if min_bytes < SHORTEST_WINDOW:
         raise SettingsError(f"min_bytes must be at least {SHORTEST_WINDOW}")
     texts = docs.select(document_key(), F.col("text").cast("binary")).where(F.length("text") >= min_bytes)
-    anchored = staged(_anchored(texts, min_bytes))
-    found = [anchored.where("key IS NULL").select("doc", "start", "end")]
+    with releasing_shuffles(docs.sparkSession):
+        return _merged(stack(_repeats_by_round(texts, min_bytes)))
+
+
+def _repeats_by_round(texts: DataFrame, window: int) -> Iterator[DataFrame]:
+    """Stored spans of repeated windows: those found while anchoring, then those of each round of comparisons."""
+    anchored = staged(_anchored(texts, window))
+    yield anchored.where("key IS NULL").select("doc", "start", "end")
 
     pieces = staged(_sharing_a_key(anchored.where("key IS NOT NULL")))
     count, pieces = pieces.count(), _with_bytes(pieces, texts)
-    offsets_per_key = _FAN_OUT ** math.ceil(math.log(min_bytes, _FAN_OUT))
+    offsets_per_key = _FAN_OUT ** math.ceil(math.log(window, _FAN_OUT))
     while count:
-        compared = staged(_compared(pieces, count, min_bytes))
-        found.append(compared.where("repeat_start IS NOT NULL").selectExpr("doc", "repeat_start start", "repeat_end end"))
+        compared = staged(_compared(pieces, count, window))
+        yield compared.where("repeat_start IS NOT NULL").selectExpr("doc", "repeat_start AS start", "repeat_end AS end")
         unsettled = compared.where("bytes IS NOT NULL")
         if unsettled.isEmpty():
-            break
+            return
         offsets_per_key = max(offsets_per_key // _FAN_OUT, 1)
-        pieces = staged(_sharing_a_key(_narrowed(unsettled, offsets_per_key, min_bytes)))
+        pieces = staged(_sharing_a_key(_narrowed(unsettled, offsets_per_key, window)))
         count = pieces.count()
-    return _merged(stack(found))
 
 
 def _anchored(texts: DataFrame, window: int) -> DataFrame:
@@ -95,7 +101,8 @@ def _key_field(rows: DataFrame) -> str:
 def _sharing_a_key(pieces: DataFrame) -> DataFrame:
     """The pieces whose key occurs twice or more, with the number of ``salts`` that the key needs."""
     keys = aggregate(pieces, ["key"], n="count(*)").where("n > 1")
-    return pieces.join(keys.selectExpr("key", f"int(ceil(n / {PIECES_PER_TASK})) AS salts"), "key")
+    salts = keys.selectExpr("key", f"int(ceil(n / {PIECES_PER_TASK})) AS salts")
+    return Lookup.salted(pieces, "key", spread_by="doc, start").join(pieces, salts, "inner")
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
