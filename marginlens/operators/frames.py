@@ -40,6 +40,7 @@ def as_measures(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Before costly work per row: share out a table that has fewer files than there are cores."""
+    """Before costly work per row: share out a table that is too small to give every core a file or a split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    is_small = 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_small else rows
