@@ -21,7 +21,9 @@ RANGE_ROWS = 1000
 
 def document_key(*more: str) -> Column:
     """The column ``doc``: equal for rows with the same id, text and ``more`` columns, and never null."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text", *more).alias("content")).alias("doc")
+    # Stored fields are nullable. Unless this one is too, a join casts the key and shuffles the texts once more.
+    content = F.try_add(F.xxhash64("text", *more), F.lit(0))
+    return F.struct("doc_id", content.alias("content")).alias("doc")
 
 
 def packed(docs: DataFrame, *more: str) -> DataFrame:
