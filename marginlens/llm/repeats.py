@@ -60,11 +60,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         raise SettingsError(f"min_bytes must be at least {SHORTEST_WINDOW}")
     texts = docs.select(document_key(), F.col("text").cast("binary")).where(F.length("text") >= min_bytes)
     with releasing_shuffles(docs.sparkSession):
-        return _merged(stack(_repeats_by_round(texts, min_bytes)))
+        return _merged(stack(_repeats_by_level(texts, min_bytes)))
 
 
-def _repeats_by_round(texts: DataFrame, window: int) -> Iterator[DataFrame]:
-    """Stored spans of repeated windows: those found while anchoring, then those of each round of comparisons."""
+def _repeats_by_level(texts: DataFrame, window: int) -> Iterator[DataFrame]:
+    """Stored spans of repeated windows: those found while anchoring, then those of each level of narrowing."""
     anchored = staged(_anchored(texts, window))
     yield anchored.where("key IS NULL").select("doc", "start", "end")
 

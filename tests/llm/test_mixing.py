@@ -1,4 +1,4 @@
-"""Targets against resharing round by round, and positions against the schedules."""
+"""Targets against resharing step by step, and positions against the schedules."""
 
 import random
 from collections import Counter

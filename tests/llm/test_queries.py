@@ -9,6 +9,7 @@ import corpus_pipeline
 from marginlens.llm import queries
 from marginlens.sources.tables import read_table, store
 from tests.llm.corpora import CLASHING, by_id, odd_documents, odd_rows
+from tests.test_executor_loss import lose_executors
 
 QUERIES = [
     queries.curriculum_mix,
@@ -77,6 +78,14 @@ def test_each_stage_acts_on_what_its_operator_finds(spark, shop, tmp_path):
     assert [row.doc_id for row in shards.collect()] == list(kept["mixing"].elements())
 
 
+@pytest.mark.parametrize("query", [queries.curriculum_mix, queries.minimax_shards, queries.repeated_strings])
+def test_a_result_survives_the_loss_of_all_executors(spark, shop, query):
+    result = query(spark, shop)
+    before = by_id(result)
+    lose_executors(spark)
+    assert by_id(result) == before
+
+
 def test_held_out_labels_have_no_effect(spark, shop, tmp_path):
     read_table(spark, shop, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     held_out = "crc32(binary(string(doc_id))) % 5 = 0"
