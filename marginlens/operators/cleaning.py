@@ -153,4 +153,4 @@ def compare_strategies(typed: DataFrame, settings: CleaningSettings = CleaningSe
             {dollars(f"coalesce(sum(if({kept} AND NOT returned, gross_cents, 0)), 0)")} AS net_revenue)"""
 
     outcomes = ", ".join(outcome(*pair) for pair in product(PRICE_STRATEGIES, REGION_STRATEGIES))
-    return with_amounts(variants).selectExpr(f"inline(array({outcomes}))")
+    return with_amounts(variants, "gross_cents").selectExpr(f"inline(array({outcomes}))")

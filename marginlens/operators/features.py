@@ -17,41 +17,41 @@ from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import lookup
 from marginlens.sources.scratch import checkpointed
 
-_AMOUNTS = ("unit_paid_cents", "list_cents", "gross_cents", "cogs_cents", "sale_profit_cents", "sale_margin")
+# A unit's figures in BIGINT, in millionths or 10^-12 dollars; null for a value too large or too fine for that.
+_NARROW = {
+    "_units": "if(abs(quantity) < 900000000, bigint(quantity), NULL)",
+    "_price": scaled_exactly("unit_price", 6, 10**6),
+    "_share": f"1000000 - {scaled_exactly('discount_pct', 4, 500)}",
+    "_cost": f"{scaled_exactly('unit_cost', 6, 10**6)} * 1000000",
+}
 
+# The same in DECIMAL, which is worked out only where a figure above is null.
+_WIDE_PAID = f"try_multiply({wide_amount('unit_price')}, (100 - try_cast(discount_pct AS DECIMAL(22, 18))) * 0.01)"
+_WIDE_COST = wide_amount("unit_cost")
 
-def with_amounts(orders: DataFrame) -> DataFrame:
-    """Add what each order comes to if it is kept, each amount rounded once from unrounded inputs.
+
+def _cents(picodollars: str, amount: str) -> str:
+    return f"coalesce({line_cents('_units', picodollars)}, {wide_line_cents('bigint(quantity)', amount)})"
+
+
+_AMOUNTS = {
+    "unit_paid_cents": f"coalesce({line_cents('1', '_price * _share')}, {wide_line_cents('1', _WIDE_PAID)})",
+    "list_cents": _cents("_price * 1000000", wide_amount("unit_price")),
+    "gross_cents": _cents("_price * _share", _WIDE_PAID),
+    "cogs_cents": _cents("_cost", _WIDE_COST),
+    "sale_profit_cents": _cents("_price * _share - _cost", f"{_WIDE_PAID} - {_WIDE_COST}"),
+    "sale_margin": f"""coalesce({ratio("_price * _share - _cost", "_price * _share")},
+        {wide_fraction(f"{_WIDE_PAID} - {_WIDE_COST}", _WIDE_PAID)})""",
+}
+
+
+def with_amounts(orders: DataFrame, *names: str) -> DataFrame:
+    """Add what each order comes to if it is kept: the amounts named, or all. Each is rounded once, halves away.
 
     Ordinary rows are computed in BIGINT. Those with 900 million units, a price or cost of a million, or more than six
     decimals (four in a discount) take DECIMAL, by the same rule. An amount whose cents exceed a BIGINT is null.
     """
-    narrow = {
-        "_units": "if(abs(quantity) < 900000000, bigint(quantity), NULL)",
-        "_price": scaled_exactly("unit_price", 6, 10**6),
-        "_share": f"1000000 - {scaled_exactly('discount_pct', 4, 500)}",
-        "_cost": f"{scaled_exactly('unit_cost', 6, 10**6)} * 1000000",
-    }
-    unusual = " OR ".join(f"{name} IS NULL" for name in narrow)
-    share = "((100 - try_cast(discount_pct AS DECIMAL(22, 18))) * 0.01)"
-    wide = {
-        "_wide_paid": f"if({unusual}, try_multiply({wide_amount('unit_price')}, {share}), NULL)",
-        "_wide_cost": f"if({unusual}, {wide_amount('unit_cost')}, NULL)",
-    }
-
-    def cents(picodollars: str, amount: str) -> str:
-        return f"coalesce({line_cents('_units', picodollars)}, {wide_line_cents('bigint(quantity)', amount)})"
-
-    return derive(
-        derive(derive(orders, **narrow), **wide),
-        unit_paid_cents=f"coalesce({line_cents('1', '_price * _share')}, {wide_line_cents('1', '_wide_paid')})",
-        list_cents=cents("_price * 1000000", wide_amount("unit_price")),
-        gross_cents=cents("_price * _share", "_wide_paid"),
-        cogs_cents=cents("_cost", "_wide_cost"),
-        sale_profit_cents=cents("_price * _share - _cost", "_wide_paid - _wide_cost"),
-        sale_margin=f"""coalesce({ratio("_price * _share - _cost", "_price * _share")},
-            {wide_fraction("_wide_paid - _wide_cost", "_wide_paid")})""",
-    ).drop(*narrow, *wide)
+    return derive(derive(orders, **_NARROW), **{name: _AMOUNTS[name] for name in names or _AMOUNTS}).drop(*_NARROW)
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:

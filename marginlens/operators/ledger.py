@@ -106,7 +106,7 @@ class Ledger:
                 sale_profit_cents=to_cents("net_profit"),
             )
         else:
-            amounts = with_amounts(orders)
+            amounts = with_amounts(orders, "gross_cents", "cogs_cents", "sale_profit_cents")
         entries = amounts.selectExpr(
             *(name for name in _KEYS if name in present),
             f"{month_of('order_date')} AS order_month",

@@ -27,7 +27,7 @@ class ReturnMatcher(StreamJob):
     """
 
     def __init__(self, orders: DataFrame, notices: DataFrame, folder: str, return_days: int = 30) -> None:
-        sold = with_amounts(orders).selectExpr(
+        sold = with_amounts(orders, "gross_cents").selectExpr(
             f"struct(order_id, order_date, product_id, returned, {dollars('gross_cents')} AS refund) AS sale"
         )
         reported = notices.where("order_id IS NOT NULL AND returned_at IS NOT NULL").selectExpr(
