@@ -25,39 +25,46 @@ _NARROW = {
     "_cost": f"{scaled_exactly('unit_cost', 6, 10**6)} * 1000000",
 }
 
-# The same in DECIMAL, which is worked out only where a figure above is null.
-_WIDE_PAID = f"try_multiply({wide_amount('unit_price')}, (100 - try_cast(discount_pct AS DECIMAL(22, 18))) * 0.01)"
-_WIDE_COST = wide_amount("unit_cost")
-
-
-def _cents(picodollars: str, amount: str) -> str:
-    return f"coalesce({line_cents('_units', picodollars)}, {wide_line_cents('bigint(quantity)', amount)})"
-
+_NARROW_AMOUNTS = {
+    "unit_paid_cents": line_cents("1", "_price * _share"),
+    "list_cents": line_cents("_units", "_price * 1000000"),
+    "gross_cents": line_cents("_units", "_price * _share"),
+    "cogs_cents": line_cents("_units", "_cost"),
+    "sale_profit_cents": line_cents("_units", "_price * _share - _cost"),
+    "sale_margin": ratio("_price * _share - _cost", "_price * _share"),
+}
 
-_AMOUNTS = {
-    "unit_paid_cents": f"coalesce({line_cents('1', '_price * _share')}, {wide_line_cents('1', _WIDE_PAID)})",
-    "list_cents": _cents("_price * 1000000", wide_amount("unit_price")),
-    "gross_cents": _cents("_price * _share", _WIDE_PAID),
-    "cogs_cents": _cents("_cost", _WIDE_COST),
-    "sale_profit_cents": _cents("_price * _share - _cost", f"{_WIDE_PAID} - {_WIDE_COST}"),
-    "sale_margin": f"""coalesce({ratio("_price * _share - _cost", "_price * _share")},
-        {wide_fraction(f"{_WIDE_PAID} - {_WIDE_COST}", _WIDE_PAID)})""",
+# The same amounts in DECIMAL, which are worked out only where those above are null.
+_PAID = f"try_multiply({wide_amount('unit_price')}, (100 - try_cast(discount_pct AS DECIMAL(22, 18))) * 0.01)"
+_GAIN = f"{_PAID} - {wide_amount('unit_cost')}"
+_WIDE_AMOUNTS = {
+    "unit_paid_cents": wide_line_cents("1", _PAID),
+    "list_cents": wide_line_cents("bigint(quantity)", wide_amount("unit_price")),
+    "gross_cents": wide_line_cents("bigint(quantity)", _PAID),
+    "cogs_cents": wide_line_cents("bigint(quantity)", wide_amount("unit_cost")),
+    "sale_profit_cents": wide_line_cents("bigint(quantity)", _GAIN),
+    # The lambda has Spark generate a method per column. A single one for all features would be too long for the JVM to
+    # compile, and run seven times slower.
+    "sale_margin": f"transform(array({_PAID}), paid -> {wide_fraction(_GAIN, 'paid')})[0]",
 }
 
+_FEATURE_AMOUNTS = ("unit_paid_cents", "gross_cents", "cogs_cents", "sale_profit_cents", "sale_margin")
+
 
 def with_amounts(orders: DataFrame, *names: str) -> DataFrame:
-    """Add what each order comes to if it is kept: the amounts named, or all. Each is rounded once, halves away.
+    """Add the named amounts of each order if it is kept. Each is rounded once, halves away from zero.
 
     Ordinary rows are computed in BIGINT. Those with 900 million units, a price or cost of a million, or more than six
     decimals (four in a discount) take DECIMAL, by the same rule. An amount whose cents exceed a BIGINT is null.
     """
-    return derive(derive(orders, **_NARROW), **{name: _AMOUNTS[name] for name in names or _AMOUNTS}).drop(*_NARROW)
+    amounts = {name: f"coalesce({_NARROW_AMOUNTS[name]}, {_WIDE_AMOUNTS[name]})" for name in names}
+    return derive(derive(orders, **_NARROW), **amounts).drop(*_NARROW)
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:
     """Add the money and time columns that depend on the order alone. ``margin_pct`` is a fraction."""
     return derive(
-        with_amounts(orders),
+        with_amounts(orders, *_FEATURE_AMOUNTS),
         return_flag="int(returned)",
         discounted_unit_price=dollars("unit_paid_cents"),
         gross_revenue=dollars("gross_cents"),
@@ -68,7 +75,7 @@ def with_order_features(orders: DataFrame) -> DataFrame:
         margin_pct=f"if(returned OR quantity = 0, NULL, {four_places('sale_margin')})",
         order_year_month=year_month("order_date"),
         month="month(order_date)",
-    ).drop(*_AMOUNTS)
+    ).drop(*_FEATURE_AMOUNTS)
 
 
 def product_return_rates(orders: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def reconcile_revenue(orders: DataFrame) -> DataFrame:
 
     Profit is rounded from the unrounded net, so its gap can be a few cents. The revenue gap cannot.
     """
+    amounts = with_amounts(orders, "list_cents", "gross_cents", "cogs_cents", "sale_profit_cents")
     months = aggregate(
-        derive(with_amounts(orders), order_month=month_of("order_date")),
+        derive(amounts, order_month=month_of("order_date")),
         ["order_month"],
         list_cents="sum(list_cents)",
         gross_cents="sum(gross_cents)",

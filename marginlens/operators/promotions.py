@@ -23,11 +23,11 @@ def cap_holiday_discounts(
 
     Quantities and returns are taken to stay the same, so the regained revenue is an upper bound.
     """
-    holiday = with_amounts(orders.where(f"{in_peak_season('order_date')} AND category IS NOT NULL"))
+    holiday = with_amounts(orders.where(f"{in_peak_season('order_date')} AND category IS NOT NULL"), "gross_cents")
     net = "if(returned, 0, gross_cents)"
     lowered = derive(holiday, net=net, granted_pct="discount_pct", discount_pct=f"least(discount_pct, {cap_pct})")
     return aggregate(
-        derive(with_amounts(lowered), order_year="year(order_date)", capped=net),
+        derive(with_amounts(lowered, "gross_cents"), order_year="year(order_date)", capped=net),
         ["order_year", "category"],
         orders="count(*)",
         capped_orders=f"count_if(granted_pct > {cap_pct})",

@@ -20,8 +20,9 @@ from marginlens.operators.running import with_running
 from marginlens.schema import ORDER_COLUMNS
 from marginlens.sources.scratch import checkpointed, staged
 
-# The ``value`` of a line or record, without the carriage return of its line end.
+# The ``value`` of a line or record, without the carriage return of its line end, and the values of its fields.
 _TEXT = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+_FIELDS = f"transform({split_fields(_TEXT)}, field -> {unquote('field')})"
 
 
 def read_strict_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,8 +39,8 @@ def read_strict_csv(spark: SparkSession, path: str) -> DataFrame:
     _refuse(lines, records.where(f"width > {len(header)}"), f"has more than the header's {len(header)} fields")
 
     data = lookup(records.where("width > 0"), firsts, "line_no", "left_anti", spread_by="line_no")
-    columns = [f"nullif({unquote(f'get(fields, {at})')}, '') AS {identifier(name)}" for at, name in enumerate(header)]
-    return derive(data, fields=split_fields(_TEXT)).selectExpr(*columns, *({"line_no"} - set(header)))
+    columns = [f"nullif(get(fields, {at}), '') AS {identifier(name)}" for at, name in enumerate(header)]
+    return derive(data, fields=_FIELDS).selectExpr(*columns, *({"line_no"} - set(header)))
 
 
 def with_line_numbers(rows: DataFrame) -> DataFrame:
@@ -74,8 +75,7 @@ def _staged_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _header(lines: DataFrame, firsts: DataFrame, path: str) -> list[str]:
     """The column names. One that is empty or repeats an earlier one gets its position appended."""
-    names = f"transform({split_fields(_TEXT)}, name -> {unquote('name')})"
-    headers = derive(lookup(lines, firsts, "line_no", "left_semi", spread_by="line_no"), names=names)
+    headers = derive(lookup(lines, firsts, "line_no", "left_semi", spread_by="line_no"), names=_FIELDS)
     variants = aggregate(headers, ["names"], line_no="min(line_no)").orderBy("line_no")
     found = variants.take(2)
     if not found:
