@@ -50,7 +50,8 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Equal texts stay together, so a document's later readings move up to its first.
     """
-    stored_order = F.expr("struct(input_file_name(), input_file_block_start(), monotonically_increasing_id())")
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("int")
+    stored_order = F.struct(part, F.input_file_block_start(), F.monotonically_increasing_id())
     return assign_shards(docs, SHARDS, order=stored_order)
 
 
