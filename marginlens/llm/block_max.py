@@ -16,6 +16,8 @@ from marginlens.llm.arrays import run_starts
 # Bounds are raised by this much, so that rounding never prunes an item.
 _SLACK = 1e-7
 _CURSORS_PER_BATCH = 2**16
+# Up to this many pairs of term and item, a cursor's moves are read from a table instead of being searched for.
+_MAX_SKIP_TABLE = 2**22
 
 Threshold = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -31,7 +33,7 @@ class Vectors(NamedTuple):
 class BlockMaxIndex:
     """Posting lists of ``n_items`` items over ``n_terms`` terms. A score is a dot product with a query."""
 
-    def __init__(self, items: Vectors, n_items: int, n_terms: int, block_size: int = 8):
+    def __init__(self, items: Vectors, n_items: int, n_terms: int, block_size: int = 4):
         self._end = n_items
         self._stride = n_items + 1
         # A posting's key is term * stride + item. Every list closes with a posting of no weight for item `end`.
@@ -47,6 +49,9 @@ class BlockMaxIndex:
         self._term_max = np.maximum.reduceat(self._impacts, lists)
         self._block_max = np.maximum.reduceat(self._impacts, blocks)
         self._block_last = np.maximum.reduceat(self._keys, blocks)
+        self._block_of = np.repeat(np.arange(len(blocks)), np.diff(blocks, append=len(keys)))
+        pairs = n_terms * self._stride
+        self._skips = self._keys.searchsorted(np.arange(pairs)).astype(np.int32) if pairs <= _MAX_SKIP_TABLE else None
 
     def above(self, queries: Vectors, thresholds: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every (query, item, score) that reaches the item's threshold. Thresholds are positive and ascending."""
@@ -69,6 +74,10 @@ class BlockMaxIndex:
             items[rows], scores[rows] = items[order], scores[order]
         return items, scores
 
+    def _seek(self, keys: np.ndarray) -> np.ndarray:
+        """The first posting at or after each key."""
+        return self._keys.searchsorted(keys) if self._skips is None else self._skips[keys].astype(np.intp)
+
     def _scored(self, queries: Vectors, threshold: Threshold) -> Iterator[tuple[np.ndarray, ...]]:
         starts = run_starts(queries.row)
         cuts = starts[run_starts(starts // _CURSORS_PER_BATCH)][1:]
@@ -87,34 +96,34 @@ class BlockMaxIndex:
             state.sort()
             cursor, item = state & (1 << cursor_bits) - 1, state >> cursor_bits & (1 << item_bits) - 1
             first = run_starts(state >> cursor_bits + item_bits)
-            sizes = np.diff(first, append=len(state))
+            owners = np.repeat(np.arange(len(first)), np.diff(first, append=len(state)))
             query = rows[state[first] >> cursor_bits + item_bits]
 
-            reach = np.cumsum(bounds[cursor])
-            reach -= np.repeat(reach[first] - bounds[cursor[first]] - _SLACK, sizes)
-            enough = reach >= threshold(np.repeat(query, sizes), item)
+            own_bound = bounds[cursor]
+            reach = np.cumsum(own_bound)
+            reach -= (reach[first] - own_bound[first] - _SLACK)[owners]
+            enough = reach >= threshold(query[owners], item)
             pivot = np.minimum.reduceat(np.where(enough, item, self._end), first)
-            pivots = np.repeat(pivot, sizes)
+            pivots = pivot[owners]
             alive = pivots < self._end
             moving = np.flatnonzero(alive & (item <= pivots))
-            owner = np.repeat(np.arange(len(first)), sizes)[moving]
-            base, weight = queries.term[cursor[moving]] * self._stride, queries.weight[cursor[moving]]
+            owner, cursor, current = owners[moving], cursor[moving], item[moving]
+            base, weight = queries.term[cursor] * self._stride, queries.weight[cursor]
 
-            pivot_key = base + pivot[owner]
-            block = np.searchsorted(self._block_last, pivot_key)
+            pivot_key = base + pivots[moving]
+            posting = self._seek(pivot_key)
+            block = self._block_of[posting]
             block_reach = np.bincount(owner, weight * self._block_max[block], len(first)) + _SLACK
             promising = (pivot < self._end) & (block_reach >= threshold(query, pivot))
             # The bound holds until one of these blocks ends or one more cursor joins in.
-            changes = item.copy()
-            changes[moving] = np.minimum(self._block_last[block] - base + 1, self._end)
-            target = np.where(promising, pivot + 1, np.minimum.reduceat(changes, first))
+            item[moving] = np.minimum(self._block_last[block] - base + 1, self._end)
+            target = np.where(promising, pivot + 1, np.minimum.reduceat(item, first))
 
-            posting = np.searchsorted(self._keys, base + target[owner])
-            passed_pivot = self._keys[posting - 1] == pivot_key
-            score = np.bincount(owner, weight * self._impacts[posting - 1] * passed_pivot, len(first))
+            scoring = np.flatnonzero(promising[owner] & (self._keys[posting] == pivot_key))
+            score = np.bincount(owner[scoring], weight[scoring] * self._impacts[posting[scoring]], len(first))
             yield query[promising], pivot[promising], score[promising].round(12)
 
-            reached = self._keys[posting] - base
-            state[moving] += reached - item[moving] << cursor_bits
+            reached = self._keys[self._seek(base + target[owner])] - base
+            state[moving] += reached - current << cursor_bits
             alive[moving] = reached < self._end
             state = state[alive]

@@ -20,10 +20,11 @@ def sparse(matrix):
     return Vectors(row, term, matrix[row, term])
 
 
-@pytest.fixture(params=[1, 3, 64])
+@pytest.fixture(params=[1, 3, 8, 64])
 def search(request, monkeypatch):
     """An index, queries and all their scores. Weights are multiples of a quarter, so there are many ties."""
     monkeypatch.setattr(block_max, "_CURSORS_PER_BATCH", 200)
+    monkeypatch.setattr(block_max, "_MAX_SKIP_TABLE", 0 if request.param == 3 else 10**6)
     rng = np.random.default_rng(request.param)
     density = np.linspace(0, 0.5, 40)
     items, queries = (rng.integers(1, 9, (n, 40)) / 4 * (rng.random((n, 40)) < density) for n in (300, 80))
