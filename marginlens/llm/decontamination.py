@@ -23,14 +23,20 @@ from marginlens.llm.corpus import document_key, map_texts, without
 from marginlens.operators.frames import aggregate, stack
 from marginlens.sources.scratch import staged
 
+_PARTS = ("question", "answer")
 _EVIDENCE = ["bm25", "question_overlap", "answer_overlap"]
+# A part's score is lowered by this share, so that its own text reaches it in any order of adding.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class LeakSettings:
     """What counts as a leak.
 
-    An item is retrieved when a passage reaches ``min_score_share`` of the BM25 score that the item's own text gets.
+    An item is retrieved when a passage reaches ``min_score_share`` of the BM25 score that the item's own text gets,
+    or the score that its question or answer gets alone if that has ``min_terms`` terms. So a short question is found
+    without its long answer.
+
     The overlap of its question, or answer, is the share of its terms inside runs of ``ngram`` terms that the passage
     has too. The item has leaked if the parts that reach ``min_overlap`` match ``min_terms`` terms together, or the
     whole item. One index holds about ``index_terms`` terms; a larger benchmark takes a pass per index.
@@ -59,7 +65,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
 
     ``items`` has the columns ``item_id``, ``question`` and ``answer``. An empty part has a null overlap.
     """
-    parts = [map_texts(_term_lists, "array<long>", part).alias(part) for part in ("question", "answer")]
+    parts = [map_texts(_term_lists, "array<long>", part).alias(part) for part in _PARTS]
     terms = staged(items.select("item_id", *parts).distinct().withColumn("item", F.monotonically_increasing_id()))
     terms = terms.withColumn("terms", F.concat("question", "answer")).where("size(terms) > 0")
     n_items, total, longest = terms.selectExpr("count(*)", "sum(size(terms))", "max(size(terms))").first()
@@ -125,19 +131,23 @@ class _ItemIndex:
         holders = frequencies["items"].to_numpy()
         idf = np.log1p((n_items - holders + 0.5) / (holders + 0.5))
 
-        terms = items["terms"].combine_chunks()
-        lengths = terms.value_lengths().to_numpy()
-        owners = np.repeat(np.arange(len(items)), lengths)
-        pairs, count = counted(owners * self._width + places_in(self._vocabulary, terms.flatten().to_numpy()))
+        uses, lengths = self._uses(items["terms"])
+        pairs, count = counted(uses)
         item, term = np.divmod(pairs, self._width)
         saturation = settings.k1 * (1 - settings.b + settings.b * lengths[item] / mean_length)
         impact = idf[term] * count * (settings.k1 + 1) / (count + saturation)
 
-        # Items are numbered by their own score, so the threshold only rises along a posting list.
-        own_score = np.bincount(item, impact, len(items))
-        order = np.argsort(own_score)
-        self._items = items.drop_columns("terms").take(order)
-        self._thresholds = settings.min_score_share * own_score[order]
+        thresholds = settings.min_score_share * np.bincount(item, impact, len(items))
+        for name in _PARTS:
+            part, part_lengths = self._uses(items[name])
+            alone = (1 - _ROUNDING) * np.bincount(item, impact * np.isin(pairs, part), len(items))
+            np.minimum(thresholds, alone, out=thresholds, where=part_lengths >= max(settings.min_terms, 1))
+
+        # Items are numbered by their threshold, so it only rises along a posting list.
+        order = np.argsort(thresholds)
+        self._ids = items["item"].to_numpy()[order].tolist()
+        self._parts = {name: items[name].to_numpy()[order] for name in _PARTS}
+        self._thresholds = thresholds[order]
         self._index = BlockMaxIndex(Vectors(np.argsort(order)[item], term, impact), len(items), self._width)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -157,6 +167,13 @@ class _ItemIndex:
         fields = [("item", pa.int64()), *((name, pa.float64()) for name in _EVIDENCE)]
         return pa.array([list(leaked.values()) for leaked in found], pa.list_(pa.struct(fields)))
 
+    def _uses(self, term_lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each use of a term by an item as one number, and how many terms each item has."""
+        terms = term_lists.combine_chunks()
+        lengths = terms.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(terms)), lengths)
+        return owners * self._width + places_in(self._vocabulary, terms.flatten().to_numpy()), lengths
+
     def _queries(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Vectors:
         """The distinct indexed terms of each passage."""
         term = places_in(self._vocabulary, terms)[ranges(starts, ends - starts)]
@@ -166,20 +183,22 @@ class _ItemIndex:
 
     def _verify(self, number: int, passage: list[int]) -> dict | None:
         """The item's overlaps with the passage, if they amount to a leak."""
-        item = self._items.slice(number, 1).to_pylist()[0]
-        leak, matched = {"item": item["item"]}, 0
-        for name in ("question", "answer"):
-            if part := item[name]:
+        leak, matched, length = {"item": self._ids[number]}, 0, 0
+        for name, parts in self._parts.items():
+            if part := parts[number].tolist():
+                length += len(part)
                 shared = _shared_terms(part, passage, min(self._settings.ngram, len(part)))
                 leak[f"{name}_overlap"] = shared / len(part)
                 if shared >= self._settings.min_overlap * len(part):
                     matched += shared
-        needed = min(self._settings.min_terms, len(item["question"]) + len(item["answer"]))
-        return leak if matched >= needed else None
+        return leak if matched >= min(self._settings.min_terms, length) else None
 
 
 def _shared_terms(part: list[int], passage: list[int], n: int) -> int:
     """How many terms of ``part`` lie in a run of ``n`` terms that the passage has too."""
-    runs = {tuple(passage[start : start + n]) for start in range(len(passage) - n + 1)}
-    starts = [start for start in range(len(part) - n + 1) if tuple(part[start : start + n]) in runs]
-    return len({start + step for start in starts for step in range(n)})
+    shared = set(_runs(part, n)).intersection(_runs(passage, n))
+    return len({start + step for start, run in enumerate(_runs(part, n)) if run in shared for step in range(n)})
+
+
+def _runs(terms: list[int], n: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(terms[skip:] for skip in range(n)), strict=False)

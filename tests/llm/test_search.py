@@ -80,6 +80,17 @@ def test_leaks_are_found_wherever_they_lie_and_lookalikes_are_not(spark, index_t
     assert by_id(drop_contaminated(docs, benchmark, settings)).keys() == set(range(len(leaking), len(found)))
 
 
+def test_a_short_part_of_a_long_item_is_found_on_its_own(spark):
+    rng = random.Random(10)
+    items = [(0, prose(rng, 10), prose(rng, 200)), (1, prose(rng, 200), prose(rng, 8))]
+    items.append((2, prose(rng, 7), prose(rng, 200)))
+    texts = [f"{prose(rng, 300)} {part} {prose(rng, 50)}" for part in (items[0][1], items[1][2], items[2][1])]
+    docs = documents(spark, [*texts, items[0][1]])
+    found = by_id(flag_contaminated(docs, spark.createDataFrame(items, ITEMS)))
+    evidence = [(row.item_id, row.question_overlap, row.answer_overlap) for row in map(found.get, range(4))]
+    assert evidence == [(0, 1, 0), (1, 0, 1), (None, None, None), (0, 1, 0)]
+
+
 def test_the_score_is_bm25(spark):
     items = spark.createDataFrame([(1, "a a b", None), (2, "b c d e f", None)], ITEMS)
     (row,) = flag_contaminated(documents(spark, ["a a b z"]), items).collect()
