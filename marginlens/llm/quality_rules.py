@@ -2,8 +2,8 @@
 
 Prose in one language takes a steady number of characters per token, rarely falls back on single bytes, and spreads
 over many tokens. Symbol spam, shouting, menus and mojibake do not. What is usual is learned from the whole corpus:
-each document is held against bands around the medians of its peers, the documents of the same language, script and
-size class. Where a language has too few, all documents of the script and size class are the peers.
+each document is held against bands around the medians of its peers, the documents of the same language and script
+and nearly the same length. Where those are too few, the whole size class counts, and then all languages of the script.
 
 A word is a run of anything but ASCII white space. A null or empty text has no words and fails the base rules. A null
 language is a language of its own. A document without enough peers is judged by the base rules alone. Copies get the
@@ -37,6 +37,10 @@ _SYMBOL = "[#*$%&|<>]"
 _SCRIPTS = "Latin Cyrillic Han Arabic Devanagari Bengali Hiragana Katakana Hangul Greek Hebrew Thai Tamil".split()
 # Entropy grows with the length of a text until about 2 ** 11 words; longer texts share a size class.
 _LARGEST_SIZE_CLASS = 11
+# A size class spans a doubling, over which a short text's entropy varies as much as junk differs from prose.
+_STEPS_PER_SIZE_CLASS = 4
+# What peers must still share when those of a document's own step are too few, and when even these are.
+_WIDER_PEERS = (("lang", "script", "size_class"), ("script", "size_class"))
 # Each distinct word of a chunk is tokenized once, so large chunks save time.
 _CHUNK_BYTES = 2**22
 
@@ -80,10 +84,11 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    size = f"least(log2(n_words + 1), {_LARGEST_SIZE_CLASS})"
     measured = derive(
         staged(_measured(docs, rules)),
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
-        peers=f"struct(lang, script, least(floor(log2(n_words + 1)), {_LARGEST_SIZE_CLASS}) AS size_class)",
+        peers=f"struct(lang, script, floor({size}) AS size_class, floor({_STEPS_PER_SIZE_CLASS} * {size}) AS step)",
     )
     banded = lookup(measured, staged(_bands(measured, rules)), "peers", spread_by="doc")
     outside = [f"if({name} NOT BETWEEN {name}_low AND {name}_high, '{name}', NULL)" for name in FERTILITY]
@@ -93,18 +98,22 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """The lowest and highest value that each measure may take, for every group of ``peers``."""
-    usual = measured.where("NOT base_failed").select("peers", "peers.script", "peers.size_class", *FERTILITY).distinct()
+    usual = measured.where("NOT base_failed").select("peers", *FERTILITY).distinct()
     # Rounding leaves a group a few thousand distinct values at most, however many documents it has.
     quartiles = ", ".join(f"percentile(round({name}, 2), array(0.25, 0.5, 0.75)) AS {name}" for name in FERTILITY)
     summary = f"if(count(*) >= {rules.min_peers}, struct({quartiles}), NULL)"
-    wider = ["script", "size_class"]
-    both = aggregate(usual, ["peers", *wider], own=summary).join(aggregate(usual, wider, shared=summary), wider)
+    groups = aggregate(usual, ["peers"], usual=summary)
+    for shared in _WIDER_PEERS:
+        circle = f"struct({', '.join(f'peers.{name}' for name in shared)})"
+        wider = aggregate(derive(usual, circle=circle), ["circle"], wider=summary)
+        groups = derive(groups, circle=circle).join(wider, "circle")
+        groups = groups.selectExpr("peers", "coalesce(usual, wider) AS usual")
     limits = []
     for name, (low, high) in _NARROWEST_BANDS.items():
         median, reach = f"usual.{name}[1]", f"{rules.band_width} * (usual.{name}[2] - usual.{name}[0])"
         limits.append(f"least({median} - {reach}, {low.format(median=median)}) AS {name}_low")
         limits.append(f"greatest({median} + {reach}, {high.format(median=median)}) AS {name}_high")
-    return derive(both, usual="coalesce(own, shared)").where("usual IS NOT NULL").selectExpr("peers", *limits)
+    return groups.where("usual IS NOT NULL").selectExpr("peers", *limits)
 
 
 def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:

@@ -4,7 +4,8 @@ import math
 import os
 import random
 import re
-from collections import Counter
+import statistics
+from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
@@ -68,3 +69,27 @@ def test_junk_falls_outside_the_bands_of_its_own_language_and_script(spark):
     for number, measure in zip((good, len(rows) - 1, len(rows) - 2), FERTILITY):
         assert measure in found[number].out_of_band
     assert by_id(drop_low_quality(docs)).keys() == set(range(good))
+
+
+def test_bands_come_from_the_narrowest_circle_with_enough_peers(spark):
+    rng = random.Random(13)
+    languages = {"en": 400, "de": 50, None: 5}
+    rows = [(prose(rng, rng.randint(63, 126)), lang) for lang, count in languages.items() for _ in range(count)]
+    # Menus, made up for the test, with about the entropy of the shortest prose in their size class.
+    rows += [(" | ".join(prose(rng, 2) for _ in range(42)), lang) for lang in languages for _ in range(10)]
+    docs = spark.createDataFrame([(number, *row, "s") for number, row in enumerate(rows)], SCHEMA)
+    judged = judge_quality(docs).collect()
+
+    def circles(row):
+        size, lang = math.log2(row.n_words + 1), rows[row.doc_id][1]
+        return [(int(size), lang, int(4 * size)), (int(size), lang), (int(size),)]
+
+    entropies = defaultdict(list)
+    for row in judged:
+        for circle in circles(row):
+            entropies[circle].append(round(row.token_entropy, 2))
+    for row in judged:
+        peers = next(entropies[circle] for circle in circles(row) if len(entropies[circle]) >= 30)
+        low, median, high = statistics.quantiles(peers, method="inclusive")
+        too_low = row.token_entropy < min(median - 3 * (high - low), 0.91 * median)
+        assert ("token_entropy" in row.out_of_band) == too_low
