@@ -4,6 +4,9 @@ Each term of a query has a cursor in its posting list. A step sorts a query's cu
 first item at which the terms' largest impacts add up to the threshold. If the maxima of the blocks around the pivot
 reach it too, the pivot is scored; otherwise the cursors jump past those blocks. No item that could reach the
 threshold is skipped. All queries of a batch take their steps together, so a step is a few numpy calls.
+
+Where thresholds are known beforehand, a query first adds up its terms' maxima in each of a few ranges of items, and
+walks only the ranges in which they reach the threshold (Dimopoulos et al., 2013).
 """
 
 from collections.abc import Callable, Iterator
@@ -11,11 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from marginlens.llm.arrays import run_starts
+from marginlens.llm.arrays import ranges, run_starts
 
 # Bounds are raised by this much, so that rounding never prunes an item.
 _SLACK = 1e-7
 _CURSORS_PER_BATCH = 2**16
+_ITEM_RANGES = 128
 # Up to this many pairs of term and item, a cursor's moves are read from a table instead of being searched for.
 _MAX_SKIP_TABLE = 2**22
 
@@ -53,12 +57,26 @@ class BlockMaxIndex:
         pairs = n_terms * self._stride
         self._skips = self._keys.searchsorted(np.arange(pairs)).astype(np.int32) if pairs <= _MAX_SKIP_TABLE else None
 
+        # One entry for each term and range of items in which it has postings.
+        self._range_width = max(-(-n_items // _ITEM_RANGES), 1)
+        real = np.flatnonzero(item < n_items)
+        opening = real[run_starts(term[real] * _ITEM_RANGES + item[real] // self._range_width)]
+        self._entries_before = np.searchsorted(term[opening], np.arange(n_terms + 1))
+        self._entry_item, self._entry_range = item[opening], item[opening] // self._range_width
+        self._entry_max = np.maximum.reduceat(self._impacts, opening)
+
     def above(self, queries: Vectors, thresholds: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every (query, item, score) that reaches the item's threshold. Thresholds are positive and ascending."""
         limits = np.append(thresholds, np.inf)
-        for query, item, score in self._scored(queries, lambda _, item: limits[item]):
-            hit = score >= limits[item]
-            yield from zip(query[hit].tolist(), item[hit].tolist(), score[hit].tolist(), strict=True)
+
+        def within_range(search: np.ndarray, item: np.ndarray) -> np.ndarray:
+            return np.where(item // self._range_width == search % _ITEM_RANGES, limits[item], np.inf)
+
+        # A term may get a cursor in many ranges, so these batches start smaller.
+        for batch in _batches(queries, _CURSORS_PER_BATCH // 8):
+            for search, item, score in self._walk(*self._live_ranges(batch, limits), within_range):
+                hit, query = score >= limits[item], search // _ITEM_RANGES
+                yield from zip(query[hit].tolist(), item[hit].tolist(), score[hit].tolist(), strict=True)
 
     def top(self, queries: Vectors, n_queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best items of each query and their scores, best first; of equals, the lower item.
@@ -66,32 +84,47 @@ class BlockMaxIndex:
         Where fewer than ``k`` items share a term with the query, the rest is item -1 with score 0.
         """
         items, scores = np.full((n_queries, k), -1), np.zeros((n_queries, k))
-        for query, item, score in self._scored(queries, lambda query, _: scores[query, -1]):
-            better = score > scores[query, -1]
-            rows = query[better]
-            items[rows, -1], scores[rows, -1] = item[better], score[better]
-            order = rows[:, None], np.argsort(-scores[rows], axis=1, kind="stable")
-            items[rows], scores[rows] = items[order], scores[order]
+        for batch in _batches(queries, _CURSORS_PER_BATCH):
+            steps = self._walk(batch, self._first_item[batch.term], lambda query, _: scores[query, -1])
+            for query, item, score in steps:
+                better = score > scores[query, -1]
+                rows = query[better]
+                items[rows, -1], scores[rows, -1] = item[better], score[better]
+                order = rows[:, None], np.argsort(-scores[rows], axis=1, kind="stable")
+                items[rows], scores[rows] = items[order], scores[order]
         return items, scores
 
     def _seek(self, keys: np.ndarray) -> np.ndarray:
         """The first posting at or after each key."""
         return self._keys.searchsorted(keys) if self._skips is None else self._skips[keys].astype(np.intp)
 
-    def _scored(self, queries: Vectors, threshold: Threshold) -> Iterator[tuple[np.ndarray, ...]]:
-        starts = run_starts(queries.row)
-        cuts = starts[run_starts(starts // _CURSORS_PER_BATCH)][1:]
-        for batch in zip(*(np.split(column, cuts) for column in queries), strict=True):
-            if len(batch[0]):
-                yield from self._walk(Vectors(*batch), threshold)
+    def _live_ranges(self, queries: Vectors, limits: np.ndarray) -> tuple[Vectors, np.ndarray]:
+        """A search for each query and range of items that could hold a hit, and the items at which its cursors start.
 
-    def _walk(self, queries: Vectors, threshold: Threshold) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yield the queries, pivots and exact scores of each step. The threshold may rise between steps."""
+        A search is numbered ``query * _ITEM_RANGES + range``, and has the query's terms that occur in the range.
+        """
+        rows, numbers = np.unique(queries.row, return_inverse=True)
+        before = self._entries_before[queries.term]
+        counts = self._entries_before[queries.term + 1] - before
+        entry = ranges(before, counts)
+        cell = np.repeat(numbers * _ITEM_RANGES, counts) + self._entry_range[entry]
+        reach = np.bincount(cell, np.repeat(queries.weight, counts) * self._entry_max[entry], len(rows) * _ITEM_RANGES)
+        lowest = limits.take(np.arange(_ITEM_RANGES) * self._range_width, mode="clip")
+        live = np.flatnonzero((reach.reshape(len(rows), -1) + _SLACK >= lowest).take(cell))
+        entry, cursor = entry[live], np.cumsum(counts).searchsorted(live, "right")
+        search = queries.row[cursor] * _ITEM_RANGES + self._entry_range[entry]
+        return Vectors(search, queries.term[cursor], queries.weight[cursor]), self._entry_item[entry]
+
+    def _walk(self, queries: Vectors, starts: np.ndarray, threshold: Threshold) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield the queries, pivots and exact scores of each step, from the items ``starts`` on.
+
+        The cursors may come in any order, and the threshold may rise between steps.
+        """
         rows, numbers = np.unique(queries.row, return_inverse=True)
         bounds = queries.weight * self._term_max[queries.term]
         # Query, current item and cursor share one integer, so a plain sort orders each query's cursors by item.
         cursor_bits, item_bits = len(bounds).bit_length(), self._end.bit_length()
-        state = (numbers << item_bits | self._first_item[queries.term]) << cursor_bits | np.arange(len(bounds))
+        state = (numbers << item_bits | starts) << cursor_bits | np.arange(len(bounds))
         while len(state):
             state.sort()
             cursor, item = state & (1 << cursor_bits) - 1, state >> cursor_bits & (1 << item_bits) - 1
@@ -127,3 +160,12 @@ class BlockMaxIndex:
             state[moving] += reached - current << cursor_bits
             alive[moving] = reached < self._end
             state = state[alive]
+
+
+def _batches(queries: Vectors, cursors: int) -> Iterator[Vectors]:
+    """Runs of whole queries with about so many terms in all."""
+    starts = run_starts(queries.row)
+    cuts = starts[run_starts(starts // cursors)][1:]
+    for batch in zip(*(np.split(column, cuts) for column in queries), strict=True):
+        if len(batch[0]):
+            yield Vectors(*batch)
