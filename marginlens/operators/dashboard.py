@@ -1,13 +1,13 @@
 """The tables behind the dashboard's cards and charts."""
 
-from itertools import product
+import math
 
 from pyspark.sql import DataFrame
 
 from marginlens.functions import display
 from marginlens.functions.calendar import year_month
 from marginlens.functions.money import dollars
-from marginlens.functions.sql import percent, settled
+from marginlens.functions.sql import over, percent, settled
 from marginlens.operators.findings import SHARE_LOSS_FLOOR_PP
 from marginlens.operators.frames import attach, derive
 from marginlens.operators.ledger import FIGURES, Ledger, figures, roll_up
@@ -45,6 +45,12 @@ _KPI_LINES = {
 
 _CUBE_DIMENSIONS = {"M": "order_month", "R": "customer_region", "C": "category"}
 
+# Every subset of the dimensions is the start of one of these sort orders.
+_CUBE_ORDERS = ("MRC", "RC", "CM")
+
+# The tasks that sort cells grow in number with the orders, not in size.
+_CUBE_ORDERS_PER_TASK = 250_000
+
 
 def cards(ledger: Ledger) -> DataFrame:
     """Eight headline figures, each with its change between the last two months and its display text."""
@@ -141,15 +147,27 @@ def share_shift(ledger: Ledger) -> DataFrame:
 def cube(orders: DataFrame) -> DataFrame:
     """Figures for every subset of month, region and category, with exact customer counts.
 
-    A plain ``CUBE`` with a distinct count shuffles each order eight times. Here a customer's cells,
-    which are few however much they order, are brought together once and multiplied in place.
+    A plain ``CUBE`` with a distinct count holds each customer's cells eight times. Here a customer is counted in just
+    one of their cells for each group, so the counts add up like the other figures and only totals are multiplied.
     """
     dimensions = tuple(_CUBE_DIMENSIONS.values())
-    cells = Ledger.of(orders).totals("customer_id", *dimensions).repartition("customer_id")
-    grains = ", ".join(f"'{''.join(letters)}'" for letters in product(*(f"{key}-" for key in _CUBE_DIMENSIONS)))
+    tasks = max(math.ceil(orders.count() / _CUBE_ORDERS_PER_TASK), orders.sparkSession.sparkContext.defaultParallelism)
+    cells = Ledger.of(orders).totals("customer_id", *dimensions).repartition(tasks, "customer_id")
+    names = {}
+    for order in _CUBE_ORDERS:
+        columns, firsts = [_CUBE_DIMENSIONS[key] for key in order], {}
+        for length in range(len(order) + 1):
+            grain = "".join(key if key in order[:length] else "-" for key in _CUBE_DIMENSIONS)
+            group = f"struct({', '.join(['customer_id', *columns[:length]])})"
+            names[grain] = f"customers_{grain.replace('-', '')}"
+            firsts[names[grain]] = f"NOT ({group} <=> lag({group}) {over(['customer_id'], ', '.join(columns))})"
+        cells = derive(cells, **firsts)
+    totals = roll_up(cells, *dimensions, **{name: f"count_if({name})" for name in names.values()})
+
+    counts = ", ".join(f"'{grain}', {name}" for grain, name in names.items())
     kept = {name: f"if(contains(grain, '{key}'), {name}, NULL)" for key, name in _CUBE_DIMENSIONS.items()}
-    spread = derive(derive(cells, grain=f"explode(array({grains}))"), **kept)
-    groups = roll_up(roll_up(spread, "customer_id", "grain", *dimensions), "grain", *dimensions, customers="count(*)")
+    spread = derive(totals.selectExpr("*", f"stack({len(names)}, {counts}) AS (grain, customers)"), **kept)
+    groups = roll_up(spread, "grain", *dimensions, customers="sum(customers)")
     return groups.selectExpr(
         "grain",
         f"{year_month('order_month')} AS order_year_month",
