@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from marginlens.functions.calendar import month_of
 from marginlens.operators.features import product_return_rates, with_order_features
 from marginlens.operators.frames import aggregate, derive
 from marginlens.operators.lookup import Lookup
@@ -24,26 +25,51 @@ def as_fact_rows(orders: DataFrame) -> DataFrame:
 
 
 def shared_columns(rows: DataFrame, settings: SegmentSettings = SegmentSettings()) -> list[DataFrame]:
-    """The two columns that depend on all orders, each with its key: product return rate and customer segment."""
+    """The two columns that depend on all orders, as (key, value, n_orders): product return rate and segment."""
 
     def segments() -> DataFrame:
         spans = {"orders": "count(*)", "first_order": "min(order_date)", "last_order": "max(order_date)"}
         customers = checkpointed(aggregate(rows, ["customer_id"], **spans))
-        return assign_segments(customers, customers, settings).select("customer_id", "customer_segment")
+        assigned = assign_segments(customers, customers, settings)
+        return assigned.selectExpr("customer_id", "customer_segment", "orders AS n_orders")
 
-    return concurrently(rows.sparkSession, lambda: checkpointed(product_return_rates(rows)), segments)
+    rates = product_return_rates(rows, n_orders="count(*)")
+    return concurrently(rows.sparkSession, lambda: checkpointed(rates), segments)
 
 
 def with_shared_columns(rows: DataFrame, shared: Sequence[DataFrame]) -> DataFrame:
     """Add or replace the columns that ``shared_columns`` has worked out."""
-    spread_by = "order_id, line_no" if "line_no" in rows.columns else "order_id"
-    measure = (partial(Lookup.measure, rows, table, table.columns[0], spread_by) for table in shared)
-    for lookup, table in zip(concurrently(rows.sparkSession, *measure), shared, strict=True):
-        rows = lookup.join(rows.drop(table.columns[1]), table)
-    segment = "coalesce(customer_segment, raise_error('an order without a customer has no segment'))"
-    return derive(rows, customer_segment=segment)
+    return _joined(rows, _lookups(rows, shared))
 
 
 def build_facts(orders: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
-    """All standard fact columns, and whatever extra columns the orders have."""
-    return with_shared_columns(as_fact_rows(orders), shared_columns(orders, settings))
+    """All standard fact columns, and whatever extra columns the orders have, dealt out to tasks for writing.
+
+    The orders are gathered by month unless a join has to shuffle them anyway. The money columns, which would nearly
+    double a shuffle, are worked out last.
+    """
+    lookups = _lookups(orders, shared_columns(orders, settings))
+    if shuffled := [lookup.key for lookup, _ in lookups if not lookup.broadcasts]:
+        return as_fact_rows(_joined(orders, lookups, deal_by=shuffled[-1]))
+    rows = derive(_joined(orders, lookups), _month=month_of("order_date"))
+    return as_fact_rows(rows.hint("rebalance", "_month").drop("_month"))
+
+
+def _lookups(rows: DataFrame, shared: Sequence[DataFrame]) -> list[tuple[Lookup, DataFrame]]:
+    """Each table with the way to join it. Those that need a shuffle come first, while the rows are narrowest."""
+    spread_by = "order_id, line_no" if "line_no" in rows.columns else "order_id"
+    measure = (partial(Lookup.measure, rows, table.drop("n_orders"), table.columns[0], spread_by) for table in shared)
+    lookups = zip(concurrently(rows.sparkSession, *measure), shared, strict=True)
+    return sorted(lookups, key=lambda pair: pair[0].broadcasts)
+
+
+def _joined(rows: DataFrame, lookups: Sequence[tuple[Lookup, DataFrame]], deal_by: str | None = None) -> DataFrame:
+    """The join on the key ``deal_by`` shuffles every row. The others move as few as they can."""
+    for lookup, table in lookups:
+        key, value = table.columns[:2]
+        if key != deal_by and "n_orders" in table.columns:
+            rows = lookup.join_busiest_in_place(rows.drop(value), table, value, "n_orders")
+        else:
+            rows = lookup.join(rows.drop(value), table.select(key, value))
+    segment = "coalesce(customer_segment, raise_error('an order without a customer has no segment'))"
+    return derive(rows, customer_segment=segment)

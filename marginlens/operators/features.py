@@ -78,9 +78,9 @@ def with_order_features(orders: DataFrame) -> DataFrame:
     ).drop(*_FEATURE_AMOUNTS)
 
 
-def product_return_rates(orders: DataFrame) -> DataFrame:
+def product_return_rates(orders: DataFrame, **extra: str) -> DataFrame:
     """``sku_return_rate`` per product: the fraction of its orders that came back, to four places."""
-    return aggregate(orders, ["product_id"], sku_return_rate=four_places("count_if(returned) / count(*)"))
+    return aggregate(orders, ["product_id"], sku_return_rate=four_places("count_if(returned) / count(*)"), **extra)
 
 
 def with_sku_return_rate(orders: DataFrame) -> DataFrame:

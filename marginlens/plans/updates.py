@@ -13,12 +13,12 @@ from marginlens.operators.corrections import (
 )
 from marginlens.operators.facts import as_fact_rows
 from marginlens.operators.features import with_order_features
-from marginlens.operators.lookup import lookup
+from marginlens.operators.lookup import sparse_lookup
 from marginlens.operators.quality import assert_quality
 from marginlens.settings import Settings
 from marginlens.sources.fact_table import finish_merge, merge_facts, order_table, read_facts
 from marginlens.sources.partitioned import PartitionedTable
-from marginlens.sources.scratch import checkpointed, staged
+from marginlens.sources.scratch import DENSE, checkpointed, staged
 from marginlens.sources.tables import store
 
 # What a monthly summary keeps of each order, so that it can take the order out again when it is corrected.
@@ -26,14 +26,16 @@ _SUMMARISED = ("order_id", "order_date", "order_year_month", "returned", "net_re
 
 
 def merge_into_facts(cleaned: DataFrame, path: str, settings: Settings = Settings()) -> DataFrame:
-    """Insert or replace orders in the stored fact table; returns ``(order_id, change_kind)`` for them.
+    """Insert or replace orders in the stored fact table; returns their ``(order_id, order_year_month, change_kind)``.
 
     Only the months that gain or lose an order are rewritten. Of the others, five narrow columns are read.
     """
     assert_quality(cleaned, replace(settings.cleaning, drop_duplicate_keys=True))
-    replaced = merge_facts(as_fact_rows(cleaned), path, settings.segmentation)
+    rows = as_fact_rows(cleaned)
+    replaced = merge_facts(rows, path, settings.segmentation)
     known = replaced.selectExpr("order_id", "'updated' AS change_kind")
-    return checkpointed(lookup(cleaned.select("order_id"), known, "order_id").fillna("inserted"))
+    changes = sparse_lookup(rows.select("order_id", "order_year_month"), known, "order_id")
+    return staged(changes.fillna("inserted", "change_kind"), DENSE)
 
 
 def book_returns(notices: DataFrame, path: str, rejects_path: str, settings: Settings = Settings()) -> DataFrame:

@@ -13,7 +13,7 @@ from marginlens.operators.facts import build_facts
 from marginlens.operators.features import with_order_features
 from marginlens.operators.frames import as_measures, stack
 from marginlens.operators.ledger import CELLS, Ledger
-from marginlens.operators.lookup import lookup
+from marginlens.operators.lookup import lookup, sparse_lookup
 from marginlens.operators.metrics import LISTING
 from marginlens.operators.views import View
 from marginlens.plans import updates
@@ -144,10 +144,13 @@ def upsert_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: _store_facts_if_absent(spark, data_dir, path),
         lambda: Cleaning(typed_orders(spark, data_dir)).orders,
     )
+    in_old_month = order_table(spark, path).in_present_partitions()
     changes = updates.merge_into_facts(cleaned, path)
-    return lookup(read_facts(spark, path), changes, "order_id").selectExpr(
+    # A month that the merge opens holds no kept order, so those inserted there need not be looked up.
+    listed = changes.where(in_old_month | (F.col("change_kind") == "updated")).drop("order_year_month")
+    return sparse_lookup(read_facts(spark, path), listed, "order_id").select(
         "order_id",
-        "coalesce(change_kind, 'kept') AS change_kind",
+        F.coalesce("change_kind", F.when(in_old_month, "kept").otherwise("inserted")).alias("change_kind"),
         "order_date",
         "customer_id",
         "product_id",

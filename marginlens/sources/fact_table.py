@@ -42,12 +42,15 @@ def in_standard_order(facts: DataFrame) -> DataFrame:
 
 
 def write_facts(facts: DataFrame, path: str) -> None:
-    """Write or replace the fact table, with a warning if its columns are not the standard ones."""
+    """Write or replace the fact table, with a warning if its columns are not the standard ones.
+
+    The rows are sorted and written by the tasks that ``build_facts`` has dealt them to.
+    """
     extra = set(facts.columns) - {*FACT_COLUMNS, *LOADER_COLUMNS}
     lacking = set(FACT_COLUMNS) - set(facts.columns)
     if extra or lacking:
         log.warning("Fact table columns have drifted: extra %s, lacking %s", sorted(extra), sorted(lacking))
-    order_table(facts.sparkSession, path).create(in_standard_order(facts))
+    order_table(facts.sparkSession, path).create(in_standard_order(facts), gather=False)
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,30 @@
 """The large jobs hold, shuffle and write no more than they have to. All orders are made up."""
 
+import pytest
+
+from marginlens.operators import lookup
 from marginlens.operators.dashboard import cube
+from marginlens.operators.facts import build_facts, shared_columns, with_shared_columns
 from marginlens.operators.frames import derive
+from marginlens.plans.updates import merge_into_facts
+from marginlens.queries.jobs import upsert_fact_table
+from marginlens.sources.fact_table import write_facts
+from tests.comparing import as_dicts, assert_same_rows
 from tests.costs import configured, measured
-from tests.rows import keyed, orders
+from tests.rows import export, keyed, orders
+
+# Names that a shuffle cannot compress and that outweigh all else, so that its size tells how often whole rows move.
+LONG_NAME = "array_join(transform(sequence(1, 32), part -> sha2(id || '/' || part, 256)), '')"
+ROWS = 2000
+NAME_BYTES = ROWS * 32 * 64
+
+
+@pytest.fixture
+def few_broadcasts(spark, monkeypatch):
+    """Make a table of more than a few rows too large to broadcast."""
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 def many(template, count, **columns):
@@ -19,3 +40,41 @@ def test_the_cube_does_not_hold_a_customer_once_for_every_grain(spark):
         customers = keyed(cube(booked), "grain", "customers")
     assert list(customers.values()) == [count] * 8
     assert costs.memory < 900 * count
+
+
+def test_a_merge_does_not_shuffle_whole_orders(spark, tmp_path, few_broadcasts):
+    path = str(tmp_path / "facts")
+    write_facts(build_facts(many(orders(spark, {}), ROWS, product_name=LONG_NAME)), path)
+    updates = many(orders(spark, {}), ROWS, product_name=LONG_NAME, order_id="if(id < 50, 'O', 'N') || id")
+    with measured(spark) as costs:
+        kinds = merge_into_facts(updates, path).groupBy("change_kind").count()
+    assert keyed(kinds, "change_kind", "count") == {"updated": 50, "inserted": ROWS - 50}
+    assert costs.shuffled < NAME_BYTES / 4
+
+
+def test_changes_are_told_apart_in_old_and_new_months(spark, tmp_path):
+    booked = [{"order_id": name} for name in ("kept", "amended", "moved")]
+    later = [{"order_id": name, "order_date": "2024-06-01"} for name in ("moved", "new")]
+    orders(spark, *booked).write.parquet(f"{tmp_path}/booked_orders.parquet")
+    export(spark, {"order_id": "amended"}, {"order_id": "late"}, *later).write.parquet(f"{tmp_path}/raw_orders.parquet")
+    kinds = keyed(upsert_fact_table(spark, str(tmp_path)), "order_id", "change_kind")
+    assert kinds == {"kept": "kept", "amended": "updated", "moved": "updated", "late": "inserted", "new": "inserted"}
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sparse_lookup_is_exact_even_with_a_crowded_filter(spark, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(lookup, "_FILTER_WORDS", 2)
+    rows = spark.range(400).selectExpr("id", "nullif(id % 300, 0) AS key")
+    dimension = spark.range(70).selectExpr("int(nullif(id % 60 * 4, 0)) AS key", "id AS value")
+    assert_same_rows(lookup.sparse_lookup(rows, dimension, "key", how), rows.join(dimension, "key", how))
+
+
+def test_orders_of_busy_products_and_customers_get_their_shared_columns_in_place(spark, few_broadcasts, monkeypatch):
+    keys = {"customer_id": "'C' || if(id % 20 = 0, id, 1)", "product_id": "'P' || if(id % 30 = 0, id, 1)"}
+    booked = many(orders(spark, {}), ROWS, product_name=LONG_NAME, returned="id % 7 = 0", **keys)
+    shared = shared_columns(booked)
+    with measured(spark) as costs:
+        found = as_dicts(with_shared_columns(booked, shared))
+    assert costs.shuffled < NAME_BYTES / 4
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10**6)
+    assert_same_rows(found, with_shared_columns(booked, shared))
