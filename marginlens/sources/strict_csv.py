@@ -15,10 +15,10 @@ from marginlens.functions.csv_text import ends_in_quotes, split_fields, unquote
 from marginlens.functions.parsing import parse_date
 from marginlens.functions.sql import identifier, over
 from marginlens.operators.frames import aggregate, derive
-from marginlens.operators.lookup import lookup
+from marginlens.operators.lookup import lookup, sparse_lookup
 from marginlens.operators.running import with_running
 from marginlens.schema import ORDER_COLUMNS
-from marginlens.sources.scratch import checkpointed, staged
+from marginlens.sources.scratch import DENSE, checkpointed, staged
 
 # The ``value`` of a line or record, without the carriage return of its line end, and the values of its fields.
 _TEXT = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
@@ -70,7 +70,7 @@ def _staged_lines(spark: SparkSession, path: str) -> DataFrame:
         opens=ends_in_quotes("value", False),
         stays=ends_in_quotes("value", True),
     )
-    return staged(described)
+    return staged(described, DENSE)
 
 
 def _header(lines: DataFrame, firsts: DataFrame, path: str) -> list[str]:
@@ -93,7 +93,7 @@ def _header(lines: DataFrame, firsts: DataFrame, path: str) -> list[str]:
 def _records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     """The lines, with those of each record that spans several joined under the first one's number."""
     parts = with_running(_partial_lines(lines), ["line_no"], function="max", record="if(inside, NULL, line_no)")
-    marked = lookup(lines, checkpointed(parts), "line_no", spread_by="line_no")
+    marked = sparse_lookup(lines, checkpointed(parts), "line_no")
     spanning = staged(marked.where("record IS NOT NULL"))
 
     # A stray quote can close what an earlier one opened. The field between them then holds lines that are orders.

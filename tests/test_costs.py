@@ -8,6 +8,7 @@ from marginlens.operators.facts import build_facts, shared_columns, with_shared_
 from marginlens.operators.frames import derive
 from marginlens.plans.updates import merge_into_facts
 from marginlens.queries.jobs import upsert_fact_table
+from marginlens.sources.exports import CSV_OPTIONS, read_export
 from marginlens.sources.fact_table import write_facts
 from tests.comparing import as_dicts, assert_same_rows
 from tests.costs import configured, measured
@@ -78,3 +79,14 @@ def test_orders_of_busy_products_and_customers_get_their_shared_columns_in_place
     assert costs.shuffled < NAME_BYTES / 4
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10**6)
     assert_same_rows(found, with_shared_columns(booked, shared))
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_csv_lines_are_staged_densely_and_only_spanning_records_move(spark, tmp_path, few_broadcasts, compression):
+    reason = r"if(id % 100 = 0, 'Two\nlines', NULL)"
+    raw = many(export(spark, {}).drop("received_at"), ROWS, line_no="id", product_name=LONG_NAME, return_reason=reason)
+    raw.write.options(**CSV_OPTIONS).csv(f"{tmp_path}/export", compression=compression)
+    with measured(spark) as costs:
+        assert_same_rows(read_export(spark, f"{tmp_path}/export"), raw)
+    assert costs.shuffled < NAME_BYTES / 4
+    assert costs.written < NAME_BYTES * 0.75
