@@ -3,6 +3,8 @@
 import pytest
 
 from marginlens.operators import lookup
+from marginlens.operators.cleaning import Cleaning
+from marginlens.operators.coercion import type_orders
 from marginlens.operators.dashboard import cube
 from marginlens.operators.facts import build_facts, shared_columns, with_shared_columns
 from marginlens.operators.frames import derive
@@ -90,3 +92,13 @@ def test_csv_lines_are_staged_densely_and_only_spanning_records_move(spark, tmp_
         assert_same_rows(read_export(spark, f"{tmp_path}/export"), raw)
     assert costs.shuffled < NAME_BYTES / 4
     assert costs.written < NAME_BYTES * 0.75
+
+
+def test_cleaning_shuffles_only_the_orders_that_repeat(spark, few_broadcasts):
+    raw = many(export(spark, {}), ROWS, line_no="id", order_id=f"'O' || (id % {ROWS - 20})", product_name=LONG_NAME)
+    with measured(spark) as costs:
+        cleaning = Cleaning(type_orders(raw))
+        kept = sorted(row.line_no for row in cleaning.orders.collect())
+    assert kept == list(range(ROWS - 20))
+    assert cleaning.counters()["duplicates_removed"] == 20
+    assert costs.shuffled < NAME_BYTES / 4
