@@ -8,6 +8,8 @@ from marginlens.operators.coercion import type_orders
 from marginlens.operators.dashboard import cube
 from marginlens.operators.facts import build_facts, shared_columns, with_shared_columns
 from marginlens.operators.frames import derive
+from marginlens.plans.layout import Layout
+from marginlens.plans.process import process_export
 from marginlens.plans.updates import merge_into_facts
 from marginlens.queries.jobs import upsert_fact_table
 from marginlens.sources.exports import CSV_OPTIONS, read_export
@@ -102,3 +104,12 @@ def test_cleaning_shuffles_only_the_orders_that_repeat(spark, few_broadcasts):
     assert kept == list(range(ROWS - 20))
     assert cleaning.counters()["duplicates_removed"] == 20
     assert costs.shuffled < NAME_BYTES / 4
+
+
+@pytest.mark.parametrize("limit", [1000, 10**6])
+def test_processing_moves_orders_once_however_many_customers(spark, tmp_path, few_broadcasts, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
+    raw = many(export(spark, {}), ROWS, line_no="id", customer_id="'C' || id", product_name=LONG_NAME)
+    with measured(spark) as costs:
+        assert process_export(raw, Layout(str(tmp_path))).count() == ROWS
+    assert costs.shuffled < NAME_BYTES * 1.5
