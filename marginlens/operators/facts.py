@@ -1,5 +1,6 @@
 """The fact table: cleaned orders with their money columns, product return rate and segment."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,6 +15,9 @@ from marginlens.session import concurrently
 from marginlens.settings import SegmentSettings
 from marginlens.sources.scratch import checkpointed
 
+# About as many orders as a task can sort for writing without spilling them to disk.
+ORDERS_PER_TASK = 750_000
+
 _REPAIR_FLAGS = ("quantity_adjusted", "unit_price_imputed")
 
 
@@ -45,20 +49,29 @@ def with_shared_columns(rows: DataFrame, shared: Sequence[DataFrame]) -> DataFra
 def build_facts(orders: DataFrame, settings: SegmentSettings = SegmentSettings()) -> DataFrame:
     """All standard fact columns, and whatever extra columns the orders have, dealt out to tasks for writing.
 
-    The orders are gathered by month unless a join has to shuffle them anyway. The money columns, which would nearly
-    double a shuffle, are worked out last.
+    The orders are gathered by month unless a join has to shuffle them anyway. Either way, more orders make more tasks,
+    not larger ones. The money columns, which would nearly double a shuffle, are worked out last.
     """
-    lookups = _lookups(orders, shared_columns(orders, settings))
+    shared = shared_columns(orders, settings)
+    lookups = _lookups(orders, shared, _writing_tasks(shared[0]))
     if shuffled := [lookup.key for lookup, _ in lookups if not lookup.broadcasts]:
         return as_fact_rows(_joined(orders, lookups, deal_by=shuffled[-1]))
     rows = derive(_joined(orders, lookups), _month=month_of("order_date"))
     return as_fact_rows(rows.hint("rebalance", "_month").drop("_month"))
 
 
-def _lookups(rows: DataFrame, shared: Sequence[DataFrame]) -> list[tuple[Lookup, DataFrame]]:
+def _writing_tasks(counts: DataFrame) -> int:
+    """Enough tasks for all the ``n_orders`` in ``counts``, and at least one for each core."""
+    orders = counts.selectExpr("sum(n_orders)").first()[0] or 0
+    return max(math.ceil(orders / ORDERS_PER_TASK), counts.sparkSession.sparkContext.defaultParallelism)
+
+
+def _lookups(rows: DataFrame, shared: Sequence[DataFrame], tasks: int | None = None) -> list[tuple[Lookup, DataFrame]]:
     """Each table with the way to join it. Those that need a shuffle come first, while the rows are narrowest."""
     spread_by = "order_id, line_no" if "line_no" in rows.columns else "order_id"
-    measure = (partial(Lookup.measure, rows, table.drop("n_orders"), table.columns[0], spread_by) for table in shared)
+    measure = (
+        partial(Lookup.measure, rows, table.drop("n_orders"), table.columns[0], spread_by, tasks) for table in shared
+    )
     lookups = zip(concurrently(rows.sparkSession, *measure), shared, strict=True)
     return sorted(lookups, key=lambda pair: pair[0].broadcasts)
 

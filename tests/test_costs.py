@@ -1,8 +1,10 @@
 """The large jobs hold, shuffle and write no more than they have to. All orders are made up."""
 
+from collections import Counter
+
 import pytest
 
-from marginlens.operators import lookup
+from marginlens.operators import facts, lookup
 from marginlens.operators.cleaning import Cleaning
 from marginlens.operators.coercion import type_orders
 from marginlens.operators.dashboard import cube
@@ -113,3 +115,20 @@ def test_processing_moves_orders_once_however_many_customers(spark, tmp_path, fe
     with measured(spark) as costs:
         assert process_export(raw, Layout(str(tmp_path))).count() == ROWS
     assert costs.shuffled < NAME_BYTES * 1.5
+
+
+@pytest.mark.parametrize("large", [["customer_id"], ["product_id"], ["customer_id", "product_id"]], ids="+".join)
+def test_more_orders_make_more_writing_tasks_not_larger_ones(spark, few_broadcasts, monkeypatch, large):
+    monkeypatch.setattr(facts, "ORDERS_PER_TASK", 100)
+    keys = dict.fromkeys(large, "'K' || if(id % 3 = 0, 0, id)")
+    booked = many(orders(spark, {}), ROWS, returned="id % 7 = 0", **keys)
+    with configured(spark, "spark.sql.shuffle.partitions", "1"):
+        found = as_dicts(derive(build_facts(booked), task="spark_partition_id()"))
+    assert max(Counter(row.pop("task") for row in found).values()) < 250
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10**6)
+    assert_same_rows(found, build_facts(booked))
+
+
+def test_orders_are_not_sorted_to_be_given_their_shared_columns(spark, few_broadcasts):
+    built = build_facts(many(orders(spark, {}), ROWS, customer_id="'C' || id", product_id="'P' || id"))
+    assert "SortMergeJoin" not in built._jdf.queryExecution().executedPlan().toString()
