@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on odd rows, on empty tables and on the sample corpus."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from marginlens.llm import queries
 from marginlens.sources.tables import read_table, store
-from tests.llm.corpora import CLASHING, by_id, odd_documents, odd_rows
+from tests.llm.corpora import CLASHING, by_id, documents, odd_documents, odd_rows
 from tests.test_executor_loss import lose_executors
 
 QUERIES = [
@@ -86,6 +87,19 @@ def test_a_result_survives_the_loss_of_all_executors(spark, shop, query):
     assert by_id(result) == before
 
 
+def test_a_shared_passage_is_removed_by_its_bytes_not_its_words(spark, tmp_path):
+    # Two passages made up for the test, of 80 words each and of 399 and 400 bytes.
+    short, long = (" ".join(f"{letter}{number:03}" for number in range(80)) for letter in "ab")
+    long += "."
+    texts = [f"<{short}>", f"[{short}]", f"é{long}>", f"[{long}]", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.repeated_strings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    counts = [(row.n_bytes, row.n_removed, row.n_spans) for row in rows]
+    assert counts == [(401, 0, 0), (401, 0, 0), (403, 400, 1), (402, 400, 1), (0, 0, 0)]
+    kept = [*texts[:2], "é>", "[]", ""]
+    assert [row.kept_sha256 for row in rows] == [sha256(text.encode()).hexdigest() for text in kept]
+
+
 def test_held_out_labels_have_no_effect(spark, shop, tmp_path):
     read_table(spark, shop, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     held_out = "crc32(binary(string(doc_id))) % 5 = 0"
